@@ -1,0 +1,20 @@
+"""Counting rows on their way through a job, instead of reading them a second time."""
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+
+class Counted:
+    """Run a write or checkpoint that reads :attr:`rows`, then ask for :attr:`count`."""
+
+    def __init__(self, rows: DataFrame):
+        self._source = rows
+        self._observation = Observation()
+        self.rows = rows.observe(self._observation, F.count(F.lit(1)).alias("rows"))
+
+    @cached_property
+    def count(self) -> int:
+        """The number of rows that the action read."""
+        return self._observation.get["rows"]
