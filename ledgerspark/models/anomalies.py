@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.functions.amounts import or_zero
 from ledgerspark.functions.postings import net_amount, net_flow
 from ledgerspark.functions.text import words
 from ledgerspark.operators.ordering import with_row_ids
@@ -25,26 +26,20 @@ def unusual_posting_scores(ledger: DataFrame) -> DataFrame:
     out, but a description that belongs to another account does.
     """
     habits = _habits()
-    postings = ledger.select(
-        "posting_id",
-        "posting_date",
-        _ACCOUNT,
-        net_amount().alias("net_amount"),
-        F.log1p(F.abs(net_flow())).alias("size"),
-        F.create_map(*[part for name, values in habits.items() for part in (F.lit(name), values)]).alias("habits"),
-    )
-    own = postings.drop("habits").columns
-    clues = postings.select(*own, F.explode("habits").alias("habit", "values")).select(
-        *own, "habit", F.explode("values").alias("value")
-    )
-    rarity = [
-        F.min(F.when(F.col("habit") == name, F.col("rarity"))).alias(name) for name in habits
+    postings = ledger.withColumns({"net_amount": net_amount(), "size": F.log(F.abs(net_flow()))})
+    own = ["posting_id", "posting_date", _ACCOUNT, "net_amount", "size"]
+    clues = postings.select(
+        *own, F.posexplode(F.array(*habits.values())).alias("habit", "values")
+    ).select(*own, "habit", F.explode("values").alias("value"))
+    rarities = [
+        F.min(F.when(F.col("habit") == habit, F.col("rarity"))).alias(name)
+        for habit, name in enumerate(habits)
     ]
-    compared = (
-        join_lookup(clues, _rarities(clues), [_ACCOUNT, "habit", "value"]).groupBy(*own).agg(*rarity)
-    )
+    rated = join_lookup(clues, _rarities(clues), [_ACCOUNT, "habit", "value"])
+    compared = rated.groupBy(*own).agg(*rarities)
 
-    deviation = (F.col("size") - F.col("usual_size")) / F.col("spread")
+    # An amount of 0 has no size. It stands out by its side instead.
+    deviation = or_zero((F.col("size") - F.col("usual_size")) / F.col("spread"))
     surprises = {
         "amount": deviation * deviation / 2,
         "account": F.col("account_rarity"),

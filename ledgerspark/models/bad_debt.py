@@ -82,33 +82,36 @@ def write_off_outlook(versions: DataFrame) -> DataFrame:
         .groupBy("origin", "destination")
         .agg(F.count("*").alias("moves"))
     )
-    return moves.groupBy().applyInPandas(
-        _solve_roll_rates, "aging_bucket string, move_count bigint, write_off_probability double"
-    )
+    return _solve_roll_rates(moves)
 
 
 def _pulled(record: Column, towards: Column, credibility: int) -> Column:
     return (or_zero(record.bad) + towards * credibility) / (or_zero(record.seen) + credibility)
 
 
-def _solve_roll_rates(moves: pd.DataFrame) -> pd.DataFrame:
-    counts = np.zeros((_LOST + 1, _LOST + 1), dtype=np.int64)
-    counts[moves["origin"], moves["destination"]] = moves["moves"]
-    totals = counts.sum(axis=1)
-    rates = counts / np.maximum(totals, 1)[:, None]
-
-    # Buckets with no path to a write-off stay at 0. Without them the system has one solution.
-    paths = np.linalg.matrix_power((counts > 0) | np.eye(_LOST + 1, dtype=bool), _LOST)
-    exposed = np.flatnonzero(paths[:_LOST, _LOST])
-    chances = np.zeros(_LOST + 1)
-    staying = rates[np.ix_(exposed, exposed)]
-    chances[exposed] = np.linalg.solve(np.eye(len(exposed)) - staying, rates[exposed, _LOST])
-
-    origins = np.flatnonzero(totals)
-    return pd.DataFrame(
-        {
-            "aging_bucket": [AGING_BUCKETS[origin - 1] for origin in origins],
-            "move_count": totals[origins],
-            "write_off_probability": chances[origins],
-        }
+def _solve_roll_rates(moves: DataFrame) -> DataFrame:
+    def solve(counted: pd.DataFrame) -> pd.DataFrame:
+        counts = np.zeros((_LOST + 1, _LOST + 1), dtype=np.int64)
+        counts[counted["origin"], counted["destination"]] = counted["moves"]
+        totals = counts.sum(axis=1)
+        rates = counts / np.maximum(totals, 1)[:, None]
+
+        # Buckets with no path to a write-off stay at 0. Without them there is one solution.
+        paths = np.linalg.matrix_power((counts > 0) | np.eye(_LOST + 1, dtype=bool), _LOST)
+        exposed = np.flatnonzero(paths[:_LOST, _LOST])
+        leaving = np.eye(len(exposed)) - rates[np.ix_(exposed, exposed)]
+        chances = np.zeros(_LOST + 1)
+        chances[exposed] = np.linalg.solve(leaving, rates[exposed, _LOST])
+
+        origins = np.flatnonzero(totals)
+        return pd.DataFrame(
+            {
+                "aging_bucket": [AGING_BUCKETS[origin - 1] for origin in origins],
+                "move_count": totals[origins],
+                "write_off_probability": chances[origins],
+            }
+        )
+
+    return moves.groupBy().applyInPandas(
+        solve, "aging_bucket string, move_count bigint, write_off_probability double"
     )

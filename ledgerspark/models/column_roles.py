@@ -21,7 +21,7 @@ from ledgerspark.sources.scratch import materialize
 ROLES = ("other", *(field.name for fields in FIELDS.values() for field in fields))
 MIN_CONFIDENCE = 0.3
 
-# What a cell may look like. A column's profile has the share of its filled cells for each.
+# What a cell may look like. A column's profile has the share of its distinct values for each.
 _LOOKS = {
     "digits": r"\A[0-9]+\z",
     "cents": r"[.,][0-9]{2}\b",
@@ -39,31 +39,33 @@ def column_profiles(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     Some traits compare a column with its neighbours: an invoice date is the earlier of two date
     columns, and a debit usually stands left of its credit.
     """
-    cell = F.col("cell")
-    cells = (
+    cell, count = F.col("cell"), F.col("count")
+    values = (
         read_records(uploads, lines)
         .select(*_FILE, F.posexplode("cells").alias("index", "cell"))
         .transform(normalize.blank_to_null, ["cell"])
+        .groupBy(*_FILE, (F.col("index") + 1).alias("position"), cell)
+        .count()
         .withColumns({"day": F.unix_date(dates.parse_date(cell)), "amount": cell})
         .transform(normalize.normalize_currency_amounts, ["amount"])
     )
 
-    def share(count: Column) -> Column:
-        return F.try_divide(count, F.count(cell))
+    def share(looks_so: Column) -> Column:
+        return F.try_divide(F.count_if(looks_so), F.count(cell))
 
     own = {
-        "filled": F.count(cell) / F.count("*"),
-        "dates": share(F.count("day")),
-        "amounts": share(F.count("amount")),
-        "variety": share(F.approx_count_distinct(cell, 0.1)),
+        "filled": F.sum(F.when(cell.isNotNull(), count)) / F.sum(count),
+        "nonzero": F.sum(F.when(F.col("amount") != 0, count)) / F.sum(count),
+        "variety": F.count(cell) / F.sum(count),
+        "dates": share(F.isnotnull("day")),
+        "amounts": share(F.isnotnull("amount")),
         "length": F.avg(F.length(cell)),
         "length_spread": F.stddev_pop(F.length(cell)),
         "spaces": F.avg(F.length(cell) - F.length(F.replace(cell, F.lit(" ")))),
         "magnitude": F.avg(F.log1p(F.abs("amount"))),
-        "nonzero": F.count_if(F.col("amount") != 0) / F.count("*"),
-        **{name: share(F.count_if(cell.rlike(pattern))) for name, pattern in _LOOKS.items()},
+        **{name: share(cell.rlike(pattern)) for name, pattern in _LOOKS.items()},
     }
-    columns = cells.groupBy(*_FILE, (F.col("index") + 1).alias("position")).agg(
+    columns = values.groupBy(*_FILE, "position").agg(
         F.avg("day").alias("mean_day"), *[trait.alias(name) for name, trait in own.items()]
     )
     in_file = Window.partitionBy(*_FILE)

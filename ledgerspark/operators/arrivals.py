@@ -9,9 +9,8 @@ from ledgerspark.functions import text
 from ledgerspark.functions.amounts import total
 from ledgerspark.functions.dates import month_label, month_start
 from ledgerspark.functions.postings import STANDARD_ACCOUNTS, AccountCodes, net_flow
-from ledgerspark.operators import cleaning
+from ledgerspark.operators import cleaning, normalize
 from ledgerspark.schemas import LEDGER
-from ledgerspark.sources.scratch import materialize
 
 FINGERPRINT = "fingerprint"
 # A month is closed from this day of the next month on.
@@ -28,21 +27,20 @@ def received_between(export: DataFrame, start: date | None, end: date | None) ->
 
 
 def new_postings(export: DataFrame, loaded: DataFrame | None) -> DataFrame:
-    """Compute the clean postings of an export whose raw lines have not been loaded before.
+    """The clean postings of an export whose raw lines have not been loaded before.
 
     Both the result and ``loaded`` carry the ``fingerprint`` of each raw line. A copy has the date
     of its original, so only loaded postings on the export's own days take part in the shuffle.
     """
     lines = cleaning.distinct_lines(export, LEDGER)
-    postings = materialize(
-        cleaning.to_postings(lines.withColumn(FINGERPRINT, text.fingerprint(LEDGER.cells)))
-    )
-    if loaded is None:
-        return postings
-    # The calendar bounds the number of days.
-    days = F.broadcast(postings.select("posting_date").distinct())
-    seen = loaded.join(days, "posting_date", "left_semi").select(FINGERPRINT)
-    return materialize(postings.join(seen, FINGERPRINT, "left_anti"))
+    lines = lines.withColumn(FINGERPRINT, text.fingerprint(LEDGER.cells))
+    if loaded is not None:
+        day = "posting_date"
+        # The calendar bounds the number of days.
+        days = F.broadcast(normalize.normalize_dates(export.select(day), [day]).distinct())
+        seen = loaded.join(days, loaded[day].eqNullSafe(days[day]), "left_semi")
+        lines = lines.join(seen.select(FINGERPRINT), FINGERPRINT, "left_anti")
+    return cleaning.to_postings(lines)
 
 
 def late_posting_restatements(
@@ -53,7 +51,7 @@ def late_posting_restatements(
     A line that was sent several times counts once, as of its first ``received_at``.
     """
     lines = (
-        cleaning.filled_lines(export, LEDGER)
+        normalize.mark_missing(export, LEDGER.cells)
         .groupBy(*LEDGER.cells)
         .agg(F.min(F.to_date("received_at")).alias("received_on"))
     )

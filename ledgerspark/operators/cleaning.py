@@ -15,51 +15,54 @@ from ledgerspark.operators import normalize
 from ledgerspark.schemas import LEDGER, LINE_ID, RECEIVABLES, Book
 
 
-def filled_lines(export: DataFrame, book: Book) -> DataFrame:
-    """The lines that hold something, with missing cells as nulls."""
-    return (
-        normalize.mark_missing(export, book.cells)
-        .transform(normalize.drop_empty_rows, book.cells)
-        .transform(normalize.drop_blank_critical, book.critical)
-    )
+def distinct_lines(export: DataFrame, book: Book) -> DataFrame:
+    """The first of each set of lines that are equal in every unstripped cell, missing ones null.
 
+    Blank lines need no step of their own: they collapse here, and then have no date.
+    """
+    return normalize.drop_copies(normalize.mark_missing(export, book.cells), book.cells)
 
-def distinct_lines(export: DataFrame, book: Book) -> DataFrame:
-    """The first of each set of filled lines that are equal in every unstripped cell."""
-    return normalize.drop_copies(filled_lines(export, book), book.cells)
+
+def read_required_cells(
+    lines: DataFrame, book: Book, date_forms: Sequence[str] = DATE_FORMS
+) -> DataFrame:
+    """Replace the cells that decide whether a line is kept by their values, null if unreadable."""
+    if book is LEDGER:
+        dated = normalize.normalize_dates(lines, ["posting_date"], date_forms)
+        return dated.withColumn("account_code", text.digits_code("account_code"))
+    dated = normalize.normalize_dates(lines, ["invoice_date"], date_forms)
+    return normalize.normalize_amounts(dated, ["amount_due"])
 
 
-def read_posting_cells(lines: DataFrame, date_forms: Sequence[str] = DATE_FORMS) -> DataFrame:
-    """Replace the cells of ledger lines by typed values, keeping every line."""
+def to_postings(lines: DataFrame, date_forms: Sequence[str] = DATE_FORMS) -> DataFrame:
+    """Postings from the lines that have a date and an account code. Other columns pass through."""
     titled = ["account_name", "description", "department", "notes"]
     return (
-        normalize.normalize_dates(lines, ["posting_date"], date_forms)
-        .withColumn("account_code", text.digits_code("account_code"))
-        .transform(normalize.normalize_amounts, ["debit", "credit"])
+        read_required_cells(lines, LEDGER, date_forms)
+        .transform(normalize.require, LEDGER.required)
+        .transform(normalize.normalize_amounts, LEDGER.zero_defaults)
         .transform(normalize.fill_zero, LEDGER.zero_defaults)
         .transform(normalize.blank_to_null, ["transaction_id", *titled])
         .transform(normalize.apply_rules, titled, text.title_case)
+        .transform(normalize.with_net_amount)
     )
 
 
-def read_invoice_cells(lines: DataFrame, date_forms: Sequence[str] = DATE_FORMS) -> DataFrame:
-    """Replace the cells of receivables lines by typed values, keeping every line."""
+def to_invoices(lines: DataFrame, date_forms: Sequence[str] = DATE_FORMS) -> DataFrame:
+    """Invoices from the lines that have a date and an amount due. Other columns pass through."""
     titled = ["customer_name", "status", "notes"]
     return (
-        normalize.normalize_dates(lines, ["invoice_date", "due_date"], date_forms)
-        .transform(normalize.normalize_amounts, ["amount_due", "amount_paid"])
+        read_required_cells(lines, RECEIVABLES, date_forms)
+        .transform(normalize.require, RECEIVABLES.required)
+        .transform(normalize.normalize_dates, ["due_date"], date_forms)
+        .transform(normalize.normalize_amounts, RECEIVABLES.zero_defaults)
         .transform(normalize.fill_zero, RECEIVABLES.zero_defaults)
         .transform(normalize.blank_to_null, ["invoice_number", *titled])
         .transform(normalize.apply_rules, titled, text.title_case)
+        .transform(normalize.with_balance)
     )
 
 
-def to_postings(lines: DataFrame, date_forms: Sequence[str] = DATE_FORMS) -> DataFrame:
-    """Postings from the lines that have a date and an account code. Other columns pass through."""
-    postings = normalize.require(read_posting_cells(lines, date_forms), LEDGER.required)
-    return normalize.with_net_amount(postings)
-
-
 def clean_ledger(export: DataFrame, date_forms: Sequence[str] = DATE_FORMS) -> DataFrame:
     """Turn a ledger export into typed postings, with one shuffle.
 
@@ -77,10 +80,5 @@ def clean_receivables(
 
     Blank lines, copies, and lines without an invoice date or an amount due are dropped.
     """
-    return (
-        read_invoice_cells(distinct_lines(export, RECEIVABLES), date_forms)
-        .transform(normalize.require, RECEIVABLES.required)
-        .transform(normalize.with_balance)
-        .transform(normalize.with_age, as_of)
-        .select(LINE_ID, *RECEIVABLES.columns)
-    )
+    invoices = to_invoices(distinct_lines(export, RECEIVABLES), date_forms)
+    return normalize.with_age(invoices, as_of).select(LINE_ID, *RECEIVABLES.columns)

@@ -5,12 +5,20 @@ passes grows with the logarithm of a component's size, not with the length of it
 step gathers a node's neighbours in one place.
 """
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.skew import join_lookup
 from ledgerspark.sources.scratch import materialize
 
+# A task shortens paths in this many Arrow batches of edges at a time, which bounds its memory.
+_BATCHES_AT_A_TIME = 100
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with its ``root``, the least node it is connected to.
@@ -21,16 +29,37 @@ def connected_components(links: DataFrame) -> DataFrame:
     Roots themselves get no row.
     """
     ends = links.columns
-    edges = materialize(
-        links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-        .where("node != root")
-        .distinct()
-    )
+    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
+    edges = materialize(edges.where("node != root"))
+    # Linked names tend to sort near each other, so most of a component lands in one range.
+    return settle(_shorten_paths(edges.repartitionByRange("root")))
+
+
+def settle(edges: DataFrame) -> DataFrame:
+    """Rewire edges from a ``node`` to a lesser ``root`` until each component is one star."""
+    edges = materialize(edges)
     while not _is_settled(edges):
         edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges
 
 
+def _shorten_paths(edges: DataFrame) -> DataFrame:
+    """Turn the edges that a task holds into stars, which saves passes over the cluster."""
+
+    def to_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        while held := list(islice(batches, _BATCHES_AT_A_TIME)):
+            codes, nodes = pd.factorize(pd.concat(held).to_numpy().ravel(), sort=True)
+            ends, least = codes.reshape(-1, 2), np.arange(len(nodes))
+            while len(ends := ends[least[ends[:, 0]] != least[ends[:, 1]]]):
+                np.minimum.at(least, least[ends].max(axis=1), least[ends].min(axis=1))
+                while (least != least[least]).any():
+                    least = least[least]
+            moved = least != np.arange(len(nodes))
+            yield pd.DataFrame({"node": nodes[moved], "root": nodes[least[moved]]})
+
+    return edges.mapInPandas(to_stars, edges.schema)
+
+
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("least"))
 

@@ -23,13 +23,13 @@ _SEPARATORS = rf"[-./,'’{text.WHITE_SPACE}]+|(?<=\d)(?=[a-z])|(?<=[a-z])(?=\d)
 
 _MONTH_NAME = "|".join(["sept", *dates.MONTH_NAMES, *(name[:3] for name in dates.MONTH_NAMES)])
 _YEAR = r"(\d{4}|\d\d)"
-# Style, pattern over the tidied text, and what its three groups are, in the order they are tried.
-_STYLES = (
-    ("year first", rf"(\d{{4}}) (\d\d?|{_MONTH_NAME}) (\d\d?)", "ymd"),
-    ("month first", rf"(\d\d?|{_MONTH_NAME}) (\d\d?) {_YEAR}", "mdy"),
-    ("day first", rf"(\d\d?) (\d\d?|{_MONTH_NAME}) {_YEAR}", "dmy"),
-    ("compact", r"(\d{4})(\d\d)(\d\d)", "ymd"),
-)
+# Each style's pattern over the tidied text and its groups as year, month and day, in trial order.
+_STYLES = {
+    "year first": (rf"(\d{{4}}) (\d\d?|{_MONTH_NAME}) (\d\d?)", "$1 $2 $3"),
+    "month first": (rf"(\d\d?|{_MONTH_NAME}) (\d\d?) {_YEAR}", "$3 $1 $2"),
+    "day first": (rf"(\d\d?) (\d\d?|{_MONTH_NAME}) {_YEAR}", "$3 $2 $1"),
+    "compact": (r"(\d{4})(\d\d)(\d\d)", "$1 $2 $3"),
+}
 
 
 def repair_ambiguous_dates(export: DataFrame) -> DataFrame:
@@ -73,18 +73,20 @@ def recover_dates(export: DataFrame, column: str) -> DataFrame:
     cell, parts, reading = F.col("date_text"), F.col("_parts"), F.col("_reading")
     bare = F.regexp_replace(F.lower(cell), _NOISE, " ")
     tidied = F.trim(F.regexp_replace(bare, _SEPARATORS, " "))
-    days = {style: _read_parts(parts, pattern, order) for style, pattern, order in _STYLES}
-    days["spreadsheet"] = F.when(
-        parts.rlike(r"\A[2-7]\d{4}\z"), F.date_add(F.lit(SPREADSHEET_EPOCH), parts.try_cast("int"))
+    orders = [_reordered(parts, pattern, groups) for pattern, groups in _STYLES.values()]
+    serial = F.date_add(F.lit(SPREADSHEET_EPOCH), parts.try_cast("int"))
+    days = F.array_append(
+        F.transform(F.array(*orders), _to_day), F.when(parts.rlike(r"\A[2-7]\d{4}\z"), serial)
+    )
+    readings = F.zip_with(
+        F.lit([*_STYLES, "spreadsheet"]),
+        days,
+        lambda style, day: F.when(day.isNotNull(), F.struct(style.alias("style"), day.alias("day"))),
     )
-    readings = [
-        F.when(day.isNotNull(), F.struct(F.lit(style).alias("style"), day.alias("day")))
-        for style, day in days.items()
-    ]
     return (
         export.withColumn("date_text", text.strip(column))
         .withColumn("_parts", F.when(dates.parse_date(cell).isNull(), tidied))
-        .withColumn("_reading", F.when(parts.isNotNull(), F.coalesce(*readings)))
+        .withColumn("_reading", F.when(parts.isNotNull(), F.get(F.array_compact(readings), 0)))
         .withColumns(
             {column: F.coalesce(reading.day.cast("string"), column), "date_style": reading.style}
         )
@@ -97,11 +99,15 @@ def recovered_lines(export: DataFrame, column: str) -> DataFrame:
     return normalize.require(recover_dates(export, column), ["date_style"])
 
 
-def _read_parts(parts: Column, pattern: str, order: str) -> Column:
+def _reordered(parts: Column, pattern: str, groups: str) -> Column:
     whole = rf"\A{pattern}\z"
-    year, month, day = (F.regexp_extract(parts, whole, order.index(part) + 1) for part in "ymd")
+    return F.when(parts.rlike(whole), F.split(F.regexp_replace(parts, whole, groups), " "))
+
+
+def _to_day(year_month_day: Column) -> Column:
+    year, month, day = (year_month_day[index] for index in range(3))
     century = F.when(F.length(year) == 4, "").when(year >= str(CENTURY_PIVOT), "19").otherwise("20")
     short_names = F.lit(",".join(name[:3] for name in dates.MONTH_NAMES))
     number = F.coalesce(month.try_cast("int"), F.find_in_set(F.substring(month, 1, 3), short_names))
     iso = F.concat_ws("-", F.concat(century, year), number, day)
-    return F.when(parts.rlike(whole) & (year != "0000"), iso.try_cast("date"))
+    return F.when(year != "0000", iso.try_cast("date"))

@@ -1,5 +1,7 @@
 """Checks on the stored ledger: missing, repeated, reversed and oversized postings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -165,32 +167,36 @@ def reversal_matching(ledger: DataFrame, within_days: int = REVERSAL_DAYS) -> Da
     )
 
 
-def lower_medians(counts: DataFrame, key: str, value: str, *, split: bool = True) -> DataFrame:
-    """The exact lower ``median`` per key, from rows of key, non-null value and ``count``.
+def lower_medians(
+    counts: DataFrame, keys: Sequence[str], value: str, name: str, *, split: bool = True
+) -> DataFrame:
+    """Each group's exact lower median, as ``name``, from rows of a non-null value and its ``count``.
 
-    Each key's subtotal sorts before its values and enters the running total negated, against
+    A group's subtotal sorts before its values and enters the running total negated, against
     doubled counts. The total therefore reaches zero at the median, without a join.
     """
     weight = F.when(F.grouping(value) == 1, -F.sum("count")).otherwise(2 * F.sum("count"))
-    weighted = counts.groupingSets([[key, value], [key]], key, value).agg(weight.alias("weight"))
-    running = with_running_totals(weighted, [key], [value], {"past": F.col("weight")}, split=split)
-    return running.where("past >= 0").groupBy(key).agg(F.min(value).alias("median"))
+    weighted = counts.groupingSets([[*keys, value], keys], *keys, value).agg(weight.alias("weight"))
+    running = with_running_totals(weighted, keys, [value], {"past": F.col("weight")}, split=split)
+    return running.where("past >= 0").groupBy(*keys).agg(F.min(value).alias(name))
 
 
 def posting_amount_outliers(ledger: DataFrame, deviations: int = OUTLIER_DEVIATIONS) -> DataFrame:
-    """Postings more than ``deviations`` median deviations above their account's median size."""
-    account = "account_code"
+    """Postings more than ``deviations`` median deviations above their account's median size.
+
+    Both medians come from counts of each distinct amount, so postings themselves are not sorted.
+    """
+    account = ["account_code"]
     amount, median, spread = F.col("amount"), F.col("median_amount"), F.col("median_deviation")
-    postings = ledger.select("posting_id", account, posting_size().alias("amount")).where(amount > 0)
-    split = bool(hot_keys(postings, [account]))
-    counts = materialize(postings.groupBy(account, amount).count())
-    medians = materialize(
-        lower_medians(counts, account, "amount", split=split).toDF(account, "median_amount")
+    sized = ledger.select("posting_id", *account, posting_size().alias("amount")).where(amount > 0)
+    split = bool(hot_keys(sized, account))
+    counts = materialize(sized.groupBy(*account, amount).count())
+    medians = lower_medians(counts, account, "amount", "median_amount", split=split)
+    distances = join_lookup(counts, medians, account).withColumn(
+        "distance", F.abs(amount - median).cast(MONEY)
     )
-    distance = F.abs(amount - median).cast(MONEY)
-    distances = join_lookup(counts, medians, [account]).withColumn("far", distance)
-    spreads = lower_medians(distances, account, "far", split=split).toDF(
-        account, "median_deviation"
+    limits = lower_medians(
+        distances, [*account, "median_amount"], "distance", "median_deviation", split=split
     )
-    limits = medians.join(spreads.where(spread > 0), account)
-    return join_lookup(postings, limits, [account]).where(amount - median > spread * deviations)
+    compared = join_lookup(sized, limits.where(spread > 0), account)
+    return compared.where(amount - median > spread * deviations)

@@ -30,9 +30,11 @@ def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on costly computed columns without computing them twice.
 
     Spark pushes an ordinary filter below the projection that feeds it, repeating the parsing in
-    both. A generator of one row or none stays where it is put.
+    both. A generator of one row or none stays where it is put. It also ends the generated
+    method there, which keeps long runs of parsing short enough for the JVM to compile.
     """
-    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(0))))).drop("_kept")
+    row_or_none = F.filter(F.array(condition), lambda keep: keep)
+    return rows.withColumn("_kept", F.explode(row_or_none)).drop("_kept")
 
 
 def canonical_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

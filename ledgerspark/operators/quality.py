@@ -196,7 +196,6 @@ def _blank_reason(book: Book) -> Column:
 
 def _with_fault(lines: DataFrame, book: Book) -> DataFrame:
     """Add ``fault``: the reason and text of the first required cell that cannot be read."""
-    read_cells = cleaning.read_posting_cells if book is LEDGER else cleaning.read_invoice_cells
     faults = [
         F.when(
             F.isnull(name),
@@ -206,5 +205,5 @@ def _with_fault(lines: DataFrame, book: Book) -> DataFrame:
         )
         for name in book.required
     ]
-    parsed = read_cells(lines.withColumn("unread", F.struct(*book.required)))
-    return parsed.withColumn("fault", F.coalesce(*faults))
+    lines = lines.withColumn("unread", F.struct(*book.required))
+    return cleaning.read_required_cells(lines, book).withColumn("fault", F.coalesce(*faults))

@@ -1,46 +1,102 @@
-"""Pairs of customer names with nearly the same trigrams, found without comparing all pairs."""
+"""Pairs of customer names with nearly the same trigrams, found without comparing all pairs.
 
-from pyspark.sql import DataFrame
+MinHash bands put similar names in the same bucket, and only names that share one are compared.
+A pair at the threshold is found with a chance of 99.7%, closer pairs all but surely, and pairs
+with the same trigrams always. Every reported similarity is exact.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.names import squeezed_name, trigrams
 from ledgerspark.operators import normalize
-from ledgerspark.operators.skew import shuffle_partitions
+from ledgerspark.operators.skew import join_lookup, shuffle_partitions
 from ledgerspark.sources.scratch import materialize
 
-MIN_SIMILARITY = 0.7
+MIN_SIMILARITY_PERCENT = 70
 HASHES_PER_BAND = 6
 BANDS = 48
+# Buckets with more names than this are divided further before their names are compared.
+CROWDED_BUCKET = 64
+# Bands computed by one aggregate row; more would outgrow generated code.
+_BANDS_PER_ROW = 4
 
 
 def similar_customer_names(receivables: DataFrame) -> DataFrame:
     """Pairs of different names whose trigram sets have a Jaccard similarity of at least 0.7."""
+    # Hashing is costly for its size, so the partitions are fixed rather than left to be merged.
+    partitions = shuffle_partitions(receivables.sparkSession)
     spellings = materialize(
         receivables.select("customer_name")
         .distinct()
         .withColumn("text", squeezed_name("customer_name"))
         .transform(normalize.keep_where, F.length("text") >= 3)
     )
-    texts = spellings.select("text").distinct().repartition(shuffle_partitions(receivables.sparkSession), "text")
-    minima = [F.min(F.xxhash64("gram", "band", F.lit(i))) for i in range(HASHES_PER_BAND)]
-    buckets = (
+    texts = spellings.select("text").repartition(partitions, "text").distinct()
+    same = texts.selectExpr("text AS text_a", "text AS text_b", "1.0D AS similarity")
+    similar = _verified(_divide_crowds(materialize(_buckets(texts))))
+    return (
+        similar.unionByName(same)
+        .join(spellings.toDF("a", "text_a"), "text_a")
+        .join(spellings.toDF("b", "text_b"), "text_b")
+        .where("text_a != text_b OR a < b")
+        .selectExpr("least(a, b) AS name_a", "greatest(a, b) AS name_b", "similarity")
+    )
+
+
+def _buckets(texts: DataFrame) -> DataFrame:
+    """Each text's ``bucket`` in every band. Texts are already partitioned, so nothing moves."""
+    bands = [
+        F.xxhash64(*[F.expr(f"min(xxhash64(gram, {band}, {n}))") for n in range(HASHES_PER_BAND)])
+        for band in range(_BANDS_PER_ROW)
+    ]
+    return (
         texts.withColumn("gram", F.explode(trigrams("text")))
-        .withColumn("gram", F.xxhash64("gram"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
-        .groupBy("text", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
-        .drop("band")
+        .withColumn("row", F.explode(F.sequence(F.lit(1), F.lit(BANDS // _BANDS_PER_ROW))))
+        .withColumn("gram", F.xxhash64("gram", "row"))
+        .groupBy("text", "row")
+        .agg(F.array(*bands).alias("buckets"))
+        .select("text", F.explode("buckets").alias("bucket"))
     )
-    pairs = (
-        buckets.alias("a").join(buckets.alias("b").hint("merge"), "bucket")
-        .where("a.text < b.text").selectExpr("a.text AS text_a", "b.text AS text_b").distinct()
+
+
+def _divide_crowds(members: DataFrame) -> DataFrame:
+    """Divide the buckets that a common word has filled, without parting any similar pair."""
+    crowded = materialize(members.groupBy("bucket").count().where(F.col("count") > CROWDED_BUCKET))
+    if crowded.isEmpty():
+        return members
+    marked = join_lookup(members, crowded, ["bucket"], "left")
+    crowds = marked.where(F.isnotnull("count"))
+    divided = crowds.join(_rarest_trigrams(crowds.select("text").distinct()), "text").select(
+        "text", F.xxhash64("bucket", "gram").alias("bucket")
     )
-    a, b = trigrams("text_a"), trigrams("text_b")
-    scored = pairs.withColumn("similarity", F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b)))
-    scored = normalize.keep_where(scored, F.col("similarity") >= MIN_SIMILARITY)
-    scored = scored.unionByName(texts.selectExpr("text AS text_a", "text AS text_b", "1.0D AS similarity"))
+    return marked.where(F.isnull("count")).drop("count").unionByName(divided)
+
+
+def _rarest_trigrams(texts: DataFrame) -> DataFrame:
+    """Enough of each text's rarest trigrams that two similar texts must have one in common.
+
+    This is prefix filtering: a similar text lacks at most 30% of a text's trigrams.
+    """
+    grams = texts.withColumn("gram", F.explode(trigrams("text")))
+    of_text = Window.partitionBy("text")
+    rank = F.row_number().over(of_text.orderBy("count", "gram"))
+    within = (rank - 1) * 100 <= F.count("*").over(of_text) * (100 - MIN_SIMILARITY_PERCENT)
+    counted = join_lookup(grams, grams.groupBy("gram").count(), ["gram"])
+    return counted.withColumn("is_rare", within).where("is_rare").select("text", "gram")
+
+
+def _verified(members: DataFrame) -> DataFrame:
+    """The pairs of texts that share a bucket and are similar enough, with their similarity."""
+    left, right = members.toDF("text_a", "bucket"), members.toDF("text_b", "bucket")
+    candidates = left.join(right.hint("merge"), "bucket").where("text_a < text_b").drop("bucket")
+    shared, either = F.col("shared"), F.col("sizes") - F.col("shared")
     return (
-        scored.join(spellings.toDF("a", "text_a"), "text_a").join(spellings.toDF("b", "text_b"), "text_b")
-        .where("text_a != text_b OR a < b")
-        .selectExpr("least(a, b) AS name_a", "greatest(a, b) AS name_b", "similarity")
+        candidates.distinct()
+        .withColumns({"a": trigrams("text_a"), "b": trigrams("text_b")})
+        .withColumns(
+            {"shared": F.size(F.array_intersect("a", "b")), "sizes": F.size("a") + F.size("b")}
+        )
+        .transform(normalize.keep_where, shared * 100 >= either * MIN_SIMILARITY_PERCENT)
+        .select("text_a", "text_b", (shared / either).alias("similarity"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerspark.sources.scratch import materialize
 
 # The sample only chooses between plans that give the same rows.
-_SAMPLE_FRACTION = 0.01
+SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 20
 _ROW_OVERHEAD_BYTES = 16
 _SALT = "_salt"
@@ -22,20 +22,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Find keys with more rows than an average shuffle partition, from a sample.
+    """Find keys with more than twice the rows of an average shuffle partition, from a sample.
 
     Returns the hash of each such key and the number of pieces to cut it into. By definition
     there are fewer of them than shuffle partitions.
     """
     partitions = shuffle_partitions(rows.sparkSession)
-    sample = rows.sample(_SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("key"))
+    sample = rows.sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("key"))
     largest = sample.rollup("key").count().orderBy(F.desc("count")).take(partitions + 1)
     counts = dict(largest)
     fair_share = counts.pop(None, 0) / partitions
     return {
         key: math.ceil(4 * count / fair_share)
         for key, count in counts.items()
-        if count > max(fair_share, _MIN_SAMPLED_ROWS)
+        if count > max(2 * fair_share, _MIN_SAMPLED_ROWS)
     }
 
 

@@ -10,6 +10,7 @@ from ledgerspark.operators import invoice_history
 from ledgerspark.operators.arrivals import FINGERPRINT, new_postings
 from ledgerspark.operators.ordering import number_by_position
 from ledgerspark.schemas import LEDGER, LINE_ID
+from ledgerspark.sources.scratch import materialize
 from ledgerspark.sources.versions import VersionedTable
 
 LEDGER_COLUMNS = ("id", "load_number", LINE_ID, *LEDGER.columns)
@@ -45,7 +46,8 @@ def append_ledger(export: DataFrame, output: str, load_number: int | None = None
             raise ValueError(f"Load {load_number} cannot follow load {table.next_version() - 1}")
         loaded = table.combined()
         last_id = 0 if loaded is None else loaded.count()
-        numbered = number_by_position(new_postings(export, loaded), LINE_ID, after=last_id)
+        postings = materialize(new_postings(export, loaded))
+        numbered = number_by_position(postings, LINE_ID, after=last_id)
         rows = numbered.withColumn("load_number", F.lit(load_number))
         table.commit(rows.select(*LEDGER_COLUMNS, FINGERPRINT), load_number)
     return table.combined().drop(FINGERPRINT)

@@ -17,8 +17,8 @@ _ISSUES = {
     "stale_open": f"status = 'Open' AND due_date < {AS_OF}",
     "missing_status": "status IS NULL",
     "missing_customer": f"{IS_OPEN} AND customer_name IS NULL",
-    "repeated_number": """EXISTS (SELECT 1 FROM ar_invoices other
-        WHERE other.invoice_number = aged.invoice_number AND other.invoice_id <> aged.invoice_id)""",
+    "repeated_number": """invoice_number IN (
+        SELECT invoice_number FROM ar_invoices GROUP BY ALL HAVING count(*) > 1)""",
 }
 INVOICE_EXCEPTIONS = " UNION ALL ".join(
     f"""

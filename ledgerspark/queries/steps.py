@@ -30,7 +30,7 @@ def drop_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_missing_required(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger lines whose date and account code can be read, with those two values."""
-    parsed = cleaning.read_posting_cells(_ledger_cells(spark, data_dir))
+    parsed = cleaning.read_required_cells(_ledger_cells(spark, data_dir), LEDGER)
     return normalize.require(parsed, LEDGER.required).select(LINE_ID, *LEDGER.required)
 
 

@@ -30,10 +30,10 @@ def start_clean_ledger(lines: DataFrame, output: str, interval: str | None = Non
     The state is a 32-byte fingerprint per line ever seen, so give the session the RocksDB state
     store, as :func:`~ledgerspark.session.build_session` does.
     """
-    marked = cleaning.filled_lines(lines, LEDGER).select(
+    marked = normalize.mark_missing(lines, LEDGER.cells).select(
         *LEDGER.cells, text.fingerprint(LEDGER.cells).alias(FINGERPRINT)
     )
-    unseen = marked.mapInArrow(_thin_copies, marked.schema).dropDuplicates([FINGERPRINT])
+    unseen = _thin_copies(marked).dropDuplicates([FINGERPRINT])
     postings = cleaning.to_postings(unseen).select(*LEDGER.columns)
     writer = postings.writeStream.format("parquet").option("path", f"{output}/table")
     return files.start(writer, output, interval)
@@ -66,7 +66,7 @@ def export_health(lines: DataFrame) -> DataFrame:
         normalize.mark_missing(lines, LEDGER.cells)
         .withColumn("empty", normalize.is_empty(LEDGER.cells))
         .withColumn("received_day", F.to_date("received_at"))
-        .transform(cleaning.read_posting_cells)
+        .transform(cleaning.read_required_cells, LEDGER)
     )
     delay = F.datediff("received_day", "posting_date")
     return read.groupBy("received_day").agg(
@@ -102,12 +102,16 @@ def _keep_current(totals: DataFrame, output: str, interval: str | None) -> Strea
     return files.start(writer, output, interval)
 
 
-def _thin_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _thin_copies(lines: DataFrame) -> DataFrame:
     """Drop copies inside each Arrow batch.
 
     Streaming deduplication has no partial step, so without this every copy of a much repeated
     line would travel to the one task that holds its fingerprint.
     """
-    for batch in batches:
-        fingerprints = batch.column(FINGERPRINT)
-        yield batch.take(pc.index_in(pc.unique(fingerprints), value_set=fingerprints))
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fingerprints = batch.column(FINGERPRINT)
+            yield batch.take(pc.index_in(pc.unique(fingerprints), value_set=fingerprints))
+
+    return lines.mapInArrow(first_copies, lines.schema)
