@@ -62,22 +62,26 @@ def repair_ambiguous_dates(export: DataFrame) -> DataFrame:
     )
 
 
-def recover_dates(export: DataFrame, column: str) -> DataFrame:
+def recover_dates(export: DataFrame, column: str, *, spreadsheet_days: bool = False) -> DataFrame:
     """Read the dates in a column that fit none of the standard forms.
 
-    Handles ordinals, weekdays, any separator, two-digit years, times with zones and spreadsheet
-    day numbers. Adds ``date_text`` (the stripped cell) and, where a date was recovered,
-    ``date_style``. The column then holds that date in ISO form, so cleaning keeps the line.
-    Where both readings fit, month first wins, as it does everywhere else.
+    Handles ordinals, weekdays, any separator, two-digit years and times with zones. Adds
+    ``date_text`` (the stripped cell) and, where a date was recovered, ``date_style``. The column
+    then holds that date in ISO form, so cleaning keeps the line. Where both readings fit, month
+    first wins, as it does everywhere else.
+
+    Args:
+        spreadsheet_days: Also read five digits as a spreadsheet's day number. Off by default,
+            because any stray number of that size would become a date.
     """
     cell, parts, reading = F.col("date_text"), F.col("_parts"), F.col("_reading")
     bare = F.regexp_replace(F.lower(cell), _NOISE, " ")
     tidied = F.trim(F.regexp_replace(bare, _SEPARATORS, " "))
     orders = [_reordered(parts, pattern, groups) for pattern, groups in _STYLES.values()]
     serial = F.date_add(F.lit(SPREADSHEET_EPOCH), parts.try_cast("int"))
-    days = F.array_append(
-        F.transform(F.array(*orders), _to_day), F.when(parts.rlike(r"\A[2-7]\d{4}\z"), serial)
-    )
+    days = F.transform(F.array(*orders), _to_day)
+    if spreadsheet_days:
+        days = F.array_append(days, F.when(parts.rlike(r"\A[2-7]\d{4}\z"), serial))
     readings = F.zip_with(
         F.lit([*_STYLES, "spreadsheet"]),
         days,

@@ -68,7 +68,8 @@ def frequent_descriptions(ledger: DataFrame, share: float = FREQUENT_SHARE) -> D
             F.count("*").alias("postings"),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for an empty ledger, where there is nothing to merge.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {TRACKED_DESCRIPTIONS})").alias("sketch"),
         F.sum("postings").alias("postings"),
     )

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerspark.functions.postings import STANDARD_ACCOUNTS
 from ledgerspark.operators import cleaning, kpis, normalize
@@ -23,9 +24,8 @@ from ledgerspark.plans.dashboard import build_dashboard, write_reports
 from ledgerspark.plans.running import run_together
 from ledgerspark.schemas import LEDGER, LINE_ID, RECEIVABLES, Book
 from ledgerspark.sources import csv_files
-from ledgerspark.sources.counting import Counted
 from ledgerspark.sources.scratch import materialize
-from ledgerspark.sources.tables import replace_table, table_name
+from ledgerspark.sources.tables import attach_table, replace_table, table_name
 
 log = logging.getLogger(__name__)
 
@@ -49,12 +49,19 @@ def clean_folder(output: str, book: Book) -> str:
     return f"{output}/clean/{book.table}"
 
 
+def table_folder(output: str, book: Book) -> str:
+    """Where the files of a book's table lie."""
+    return f"{output}/tables/{book.table}"
+
+
 def write_clean(export: DataFrame, book: Book, output: str, as_of: date) -> int:
     """Clean an export, overwrite the book's clean CSV and return the number of clean rows."""
-    clean = Counted(_clean(export, book, as_of))
-    csv_files.write_csv(clean.rows, clean_folder(output, book))
-    log.info("%s: %d clean rows", book.table, clean.count)
-    return clean.count
+    written = Observation()
+    clean = _clean(export, book, as_of).observe(written, F.count("*").alias("rows"))
+    csv_files.write_csv(clean, clean_folder(output, book))
+    count = written.get["rows"]
+    log.info("%s: %d clean rows", book.table, count)
+    return count
 
 
 def clean_files(
@@ -69,7 +76,7 @@ def store_book(clean: DataFrame, book: Book, output: str, database: str | None =
     """Replace a book's table by stored clean rows, with gap-free ids in load order."""
     numbered = number_by_position(normalize.fill_zero(clean, book.zero_defaults), LINE_ID)
     rows = normalize.canonical_columns(numbered, ["id", *book.columns])
-    replace_table(rows, book, f"{output}/tables/{book.table}", database)
+    replace_table(rows, book, table_folder(output, book), database)
     return clean.sparkSession.table(table_name(book, database))
 
 
@@ -150,6 +157,8 @@ def run_batch(
             clean_rows[book.table] = count
         if "load" in stages:
             load_book(spark, book, output, database)
+        else:
+            attach_table(spark, book, table_folder(output, book), database)
 
     run_together(
         spark, [partial(prepare, ledger_path, LEDGER), partial(prepare, receivables_path, RECEIVABLES)]

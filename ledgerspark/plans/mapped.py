@@ -11,7 +11,6 @@ from ledgerspark.operators import mapped_cleaning, mapping, summaries
 from ledgerspark.operators.mapping import LEDGER_FIELDS, RECEIVABLES_FIELDS
 from ledgerspark.plans.dashboard import HEADLINE, build_dashboard
 from ledgerspark.sources import csv_files
-from ledgerspark.sources.counting import Counted
 from ledgerspark.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -29,11 +28,14 @@ class Export:
         source: Path of the CSV files, or a frame of text cells.
         overrides: The header to use for a field; ``NOT_IN_FILE`` leaves an optional one unmapped.
         multiline: Whether quoted cells in the files may hold line breaks.
+        first_column_fallback: Whether a required field without a match takes the first column,
+            instead of failing the job.
     """
 
     source: str | DataFrame
     overrides: Mapping[str, str] = field(default_factory=dict)
     multiline: bool = True
+    first_column_fallback: bool = False
 
 
 @dataclass(frozen=True)
@@ -82,16 +84,19 @@ def run_mapped(
     categories: summaries.Categories,
     output: str,
     as_of: date,
+    *,
+    require_revenue: bool = True,
 ) -> MappedDashboard:
     """Publish the dashboard of a ledger export and, optionally, a receivables export.
 
-    Each export is read once, and its clean rows are never stored.
+    Each export is cleaned once for all reports, and its clean rows are never stored.
 
     Raises:
-        NoRevenueCodeError: Before any export is read, if no revenue account is ticked.
+        NoRevenueCodeError: Before any export is read, if no revenue account is ticked and
+            ``require_revenue`` is left on.
         MissingColumnError: If a required field finds no column.
     """
-    if not summaries.has_revenue_code(categories):
+    if require_revenue and not summaries.has_revenue_code(categories):
         raise NoRevenueCodeError("Tick at least one revenue account")
     raw_postings, lines = _conform(spark, ledger, LEDGER_FIELDS)
     postings = mapped_cleaning.clean_ledger(lines)
@@ -114,20 +119,22 @@ def run_mapped(
 
 def _conform(
     spark: SparkSession, export: Export, fields: Sequence[mapping.Field]
-) -> tuple[Counted, DataFrame]:
-    cells = export.source
-    if isinstance(cells, str):
-        cells = csv_files.read_any_export(spark, cells, multiline=export.multiline)
-    raw = Counted(cells)
-    return raw, mapping.conform(raw.rows, fields, export.overrides)
+) -> tuple[DataFrame, DataFrame]:
+    """The export's raw cells, and its lines under the canonical field names."""
+    raw = export.source
+    if isinstance(raw, str):
+        raw = csv_files.read_any_export(spark, raw, multiline=export.multiline)
+    return raw, mapping.conform(
+        raw, fields, export.overrides, first_column_fallback=export.first_column_fallback
+    )
 
 
-def _compute(raw: Counted, rows: DataFrame) -> CleanExport:
-    clean = Counted(rows)
-    return CleanExport(materialize(clean.rows), _size(raw, clean.count))
+def _compute(raw: DataFrame, rows: DataFrame) -> CleanExport:
+    clean = materialize(rows)
+    return CleanExport(clean, _size(raw, clean.count()))
 
 
-def _size(raw: Counted, clean_rows: int) -> ExportSize:
-    size = ExportSize(raw.count, len(mapping.headers_of(raw.rows)), clean_rows)
+def _size(raw: DataFrame, clean_rows: int) -> ExportSize:
+    size = ExportSize(raw.count(), len(mapping.headers_of(raw)), clean_rows)
     log.info("Cleaned %s", size)
     return size

@@ -22,6 +22,7 @@ def ledger_only_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
         read_dataset(spark, data_dir, "account_categories"),
         new_work_folder(spark, "dashboard"),
         YEAR_END,
+        require_revenue=False,
     )
     return dashboard.headline.drop("invoice_count", "min_date", "max_date")
 

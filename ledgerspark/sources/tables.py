@@ -1,6 +1,6 @@
 """The books as Parquet tables in the session's catalog, queryable by name in SQL."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.schemas import Book
 
@@ -17,5 +17,17 @@ def replace_table(rows: DataFrame, book: Book, location: str, database: str | No
     """
     name = table_name(book, database)
     rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=location)
+    _set_defaults(rows.sparkSession, name, book)
+
+
+def attach_table(spark: SparkSession, book: Book, location: str, database: str | None = None) -> None:
+    """Register the files of an earlier load, if the catalog did not outlive that load's session."""
+    name = table_name(book, database)
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=location, source="parquet")
+        _set_defaults(spark, name, book)
+
+
+def _set_defaults(spark: SparkSession, name: str, book: Book) -> None:
     for column in book.zero_defaults:
-        rows.sparkSession.sql(f"ALTER TABLE {name} ALTER COLUMN {column} SET DEFAULT 0")
+        spark.sql(f"ALTER TABLE {name} ALTER COLUMN {column} SET DEFAULT 0")

@@ -24,7 +24,7 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, root: str, keep: int | None = None):
         self._spark = spark
-        self._root = root.rstrip("/")
+        self.root = root.rstrip("/")
         self._keep = keep
         self._written: dict[int, tuple[str, StructType]] = {}
         self._path = spark._jvm.org.apache.hadoop.fs.Path
@@ -42,7 +42,7 @@ class VersionedTable:
         """Store rows as a version. If that version is already committed, nothing happens."""
         if version in self._folders():
             return
-        folder = f"{self._root}/v{version:08d}-{uuid.uuid4().hex}"
+        folder = f"{self.root}/v{version:08d}-{uuid.uuid4().hex}"
         rows.write.parquet(folder)
         self._files.create(self._path(folder, _COMMIT_MARKER)).close()
         self._written[version] = folder, rows.schema
@@ -54,7 +54,7 @@ class VersionedTable:
         """Rows of the given committed versions."""
         folders = self._folders()
         if not versions or not folders.keys() >= set(versions):
-            raise FileNotFoundError(f"{self._root} has versions {list(folders)}, not {versions}")
+            raise FileNotFoundError(f"{self.root} has versions {list(folders)}, not {versions}")
         reader = self._spark.read
         if versions[-1] in self._written:
             _, schema = self._written[versions[-1]]
@@ -72,7 +72,7 @@ class VersionedTable:
         return self.read(versions) if versions else None
 
     def _folders(self) -> dict[int, str]:
-        markers = self._files.globStatus(self._path(f"{self._root}/v*-*/{_COMMIT_MARKER}")) or []
+        markers = self._files.globStatus(self._path(f"{self.root}/v*-*/{_COMMIT_MARKER}")) or []
         names = [marker.getPath().getParent().getName() for marker in markers]
         numbered = sorted((int(name[1:].split("-")[0]), name) for name in names)
-        return {version: f"{self._root}/{name}" for version, name in numbered}
+        return {version: f"{self.root}/{name}" for version, name in numbered}
