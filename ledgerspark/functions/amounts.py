@@ -15,7 +15,7 @@ _VANISHING = r"\A[^1-9]*[eE]|[eE]-0*[1-9][0-9]{4}"
 
 def plain_number(text: Column) -> Column:
     """Stripped text without ``$`` and commas. A bare ``0`` means "no amount" and gives null."""
-    return F.when(text != "0", strip(F.regexp_replace(text, "[$,]", "")))
+    return F.when(text != "0", strip(F.replace(F.replace(text, F.lit("$")), F.lit(","))))
 
 
 def currency_number(text: Column) -> Column:

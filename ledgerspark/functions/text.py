@@ -30,8 +30,8 @@ MISSING_MARKERS = (
 
 # Every character with the Unicode White_Space property.
 WHITE_SPACE = (
-    "\t\n\x0b\x0c\r \x85\xa0          "
-    "      　"
+    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008"
+    "\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
 
@@ -42,8 +42,7 @@ def quoted(name: str) -> str:
 
 def unless_missing(cell: Column) -> Column:
     """The cell, or null if it is exactly one of the missing markers."""
-    markers = F.split(F.lit(",".join(MISSING_MARKERS)), ",")
-    return F.when(~F.array_contains(markers, cell), cell)
+    return F.when(~cell.isin(*MISSING_MARKERS), cell)
 
 
 def strip(text: Column | str) -> Column:
@@ -89,4 +88,6 @@ def transaction_number(transaction_id: Column | str) -> Column:
 
 def fingerprint(cells: Sequence[str]) -> Column:
     """SHA-256 of a line's text cells, to recognise copies without storing or moving the text."""
-    return F.unhex(F.sha2(F.to_json(F.array(*cells)), 256))
+    # The lengths tell where each cell ends, and which cells are null.
+    lengths = [F.expr(f"ifnull(octet_length({quoted(name)}), -1)") for name in cells]
+    return F.unhex(F.sha2(F.concat_ws(",", *lengths, *cells), 256))

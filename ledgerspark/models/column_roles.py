@@ -41,7 +41,7 @@ def column_profiles(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """
     cell, count = F.col("cell"), F.col("count")
     values = (
-        read_records(uploads, lines)
+        normalize.require(read_records(uploads, lines), ["cells"])
         .select(*_FILE, F.posexplode("cells").alias("index", "cell"))
         .transform(normalize.blank_to_null, ["cell"])
         .groupBy(*_FILE, (F.col("index") + 1).alias("position"), cell)

@@ -11,7 +11,7 @@ from ledgerspark.functions.amounts import total
 from ledgerspark.functions.dates import month_label, month_start
 from ledgerspark.functions.postings import net_amount, net_flow
 from ledgerspark.operators.ordering import with_running_totals
-from ledgerspark.operators.skew import hot_keys
+from ledgerspark.operators.skew import split_hot_groups
 from ledgerspark.schemas import TOTAL
 
 TRAILING_DAYS = 30
@@ -19,15 +19,14 @@ TRAILING_DAYS = 30
 
 def account_running_balance(ledger: DataFrame) -> DataFrame:
     """The detailed ledger: every posting with its entry number and its account's balance so far."""
-    postings = ledger.select("posting_id", "account_code", "posting_date", "debit", "credit")
-    running = with_running_totals(
-        postings,
-        ["account_code"],
-        ["posting_date", "posting_id"],
-        {"entry_number": F.lit(1), "running_balance": net_flow()},
-        split=bool(hot_keys(postings, ["account_code"])),
-    )
-    return running.select(
+    account, in_order = ["account_code"], ["posting_date", "posting_id"]
+    amounts = {"entry_number": F.lit(1), "running_balance": net_flow()}
+
+    def add_up(accounts: DataFrame, split: bool) -> DataFrame:
+        return with_running_totals(accounts, account, in_order, amounts, split=split)
+
+    postings = ledger.select(*account, *in_order, "debit", "credit")
+    return split_hot_groups(postings, account, add_up).select(
         "posting_id",
         "account_code",
         "posting_date",

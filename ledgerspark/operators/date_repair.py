@@ -7,6 +7,7 @@ from ledgerspark.functions import dates, text
 from ledgerspark.operators import normalize
 from ledgerspark.operators.ordering import with_previous
 from ledgerspark.schemas import LINE_ID
+from ledgerspark.sources.scratch import materialize
 
 # Two-digit years from this one on lie in the 1900s, as in POSIX.
 CENTURY_PIVOT = 69
@@ -46,11 +47,13 @@ def repair_ambiguous_dates(export: DataFrame) -> DataFrame:
         dates.parse_date(cell).alias("month_first_date"),
         dates.other_reading(cell).alias("day_first_date"),
     )
+    # Slicing reads its input twice, and these few values cost less to store than to parse again.
+    dated = materialize(normalize.require(lines, ["month_first_date"]))
     ambiguous = day_first.isNotNull()
     # Lines without a number come first, so no anchor precedes them. Within a number, anchors
     # precede ambiguous lines and the lowest line id is the last of them.
     anchored = with_previous(
-        normalize.require(lines, ["month_first_date"]),
+        dated,
         keys=[],
         order_by=[F.asc_nulls_first("number"), ambiguous, F.desc(LINE_ID)],
         values={"anchor_date": F.when(F.isnotnull("number") & ~ambiguous, month_first)},

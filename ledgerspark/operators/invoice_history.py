@@ -14,7 +14,7 @@ from ledgerspark.functions import invoices
 from ledgerspark.functions.amounts import or_zero, total
 from ledgerspark.functions.dates import month_start
 from ledgerspark.operators.ordering import with_previous, with_row_ids, with_running_totals
-from ledgerspark.operators.skew import hot_keys, join_lookup
+from ledgerspark.operators.skew import join_lookup, split_hot_groups
 from ledgerspark.sources.scratch import materialize
 
 NUMBER = "invoice_number"
@@ -80,23 +80,22 @@ def merge_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
 def invoice_status_history(updates: DataFrame) -> DataFrame:
     """One row per period in which an invoice's status and amounts stayed the same."""
     tracked = ["status", "amount_due", "amount_paid"]
-    split = bool(hot_keys(updates.where(F.isnotnull(NUMBER)), [NUMBER]))
-    states = latest_states(updates, tracked, per=[NUMBER, "exported_at"])
-    compared = with_previous(
-        states, [NUMBER], ["exported_at"], {"before": F.struct(*tracked)}, split=split
-    )
-    versions = compared.where(~F.col("before").eqNullSafe(F.struct(*tracked))).select(
-        NUMBER, *tracked, F.col("exported_at").alias("valid_from")
-    )
-    numbered = with_running_totals(
-        versions, [NUMBER], ["valid_from"], {"version_number": F.lit(1)}, split=split
-    )
-    closed = with_previous(
-        numbered, [NUMBER], [F.desc("valid_from")], {"valid_to": F.col("valid_from")}, split=split
-    )
-    return closed.select(
-        NUMBER, F.col("version_number").cast("int"), *tracked, "valid_from", "valid_to"
-    )
+    invoice, state, since = [NUMBER], F.struct(*tracked), F.col("valid_from")
+
+    def periods(states: DataFrame, split: bool) -> DataFrame:
+        return (
+            latest_states(states, tracked, per=[NUMBER, "exported_at"])
+            .select(NUMBER, *tracked, F.col("exported_at").alias("valid_from"))
+            .transform(with_previous, invoice, [since], {"before": state}, split=split)
+            .where(~F.col("before").eqNullSafe(state))
+            .drop("before")
+            .transform(with_running_totals, invoice, [since], {"version": F.lit(1)}, split=split)
+            .transform(with_previous, invoice, [since.desc()], {"valid_to": since}, split=split)
+        )
+
+    version = F.col("version").cast("int").alias("version_number")
+    history = split_hot_groups(updates.where(F.isnotnull(NUMBER)), invoice, periods)
+    return history.select(NUMBER, version, *tracked, "valid_from", "valid_to")
 
 
 def month_end_versions(

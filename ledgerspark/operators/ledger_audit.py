@@ -10,7 +10,7 @@ from ledgerspark.functions.postings import net_amount, net_flow, posting_size
 from ledgerspark.functions.text import transaction_number
 from ledgerspark.operators import normalize
 from ledgerspark.operators.ordering import with_previous, with_running_totals
-from ledgerspark.operators.skew import hot_keys, join_lookup
+from ledgerspark.operators.skew import hot_keys, join_lookup, split_hot_groups
 from ledgerspark.schemas import MONEY, TOTAL
 from ledgerspark.sources.scratch import materialize
 
@@ -105,16 +105,14 @@ def account_name_conflicts(ledger: DataFrame) -> DataFrame:
 def duplicate_posting_suspects(ledger: DataFrame, within_days: int = DUPLICATE_DAYS) -> DataFrame:
     """Postings that closely follow another with the same account, department and amounts."""
     alike = ["account_code", "department", "debit", "credit"]
-    postings = ledger.where("debit != 0 OR credit != 0").select(
-        *alike, *_POSTING_ORDER, "transaction_id"
-    )
-    followed = with_previous(
-        postings,
-        alike,
-        _POSTING_ORDER,
-        {"earlier": F.struct(*_POSTING_ORDER, "transaction_id")},
-        split=bool(hot_keys(postings, alike)),
-    )
+    identity = [*_POSTING_ORDER, "transaction_id"]
+
+    def follow(groups: DataFrame, split: bool) -> DataFrame:
+        earlier = {"earlier": F.struct(*identity)}
+        return with_previous(groups, alike, _POSTING_ORDER, earlier, split=split)
+
+    postings = ledger.where("debit != 0 OR credit != 0").select(*alike, *identity)
+    followed = split_hot_groups(postings, alike, follow)
     same_id = F.col("transaction_id") == F.col("earlier.transaction_id")
     return followed.select(
         "posting_id",
@@ -138,7 +136,23 @@ def reversal_matching(ledger: DataFrame, within_days: int = REVERSAL_DAYS) -> Da
     the limit. So each level's entries form chains, broken at long gaps, and pair off in twos.
     """
     alike = ["account_code", "department", "amount"]
-    step, days_apart = F.col("step"), F.col("days_apart")
+    on_level = [*alike, "level"]
+    step, height, days_apart = F.col("step"), F.col("height"), F.col("days_apart")
+    opens_chain = days_apart.isNull() | (days_apart > within_days)
+    earlier = {"earlier": F.struct(*_POSTING_ORDER)}
+    opening = {"opening_step": F.when(opens_chain, step)}
+
+    def pair_off(groups: DataFrame, split: bool) -> DataFrame:
+        # Sides alternate along a chain, so every second entry is on the other side than its first.
+        return (
+            with_running_totals(groups, alike, _POSTING_ORDER, {"height": step}, split=split)
+            .withColumn("level", F.greatest(height, height - step))
+            .transform(with_previous, on_level, _POSTING_ORDER, earlier, split=split)
+            .withColumn("days_apart", F.datediff("posting_date", "earlier.posting_date"))
+            .transform(with_previous, on_level, _POSTING_ORDER, opening, split=split)
+            .where(~opens_chain & (step != F.col("opening_step")))
+        )
+
     entries = ledger.where("(debit > 0 AND credit = 0) OR (credit > 0 AND debit = 0)").select(
         "account_code",
         "department",
@@ -146,19 +160,7 @@ def reversal_matching(ledger: DataFrame, within_days: int = REVERSAL_DAYS) -> Da
         *_POSTING_ORDER,
         F.when(F.col("debit") > 0, 1).otherwise(-1).alias("step"),
     )
-    split = bool(hot_keys(entries, alike))
-    counted = with_running_totals(entries, alike, _POSTING_ORDER, {"height": step}, split=split)
-    crossings = counted.withColumn("level", F.greatest("height", F.col("height") - step))
-    on_level = [*alike, "level"]
-    linked = with_previous(
-        crossings, on_level, _POSTING_ORDER, {"earlier": F.struct(*_POSTING_ORDER)}, split=split
-    ).withColumn("days_apart", F.datediff("posting_date", "earlier.posting_date"))
-    # Sides alternate along a chain, so every second entry is on the other side than its first.
-    opens_chain = days_apart.isNull() | (days_apart > within_days)
-    chained = with_previous(
-        linked, on_level, _POSTING_ORDER, {"opening_step": F.when(opens_chain, step)}, split=split
-    )
-    return chained.where(~opens_chain & (step != F.col("opening_step"))).select(
+    return split_hot_groups(entries, alike, pair_off).select(
         F.col("posting_id").alias("reversal_posting_id"),
         F.col("earlier.posting_id").alias("original_posting_id"),
         "account_code",
@@ -189,8 +191,8 @@ def posting_amount_outliers(ledger: DataFrame, deviations: int = OUTLIER_DEVIATI
     account = ["account_code"]
     amount, median, spread = F.col("amount"), F.col("median_amount"), F.col("median_deviation")
     sized = ledger.select("posting_id", *account, posting_size().alias("amount")).where(amount > 0)
-    split = bool(hot_keys(sized, account))
     counts = materialize(sized.groupBy(*account, amount).count())
+    split = bool(hot_keys(counts, account))
     medians = lower_medians(counts, account, "amount", "median_amount", split=split)
     distances = join_lookup(counts, medians, account).withColumn(
         "distance", F.abs(amount - median).cast(MONEY)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import reduce
+from functools import cache, lru_cache, partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -20,9 +20,8 @@ def apply_rules(rows: DataFrame, columns: Sequence[str], *rules: Rule) -> DataFr
     Rules read their input several times. Giving each a column, not the previous rule's
     expression, has that input computed once.
     """
-    cells = {name: F.col(text.quoted(name)) for name in columns}
     for rule in rules:
-        rows = rows.withColumns({name: rule(cell) for name, cell in cells.items()})
+        rows = rows.withColumns({name: _expression(rule, name) for name in columns})
     return rows
 
 
@@ -90,7 +89,7 @@ def normalize_dates(
     rows: DataFrame, columns: Sequence[str], forms: Sequence[str] = dates.DATE_FORMS
 ) -> DataFrame:
     """Read text as dates, month first where both readings fit; null where no form does."""
-    return apply_rules(rows, columns, text.strip, lambda cell: dates.parse_date(cell, forms))
+    return apply_rules(rows, columns, text.strip, _date_rule(tuple(forms)))
 
 
 def normalize_amounts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -131,3 +130,14 @@ def with_balance(receivables: DataFrame) -> DataFrame:
 def with_age(receivables: DataFrame, as_of: date | Column) -> DataFrame:
     """Add ``days_outstanding``: days from the invoice date to ``as_of``."""
     return receivables.withColumn("days_outstanding", invoices.age(as_of))
+
+
+@lru_cache(maxsize=1024)
+def _expression(rule: Rule, name: str) -> Column:
+    """Building a rule takes hundreds of calls into the JVM, and every load needs the same ones."""
+    return rule(F.col(text.quoted(name)))
+
+
+@cache
+def _date_rule(forms: tuple[str, ...]) -> Rule:
+    return partial(dates.parse_date, forms=forms)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.amounts import or_zero
 from ledgerspark.operators.skew import join_lookup
+from ledgerspark.session import shuffle_partitions
 from ledgerspark.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -51,7 +52,8 @@ def number_by_position(
     Slices follow from the values themselves, so nothing is sampled or checkpointed. The rows are
     read twice, once for the position alone: give this stored rows.
     """
-    blocked = rows.withColumn("_block", F.shiftright(position, _BLOCK_BITS))
+    # Keys that cannot be null get no filter from the joins, so both uses of sizes share one scan.
+    blocked = rows.withColumn("_block", F.shiftright(or_zero(position), _BLOCK_BITS))
     sizes = (
         blocked.groupBy("_block")
         .count()
@@ -82,8 +84,8 @@ def with_running_totals(
     """Add, under each name, the sum of its amount over this and all earlier rows of the group.
 
     Args:
-        split: Whether groups are cut into slices. Turn it off, which leaves a plain window, only
-            if :func:`~ledgerspark.operators.skew.hot_keys` finds no oversized group.
+        split: Whether groups are cut into slices. Without, this is a plain window.
+            :func:`~ledgerspark.operators.skew.split_hot_groups` tells which groups need it.
     """
 
     def add(earlier: Column, later: Column) -> Column:
@@ -134,37 +136,32 @@ def _fold_earlier_rows(
     if not split:
         return rows.withColumns(folds(Window.partitionBy(*keys).orderBy(*order_by)))
 
-    in_slice = Window.partitionBy("_slice", *keys).orderBy(*order_by)
+    slices = shuffle_partitions(rows.sparkSession)
+    in_group = Window.partitionBy("_slice", *keys).orderBy(*order_by)
+    in_slice = Window.partitionBy("_slice").orderBy(*keys, *order_by)
     # Range bounds come from a sample, so they are fixed by a checkpoint before being used twice.
+    # Left to itself, the window would hash the slice numbers and give some tasks several slices.
     sliced = materialize(
         rows.repartitionByRange(*keys, *order_by)
         .withColumn("_slice", F.spark_partition_id())
-        .withColumns({**folds(in_slice), "_row": F.row_number().over(in_slice)})
+        .repartitionById(slices, "_slice")
+        .withColumns({**folds(in_group), "_ends_slice": F.lead("_slice").over(in_slice).isNull()})
     )
 
     # Only a slice's last group can run on into the next slice: one carry per shuffle partition.
     group = F.struct(F.lit(0).alias("_any"), *keys)
-    through_row = [merge(F.col(name), value).alias(name) for name, value in values.items()]
-    last_row = F.max(F.struct(group.alias("_group"), "_row", *through_row))
-    so_far = Window.partitionBy("_group").orderBy("_slice")
-    carries = (
-        sliced.groupBy("_slice")
-        .agg(last_row.alias("last"))
-        .select("_slice", "last.*")
-        .withColumn("_next", F.lead("_slice").over(Window.orderBy("_slice")))
-        .select(
-            "_next",
-            "_group",
-            F.struct(*[fold(F.col(name)).over(so_far).alias(name) for name in values]).alias(
-                "_carry"
-            ),
-        )
+    so_far = Window.partitionBy(*keys).orderBy("_slice")
+    carry = [fold(merge(F.col(name), own)).over(so_far).alias(name) for name, own in values.items()]
+    carries = sliced.where("_ends_slice").select(
+        F.lead("_slice").over(Window.orderBy("_slice")).alias("_next"),
+        group.alias("_group"),
+        F.struct(*carry).alias("_carry"),
     )
     continues = (F.col("_slice") == F.col("_next")) & (group == F.col("_group"))
     return (
         sliced.join(F.broadcast(carries), continues, "left")
         .withColumns({name: merge(F.col(f"_carry.{name}"), F.col(name)) for name in values})
-        .drop("_slice", "_row", "_next", "_group", "_carry")
+        .drop("_slice", "_ends_slice", "_next", "_group", "_carry")
     )
 
 

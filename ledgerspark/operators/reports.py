@@ -193,6 +193,17 @@ def reading_order(report: str) -> list[Column]:
             return [F.asc("month")]
 
 
+def in_reading_order(rows: DataFrame, report: str, by: Sequence[str] = ()) -> DataFrame:
+    """A report sorted for publishing.
+
+    One firm's reports hold at most a row per month and make one file each. Only the expense
+    breakdown and the reports of many firms can grow, so only they get a distributed sort.
+    """
+    if by or report == "expense_breakdown":
+        return rows.orderBy(*by, *reading_order(report))
+    return rows.coalesce(1).sortWithinPartitions(*reading_order(report))
+
+
 def all_reports(
     activity: DataFrame, exposure: DataFrame, by: Sequence[str] = (), *, strict: bool = False
 ) -> dict[str, DataFrame]:

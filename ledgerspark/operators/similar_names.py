@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.names import squeezed_name, trigrams
 from ledgerspark.operators import normalize
-from ledgerspark.operators.skew import join_lookup, shuffle_partitions
+from ledgerspark.operators.skew import join_lookup
+from ledgerspark.session import shuffle_partitions
 from ledgerspark.sources.scratch import materialize
 
 MIN_SIMILARITY_PERCENT = 70

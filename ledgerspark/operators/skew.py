@@ -1,13 +1,13 @@
-"""Joins that stay balanced when one account, customer or upload holds much of the data."""
+"""Work that stays balanced when one account, customer or upload holds much of the data."""
 
 import math
-import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.sources.scratch import materialize
+from ledgerspark.session import byte_setting, shuffle_partitions
+from ledgerspark.sources.scratch import materialize_and_measure
 
 # The sample only chooses between plans that give the same rows.
 SAMPLE_FRACTION = 0.01
@@ -16,11 +16,6 @@ _ROW_OVERHEAD_BYTES = 16
 _SALT = "_salt"
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Find keys with more than twice the rows of an average shuffle partition, from a sample.
 
@@ -39,15 +34,18 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     }
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure a frame against the session's broadcast threshold. This reads the frame."""
-    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", setting.lower()).groups()
-    limit = int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-    if limit <= 0:
-        return False
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+def split_hot_groups(
+    rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, bool], DataFrame]
+) -> DataFrame:
+    """Run ``compute(groups, split)`` on the ordinary groups and, apart from them, on the hot ones.
+
+    ``split`` is true for the hot groups only, so the others do not pay for being cut into slices.
+    """
+    hot = hot_keys(rows, keys)
+    if not hot:
+        return compute(rows, False)
+    is_hot = F.xxhash64(*keys).isin(*hot)
+    return compute(rows.where(~is_hot), False).unionByName(compute(rows.where(is_hot), True))
 
 
 def join_lookup(
@@ -68,8 +66,9 @@ def join_lookup(
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         match_nulls: Whether a null key finds the lookup row with a null key.
     """
-    lookup = materialize(lookup)
-    if fits_broadcast(lookup):
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+    lookup, size = materialize_and_measure(lookup, F.sum(row_bytes))
+    if size <= byte_setting(facts.sparkSession, "spark.sql.autoBroadcastJoinThreshold"):
         return _join(facts, F.broadcast(lookup), keys, how, match_nulls)
     hot = hot_keys(facts, keys)
     if not hot:

@@ -79,7 +79,7 @@ def write_reports(
     def write(name: str, rows: DataFrame) -> DataFrame:
         path = f"{output}/reports/{name}"
         if name in reports.REPORT_COLUMNS:
-            rows = rows.orderBy(*by, *reports.reading_order(name))
+            rows = reports.in_reading_order(rows, name, by)
         csv_files.write_csv(rows, path)
         return csv_files.read_csv(rows.sparkSession, path, rows.schema)
 

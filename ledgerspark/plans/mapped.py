@@ -6,12 +6,13 @@ from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerspark.operators import mapped_cleaning, mapping, summaries
 from ledgerspark.operators.mapping import LEDGER_FIELDS, RECEIVABLES_FIELDS
 from ledgerspark.plans.dashboard import HEADLINE, build_dashboard
 from ledgerspark.sources import csv_files
-from ledgerspark.sources.scratch import materialize
+from ledgerspark.sources.scratch import materialize_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -130,8 +131,8 @@ def _conform(
 
 
 def _compute(raw: DataFrame, rows: DataFrame) -> CleanExport:
-    clean = materialize(rows)
-    return CleanExport(clean, _size(raw, clean.count()))
+    clean, count = materialize_and_measure(rows, F.count("*"))
+    return CleanExport(clean, _size(raw, count))
 
 
 def _size(raw: DataFrame, clean_rows: int) -> ExportSize:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerspark.models import account_codes, anomalies, bad_debt, column_roles, forecast, segments
 from ledgerspark.operators import invoice_history, similar_names, sketches
 from ledgerspark.queries.defaults import INVOICE_CUT_OFF, LEDGER_CUT_OFF, UPDATES_END, YEAR_END
-from ledgerspark.sources.datasets import read_dataset
+from ledgerspark.sources.datasets import read_dataset, read_for_parsing
 
 
 def approx_billed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,5 +69,5 @@ def unusual_posting_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_columns_from_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """A column for each field of each upload, proposed from its cell values."""
     uploads = read_dataset(spark, data_dir, "uploads")
-    lines = read_dataset(spark, data_dir, "upload_lines")
+    lines = read_for_parsing(spark, data_dir, "upload_lines")
     return column_roles.infer_columns_from_values(uploads, lines)

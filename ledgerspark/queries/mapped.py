@@ -8,7 +8,7 @@ from ledgerspark.operators.ordering import with_row_ids
 from ledgerspark.plans.mapped import Export, run_mapped
 from ledgerspark.queries.defaults import DEBTORS_OVERRIDES, NOMINAL_OVERRIDES, YEAR_END
 from ledgerspark.schemas import LINE_ID
-from ledgerspark.sources.datasets import read_dataset
+from ledgerspark.sources.datasets import read_dataset, read_for_parsing
 from ledgerspark.sources.scratch import new_work_folder
 
 
@@ -81,6 +81,6 @@ def postings_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_look_alike_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fixed-header ledger export under the mapped rules, which merge look-alike postings."""
-    export = read_dataset(spark, data_dir, "gl_export")
+    export = read_for_parsing(spark, data_dir, "gl_export")
     lines = mapping.map_columns(export, LEDGER_FIELDS, mapping.same_names(LEDGER_FIELDS))
     return mapped_cleaning.clean_ledger(lines)

@@ -10,7 +10,7 @@ from ledgerspark.operators import cleaning, date_repair, mapped_cleaning, mappin
 from ledgerspark.plans.quarantine import quarantine_exports
 from ledgerspark.queries.defaults import NOMINAL_OVERRIDES
 from ledgerspark.schemas import LEDGER, LINE_ID, RECEIVABLES, Book
-from ledgerspark.sources.datasets import read_dataset
+from ledgerspark.sources.datasets import read_dataset, read_for_parsing
 from ledgerspark.sources.scratch import new_work_folder
 
 
@@ -54,12 +54,12 @@ def amount_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_profile_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the fixed-header and the mapped rules disagree on one ledger, by month."""
-    return quality.reconcile_cleaning_rules(read_dataset(spark, data_dir, "gl_export"))
+    return quality.reconcile_cleaning_rules(read_for_parsing(spark, data_dir, "gl_export"))
 
 
 def ambiguous_date_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dates that could be read either way, decided by neighbouring transactions."""
-    return date_repair.repair_ambiguous_dates(read_dataset(spark, data_dir, "gl_export"))
+    return date_repair.repair_ambiguous_dates(read_for_parsing(spark, data_dir, "gl_export"))
 
 
 def parse_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.operators import uploads
 from ledgerspark.plans import uploads as jobs
-from ledgerspark.sources.datasets import read_dataset
+from ledgerspark.sources.datasets import read_dataset, read_for_parsing
 from ledgerspark.sources.scratch import new_work_folder
 
 
@@ -60,4 +60,5 @@ def upload_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _uploads_and_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_dataset(spark, data_dir, "uploads"), read_dataset(spark, data_dir, "upload_lines")
+    lines = read_for_parsing(spark, data_dir, "upload_lines")
+    return read_dataset(spark, data_dir, "uploads"), lines

@@ -1,5 +1,6 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session that suits these jobs, and the settings by which they size their work."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -28,3 +29,14 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def byte_setting(spark: SparkSession, name: str) -> int:
+    """A size setting such as ``10MB``, in bytes."""
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", spark.conf.get(name).lower()).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

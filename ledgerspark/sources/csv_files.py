@@ -19,7 +19,7 @@ from ledgerspark.schemas import LINE_ID, Book, MissingColumnError
 # Spreadsheets wrap long headers, so the header record may span this many lines.
 _HEADER_LINES = 100
 # The reader turns unquoted empty cells into this text, and this text into null.
-_NULL_TOKEN = "￿null￿"
+_NULL_TOKEN = "\uffffnull\uffff"
 
 
 def read_headers(spark: SparkSession, path: str) -> list[str]:
@@ -81,9 +81,10 @@ def read_clean(
     return _renamed(rows, found)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, rows_per_file: int | None = None) -> None:
     """Overwrite a folder of headed CSV files: ISO dates, nulls as empty cells, text unchanged."""
-    rows.write.csv(
+    writer = rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
+    writer.csv(
         path,
         mode="overwrite",
         header=True,

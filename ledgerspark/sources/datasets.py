@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.schemas import LEDGER, MONEY, RECEIVABLES
+from ledgerspark.schemas import LEDGER, LINE_ID, MONEY, RECEIVABLES
 
 
 def _text(*names: str) -> str:
@@ -52,6 +52,16 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """As :func:`read_dataset`, for numbered lines that are parsed before any shuffle.
+
+    Text compresses so well that minutes of parsing can fit in one file split. A dataset with too
+    few splits to occupy half of the cores is dealt out to all of them; a larger one is not moved.
+    """
+    lines, cores = read_dataset(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return lines if 2 * lines.rdd.getNumPartitions() > cores else lines.repartition(cores, LINE_ID)
+
+
 def register_views(spark: SparkSession, data_dir: str, *names: str) -> None:
     """Make datasets queryable under their names in this session's SQL."""
     for name in names:

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -32,6 +32,13 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once, into a reliable checkpoint, so that all its readers see the same rows."""
+    """Compute a frame once, into a reliable checkpoint, so that all readers see the same rows."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def materialize_and_measure(frame: DataFrame, measure: Column) -> tuple[DataFrame, int]:
+    """As :func:`materialize`, also taking a count or sum of the rows in the same pass."""
+    seen = Observation()
+    stored = materialize(frame.observe(seen, measure.alias("measure")))
+    return stored, seen.get["measure"] or 0

@@ -81,7 +81,15 @@ def test_a_lookup_is_broadcast_only_if_it_is_measured_small(spark, skewed):
     assert "BroadcastHashJoin" in plan_of(
         skew.join_lookup(skewed, skewed.groupBy("key").count(), ["key"])
     )
-    assert not skew.fits_broadcast(spark.range(20).select(F.repeat(F.lit("x"), 1_000_000)))
+    few_but_wide = spark.range(20).selectExpr("string(id) AS key", "repeat('x', 1000000) AS text")
+    assert "Broadcast" not in plan_of(skew.join_lookup(skewed, few_but_wide, ["key"]))
+
+
+def test_only_hot_groups_are_sliced(skewed, as_if_large):
+    marked = skew.split_hot_groups(
+        skewed, ["key"], lambda groups, split: groups.withColumn("split", F.lit(split))
+    )
+    assert_same_rows(marked.collect(), skewed.withColumn("split", F.isnull("key")).collect())
 
 
 def test_components_of_long_chains_and_a_large_star(spark, as_if_large):
