@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 
 # One cell and the comma after it. Possessive loops keep long cells off the regex stack.
 _NEXT_CELL = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
+# Any cells and then an opening quote that is never closed. As in CSV readers, what follows a
+# closing quote runs on to the next comma.
+_LEFT_OPEN = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+
+
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line stops inside a quoted cell, so that its record goes on in the next line."""
+    return line.rlike(_LEFT_OPEN)
 
 
 def split_record(record: Column) -> Column:

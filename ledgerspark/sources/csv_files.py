@@ -1,8 +1,8 @@
 """Headed CSV files: raw exports, clean books and reports.
 
-A path may be a file, a folder or a glob. With ``multiline`` on, quoted cells may hold line breaks
-and each file is read by one task. Turn it off for exports that have no such cells, so that large
-files are split.
+A path may be a file, a folder or a glob. Quoted cells may hold line breaks. Each file is read by
+one task, unless it is so large that ``large_csv`` has to split it. That costs a few passes, which
+``multiline=False`` saves for exports that are known to have no such cells.
 """
 
 import csv
@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerspark.functions.records import split_record, unquote
 from ledgerspark.functions.text import quoted
 from ledgerspark.operators.ordering import with_file_order
 from ledgerspark.schemas import LINE_ID, Book, MissingColumnError
+from ledgerspark.sources import large_csv
 
 # Spreadsheets wrap long headers, so the header record may span this many lines.
 _HEADER_LINES = 100
@@ -40,9 +42,7 @@ def read_any_export(
     A ``line_id`` column is taken as the load order. If there is none and ``numbered`` is set,
     lines are numbered by file name and position in the file.
     """
-    headers = read_headers(spark, path)
-    lines = _read_under_headers(spark, path, headers, {}, multiline)
-    return _with_line_ids(lines) if numbered or LINE_ID in headers else lines
+    return _read_under_headers(spark, path, read_headers(spark, path), {}, numbered, multiline)
 
 
 def read_export(spark: SparkSession, path: str, book: Book, *, multiline: bool = True) -> DataFrame:
@@ -55,8 +55,8 @@ def read_export(spark: SparkSession, path: str, book: Book, *, multiline: bool =
     """
     headers = read_headers(spark, path)
     found = _locate(headers, book, book.cells, path)
-    lines = _read_under_headers(spark, path, headers, {}, multiline)
-    return _renamed(_with_line_ids(lines), {LINE_ID: LINE_ID, **found})
+    lines = _read_under_headers(spark, path, headers, {}, numbered=True, multiline=multiline)
+    return _renamed(lines, {LINE_ID: LINE_ID, **found})
 
 
 def read_clean(
@@ -75,10 +75,8 @@ def read_clean(
     headers = read_headers(spark, path)
     found = _locate(headers, book, columns or list(book.columns), path)
     types = {header: book.columns[name] for name, header in found.items()}
-    rows = _read_under_headers(spark, path, headers, types, multiline=True)
-    if numbered:
-        return _renamed(_with_line_ids(rows), {LINE_ID: LINE_ID, **found})
-    return _renamed(rows, found)
+    rows = _read_under_headers(spark, path, headers, types, numbered, multiline=True)
+    return _renamed(rows, {LINE_ID: LINE_ID, **found} if numbered else found)
 
 
 def write_csv(rows: DataFrame, path: str, rows_per_file: int | None = None) -> None:
@@ -105,15 +103,36 @@ def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
 
 
 def _read_under_headers(
-    spark: SparkSession, path: str, headers: list[str], types: Mapping[str, str], multiline: bool
+    spark: SparkSession,
+    path: str,
+    headers: list[str],
+    types: Mapping[str, str],
+    numbered: bool,
+    multiline: bool,
 ) -> DataFrame:
     """Files whose headers differ from ``headers`` fail the read instead of shifting columns."""
     names = _distinct_names(headers)
     schema = ", ".join(f"{quoted(name)} {types.get(name, 'string')}" for name in names)
-    reader = _reader(spark, multiline).options(
-        enforceSchema=names != headers, mode="FAILFAST" if types else "PERMISSIVE"
-    )
-    return reader.schema(schema).csv(path)
+    mode = "FAILFAST" if types else "PERMISSIVE"
+    lacks_ids = numbered and LINE_ID not in names
+    if multiline and large_csv.has_oversized_file(spark, path):
+        records = large_csv.read_records(spark, path)
+        _check_headers(records.where("is_header"), headers, path)
+        cells = F.from_csv("record", schema, {"escape": '"', "mode": mode})
+        rows = records.where("NOT is_header").select(LINE_ID, cells.alias("cells"))
+        rows = rows.select("cells.*", LINE_ID) if lacks_ids else rows.select("cells.*")
+    else:
+        reader = _reader(spark, multiline).options(enforceSchema=names != headers, mode=mode)
+        rows = reader.schema(schema).csv(path)
+        rows = with_file_order(rows, LINE_ID) if lacks_ids else rows
+    return rows.withColumn(LINE_ID, F.col(LINE_ID).cast("bigint")) if LINE_ID in names else rows
+
+
+def _check_headers(first_records: DataFrame, headers: Sequence[str], path: str) -> None:
+    found = F.transform(split_record(F.col("record")), lambda cell: F.lower(unquote(cell)))
+    other = first_records.where(found != F.lit([header.lower() for header in headers])).first()
+    if other:
+        raise MissingColumnError(f"A file in {path} has other headers: {other.record}")
 
 
 def _distinct_names(headers: Sequence[str]) -> list[str]:
@@ -140,9 +159,3 @@ def _locate(headers: Sequence[str], book: Book, wanted: Sequence[str], path: str
 
 def _renamed(rows: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*[f"{quoted(header)} AS {name}" for name, header in headers.items()])
-
-
-def _with_line_ids(scan: DataFrame) -> DataFrame:
-    if LINE_ID in scan.columns:
-        return scan.withColumn(LINE_ID, F.col(LINE_ID).cast("bigint"))
-    return with_file_order(scan, LINE_ID)

@@ -1,0 +1,93 @@
+"""CSV files that are too large for one task, although their quoted cells may hold line breaks.
+
+Spark reads such a file whole, because a task that starts in the middle cannot tell whether it is
+inside quotes. Here the file is split as plain text. The few lines that open or close a quoted
+cell are then followed in order, and only the records that span several lines are put together.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from ledgerspark.functions.amounts import or_zero
+from ledgerspark.functions.records import ends_in_quotes
+from ledgerspark.operators.ordering import with_file_order, with_previous, with_running_totals
+from ledgerspark.operators.skew import join_lookup
+from ledgerspark.schemas import LINE_ID
+from ledgerspark.session import byte_setting, shuffle_partitions
+
+# Lines are sifted in blocks of 2**16.
+_BLOCK_BITS = 16
+
+
+def has_oversized_file(spark: SparkSession, path: str) -> bool:
+    """Whether one file is larger than a split, and than twice a task's share of all the files."""
+    listing = spark.read.format("binaryFile").load(path)
+    largest, together = listing.agg(or_zero(F.max("length")), or_zero(F.sum("length"))).first()
+    split = byte_setting(spark, "spark.sql.files.maxPartitionBytes")
+    return largest > max(split, 2 * together / shuffle_partitions(spark))
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The text of each ``record``, its first ``line_id``, and whether it ``is_header`` of its file.
+
+    Lines must end in a line feed, with or without a carriage return.
+    """
+    scan = spark.read.text(path, lineSep="\n").withColumn("file", F.col("_metadata.file_path"))
+    lines = with_file_order(scan, LINE_ID)
+    value = F.col("value")
+    filled = ~value.isin("", "\r")
+    headers = lines.where(filled).groupBy("file").agg(F.min(LINE_ID).alias(LINE_ID))
+    special = (
+        _wrapped_lines(lines)
+        .unionByName(headers, allowMissingColumns=True)
+        .groupBy(LINE_ID)
+        .agg(F.max("start").alias("start"), F.bool_or(F.isnotnull("file")).alias("is_header"))
+    )
+    placed = join_lookup(lines.drop("file"), special, [LINE_ID], "left").fillna(False)
+
+    pieces = F.array_join(F.sort_array(F.collect_list(F.struct(LINE_ID, value))).value, "\n")
+    rejoined = placed.where(F.isnotnull("start")).groupBy("start").agg(pieces, F.max("is_header"))
+    single = placed.where(F.isnull("start") & filled).select(LINE_ID, value, "is_header")
+    # In a file with Windows line ends, those inside cells become line feeds too.
+    record = F.when(value.endswith("\r"), F.regexp_replace(value, r"\r(?=\n|\z)", ""))
+    return single.union(rejoined).withColumn("record", record.otherwise(value)).drop("value")
+
+
+def _wrapped_lines(lines: DataFrame) -> DataFrame:
+    """Every ``line_id`` of a record that spans several lines, with the ``start`` of that record.
+
+    A line that only opens a cell, or only closes one, settles whether we are inside quotes. One
+    that could do either, such as a lone quote, turns that state over.
+    """
+    opens, closes, turns = F.col("opens"), F.col("closes"), F.col("turns")
+    file, order, line = ["file"], [LINE_ID], F.col(LINE_ID)
+    turn = (opens & closes).cast("int")
+    settles = F.when(opens != closes, turns + opens.cast("int"))
+    starts_inside = (or_zero("settled") + turns - turn) % 2 == 1
+    return (
+        with_running_totals(_quote_marks(lines), file, order, {"turns": turn})
+        .transform(with_previous, file, order, {"settled": settles})
+        .transform(with_previous, file, order, {"start": F.when(~starts_inside, line)})
+        .where(starts_inside & closes)
+        .select("start", F.explode(F.sequence("start", line)).alias(LINE_ID))
+    )
+
+
+def _quote_marks(lines: DataFrame) -> DataFrame:
+    """Lines that open a quoted cell if read from outside one, or close it if read from inside.
+
+    Most lines with quotes would close a cell, but after the first of a run nothing is left open.
+    """
+    value = F.col("value")
+    marks = lines.where(value.contains('"')).select(
+        "file",
+        LINE_ID,
+        ends_in_quotes(value).alias("opens"),
+        (~ends_in_quotes(F.concat(F.lit('"'), value))).alias("closes"),
+    )
+    in_block = Window.partitionBy(F.shiftright(LINE_ID, _BLOCK_BITS)).orderBy(LINE_ID)
+    return (
+        marks.where("opens OR closes")
+        .withColumn("follows_opening", F.lag("opens", default=True).over(in_block))
+        .where("opens OR follows_opening")
+    )
