@@ -4,14 +4,13 @@ Copies are found on the raw text, before anything is parsed, so lines that only
 through cleaning all stay. Exports with other headers follow the rules in ``mapped_cleaning``.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from ledgerspark.functions import text
-from ledgerspark.functions.dates import DATE_FORMS
 from ledgerspark.operators import normalize
+from ledgerspark.operators.date_repair import restyle_dates
 from ledgerspark.schemas import LEDGER, LINE_ID, RECEIVABLES, Book
 
 
@@ -23,22 +22,20 @@ def distinct_lines(export: DataFrame, book: Book) -> DataFrame:
     return normalize.drop_copies(normalize.mark_missing(export, book.cells), book.cells)
 
 
-def read_required_cells(
-    lines: DataFrame, book: Book, date_forms: Sequence[str] = DATE_FORMS
-) -> DataFrame:
+def read_required_cells(lines: DataFrame, book: Book) -> DataFrame:
     """Replace the cells that decide whether a line is kept by their values, null if unreadable."""
     if book is LEDGER:
-        dated = normalize.normalize_dates(lines, ["posting_date"], date_forms)
+        dated = normalize.normalize_dates(lines, ["posting_date"])
         return dated.withColumn("account_code", text.digits_code("account_code"))
-    dated = normalize.normalize_dates(lines, ["invoice_date"], date_forms)
+    dated = normalize.normalize_dates(lines, ["invoice_date"])
     return normalize.normalize_amounts(dated, ["amount_due"])
 
 
-def to_postings(lines: DataFrame, date_forms: Sequence[str] = DATE_FORMS) -> DataFrame:
+def to_postings(lines: DataFrame) -> DataFrame:
     """Postings from the lines that have a date and an account code. Other columns pass through."""
     titled = ["account_name", "description", "department", "notes"]
     return (
-        read_required_cells(lines, LEDGER, date_forms)
+        read_required_cells(lines, LEDGER)
         .transform(normalize.require, LEDGER.required)
         .transform(normalize.normalize_amounts, LEDGER.zero_defaults)
         .transform(normalize.fill_zero, LEDGER.zero_defaults)
@@ -48,13 +45,13 @@ def to_postings(lines: DataFrame, date_forms: Sequence[str] = DATE_FORMS) -> Dat
     )
 
 
-def to_invoices(lines: DataFrame, date_forms: Sequence[str] = DATE_FORMS) -> DataFrame:
+def to_invoices(lines: DataFrame) -> DataFrame:
     """Invoices from the lines that have a date and an amount due. Other columns pass through."""
     titled = ["customer_name", "status", "notes"]
     return (
-        read_required_cells(lines, RECEIVABLES, date_forms)
+        read_required_cells(lines, RECEIVABLES)
         .transform(normalize.require, RECEIVABLES.required)
-        .transform(normalize.normalize_dates, ["due_date"], date_forms)
+        .transform(normalize.normalize_dates, ["due_date"])
         .transform(normalize.normalize_amounts, RECEIVABLES.zero_defaults)
         .transform(normalize.fill_zero, RECEIVABLES.zero_defaults)
         .transform(normalize.blank_to_null, ["invoice_number", *titled])
@@ -63,22 +60,28 @@ def to_invoices(lines: DataFrame, date_forms: Sequence[str] = DATE_FORMS) -> Dat
     )
 
 
-def clean_ledger(export: DataFrame, date_forms: Sequence[str] = DATE_FORMS) -> DataFrame:
+def clean_ledger(export: DataFrame, *, any_date_style: bool = False) -> DataFrame:
     """Turn a ledger export into typed postings, with one shuffle.
 
     Blank lines, copies, and lines without a date or a digit in their account code are dropped.
     An unreadable debit or credit becomes 0.
+
+    Args:
+        any_date_style: Also read dates outside the standard forms, such as ``3rd May '24``.
     """
-    postings = to_postings(distinct_lines(export, LEDGER), date_forms)
-    return postings.select(LINE_ID, *LEDGER.columns)
+    lines = distinct_lines(export, LEDGER)
+    if any_date_style:
+        lines = restyle_dates(lines, ["posting_date"])
+    return to_postings(lines).select(LINE_ID, *LEDGER.columns)
 
 
-def clean_receivables(
-    export: DataFrame, as_of: date, date_forms: Sequence[str] = DATE_FORMS
-) -> DataFrame:
+def clean_receivables(export: DataFrame, as_of: date, *, any_date_style: bool = False) -> DataFrame:
     """Turn a receivables export into typed invoices with their balance and age at ``as_of``.
 
     Blank lines, copies, and lines without an invoice date or an amount due are dropped.
+    ``any_date_style`` is as in :func:`clean_ledger`.
     """
-    invoices = to_invoices(distinct_lines(export, RECEIVABLES), date_forms)
-    return normalize.with_age(invoices, as_of).select(LINE_ID, *RECEIVABLES.columns)
+    lines = distinct_lines(export, RECEIVABLES)
+    if any_date_style:
+        lines = restyle_dates(lines, ["invoice_date", "due_date"])
+    return normalize.with_age(to_invoices(lines), as_of).select(LINE_ID, *RECEIVABLES.columns)

@@ -1,9 +1,12 @@
 """Dates that the standard reading gets wrong or cannot read at all."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions import dates, text
+from ledgerspark.functions.amounts import or_zero
 from ledgerspark.operators import normalize
 from ledgerspark.operators.ordering import with_previous
 from ledgerspark.schemas import LINE_ID
@@ -15,7 +18,7 @@ CENTURY_PIVOT = 69
 SPREADSHEET_EPOCH = "1899-12-30"
 
 # What a written date may carry besides its day, month and year.
-_TIME = r"(?:t|\s+(?:at\s+)?)\d\d?:\d\d(?::\d\d(?:[.,]\d+)?)?\s*(?:[ap]\.?m\.?)?"
+_TIME = r"(?:t|\s+(?:at\s+)?)(\d\d?):([0-5]\d)(?::([0-5]\d)(?:[.,]\d+)?)?\s*(?:([ap])\.?m\.?)?"
 _ZONE = r"\s*(?:z|utc|gmt)?(?:[+-]\d\d:?(?:\d\d)?)?"
 _WEEKDAY = r"\b(?:mon|tues?|wed(?:nes)?|thu(?:rs?)?|fri|sat(?:ur)?|sun)(?:day)?\b"
 _ORDINAL = r"(?<=\d)(?:st|nd|rd|th)\b"
@@ -101,6 +104,23 @@ def recover_dates(export: DataFrame, column: str, *, spreadsheet_days: bool = Fa
     )
 
 
+def restyle_dates(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rewrite the dates that :func:`recover_dates` can read in a standard form, with their time.
+
+    The time is kept as written, whatever its zone, since it tells look-alike postings apart.
+    """
+    hour, minute, second, half = (
+        F.regexp_extract(F.lower("date_text"), _TIME, group) for group in range(1, 5)
+    )
+    hours = hour.try_cast("int")
+    hours = F.when(half == "", hours).when(half == "a", hours % 12).otherwise(hours % 12 + 12)
+    clock = F.concat_ws(":", or_zero(hours), F.lpad(minute, 2, "0"), F.lpad(second, 2, "0"))
+    for column in columns:
+        timed = F.when(F.isnotnull("date_style"), F.concat_ws(" ", column, clock))
+        lines = recover_dates(lines, column).withColumn(column, F.coalesce(timed, column))
+    return lines.drop("date_text", "date_style")
+
+
 def recovered_lines(export: DataFrame, column: str) -> DataFrame:
     """Only the lines for which :func:`recover_dates` found a date."""
     return normalize.require(recover_dates(export, column), ["date_style"])

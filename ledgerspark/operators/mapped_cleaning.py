@@ -41,12 +41,12 @@ INVOICE_COLUMNS = (
 _TIME = "_time_of_day"
 
 
-def read_postings(lines: DataFrame, date_forms: Sequence[str] = dates.DATE_FORMS) -> DataFrame:
+def read_postings(lines: DataFrame) -> DataFrame:
     """One typed posting per conformed ledger line that has a date, look-alikes included."""
     defaults = {"account_name": F.col("account_code"), "department": F.lit(DEFAULT_DEPARTMENT)}
     return (
         normalize.mark_missing(lines, [field.name for field in LEDGER_FIELDS])
-        .transform(_read_date_and_time, "posting_date", date_forms)
+        .transform(_read_date_and_time, "posting_date")
         .transform(normalize.require, ["posting_date"])
         .withColumn("account_code", text.upper_code("account_code"))
         .transform(normalize.normalize_currency_amounts, ["debit", "credit"])
@@ -56,11 +56,11 @@ def read_postings(lines: DataFrame, date_forms: Sequence[str] = dates.DATE_FORMS
     )
 
 
-def read_invoices(lines: DataFrame, date_forms: Sequence[str] = dates.DATE_FORMS) -> DataFrame:
+def read_invoices(lines: DataFrame) -> DataFrame:
     """One typed invoice per conformed line that has a date and an amount due."""
     return (
         normalize.mark_missing(lines, [field.name for field in RECEIVABLES_FIELDS])
-        .transform(_read_date_and_time, "invoice_date", date_forms)
+        .transform(_read_date_and_time, "invoice_date")
         .transform(normalize.normalize_currency_amounts, ["amount_due", "amount_paid"])
         .transform(normalize.require, ["invoice_date", "amount_due"])
         .transform(normalize.fill_zero, ["amount_paid"])
@@ -69,42 +69,36 @@ def read_invoices(lines: DataFrame, date_forms: Sequence[str] = dates.DATE_FORMS
     )
 
 
-def clean_ledger(
-    lines: DataFrame, by: Sequence[str] = (), date_forms: Sequence[str] = dates.DATE_FORMS
-) -> DataFrame:
+def clean_ledger(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Distinct postings from conformed ledger lines.
 
     Args:
         by: Columns that keep separate sets of books apart, such as an upload's id.
     """
     fields = [field.name for field in LEDGER_FIELDS]
-    postings = normalize.drop_copies(read_postings(lines, date_forms), [*by, *fields, _TIME])
+    postings = normalize.drop_copies(read_postings(lines), [*by, *fields, _TIME])
     return normalize.with_net_amount(postings).select(*_line_id(lines), *by, *POSTING_COLUMNS)
 
 
-def clean_receivables(
-    lines: DataFrame,
-    as_of: date | Column,
-    by: Sequence[str] = (),
-    date_forms: Sequence[str] = dates.DATE_FORMS,
-) -> DataFrame:
+def clean_receivables(lines: DataFrame, as_of: date | Column, by: Sequence[str] = ()) -> DataFrame:
     """Distinct invoices from conformed receivables lines, with balance and age.
 
     ``as_of`` may be one of the ``by`` columns, to age each set of books at its own date.
     """
     fields = [field.name for field in RECEIVABLES_FIELDS]
     return (
-        normalize.drop_copies(read_invoices(lines, date_forms), [*by, *fields, _TIME])
+        normalize.drop_copies(read_invoices(lines), [*by, *fields, _TIME])
         .transform(normalize.with_balance)
         .transform(normalize.with_age, as_of)
         .select(*_line_id(lines), *by, *INVOICE_COLUMNS)
     )
 
 
-def _read_date_and_time(lines: DataFrame, name: str, forms: Sequence[str]) -> DataFrame:
-    cell = F.col(name)
-    return lines.withColumn(name, text.strip(cell)).withColumns(
-        {name: dates.parse_date(cell, forms), _TIME: dates.time_of_day(cell)}
+def _read_date_and_time(lines: DataFrame, name: str) -> DataFrame:
+    return (
+        normalize.apply_rules(lines, [name], text.strip)
+        .withColumn(_TIME, dates.time_of_day(F.col(name)))
+        .transform(normalize.apply_rules, [name], dates.parse_date)
     )
 
 

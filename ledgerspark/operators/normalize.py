@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import cache, lru_cache, partial, reduce
+from functools import lru_cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -85,11 +85,9 @@ def require(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return keep_where(rows, reduce(and_, [F.isnotnull(name) for name in columns]))
 
 
-def normalize_dates(
-    rows: DataFrame, columns: Sequence[str], forms: Sequence[str] = dates.DATE_FORMS
-) -> DataFrame:
+def normalize_dates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Read text as dates, month first where both readings fit; null where no form does."""
-    return apply_rules(rows, columns, text.strip, _date_rule(tuple(forms)))
+    return apply_rules(rows, columns, text.strip, dates.parse_date)
 
 
 def normalize_amounts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -136,8 +134,3 @@ def with_age(receivables: DataFrame, as_of: date | Column) -> DataFrame:
 def _expression(rule: Rule, name: str) -> Column:
     """Building a rule takes hundreds of calls into the JVM, and every load needs the same ones."""
     return rule(F.col(text.quoted(name)))
-
-
-@cache
-def _date_rule(forms: tuple[str, ...]) -> Rule:
-    return partial(dates.parse_date, forms=forms)

@@ -54,10 +54,12 @@ def table_folder(output: str, book: Book) -> str:
     return f"{output}/tables/{book.table}"
 
 
-def write_clean(export: DataFrame, book: Book, output: str, as_of: date) -> int:
+def write_clean(
+    export: DataFrame, book: Book, output: str, as_of: date, *, any_date_style: bool = False
+) -> int:
     """Clean an export, overwrite the book's clean CSV and return the number of clean rows."""
     written = Observation()
-    clean = _clean(export, book, as_of).observe(written, F.count("*").alias("rows"))
+    clean = _clean(export, book, as_of, any_date_style).observe(written, F.count("*").alias("rows"))
     csv_files.write_csv(clean, clean_folder(output, book))
     count = written.get["rows"]
     log.info("%s: %d clean rows", book.table, count)
@@ -65,11 +67,18 @@ def write_clean(export: DataFrame, book: Book, output: str, as_of: date) -> int:
 
 
 def clean_files(
-    spark: SparkSession, path: str, book: Book, output: str, as_of: date, *, multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    book: Book,
+    output: str,
+    as_of: date,
+    *,
+    multiline: bool = True,
+    any_date_style: bool = False,
 ) -> int:
     """As :func:`write_clean`, from the export's CSV files."""
     export = csv_files.read_export(spark, path, book, multiline=multiline)
-    return write_clean(export, book, output, as_of)
+    return write_clean(export, book, output, as_of, any_date_style=any_date_style)
 
 
 def store_book(clean: DataFrame, book: Book, output: str, database: str | None = None) -> DataFrame:
@@ -108,10 +117,8 @@ def rebuild_books(
         store_book(materialize(_clean(export, book, as_of)), book, output, database)
 
     spark = ledger_export.sparkSession
-    run_together(
-        spark,
-        [partial(rebuild, ledger_export, LEDGER), partial(rebuild, receivables_export, RECEIVABLES)],
-    )
+    exports = [(ledger_export, LEDGER), (receivables_export, RECEIVABLES)]
+    run_together(spark, [partial(rebuild, export, book) for export, book in exports])
     return verify_tables(spark, database)
 
 
@@ -140,9 +147,14 @@ def run_batch(
     database: str | None = None,
     start_at: str = STAGES[0],
     multiline: bool = True,
+    any_date_style: bool = False,
 ) -> BatchResult:
     """Run the batch job from the stage ``start_at`` on. The two books proceed side by side.
 
+    Args:
+        multiline: Whether quoted cells in the exports may hold line breaks.
+        any_date_style: Whether dates outside the standard forms are read too.
+
     Raises:
         MissingColumnError: If an export lacks an expected column.
         VerificationError: If a table's row count differs from its number of clean rows. Reports
@@ -153,16 +165,16 @@ def run_batch(
 
     def prepare(path: str, book: Book) -> None:
         if "clean" in stages:
-            count = clean_files(spark, path, book, output, as_of, multiline=multiline)
-            clean_rows[book.table] = count
+            clean_rows[book.table] = clean_files(
+                spark, path, book, output, as_of, multiline=multiline, any_date_style=any_date_style
+            )
         if "load" in stages:
             load_book(spark, book, output, database)
         else:
             attach_table(spark, book, table_folder(output, book), database)
 
-    run_together(
-        spark, [partial(prepare, ledger_path, LEDGER), partial(prepare, receivables_path, RECEIVABLES)]
-    )
+    paths = [(ledger_path, LEDGER), (receivables_path, RECEIVABLES)]
+    run_together(spark, [partial(prepare, path, book) for path, book in paths])
     checks = verify_tables(spark, database).collect()
     for check in checks:
         log.info("Stored %s", check.asDict())
@@ -173,7 +185,7 @@ def run_batch(
     return BatchResult(checks, publish_reports(spark, output, as_of, categories, *tables))
 
 
-def _clean(export: DataFrame, book: Book, as_of: date) -> DataFrame:
+def _clean(export: DataFrame, book: Book, as_of: date, any_date_style: bool = False) -> DataFrame:
     if book is LEDGER:
-        return cleaning.clean_ledger(export)
-    return cleaning.clean_receivables(export, as_of)
+        return cleaning.clean_ledger(export, any_date_style=any_date_style)
+    return cleaning.clean_receivables(export, as_of, any_date_style=any_date_style)

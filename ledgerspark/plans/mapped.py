@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import mapped_cleaning, mapping, summaries
+from ledgerspark.operators.date_repair import restyle_dates
 from ledgerspark.operators.mapping import LEDGER_FIELDS, RECEIVABLES_FIELDS
 from ledgerspark.plans.dashboard import HEADLINE, build_dashboard
 from ledgerspark.sources import csv_files
@@ -31,12 +32,14 @@ class Export:
         multiline: Whether quoted cells in the files may hold line breaks.
         first_column_fallback: Whether a required field without a match takes the first column,
             instead of failing the job.
+        any_date_style: Whether dates outside the standard forms are read too.
     """
 
     source: str | DataFrame
     overrides: Mapping[str, str] = field(default_factory=dict)
     multiline: bool = True
     first_column_fallback: bool = False
+    any_date_style: bool = False
 
 
 @dataclass(frozen=True)
@@ -114,7 +117,7 @@ def run_mapped(
         reports,
         headline,
         _size(raw_postings, figures.posting_count),
-        _size(raw_invoices, figures.invoice_count) if raw_invoices else None,
+        _size(raw_invoices, figures.invoice_count) if receivables else None,
     )
 
 
@@ -125,9 +128,12 @@ def _conform(
     raw = export.source
     if isinstance(raw, str):
         raw = csv_files.read_any_export(spark, raw, multiline=export.multiline)
-    return raw, mapping.conform(
+    lines = mapping.conform(
         raw, fields, export.overrides, first_column_fallback=export.first_column_fallback
     )
+    if export.any_date_style:
+        lines = restyle_dates(lines, [name for name in lines.columns if name.endswith("_date")])
+    return raw, lines
 
 
 def _compute(raw: DataFrame, rows: DataFrame) -> CleanExport:

@@ -148,3 +148,15 @@ def test_a_wrong_file_ends_the_command_with_one_line(spark, exports, tmp_path, c
         cli.main(["append", "--ledger", exports[1], "--output", str(tmp_path)])
     assert stopped.value.code == 1
     assert "has no column posting_date" in capsys.readouterr().err
+
+
+def test_dates_in_any_style_are_kept_on_request(spark, tmp_path):
+    # Made-up spellings of one day: three of midnight, one of the morning and two of the evening.
+    days = ["2024-05-03", "3rd May 24", "2024.05.03", "5/3/24 5:45 am", "5/3/24 5:45 pm"]
+    days += ["2024-05-03T17:45:00Z", "soon"]
+    text = ",".join(LEDGER.cells) + "".join(f"\n{day},T1,4000,,,,5" for day in days)
+    path = write_text(tmp_path / "in.csv", text)
+    assert batch.clean_files(spark, path, LEDGER, str(tmp_path), AS_OF) == 1
+    assert batch.clean_files(spark, path, LEDGER, str(tmp_path), AS_OF, any_date_style=True) == 6
+    merged = mapped.clean_ledger_export(spark, mapped.Export(path, any_date_style=True)).rows
+    assert [row.posting_date for row in merged.collect()] == [date(2024, 5, 3)] * 3
