@@ -3,8 +3,8 @@
 States come late, twice and out of order, and each can take back what an earlier one added, which
 streaming aggregation cannot express. So every batch is applied as a difference: what the
 invoices it touches contribute with the batch, less what they contributed without it. Their
-earlier states come from the snapshot and from a narrow log of earlier batches in ``states/``.
-A batch reads only versions below its own id, so replaying it gives the same result.
+earlier states come from a narrow history, which is scanned but, beyond those invoices, not
+regrouped. A batch reads only versions below its own id, so replaying it gives the same result.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,13 +18,19 @@ from ledgerspark.functions import invoices
 from ledgerspark.functions.amounts import or_zero, total
 from ledgerspark.operators.invoice_history import NUMBER, STATE_ORDER, latest_states, stored_states
 from ledgerspark.operators.ordering import with_previous
-from ledgerspark.operators.skew import hot_keys, join_lookup
+from ledgerspark.operators.skew import join_lookup, split_hot_groups
 from ledgerspark.sources.versions import VersionedTable
 from ledgerspark.streaming import files
 
+# The states of this many batches are folded into the history at a time.
+FOLD_BATCHES = 50
+
+_BALANCE_FIELDS = ("customer_name", "status", "amount_due", "amount_paid")
 # +1 on an invoice's states as known with the batch, -1 on its states as known without it.
 _SIGN = "sign"
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class _View:
@@ -32,49 +38,78 @@ class _View:
 
     Attributes:
         fields: The invoice fields that it depends on.
+        condense: From states to those of them that can still affect the result.
         contributions: From signed states to signed rows with the result's columns.
         add_up: From such rows, and those of the previous result, to the new result.
     """
 
     fields: Sequence[str]
-    contributions: Callable[[DataFrame], DataFrame]
-    add_up: Callable[[DataFrame], DataFrame]
+    condense: Step
+    contributions: Step
+    add_up: Step
+
+    def narrow(self, states: DataFrame) -> DataFrame:
+        """The states that have an invoice number, with only the columns that matter."""
+        return states.where(F.isnotnull(NUMBER)).select(NUMBER, *STATE_ORDER, *self.fields)
+
+
+class _History:
+    """The states known so far: each batch's own in ``states/``, and older ones in ``folded/``.
+
+    Folding keeps the number of folders to read bounded, and drops states that no longer matter.
+    """
+
+    def __init__(self, opening: DataFrame, condense: Step, output: str):
+        self._opening, self._condense = opening, condense
+        spark = opening.sparkSession
+        self._recent = VersionedTable(spark, f"{output}/states", keep=2 * FOLD_BATCHES)
+        self._folded = VersionedTable(spark, f"{output}/folded", keep=2)
+
+    def record(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's states, and return them as stored."""
+        self._recent.commit(self._condense(batch), batch_id)
+        arrived = self._recent.read([batch_id])
+        if (batch_id + 1) % FOLD_BATCHES == 0:
+            known = self.before(batch_id).unionByName(arrived)
+            self._folded.commit(self._condense(known), batch_id)
+        return arrived
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The states that were known when a batch arrived."""
+        last_fold = max(self._folded.versions(before=batch_id), default=-1)
+        older = self._folded.read([last_fold]) if last_fold >= 0 else self._opening
+        since = range(last_fold + 1, batch_id)
+        return older.unionByName(self._recent.read(since)) if since else older
 
 
 def start_customer_balances(
     stored: DataFrame, updates: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each customer's open balance and follow-up flag stored and current."""
-    fields = ["customer_name", "status", "amount_due", "amount_paid"]
-    return _start(_View(fields, _open_balances, _by_customer), stored, updates, output, interval)
+    view = _View(_BALANCE_FIELDS, _newest, _open_balances, _by_customer)
+    return _start(view, stored, updates, output, interval)
 
 
 def start_cash_collected(
     stored: DataFrame, updates: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep daily cash collected stored and current, from changes in each invoice's total paid."""
-    return _start(_View(["amount_paid"], _payments, _by_day), stored, updates, output, interval)
+    view = _View(["amount_paid"], lambda states: states.distinct(), _payments, _by_day)
+    return _start(view, stored, updates, output, interval)
 
 
 def _start(
     view: _View, stored: DataFrame, updates: DataFrame, output: str, interval: str | None
 ) -> StreamingQuery:
-    spark = stored.sparkSession
-    results = files.snapshots(spark, output)
-    log = VersionedTable(spark, f"{output}/states")
-
-    def narrow(states: DataFrame) -> DataFrame:
-        return states.where(F.isnotnull(NUMBER)).select(NUMBER, *STATE_ORDER, *view.fields)
-
-    opening = narrow(stored_states(stored))
+    results = files.snapshots(stored.sparkSession, output)
+    history = _History(view.narrow(stored_states(stored)), view.condense, output)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        log.commit(batch, batch_id)
-        arrived, previous = log.read([batch_id]), results.latest(before=batch_id)
+        arrived, known = history.record(batch, batch_id), history.before(batch_id)
+        previous = results.latest(before=batch_id)
         if previous is None:
-            rows = view.contributions(opening.unionByName(arrived).withColumn(_SIGN, F.lit(1)))
+            rows = view.contributions(known.unionByName(arrived).withColumn(_SIGN, F.lit(1)))
         else:
-            known = opening.unionByName(log.combined(before=batch_id))
             touched = join_lookup(known, arrived.select(NUMBER).distinct(), [NUMBER], "left_semi")
             signed = touched.withColumn(_SIGN, F.explode(F.lit([1, -1]))).unionByName(
                 arrived.withColumn(_SIGN, F.lit(1))
@@ -82,12 +117,15 @@ def _start(
             rows = view.contributions(signed).unionByName(previous, allowMissingColumns=True)
         results.commit(view.add_up(rows), batch_id)
 
-    return files.start(narrow(updates).writeStream.foreachBatch(apply), output, interval)
+    return files.start(view.narrow(updates).writeStream.foreachBatch(apply), output, interval)
+
+
+def _newest(states: DataFrame) -> DataFrame:
+    return latest_states(states, _BALANCE_FIELDS)
 
 
 def _open_balances(states: DataFrame) -> DataFrame:
-    fields = ["customer_name", "status", "amount_due", "amount_paid"]
-    current = latest_states(states, fields, per=[NUMBER, _SIGN]).where(invoices.is_open())
+    current = latest_states(states, _BALANCE_FIELDS, per=[NUMBER, _SIGN]).where(invoices.is_open())
     return current.select(
         "customer_name",
         F.col(_SIGN).alias("open_invoices"),
@@ -108,15 +146,17 @@ def _by_customer(rows: DataFrame) -> DataFrame:
 
 
 def _payments(states: DataFrame) -> DataFrame:
-    """Stored states have no export time: they only give the first update its starting point."""
-    ordered = with_previous(
-        states.distinct(),
-        [NUMBER, _SIGN],
-        STATE_ORDER,
-        {"paid_before": F.col("amount_paid")},
-        split=bool(hot_keys(states, [NUMBER])),
-    )
+    """Stored states have no export time: they only give the first update its starting point.
+
+    A state that comes twice follows itself, which is no change.
+    """
+
+    def follow(groups: DataFrame, split: bool) -> DataFrame:
+        before = {"paid_before": F.col("amount_paid")}
+        return with_previous(groups, [NUMBER, _SIGN], STATE_ORDER, before, split=split)
+
     change, sign = F.col("amount_paid") - or_zero("paid_before"), F.col(_SIGN)
+    ordered = split_hot_groups(states, [NUMBER], follow)
     return ordered.where(F.isnotnull("exported_at") & (change != 0)).select(
         F.to_date("exported_at").alias("payment_day"),
         F.when(change > 0, change * sign).alias("collected"),

@@ -90,7 +90,7 @@ def test_totals_are_current_after_each_run(spark, tmp_path, dataset, start, at_o
         assert_same_rows(inbox.result(), at_once(frame(spark, dataset, inbox.delivered)).collect())
 
 
-@pytest.mark.parametrize("stop_after", ["states", "table"])
+@pytest.mark.parametrize("stop_after", ["states", "folded", "table"])
 @pytest.mark.parametrize(
     ("start", "expected"),
     [
@@ -104,6 +104,8 @@ def test_a_batch_that_stops_midway_counts_once(
     inbox = Inbox(spark, tmp_path, "ar_updates")
     stored = frame(spark, "ar_invoices", BOOKS["ar_invoices"])
     commit = VersionedTable.commit
+    if stop_after == "folded":
+        monkeypatch.setattr(receivables, "FOLD_BATCHES", 2)
 
     def commit_and_stop(table, rows, version):
         commit(table, rows, version)
@@ -115,3 +117,16 @@ def test_a_batch_that_stops_midway_counts_once(
         start(stored, inbox.deliver(0, 1), inbox.output).awaitTermination()
     start(stored, inbox.deliver(2), inbox.output).awaitTermination()
     assert_same_rows(inbox.result(), expected(inbox.delivered))
+
+
+def test_a_long_stream_keeps_one_state_per_invoice(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(receivables, "FOLD_BATCHES", 1)
+    inbox = Inbox(spark, tmp_path, "ar_updates")
+    stored = frame(spark, "ar_invoices", BOOKS["ar_invoices"])
+    updates = inbox.deliver(0, 1, 2)
+    receivables.start_customer_balances(stored, updates, inbox.output).awaitTermination()
+    assert_same_rows(inbox.result(), expected_balances(inbox.delivered))
+
+    numbers = {row["invoice_number"] for row in states_in_order(inbox.delivered)}
+    assert VersionedTable(spark, f"{inbox.output}/folded").latest().count() == len(numbers)
+    assert VersionedTable(spark, f"{inbox.output}/states").versions() == [1, 2]
