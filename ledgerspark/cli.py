@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,9 @@ from ledgerspark.schemas import LEDGER, RECEIVABLES, MissingColumnError
 from ledgerspark.session import build_session
 from ledgerspark.sources import csv_files
 from ledgerspark.sources.datasets import read_dataset
+from ledgerspark.streaming.files import arriving_files, await_all
+from ledgerspark.streaming.ledger import start_clean_ledger, start_export_health
+from ledgerspark.streaming.receivables import start_cash_collected, start_customer_balances
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -43,11 +47,21 @@ def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
         database=args.database,
         start_at=args.start_at,
         multiline=args.multiline,
+        any_date_style=args.any_date_style,
     )
     for name, rows in result.reports.items():
         _show(name, rows.orderBy(*reports.reading_order(name)))
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Ask the tables that the batch command stored in SQL, and write the answer as CSV."""
+    session = spark.newSession()
+    for book in (LEDGER, RECEIVABLES):
+        session.read.parquet(batch.table_folder(args.output, book)).createTempView(book.table)
+    answer = session.sql(args.statement)
+    _show("answer", dashboard.write_reports({"answer": answer}, args.output)["answer"])
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the dashboard from clean CSV files at a new date."""
     published = dashboard.refresh_dashboard(
@@ -70,10 +84,11 @@ def _accounts_of(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Map, clean and report on exports from any accounting system."""
-    ledger = mapped.Export(args.ledger, dict(args.ledger_column), args.multiline)
+    export = partial(mapped.Export, multiline=args.multiline, any_date_style=args.any_date_style)
+    ledger = export(args.ledger, dict(args.ledger_column))
     receivables = None
     if args.receivables:
-        receivables = mapped.Export(args.receivables, dict(args.receivables_column), args.multiline)
+        receivables = export(args.receivables, dict(args.receivables_column))
     result = mapped.run_mapped(spark, ledger, receivables, _accounts(args), args.output, args.as_of)
     _show(dashboard.HEADLINE, result.headline)
 
@@ -95,6 +110,33 @@ def _append(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{incremental.append_ledger(export, args.output).count()} postings are stored")
 
 
+def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a data folder's invoice updates into the stored copy of its invoices."""
+    incremental.open_receivables(read_dataset(spark, args.data, "ar_invoices"), args.output)
+    updates = read_dataset(spark, args.data, "ar_updates")
+    table = incremental.upsert_receivables(updates, args.output)
+    _show("invoices", table.groupBy("outcome").count().sort("outcome"))
+
+
+def _watch_ledger(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Clean ledger exports as they land in a folder, and keep daily counts of their faults."""
+    lines = csv_files.stream_exports(spark, args.ledger, LEDGER, args.files_per_batch)
+    await_all(
+        start_clean_ledger(lines, f"{args.output}/clean_ledger", args.every),
+        start_export_health(lines, f"{args.output}/export_health", args.every),
+    )
+
+
+def _watch_invoices(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep balances and cash collected current as Parquet files of invoice updates land."""
+    stored = read_dataset(spark, args.data, "ar_invoices")
+    updates = arriving_files(spark, args.updates, "ar_updates", args.files_per_batch)
+    await_all(
+        start_customer_balances(stored, updates, f"{args.output}/customer_balances", args.every),
+        start_cash_collected(stored, updates, f"{args.output}/cash_collected", args.every),
+    )
+
+
 def _uploads(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the dashboard of every upload in a data folder."""
     files, lines = (read_dataset(spark, args.data, name) for name in ("uploads", "upload_lines"))
@@ -155,7 +197,11 @@ def _parser() -> argparse.ArgumentParser:
     any_system = add("dashboard", _dashboard, "--ledger")
     rejects = add("rejects", _rejects, "--ledger")
     append = add("append", _append, "--ledger")
+    watch_ledger = add("watch-ledger", _watch_ledger, "--ledger")
+    watch_invoices = add("watch-invoices", _watch_invoices, "--data", "--updates")
+    add("upsert", _upsert, "--data")
     add("uploads", _uploads, "--data")
+    add("sql", _sql).add_argument("statement")
     add("query", _query, "--data").add_argument(
         "name", choices=ready_made_queries(), metavar="NAME", help="one of: %(choices)s"
     )
@@ -174,6 +220,15 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument(
             "--as-of", type=date.fromisoformat, default=date.today(), help="default: today"
         )
+    for options in (whole, any_system):
+        options.add_argument(
+            "--any-date-style", action="store_true", help="also read dates such as 3rd May 24"
+        )
+    for options in (watch_ledger, watch_invoices):
+        options.add_argument("--files-per-batch", type=int, default=1000, metavar="N")
+        options.add_argument(
+            "--every", metavar="INTERVAL", help="such as '5 minutes'; default: catch up and stop"
+        )
     for options in (whole, accounts, any_system, rejects, append):
         options.add_argument(
             "--single-line",

@@ -12,13 +12,15 @@ from ledgerspark.functions.names import squeezed_name, trigrams
 from ledgerspark.operators import normalize
 from ledgerspark.operators.skew import join_lookup
 from ledgerspark.session import shuffle_partitions
-from ledgerspark.sources.scratch import materialize
+from ledgerspark.sources.scratch import materialize, materialize_and_measure
 
 MIN_SIMILARITY_PERCENT = 70
 HASHES_PER_BAND = 6
 BANDS = 48
 # Buckets with more names than this are divided further before their names are compared.
 CROWDED_BUCKET = 64
+# Names that not even their rarest trigrams tell apart are compared in tiles of about this many.
+TILE_NAMES = 256
 # Bands computed by one aggregate row; more would outgrow generated code.
 _BANDS_PER_ROW = 4
 
@@ -63,15 +65,29 @@ def _buckets(texts: DataFrame) -> DataFrame:
 
 def _divide_crowds(members: DataFrame) -> DataFrame:
     """Divide the buckets that a common word has filled, without parting any similar pair."""
-    crowded = materialize(members.groupBy("bucket").count().where(F.col("count") > CROWDED_BUCKET))
-    if crowded.isEmpty():
+    sizes = members.groupBy("bucket").count().where(F.col("count") > CROWDED_BUCKET)
+    crowded, found = materialize_and_measure(sizes, F.count("*"))
+    if not found:
         return members
     marked = join_lookup(members, crowded, ["bucket"], "left")
     crowds = marked.where(F.isnotnull("count"))
     divided = crowds.join(_rarest_trigrams(crowds.select("text").distinct()), "text").select(
         "text", F.xxhash64("bucket", "gram").alias("bucket")
     )
-    return marked.where(F.isnull("count")).drop("count").unionByName(divided)
+    return marked.where(F.isnull("count")).drop("count").unionByName(_tiled(materialize(divided)))
+
+
+def _tiled(members: DataFrame) -> DataFrame:
+    """Cut large buckets into pieces, with a bucket for every two, so no task compares them all."""
+    large = members.groupBy("bucket").count().where(F.col("count") > TILE_NAMES)
+    pieces = F.coalesce(F.ceil(F.col("count") / TILE_NAMES), F.lit(1))
+    own = F.pmod(F.xxhash64("text"), pieces)
+    tile = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
+    return (
+        join_lookup(members, large, ["bucket"], "left")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        .select("text", tile.alias("bucket"))
+    )
 
 
 def _rarest_trigrams(texts: DataFrame) -> DataFrame:

@@ -1,15 +1,18 @@
 """Estimates from fixed-size sketches: one scan, and a shuffle that does not grow with the rows."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import month_index, month_label, month_start
 from ledgerspark.functions.postings import posting_size
+from ledgerspark.schemas import MONEY
 
 # 2**14 registers give a standard error of 0.8%.
 HLL_BITS = 14
-# Ranks are within 1/2000 of the number of postings.
-QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size puts ranks within about 0.15% of the number of postings.
+KLL_SIZE = 2_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # Counts are within 0.05% of the number of postings.
 TRACKED_DESCRIPTIONS = 6_000
@@ -17,6 +20,7 @@ _COUNT_ERROR = 0.0005
 FREQUENT_SHARE = 0.005
 # Tasks' sketches are merged in this many groups first, so no single task merges them all.
 _MERGE_GROUPS = 256
+_CENT = Decimal("0.01")
 
 
 def billed_customers(receivables: DataFrame) -> DataFrame:
@@ -42,14 +46,21 @@ def billed_customers(receivables: DataFrame) -> DataFrame:
 
 
 def posting_quantiles(ledger: DataFrame) -> DataFrame:
-    """Typical and large posting sizes of each account, from which to set review limits."""
+    """Typical and large posting sizes of each account, from which to set review limits.
+
+    The sketch holds whole cents, so every estimate is exactly an amount that was posted.
+    """
     sized = ledger.select("account_code", posting_size().alias("amount")).where("amount > 0")
-    estimates = F.percentile_approx("amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return sized.groupBy("account_code").agg(
+    accounts = sized.groupBy("account_code").agg(
         F.count("*").alias("posting_count"),
-        *[estimates[index].alias(name) for index, name in enumerate(QUANTILES)],
+        F.kll_sketch_agg_bigint((F.col("amount") * 100).cast("bigint"), KLL_SIZE).alias("sketch"),
         F.max("amount").alias("max_amount"),
     )
+    estimates = [
+        (F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)) * _CENT).cast(MONEY).alias(name)
+        for name, share in QUANTILES.items()
+    ]
+    return accounts.select("account_code", "posting_count", *estimates, "max_amount")
 
 
 def frequent_descriptions(ledger: DataFrame, share: float = FREQUENT_SHARE) -> DataFrame:

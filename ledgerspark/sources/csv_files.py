@@ -8,7 +8,7 @@ one task, unless it is so large that ``large_csv`` has to split it. That costs a
 import csv
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,7 @@ from ledgerspark.operators.ordering import with_file_order
 from ledgerspark.schemas import LINE_ID, Book, MissingColumnError
 from ledgerspark.sources import large_csv
 
+_DIALECT = {"header": "true", "escape": '"', "multiLine": "true"}
 # Spreadsheets wrap long headers, so the header record may span this many lines.
 _HEADER_LINES = 100
 # The reader turns unquoted empty cells into this text, and this text into null.
@@ -59,6 +60,22 @@ def read_export(spark: SparkSession, path: str, book: Book, *, multiline: bool =
     return _renamed(lines, {LINE_ID: LINE_ID, **found})
 
 
+def stream_exports(spark: SparkSession, folder: str, book: Book, files_per_batch: int) -> DataFrame:
+    """Fixed-header exports as they land in a folder: the book's cells, and ``received_at``.
+
+    That is the time at which the file was written. One file must be there already, and all later
+    ones must have its headers.
+    """
+    headers = read_headers(spark, folder)
+    found, names = _locate(headers, book, book.cells, folder), _distinct_names(headers)
+    reader = spark.readStream.options(
+        **_DIALECT, enforceSchema=names != headers, maxFilesPerTrigger=files_per_batch
+    )
+    written = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    lines = reader.schema(_schema(names, {})).csv(folder).withColumn("received_at", written)
+    return _renamed(lines, {"received_at": "received_at", **found})
+
+
 def read_clean(
     spark: SparkSession,
     path: str,
@@ -94,12 +111,12 @@ def write_csv(rows: DataFrame, path: str, rows_per_file: int | None = None) -> N
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back exactly what :func:`write_csv` wrote, with empty text still apart from null."""
-    reader = _reader(spark, multiline=True).options(mode="FAILFAST", nullValue=_NULL_TOKEN)
+    reader = spark.read.options(**_DIALECT, mode="FAILFAST", nullValue=_NULL_TOKEN)
     return reader.schema(schema).csv(path)
 
 
-def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
-    return spark.read.options(header=True, escape='"', multiLine=multiline)
+def _schema(names: Sequence[str], types: Mapping[str, str]) -> str:
+    return ", ".join(f"{quoted(name)} {types.get(name, 'string')}" for name in names)
 
 
 def _read_under_headers(
@@ -112,18 +129,18 @@ def _read_under_headers(
 ) -> DataFrame:
     """Files whose headers differ from ``headers`` fail the read instead of shifting columns."""
     names = _distinct_names(headers)
-    schema = ", ".join(f"{quoted(name)} {types.get(name, 'string')}" for name in names)
+    schema = _schema(names, types)
     mode = "FAILFAST" if types else "PERMISSIVE"
     lacks_ids = numbered and LINE_ID not in names
     if multiline and large_csv.has_oversized_file(spark, path):
         records = large_csv.read_records(spark, path)
         _check_headers(records.where("is_header"), headers, path)
-        cells = F.from_csv("record", schema, {"escape": '"', "mode": mode})
+        cells = F.from_csv("record", schema, {"escape": _DIALECT["escape"], "mode": mode})
         rows = records.where("NOT is_header").select(LINE_ID, cells.alias("cells"))
         rows = rows.select("cells.*", LINE_ID) if lacks_ids else rows.select("cells.*")
     else:
-        reader = _reader(spark, multiline).options(enforceSchema=names != headers, mode=mode)
-        rows = reader.schema(schema).csv(path)
+        reader = spark.read.options(**_DIALECT, enforceSchema=names != headers, mode=mode)
+        rows = reader.schema(schema).csv(path, multiLine=multiline)
         rows = with_file_order(rows, LINE_ID) if lacks_ids else rows
     return rows.withColumn(LINE_ID, F.col(LINE_ID).cast("bigint")) if LINE_ID in names else rows
 

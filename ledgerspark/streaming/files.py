@@ -28,6 +28,16 @@ def start(writer: DataStreamWriter, output: str, interval: str | None) -> Stream
     return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
 
 
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(timeout=1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def snapshots(spark: SparkSession, output: str) -> VersionedTable:
     """A job's result after each batch, by batch id. A batch that is replayed is not stored twice."""
     return VersionedTable(spark, f"{output}/table", keep=KEPT_SNAPSHOTS)

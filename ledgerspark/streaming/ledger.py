@@ -98,7 +98,15 @@ def start_export_health(
 def _keep_current(totals: DataFrame, output: str, interval: str | None) -> StreamingQuery:
     """Store all totals after each batch. They grow with the calendar, not with the postings."""
     table = files.snapshots(totals.sparkSession, output)
-    writer = totals.writeStream.outputMode("complete").foreachBatch(table.commit)
+
+    def store(rows: DataFrame, batch_id: int) -> None:
+        if batch_id in table.versions():
+            # Spark only accepts a replayed batch if computing its rows has committed its state.
+            rows.write.format("noop").mode("append").save()
+        else:
+            table.commit(rows, batch_id)
+
+    writer = totals.writeStream.outputMode("complete").foreachBatch(store)
     return files.start(writer, output, interval)
 
 

@@ -61,6 +61,13 @@ def test_names_that_share_a_long_word_are_still_told_apart(spark, as_if_large):
     assert_nearly_all_found(similar_names.similar_customer_names(book).collect(), names)
 
 
+def test_a_crowd_of_near_copies_is_compared_in_tiles(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(similar_names, "TILE_NAMES", 30)
+    names = {f"Brambleton Mills And Weaving Company, Branch {number}" for number in range(150)}
+    book = invoices(spark, *[("2025-01-01", name, 1, "Open") for name in names])
+    assert_nearly_all_found(similar_names.similar_customer_names(book).collect(), names)
+
+
 @pytest.mark.parametrize("folder", ["small_data", "awkward_data"])
 def test_identity_groups(spark, request, as_if_large, folder):
     data = request.getfixturevalue(folder)

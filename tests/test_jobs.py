@@ -121,6 +121,7 @@ def test_no_dashboard_without_a_revenue_code(spark, tmp_path):
         ("dashboard --ledger {0} --revenue-codes 4000 ACC-4100", "2250.00"),
         ("accounts --ledger {0} --ledger-column account_name=Account_Name", "ACC-4100 — Retainer"),
         ("append --ledger {0}", "6 postings are stored"),
+        ("upsert --data {data}", "inserted"),
         ("uploads --data {data}", "uploads published"),
         ("query top_customers --data {data}", "total_outstanding"),
     ],
@@ -130,6 +131,12 @@ def test_commands(spark, exports, tiny_data, tmp_path, capsys, command, shown):
     assert shown in capsys.readouterr().out
 
 
+def test_stored_tables_answer_sql_from_the_command_line(spark, exports, tmp_path):
+    batch.run_batch(spark, *exports, str(tmp_path), AS_OF)
+    cli.main(["sql", "SELECT sum(credit) AS total FROM general_ledger", "--output", str(tmp_path)])
+    assert csv_lines(tmp_path / "reports/answer") == ["total", "3250.00"]
+
+
 def test_rejected_lines_are_quarantined_with_their_cells(spark, exports, tmp_path):
     cli.main(f"rejects --ledger {exports[0]} --receivables {exports[1]} --output {tmp_path}".split())
     folder = tmp_path / "quarantine"

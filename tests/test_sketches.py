@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerspark.operators import sketches
 from ledgerspark.queries import estimates
 from tests.comparison import sql_rows
+from tests.helpers import postings
 
 
 @pytest.fixture(params=["medium_data", "awkward_data"])
@@ -49,11 +51,11 @@ def test_posting_quantiles(spark, data):
 
 
 def assert_frequent(rows, counts):
-    found, postings = dict(rows), sum(counts.values())
-    assert {text for text, count in counts.items() if count >= 0.005 * postings} <= found.keys()
+    found, described = dict(rows), sum(counts.values())
+    assert {text for text, count in counts.items() if count >= 0.005 * described} <= found.keys()
     for text, estimate in found.items():
-        assert counts[text] >= 0.004 * postings
-        assert abs(estimate - counts[text]) <= 0.001 * postings
+        assert counts[text] >= 0.004 * described
+        assert abs(estimate - counts[text]) <= 0.001 * described
 
 
 def test_frequent_descriptions(spark, data):
@@ -67,3 +69,10 @@ def test_frequent_descriptions_among_far_more_than_the_sketch_tracks(spark):
     ledger = spark.range(600_000).select(number.cast("string").alias("description"))
     counts = Counter(str(n % 200 if n % 2 == 0 else -n) for n in range(600_000))
     assert_frequent(sketches.frequent_descriptions(ledger).collect(), counts)
+
+
+def test_quantiles_of_the_largest_amounts_are_still_amounts(spark):
+    sizes = {"1": "9999999999999999.99", "2": "1234567890123456.78", "3": "0.07"}
+    ledger = postings(spark, *[("2025-01-01", code, size, 0) for code, size in sizes.items()])
+    for row in sketches.posting_quantiles(ledger).collect():
+        assert set(row[2:]) == {Decimal(sizes[row.account_code])}

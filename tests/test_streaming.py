@@ -2,17 +2,20 @@
 
 import random
 from collections import Counter, defaultdict
+from contextlib import contextmanager
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ledgerspark import cli
 from ledgerspark.operators import cleaning
 from ledgerspark.sources.versions import VersionedTable
 from ledgerspark.streaming import files, ledger, receivables
 from tests.awkward_books import awkward_datasets
 from tests.comparison import assert_same_rows
-from tests.helpers import arrow_table, frame
+from tests.helpers import arrow_table, frame, write_text
+from tests.sample_exports import LEDGER_CSV
 
 BOOKS = awkward_datasets()
 
@@ -39,6 +42,21 @@ class Inbox:
         return files.current_result(self.spark, self.output).collect()
 
 
+@contextmanager
+def stopping_in_second_batch(monkeypatch, after_folder):
+    """Expect a job to die between storing one of its tables and recording the batch as done."""
+    commit = VersionedTable.commit
+
+    def commit_and_stop(table, rows, version):
+        commit(table, rows, version)
+        if version == 1 and table.root.endswith(after_folder):
+            raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(VersionedTable, "commit", commit_and_stop)
+        yield
+
+
 def states_in_order(updates):
     stored = sorted(BOOKS["ar_invoices"], key=lambda row: row["invoice_id"])
     later = sorted(updates, key=lambda row: (row["exported_at"], row["update_id"]))
@@ -103,17 +121,9 @@ def test_a_batch_that_stops_midway_counts_once(
 ):
     inbox = Inbox(spark, tmp_path, "ar_updates")
     stored = frame(spark, "ar_invoices", BOOKS["ar_invoices"])
-    commit = VersionedTable.commit
     if stop_after == "folded":
         monkeypatch.setattr(receivables, "FOLD_BATCHES", 2)
-
-    def commit_and_stop(table, rows, version):
-        commit(table, rows, version)
-        if version == 1 and table.root.endswith(stop_after):
-            raise RuntimeError("stopped for the test")
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(VersionedTable, "commit", commit_and_stop)
+    with stopping_in_second_batch(monkeypatch, stop_after):
         start(stored, inbox.deliver(0, 1), inbox.output).awaitTermination()
     start(stored, inbox.deliver(2), inbox.output).awaitTermination()
     assert_same_rows(inbox.result(), expected(inbox.delivered))
@@ -130,3 +140,32 @@ def test_a_long_stream_keeps_one_state_per_invoice(spark, tmp_path, monkeypatch)
     numbers = {row["invoice_number"] for row in states_in_order(inbox.delivered)}
     assert VersionedTable(spark, f"{inbox.output}/folded").latest().count() == len(numbers)
     assert VersionedTable(spark, f"{inbox.output}/states").versions() == [1, 2]
+
+
+def test_totals_survive_a_replayed_batch(spark, tmp_path, monkeypatch):
+    inbox = Inbox(spark, tmp_path, "gl_postings")
+    with stopping_in_second_batch(monkeypatch, "table"):
+        ledger.start_monthly_totals(inbox.deliver(0, 1), inbox.output).awaitTermination()
+    ledger.start_monthly_totals(inbox.deliver(2), inbox.output).awaitTermination()
+    at_once = ledger.department_totals(frame(spark, "gl_postings", inbox.delivered))
+    assert_same_rows(inbox.result(), at_once.collect())
+
+
+def test_watching_a_folder_of_csv_exports(spark, tmp_path):
+    for name, extra in [("monday", ""), ("tuesday", "2023-05-02,TXN-8,4000,fees,i,,10,sales,\n")]:
+        write_text(tmp_path / "in" / f"{name}.csv", LEDGER_CSV + extra)
+        cli.main(f"watch-ledger --ledger {tmp_path}/in --output {tmp_path}".split())
+    assert ledger.read_clean_ledger(spark, f"{tmp_path}/clean_ledger").count() == 7
+    health = files.current_result(spark, f"{tmp_path}/export_health")
+    assert health.groupBy().sum("line_count", "empty_lines", "bad_date_lines").first() == (19, 2, 2)
+
+
+def test_watching_a_folder_of_invoice_updates(spark, awkward_data, tmp_path):
+    inbox = Inbox(spark, tmp_path, "ar_updates")
+    inbox.deliver(0, 1)
+    folders = f"--data {awkward_data} --updates {inbox.folder} --output {tmp_path}"
+    cli.main(["watch-invoices", *folders.split()])
+    views = {"customer_balances": expected_balances, "cash_collected": expected_cash}
+    for name, expected in views.items():
+        rows = files.current_result(spark, f"{tmp_path}/{name}").collect()
+        assert_same_rows(rows, expected(inbox.delivered))
