@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.text import WHITE_SPACE, strip
+from ledgerspark.functions.text import WHITE_SPACE
 from ledgerspark.schemas import MONEY, PERCENT, TOTAL
 
 _MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
@@ -15,7 +15,7 @@ _VANISHING = r"\A[^1-9]*[eE]|[eE]-0*[1-9][0-9]{4}"
 
 def plain_number(text: Column) -> Column:
     """Stripped text without ``$`` and commas. A bare ``0`` means "no amount" and gives null."""
-    return F.when(text != "0", strip(F.replace(F.replace(text, F.lit("$")), F.lit(","))))
+    return F.when(text != "0", F.replace(F.replace(text, F.lit("$")), F.lit(",")))
 
 
 def currency_number(text: Column) -> Column:

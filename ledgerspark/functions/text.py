@@ -34,6 +34,8 @@ WHITE_SPACE = (
     "\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
+_LENT_SPACE = "_ "
+
 
 def quoted(name: str) -> str:
     """A column name that Spark takes literally, even with dots or backticks in it."""
@@ -46,8 +48,15 @@ def unless_missing(cell: Column) -> Column:
 
 
 def strip(text: Column | str) -> Column:
-    """Remove white space from both ends, including tabs, line breaks and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove white space from both ends, including tabs, line breaks and no-break spaces.
+
+    Trimming by a list of characters is slow, so text with visible ASCII at both ends skips it.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    encoded = text.cast("binary")
+    ends = encoded.substr(1, 1), encoded.substr(-1, 1)
+    unpadded = (F.least(*ends) >= b"!") & (F.greatest(*ends) <= b"~")
+    return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def unless_empty(text: Column) -> Column:
@@ -58,11 +67,11 @@ def unless_empty(text: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Capitalise every run of letters: ``o'neil-smith`` gives ``O'Neil-Smith``.
 
-    ``initcap`` only starts a word after a space. Where a word follows anything else, every word
-    is lent a space for the duration of the call.
+    ``initcap`` only starts a word after a space. Where a word follows a digit or a sign, each run
+    of those is lent a marked space for the duration of the call.
     """
-    spaced = F.regexp_replace(text, r"(\P{L})(?=\p{L})", "$1 ")
-    by_letter_runs = F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    spaced = F.regexp_replace(text, r"[^ \p{L}]++", f"$0{_LENT_SPACE}")
+    by_letter_runs = F.replace(F.initcap(spaced), F.lit(_LENT_SPACE))
     return F.when(text.rlike(r"[^ \p{L}]\p{L}"), by_letter_runs).otherwise(F.initcap(text))
 
 

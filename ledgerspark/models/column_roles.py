@@ -40,9 +40,10 @@ def column_profiles(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     columns, and a debit usually stands left of its credit.
     """
     cell, count = F.col("cell"), F.col("count")
+    # Before an inner explode, Spark would add a filter that splits the record again for each cell.
     values = (
         normalize.require(read_records(uploads, lines), ["cells"])
-        .select(*_FILE, F.posexplode("cells").alias("index", "cell"))
+        .select(*_FILE, F.posexplode_outer("cells").alias("index", "cell"))
         .transform(normalize.blank_to_null, ["cell"])
         .groupBy(*_FILE, (F.col("index") + 1).alias("position"), cell)
         .count()

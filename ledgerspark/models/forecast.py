@@ -19,7 +19,10 @@ GROWTH_RANGE = (0.5, 2.0)
 
 
 def revenue_forecast(
-    ledger: DataFrame, first_month: date, months: int = 6, accounts: AccountCodes = STANDARD_ACCOUNTS
+    ledger: DataFrame,
+    first_month: date,
+    months: int = 6,
+    accounts: AccountCodes = STANDARD_ACCOUNTS,
 ) -> DataFrame:
     """Forecast up to a year from ``first_month`` on, beside what was booked and a naive baseline.
 
@@ -64,7 +67,8 @@ def revenue_forecast(
     bounded = F.least(F.greatest(growth, F.lit(GROWTH_RANGE[0])), F.lit(GROWTH_RANGE[1]))
     level = or_zero(F.try_divide("past_revenue", "firm.past_weight"))
     forecast = level * bounded * F.coalesce(season_of(offset).index, F.lit(1.0))
-    return departments.select("*", F.posexplode("actuals").alias("offset", "actual_revenue")).select(
+    ahead = departments.select("*", F.posexplode("actuals").alias("offset", "actual_revenue"))
+    return ahead.select(
         "department",
         month_label(F.add_months(F.lit(first_month), offset)).alias("month"),
         "actual_revenue",

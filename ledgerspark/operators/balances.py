@@ -72,7 +72,7 @@ def trial_balance_rollup(ledger: DataFrame) -> DataFrame:
     """A yearly trial balance per account, group (two leading characters) and class (one)."""
     code = F.col("account_code")
     nodes = {"account": code, "group": F.substring(code, 1, 2), "class": F.substring(code, 1, 1)}
-    tiers = [F.struct(F.lit(tier).alias("tier"), node.alias("node")) for tier, node in nodes.items()]
+    tiers = [F.struct(F.lit(tier).alias("tier"), nodes[tier].alias("node")) for tier in nodes]
     years = (
         ledger.groupBy(code, F.year("posting_date").alias("fiscal_year"))
         .agg(total("debit").alias("debit"), total("credit").alias("credit"))

@@ -91,7 +91,7 @@ def recover_dates(export: DataFrame, column: str, *, spreadsheet_days: bool = Fa
     readings = F.zip_with(
         F.lit([*_STYLES, "spreadsheet"]),
         days,
-        lambda style, day: F.when(day.isNotNull(), F.struct(style.alias("style"), day.alias("day"))),
+        lambda style, day: F.when(~day.isNull(), F.struct(style.alias("style"), day.alias("day"))),
     )
     return (
         export.withColumn("date_text", text.strip(column))

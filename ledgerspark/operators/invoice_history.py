@@ -31,7 +31,7 @@ INVOICE_FIELDS = (
 
 
 def stored_states(stored: DataFrame) -> DataFrame:
-    """Stored invoices as states that precede every update; of one number, the highest id is last."""
+    """Stored invoices as states before every update; of one number, the highest id is last."""
     return stored.withColumns(
         {"exported_at": F.lit(None).cast("timestamp_ntz"), "update_id": F.col("invoice_id")}
     )

@@ -43,7 +43,7 @@ def transaction_id_gaps(ledger: DataFrame) -> DataFrame:
     previous = F.coalesce(F.get("used", F.col("index") - 1), "before_word")
     return (
         chained.withColumn("used", used)
-        .select("used", "before_word", F.posexplode("used").alias("index", "number"))
+        .select("used", "before_word", F.posexplode_outer("used").alias("index", "number"))
         .select(
             (previous + 1).alias("gap_start"),
             (number - 1).alias("gap_end"),
@@ -78,28 +78,22 @@ def transaction_id_conflicts(ledger: DataFrame) -> DataFrame:
 
 
 def account_name_conflicts(ledger: DataFrame) -> DataFrame:
-    """Accounts posted under several names, which split the expense report, and their usual name.
-
-    The windows see one row per spelling in the chart of accounts, not postings.
-    """
+    """Accounts posted under several names, which split the expense report, and their usual name."""
     spellings = (
-        ledger.where(F.isnotnull("account_name"))
+        ledger.dropna(subset=["account_code", "account_name"])
         .groupBy("account_code", "account_name")
         .agg(F.count("*").alias("posting_count"), total("debit").alias("total_debit"))
+        .transform(materialize)
     )
-    of_code = Window.partitionBy("account_code")
     most_used = F.min_by("account_name", F.struct(-F.col("posting_count"), "account_name"))
-    return (
-        spellings.withColumns(
-            {
-                "usual_name": most_used.over(of_code),
-                "codes_with_name": F.count("*").over(Window.partitionBy("account_name")),
-                "names": F.count("*").over(of_code),
-            }
-        )
-        .where("names > 1")
-        .drop("names")
+    in_conflict = (
+        spellings.groupBy("account_code")
+        .agg(F.when(F.count("*") > 1, most_used).alias("usual_name"))
+        .dropna()
     )
+    names = spellings.groupBy("account_name").agg(F.count("*").alias("codes_with_name"))
+    conflicts = join_lookup(spellings, in_conflict, ["account_code"])
+    return join_lookup(conflicts, names, ["account_name"])
 
 
 def duplicate_posting_suspects(ledger: DataFrame, within_days: int = DUPLICATE_DAYS) -> DataFrame:
@@ -172,7 +166,7 @@ def reversal_matching(ledger: DataFrame, within_days: int = REVERSAL_DAYS) -> Da
 def lower_medians(
     counts: DataFrame, keys: Sequence[str], value: str, name: str, *, split: bool = True
 ) -> DataFrame:
-    """Each group's exact lower median, as ``name``, from rows of a non-null value and its ``count``.
+    """Each group's exact lower median, as ``name``, from non-null values and their ``count``.
 
     A group's subtotal sorts before its values and enters the running total negated, against
     doubled counts. The total therefore reaches zero at the median, without a join.

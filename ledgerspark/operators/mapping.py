@@ -110,10 +110,8 @@ def map_columns(
     Fields outside the mapping are null and listed in ``unmapped_fields``, which tells them from
     mapped cells that happen to be missing. ``line_id`` is kept if there is one.
     """
-    cells = [
-        f"{quoted(mapping[field.name]) if field.name in mapping else 'string(NULL)'} AS {field.name}"
-        for field in fields
-    ]
+    sources = {name: quoted(header) for name, header in mapping.items()}
+    cells = [f"{sources.get(field.name, 'string(NULL)')} AS {field.name}" for field in fields]
     unmapped = [field.name for field in fields if field.name not in mapping]
     kept = [LINE_ID] if LINE_ID in export.columns else []
     return export.selectExpr(*kept, *cells).withColumn(

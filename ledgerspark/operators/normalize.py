@@ -57,7 +57,7 @@ def is_empty(cells: Sequence[str]) -> Column:
 
 def is_blank(cells: Sequence[str]) -> Column:
     """Whether all the cells are present, and hold only white space."""
-    return reduce(and_, [text.strip(cell).eqNullSafe("") for cell in cells])
+    return F.concat(*cells).rlike(rf"\A[{text.WHITE_SPACE}]*+\z").eqNullSafe(True)
 
 
 def drop_empty_rows(lines: DataFrame, cells: Sequence[str]) -> DataFrame:
@@ -92,7 +92,8 @@ def normalize_dates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def normalize_amounts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Read dollar amounts; null where the text is no number."""
-    return apply_rules(rows, columns, text.strip, amounts.plain_number, amounts.to_money)
+    rules = text.strip, amounts.plain_number, text.strip, amounts.to_money
+    return apply_rules(rows, columns, *rules)
 
 
 def normalize_currency_amounts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

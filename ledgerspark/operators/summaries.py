@@ -58,7 +58,7 @@ def condense_activity(activity: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def flag_activity(
     activity: DataFrame, on_revenue_account: Column, on_expense_account: Column
 ) -> DataFrame:
-    """Add ``is_revenue`` and ``is_expense``: a positive amount on the right side of such an account."""
+    """Add ``is_revenue`` and ``is_expense``: a positive credit or debit on such an account."""
     return activity.withColumns(
         {
             "is_revenue": on_revenue_account & (F.col("credit") > 0),

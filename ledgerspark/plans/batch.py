@@ -24,6 +24,7 @@ from ledgerspark.plans.dashboard import build_dashboard, write_reports
 from ledgerspark.plans.running import run_together
 from ledgerspark.schemas import LEDGER, LINE_ID, RECEIVABLES, Book
 from ledgerspark.sources import csv_files
+from ledgerspark.sources.folders import is_complete
 from ledgerspark.sources.scratch import materialize
 from ledgerspark.sources.tables import attach_table, replace_table, table_name
 
@@ -33,7 +34,7 @@ STAGES = ("clean", "load", "report")
 
 
 class VerificationError(RuntimeError):
-    """A stored table does not hold the rows that were cleaned for it."""
+    """What a stage has written is not whole, so the next stage must not build on it."""
 
 
 @dataclass(frozen=True)
@@ -157,10 +158,11 @@ def run_batch(
 
     Raises:
         MissingColumnError: If an export lacks an expected column.
-        VerificationError: If a table's row count differs from its number of clean rows. Reports
-            are then left as they were.
+        VerificationError: If the stage before ``start_at`` did not finish, or a table's row count
+            differs from its number of clean rows. Reports are then left as they were.
     """
     stages = STAGES[STAGES.index(start_at) :]
+    _require_input_of(spark, start_at, output)
     clean_rows: dict[str, int] = {}
 
     def prepare(path: str, book: Book) -> None:
@@ -185,6 +187,13 @@ def run_batch(
     return BatchResult(checks, publish_reports(spark, output, as_of, categories, *tables))
 
 
+def _require_input_of(spark: SparkSession, stage: str, output: str) -> None:
+    folder_of = {"load": clean_folder, "report": table_folder}.get(stage)
+    for book in (LEDGER, RECEIVABLES):
+        if folder_of and not is_complete(spark, folder_of(output, book)):
+            raise VerificationError(f"{folder_of(output, book)} is unfinished; start earlier")
+
+
 def _clean(export: DataFrame, book: Book, as_of: date, any_date_style: bool = False) -> DataFrame:
     if book is LEDGER:
         return cleaning.clean_ledger(export, any_date_style=any_date_style)

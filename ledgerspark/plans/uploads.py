@@ -1,7 +1,6 @@
 """Jobs over all firms' uploads: canonical tables, a quarantine and a dashboard for each."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,14 +93,17 @@ def publish_dashboards(uploads: DataFrame, lines: DataFrame, output: str) -> Upl
     """
     by = [UPLOAD]
     accepted = uploads.where(operators.can_process())
-    invoices = operators.clean_receivables(accepted, lines)
-    views = [
-        operators.upload_activity(accepted, operators.clean_ledgers(accepted, lines)),
-        summaries.condense_exposure(summaries.invoice_exposure(invoices, by=by), by),
-    ]
-    activity, exposure = run_together(
-        uploads.sparkSession, [partial(materialize, view) for view in views]
-    )
+
+    def condense_ledgers() -> DataFrame:
+        postings = operators.clean_ledgers(accepted, lines)
+        return materialize(operators.upload_activity(accepted, postings))
+
+    def condense_receivables() -> DataFrame:
+        invoices = summaries.invoice_exposure(operators.clean_receivables(accepted, lines), by=by)
+        return materialize(summaries.condense_exposure(invoices, by))
+
+    spark = uploads.sparkSession
+    activity, exposure = run_together(spark, [condense_ledgers, condense_receivables])
     tables = reports.all_reports(activity, exposure, by, strict=True)
     tables[HEADLINE] = kpis.headline_figures(activity, exposure, accepted.select(UPLOAD))
     tables[REFUSED] = uploads.where(~operators.can_process()).select(

@@ -76,7 +76,8 @@ FROM walk JOIN entries USING (alike, n) WHERE partner IS NOT NULL
 
 POSTING_AMOUNT_OUTLIERS = f"""
 WITH sized AS (
-    SELECT posting_id, account_code, abs({_NET_AMOUNT}) AS amount FROM gl_postings WHERE amount > 0),
+    SELECT posting_id, account_code, abs({_NET_AMOUNT}) AS amount
+    FROM gl_postings WHERE amount > 0),
 centred AS (
     SELECT * FROM sized JOIN (
         SELECT account_code, list(amount ORDER BY amount)[(count(*) + 1) // 2] AS median_amount

@@ -97,7 +97,8 @@ FROM ({headline("ledger", NO_INVOICES, IS_TICKED_REVENUE, IS_TICKED_EXPENSE)})
 """
 
 _UNPAID_LINES = f"""
-SELECT 0 AS line_id, * REPLACE ('0.00' AS amount_paid, 'Open' AS status) FROM ({CONFORM_RECEIVABLES})
+SELECT 0 AS line_id, * REPLACE ('0.00' AS amount_paid, 'Open' AS status)
+FROM ({CONFORM_RECEIVABLES})
 """
 AGING_WITH_DEFAULT_FIELDS = f"""
 WITH invoices AS ({mapped_invoices(_UNPAID_LINES)}) {six_reports(invoices="invoices")["ar_aging"]}

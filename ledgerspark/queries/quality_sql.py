@@ -101,7 +101,8 @@ DATE_READINGS = f"""
 SELECT cell_text AS date_text, CASE {_FORM_CASES} END AS date_form,
        {moment("cell_text")}::DATE AS parsed_date,
        CASE WHEN date_form = 'M/d/yyyy'
-            THEN nullif({in_form("cell_text", "d/M/yyyy")}::DATE, parsed_date) END AS day_first_date,
+            THEN nullif({in_form("cell_text", "d/M/yyyy")}::DATE, parsed_date)
+       END AS day_first_date,
        cell_count
 FROM ({_pooled("gl_export.posting_date", "ar_export.invoice_date", "ar_export.due_date")})
 """

@@ -92,10 +92,12 @@ INVOICE_STATUS_HISTORY = """
 WITH states AS (
     SELECT *, (status, amount_due, amount_paid) AS state
     FROM ar_updates WHERE invoice_number IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY invoice_number, exported_at ORDER BY update_id DESC) = 1),
+    QUALIFY 1 = row_number()
+        OVER (PARTITION BY invoice_number, exported_at ORDER BY update_id DESC)),
 changes AS (
     SELECT * FROM states
-    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY invoice_number ORDER BY exported_at))
+    QUALIFY state IS DISTINCT FROM lag(state)
+        OVER (PARTITION BY invoice_number ORDER BY exported_at))
 SELECT invoice_number, row_number() OVER versions::INT AS version_number, status, amount_due,
        amount_paid, exported_at AS valid_from, lead(exported_at) OVER versions AS valid_to
 FROM changes WINDOW versions AS (PARTITION BY invoice_number ORDER BY exported_at)

@@ -104,11 +104,13 @@ MONTHLY_NET_CASH_FLOW = f"SELECT month, net_cash_flow FROM ({_REPORTS['rolling_c
 ROLLING_CASHFLOW_STRICT = six_reports(least_months=3)["rolling_cashflow"]
 ROLLING_CASHFLOW = f"""
 SELECT lenient.*, complete.rolling_3m_avg AS strict_3m_avg
-FROM ({_REPORTS["rolling_cashflow"]}) lenient JOIN ({ROLLING_CASHFLOW_STRICT}) complete USING (month)
+FROM ({_REPORTS["rolling_cashflow"]}) lenient
+JOIN ({ROLLING_CASHFLOW_STRICT}) complete USING (month)
 """
 
 EXPENSE_BREAKDOWN = f"""
-SELECT *, row_number() OVER (ORDER BY month, total_expense DESC, account_name NULLS LAST) AS position
+SELECT *,
+       row_number() OVER (ORDER BY month, total_expense DESC, account_name NULLS LAST) AS position
 FROM ({_REPORTS["expense_breakdown"]})
 """
 EXPENSE_PREVIEW = f"""

@@ -63,7 +63,8 @@ def tidy(cell: str) -> str:
 def in_form(text: str, form: str) -> str:
     """The timestamp that a stripped text gives in one form, or null."""
     shape, layout = DATE_FORMS[form]
-    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN try_strptime({text}, '{layout}') END"
+    fits = f"regexp_full_match({text}, '{shape}')"
+    return f"CASE WHEN {fits} THEN try_strptime({text}, '{layout}') END"
 
 
 def moment(cell: str) -> str:

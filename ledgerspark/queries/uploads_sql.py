@@ -146,7 +146,8 @@ FROM (
 """
 
 UPLOAD_MONTHLY_TRENDS = f"""
-SELECT upload_id, month, total_revenue, mom_variance, mom_variance_pct, net_cash_flow, rolling_3m_avg
+SELECT upload_id, month, total_revenue, mom_variance, mom_variance_pct,
+       net_cash_flow, rolling_3m_avg
 FROM ({_TRENDS})
 """
 

@@ -14,6 +14,7 @@ from ledgerspark.operators.ordering import with_file_order, with_previous, with_
 from ledgerspark.operators.skew import join_lookup
 from ledgerspark.schemas import LINE_ID
 from ledgerspark.session import byte_setting, shuffle_partitions
+from ledgerspark.sources.folders import total_bytes
 
 # Lines are sifted in blocks of 2**16.
 _BLOCK_BITS = 16
@@ -21,9 +22,12 @@ _BLOCK_BITS = 16
 
 def has_oversized_file(spark: SparkSession, path: str) -> bool:
     """Whether one file is larger than a split, and than twice a task's share of all the files."""
+    split = byte_setting(spark, "spark.sql.files.maxPartitionBytes")
+    known_size = total_bytes(spark, path)
+    if known_size is not None and known_size <= split:
+        return False
     listing = spark.read.format("binaryFile").load(path)
     largest, together = listing.agg(or_zero(F.max("length")), or_zero(F.sum("length"))).first()
-    split = byte_setting(spark, "spark.sql.files.maxPartitionBytes")
     return largest > max(split, 2 * together / shuffle_partitions(spark))
 
 

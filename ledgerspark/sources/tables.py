@@ -20,7 +20,9 @@ def replace_table(rows: DataFrame, book: Book, location: str, database: str | No
     _set_defaults(rows.sparkSession, name, book)
 
 
-def attach_table(spark: SparkSession, book: Book, location: str, database: str | None = None) -> None:
+def attach_table(
+    spark: SparkSession, book: Book, location: str, database: str | None = None
+) -> None:
     """Register the files of an earlier load, if the catalog did not outlive that load's session."""
     name = table_name(book, database)
     if not spark.catalog.tableExists(name):

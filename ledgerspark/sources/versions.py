@@ -1,11 +1,12 @@
 """Parquet tables that change all at once or not at all."""
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgerspark.sources.folders import NewFolder, matching_paths, touch
+
 _COMMIT_MARKER = "_COMMITTED"
 
 
@@ -26,9 +27,7 @@ class VersionedTable:
         self._spark = spark
         self.root = root.rstrip("/")
         self._keep = keep
-        self._written: dict[int, tuple[str, StructType]] = {}
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._written: dict[int, tuple[NewFolder, StructType]] = {}
 
     def versions(self, before: int | None = None) -> list[int]:
         """The committed versions, or those below ``before``, oldest first."""
@@ -42,13 +41,13 @@ class VersionedTable:
         """Store rows as a version. If that version is already committed, nothing happens."""
         if version in self._folders():
             return
-        folder = f"{self.root}/v{version:08d}-{uuid.uuid4().hex}"
-        rows.write.parquet(folder)
-        self._files.create(self._path(folder, _COMMIT_MARKER)).close()
+        folder = NewFolder(self._spark, f"{self.root}/v{version:08d}")
+        rows.write.parquet(folder.location)
+        touch(self._spark, f"{folder.location}/{_COMMIT_MARKER}")
         self._written[version] = folder, rows.schema
         if self._keep and len(self._written) > self._keep:
             oldest, _ = self._written.pop(min(self._written))
-            self._files.delete(self._path(oldest), True)
+            oldest.remove()
 
     def read(self, versions: Sequence[int]) -> DataFrame:
         """Rows of the given committed versions."""
@@ -72,7 +71,7 @@ class VersionedTable:
         return self.read(versions) if versions else None
 
     def _folders(self) -> dict[int, str]:
-        markers = self._files.globStatus(self._path(f"{self.root}/v*-*/{_COMMIT_MARKER}")) or []
-        names = [marker.getPath().getParent().getName() for marker in markers]
+        markers = matching_paths(self._spark, f"{self.root}/v*-*/{_COMMIT_MARKER}")
+        names = [marker.split("/")[-2] for marker in markers]
         numbered = sorted((int(name[1:].split("-")[0]), name) for name in names)
         return {version: f"{self.root}/{name}" for version, name in numbered}

@@ -23,7 +23,7 @@ def arriving_files(
 
 
 def start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
-    """Start a query that looks for files every ``interval``, or else stops once it has caught up."""
+    """Start a query that looks for files every ``interval``, or stops once it has caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
 
@@ -39,7 +39,7 @@ def await_all(*queries: StreamingQuery) -> None:
 
 
 def snapshots(spark: SparkSession, output: str) -> VersionedTable:
-    """A job's result after each batch, by batch id. A batch that is replayed is not stored twice."""
+    """A job's result after each batch, by batch id. A replayed batch is not stored twice."""
     return VersionedTable(spark, f"{output}/table", keep=KEPT_SNAPSHOTS)
 
 

@@ -24,7 +24,9 @@ from ledgerspark.streaming import files
 BACKDATED_DAYS = 30
 
 
-def start_clean_ledger(lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+def start_clean_ledger(
+    lines: DataFrame, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Clean arriving ledger lines and append them to a Parquet table, each distinct line once.
 
     The state is a 32-byte fingerprint per line ever seen, so give the session the RocksDB state

@@ -20,16 +20,19 @@ AMOUNTS = [
     *("100", "100.00", "$1,250.50", " 0 ", "0.00", "$0", "-$5", "1e3", "1.005", "-1.005", ".5"),
     *("£1 200.50", "€1.234,56", "$ +7", "(5)", "5-", "15d", "1e16", "٣", "\t", "nan", None, None),
 ]
-CODES = ["4000", "4000 ", "acc-4100", "0400", "5000", "5100.10", "rv-1", "misc", " ", "1.#IND", None]
+CODES = [
+    *("4000", "4000 ", "acc-4100", "0400", "5000", "5100.10", "rv-1"),
+    *("misc", " ", "1.#IND", None),
+]
 TEXTS = [
     *("fees", "FEES ", "o'neil-smith", "3rd a&b LLP", "après-vente", "振替entry", " N/A"),
-    *('12" box, "large"', "back\\slash\\", "two\nlines", "#note", "　", "NULL", "", None),
+    *('12" box, "large"', "back\\slash\\", "two\nlines", "#note", "\u3000", "NULL", "", None),
 ]
 STATUSES = ["Open", "Open", "Overdue", "Partial", "Paid", "Paid", "Written Off", "open", "", None]
 CUSTOMERS = [
     *("Brambleton Mills", "Brambleton Mills Ltd.", "brambleton-mills", "Bramblton Mills"),
     *("Bramblton Mill", "Ölmer Tools", "Olmer Tools LLC", "Ltd", "Ltd Inc", "Abcdefg", "Abcdefgh"),
-    *("Zed", "zed", "???", "", "𝒜lpha", "�lpha", None),
+    *("Zed", "zed", "???", "", "𝒜lpha", "\ufffdlpha", None),
 ]
 TRANSACTION_IDS = [
     *(f"TXN-{number}" for number in (0, 1, 2, 5, 62, 63, 64, 65, 127, 130, 4096, 10**18 - 1)),
@@ -87,9 +90,10 @@ def awkward_datasets(seed: int = 7) -> dict[str, list[dict]]:
         }
 
     def invoice(hot: bool, numbers: int) -> dict:
+        choices = [None, "", *map("I-{}".format, range(numbers))]
         return {
             "invoice_date": day(date(2025, 9, 25), 120),
-            "invoice_number": "I-0" if hot else pick([None, "", *map("I-{}".format, range(numbers))]),
+            "invoice_number": "I-0" if hot else pick(choices),
             "customer_name": pick([CUSTOMERS[0], pick(CUSTOMERS)]),
             "amount_due": money("100", "100", "5000", "-40", "0"),
             "amount_paid": money("0", "0", "40.50", "100", "120"),
@@ -100,6 +104,7 @@ def awkward_datasets(seed: int = 7) -> dict[str, list[dict]]:
 
     def upload(number: int) -> dict:
         ledger_choices = {"debit": "Dr", "credit": "Cr", "account_name": "Title", "department": ""}
+        revenue_choices = [[], [None], ["RV-1", None], ["4000", "4000"]]
         return {
             "upload_id": number,
             "uploaded_at": moment(date(2025, 10, 1), 90),
@@ -107,7 +112,7 @@ def awkward_datasets(seed: int = 7) -> dict[str, list[dict]]:
             "gl_overrides": pick([None, {}, ledger_choices]) if number else None,
             "ar_headers": INVOICE_HEADERS[number // 4 % 4],
             "ar_overrides": pick([None, {"status": ""}, {"customer_name": "No Such Header"}]),
-            "revenue_codes": pick([[], [None], ["RV-1", None], ["4000", "4000"]]) if number else CODES,
+            "revenue_codes": pick(revenue_choices) if number else CODES,
             "expense_codes": pick([[], ["4000", "5000", None]]),
         }
 
@@ -120,7 +125,8 @@ def awkward_datasets(seed: int = 7) -> dict[str, list[dict]]:
         writer = csv.writer(record, quoting=pick([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
         writer.writerow([pick(pool) for pool in pools[: pick([3, 6, 6])]])
         text = pick(BROKEN_RECORDS) if draw.random() < 0.1 else record.getvalue()[:-2]
-        return {"upload_id": 0 if hot else draw.randrange(2, 34), "file_kind": kind, "csv_text": text}
+        number = 0 if hot else draw.randrange(2, 34)
+        return {"upload_id": number, "file_kind": kind, "csv_text": text}
 
     ledger_lines = cells(
         400,
@@ -131,7 +137,8 @@ def awkward_datasets(seed: int = 7) -> dict[str, list[dict]]:
         **dict.fromkeys(["account_name", "description", "department", "notes"], TEXTS),
         **dict.fromkeys(["debit", "credit"], AMOUNTS),
     )
-    ledger_lines += 2 * [{}, dict.fromkeys(["posting_date", "account_code", "debit", "credit"], " ")]
+    blank_line = dict.fromkeys(["posting_date", "account_code", "debit", "credit"], " ")
+    ledger_lines += 2 * [{}, blank_line]
     invoice_lines = cells(
         300,
         {},

@@ -55,7 +55,7 @@ def empty_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 
 @pytest.fixture
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Give a few rows the plans of many: hot keys are noticed, and nothing is broadcast or merged."""
+    """Give a few rows the plans of many: hot keys are noticed, nothing is broadcast or merged."""
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -49,7 +49,9 @@ def postings(spark: SparkSession, *entries: tuple[str, str, object, object], **s
     return frame(spark, "gl_postings", rows)
 
 
-def invoices(spark: SparkSession, *entries: tuple[str, str | None, object, str | None]) -> DataFrame:
+def invoices(
+    spark: SparkSession, *entries: tuple[str, str | None, object, str | None]
+) -> DataFrame:
     """Unpaid invoices from (date, customer, amount due, status), numbered from 1."""
     rows = [
         {

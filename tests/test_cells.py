@@ -78,7 +78,8 @@ def test_spreadsheet_day_numbers_are_read_on_request(spark):
 
 def test_amounts_under_both_rules(spark):
     shared = {
-        **dict.fromkeys(["0", " 0\t", "(5)", "5-", "12 USD", "15d", "1_000", "inf", "٣", "$", None]),
+        **dict.fromkeys(["0", " 0\t", "(5)", "5-", "12 USD", "15d"]),
+        **dict.fromkeys(["1_000", "inf", "٣", "$", None]),
         **dict.fromkeys(["1e16", "9999999999999999.995", "1e999999999999"]),
         **dict.fromkeys(["0.00", "$0", "0e50", "1e-999999999", "0.004"], Decimal(0)),
         "-$5": Decimal(-5),
@@ -96,6 +97,17 @@ def test_missing_markers_must_match_the_whole_unstripped_cell(spark):
     check(spark, normalize.mark_missing, {**dict.fromkeys(text.MISSING_MARKERS), **kept})
 
 
+def test_all_white_space_is_stripped_and_nothing_else(spark):
+    padded = {cell: "a" for space in text.WHITE_SPACE for cell in (f"{space}a", f"a{space}")}
+    kept = {cell: cell for cell in ["", "!", "~", "a b", "\x00é", "\u200bà", "\x7f", None]}
+    check(spark, rule(text.strip), {**padded, **kept, text.WHITE_SPACE: ""})
+
+
+def test_title_case_changes_nothing_but_case(spark):
+    cases = {"a_ b_c __ d_": "A_ B_C __ D_", "3rd a&b LLP": "3Rd A&B Llp", "$1 x\\y": "$1 X\\Y"}
+    check(spark, rule(text.title_case), cases)
+
+
 def test_account_codes(spark):
     check(spark, rule(text.digits_code), {"acc-0400": "0400", "4000.10": "400010", "misc": None})
     check(spark, rule(text.upper_code), {" acc-0400": "ACC-0400", " ": "", None: None})
@@ -107,7 +119,7 @@ def test_customer_keys(spark):
 
 
 @few_batches
-@given(st.lists(st.text("abZéЖ振 '-3&\t\n\xa0$\\𐐨", max_size=12), min_size=80, max_size=80))
+@given(st.lists(st.text("abZéЖ振 _'-3&\t\n\xa0$\\𐐨", max_size=12), min_size=80, max_size=80))
 def test_title_case_capitalises_each_run_of_letters(spark, cells):
     def titled(cell):
         return "".join("".join(run).capitalize() for _, run in groupby(cell.strip(), str.isalpha))

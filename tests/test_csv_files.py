@@ -15,8 +15,9 @@ HEADER = "Date,Transaction_ID,Account_Code,Account_Name,Description,Debit,Credit
 
 def test_any_text_survives_a_write_and_a_read(spark, tmp_path):
     texts = [None, "", " ", ' a,"b" ', '"', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", "#x"]
-    texts += ["\tx\xa0", "NA", "null", "a\x00b", "𐐨振", "x" * 100_000, "﻿x"]
-    rows = spark.createDataFrame([(t, n, t) for n, t in enumerate(texts)], "a string, n int, z string")
+    texts += ["\tx\xa0", "NA", "null", "a\x00b", "𐐨振", "x" * 100_000, "\ufeffx"]
+    at_both_ends = [(text, n, text) for n, text in enumerate(texts)]
+    rows = spark.createDataFrame(at_both_ends, "a string, n int, z string")
     csv_files.write_csv(rows, str(tmp_path / "out"))
     assert sorted(
         csv_files.read_csv(spark, str(tmp_path / "out"), rows.schema).collect(), key=lambda r: r.n
@@ -25,7 +26,7 @@ def test_any_text_survives_a_write_and_a_read(spark, tmp_path):
 
 @pytest.mark.parametrize("multiline", [True, False])
 def test_spreadsheet_export_with_byte_order_mark_and_windows_line_ends(spark, tmp_path, multiline):
-    text = f'﻿{HEADER}\r\n1/2/2024,T1,0400,"A, ""B""",12" box, 5 ,,,x\r\n\r\n1/3/2024,T2\r\n'
+    text = f'\ufeff{HEADER}\r\n1/2/2024,T1,0400,"A, ""B""",12" box, 5 ,,,x\r\n\r\n1/3/2024,T2\r\n'
     path = write_text(tmp_path / "ledger.csv", text)
     lines = sorted(csv_files.read_export(spark, path, LEDGER, multiline=multiline).collect())
     assert lines == [
@@ -73,7 +74,8 @@ def test_files_with_different_headers_fail_instead_of_mixing_columns(spark, tmp_
 
 def test_clean_files_are_typed_by_header_and_checked(spark, tmp_path):
     columns = ["posting_date", "account_code", "debit"]
-    good = write_text(tmp_path / "good.csv", "DEBIT,Other,Account_Code,Date\n7.5,x,0400,2024-02-29\n")
+    text = "DEBIT,Other,Account_Code,Date\n7.5,x,0400,2024-02-29\n"
+    good = write_text(tmp_path / "good.csv", text)
     assert csv_files.read_clean(spark, good, LEDGER, columns).collect() == [
         (date(2024, 2, 29), "0400", Decimal("7.50"))
     ]

@@ -30,7 +30,7 @@ def test_batch_job_stores_tables_and_publishes_ordered_reports(spark, exports, t
         ("accounts_receivable", 3, None, None),
     ]
     stored = spark.sql("SELECT * FROM general_ledger ORDER BY id").collect()
-    assert [(row.id, row.transaction_id) for row in stored] == [(n, f"TXN-{n}") for n in range(1, 7)]
+    assert [(r.id, r.transaction_id) for r in stored] == [(n, f"TXN-{n}") for n in range(1, 7)]
     assert (stored[4].description, stored[5].account_code) == ('E "1\\\\2",\nF', "0100")
 
     published = {name: csv_lines(tmp_path / "reports" / name) for name in REPORT_COLUMNS}
@@ -60,6 +60,13 @@ def test_later_stages_run_again_without_the_exports(spark, exports, tmp_path):
         spark.sql("DROP TABLE general_ledger")
 
 
+@pytest.mark.parametrize(("stage", "folder"), [("load", "clean"), ("report", "tables")])
+def test_a_stage_does_not_build_on_an_unfinished_one(spark, tmp_path, stage, folder):
+    write_text(tmp_path / folder / "general_ledger/part-0", "the first of several files")
+    with pytest.raises(batch.VerificationError, match="general_ledger is unfinished"):
+        batch.run_batch(spark, "gone", "gone", str(tmp_path), AS_OF, start_at=stage)
+
+
 def test_reports_are_not_published_from_an_incomplete_table(spark, exports, tmp_path, monkeypatch):
     store = batch.store_book
     monkeypatch.setattr(batch, "store_book", lambda rows, *rest: store(rows.limit(1), *rest))
@@ -111,7 +118,7 @@ def test_sizes_are_reported_when_nothing_survives_cleaning(spark, tmp_path, line
 
 def test_no_dashboard_without_a_revenue_code(spark, tmp_path):
     with pytest.raises(mapped.NoRevenueCodeError):
-        mapped.run_mapped(spark, mapped.Export("unread"), None, AccountCodes(), str(tmp_path), AS_OF)
+        mapped.run_mapped(spark, mapped.Export("gone"), None, AccountCodes(), str(tmp_path), AS_OF)
 
 
 @pytest.mark.parametrize(
@@ -138,7 +145,8 @@ def test_stored_tables_answer_sql_from_the_command_line(spark, exports, tmp_path
 
 
 def test_rejected_lines_are_quarantined_with_their_cells(spark, exports, tmp_path):
-    cli.main(f"rejects --ledger {exports[0]} --receivables {exports[1]} --output {tmp_path}".split())
+    ledger, receivables = exports
+    cli.main(f"rejects --ledger {ledger} --receivables {receivables} --output {tmp_path}".split())
     folder = tmp_path / "quarantine"
     assert {f"{path.parent.name}/{path.name}" for path in folder.glob("*/reason=*")} == {
         "dataset=general_ledger/reason=copy",

@@ -46,7 +46,8 @@ def test_risk_is_known_for_anyone_and_ignores_the_scored_status(spark):
     )
     scored = [("SLOW", "Paid"), ("Slow", "Open"), (None, "Void"), ("Prompt", None)]
     new = invoices(spark, *[("2025-01-01", name, 1, status) for name, status in scored])
-    slow, also_slow, unknown, prompt = values(bad_debt.bad_debt_risk(history, new), "risk", "invoice_id")
+    risks = bad_debt.bad_debt_risk(history, new)
+    slow, also_slow, unknown, prompt = values(risks, "risk", "invoice_id")
     assert 1 > slow == also_slow > unknown > prompt > 0
     assert values(bad_debt.bad_debt_risk(history.limit(0), new), "risk", "invoice_id") == [0.5] * 4
 
@@ -160,7 +161,8 @@ def test_hidden_corrections_are_recovered_from_cell_values(spark, medium_data):
     rows = proposals.join(answers, ["upload_id", "field"]).collect()
     missed = [row for row in rows if row.position != row.answer]
     assert len(missed) > 100
-    assert np.mean([row.needs_review and row.proposed_position == row.answer for row in missed]) > 0.85
+    recovered = [row.needs_review and row.proposed_position == row.answer for row in missed]
+    assert np.mean(recovered) > 0.85
 
 
 def test_recovered_postings_lie_shortly_before_their_arrival(spark, small_data):

@@ -4,9 +4,13 @@ import re
 
 import pytest
 
-from ledgerspark.operators import cleaning
+from ledgerspark.models.column_roles import column_profiles
+from ledgerspark.operators import arrivals, cleaning, uploads
+from ledgerspark.operators.ordering import number_by_position
+from ledgerspark.operators.quality import rejected_lines
 from ledgerspark.queries import ledger, mapped, quality, reports
 from ledgerspark.queries.defaults import YEAR_END
+from ledgerspark.schemas import LEDGER, RECEIVABLES
 from ledgerspark.sources.datasets import read_dataset
 from tests.helpers import plan_of, session_settings
 
@@ -56,5 +60,32 @@ def test_cleaning_shuffles_once_and_parses_each_date_once_in_compiled_code(spark
             assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
 
 
+def test_other_jobs_that_parse_every_line_stay_in_compiled_code(spark, small_data):
+    export, files, lines = (
+        read_dataset(spark, small_data, name) for name in ("gl_export", "uploads", "upload_lines")
+    )
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for rows in [
+            rejected_lines(export, LEDGER),
+            rejected_lines(read_dataset(spark, small_data, "ar_export"), RECEIVABLES),
+            arrivals.new_postings(export, None),
+            uploads.clean_ledgers(files, lines),
+            uploads.clean_receivables(files, lines),
+        ]:
+            sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen"))
+            assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
+
+
+def test_profiling_uploads_splits_each_record_once(spark, small_data):
+    files, lines = (read_dataset(spark, small_data, name) for name in ("uploads", "upload_lines"))
+    assert plan_of(column_profiles(files, lines)).count("regexp_extract_all") == 1
+
+
+def test_numbering_scans_its_input_twice(spark, small_data):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        numbered = number_by_position(read_dataset(spark, small_data, "gl_export"), "line_id")
+        assert steps(numbered, "Scan") == 2
+
+
 def test_the_column_profile_scans_each_export_once(spark, small_data):
     assert steps(quality.export_column_profile(spark, small_data), "Scan") == 2
