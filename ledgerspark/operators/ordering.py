@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.amounts import or_zero
-from ledgerspark.operators.skew import join_lookup
 from ledgerspark.session import shuffle_partitions
 from ledgerspark.sources.scratch import materialize
 
@@ -31,19 +30,12 @@ def with_row_ids(rows: DataFrame, order_by: Order, name: str = "id", after: int
         )
     )
     # One row per shuffle partition, whatever the size of the data.
-    shifts = F.broadcast(_slice_shifts(placed))
+    sizes = placed.groupBy("_slice").agg(F.count("*").alias("count"), F.min("_row").alias("first"))
+    shift = _rows_before(Window.orderBy("_slice")) - F.col("first") + 1
+    shifts = F.broadcast(sizes.select("_slice", shift.alias("_shift")))
     return _numbered(placed.join(shifts, "_slice"), name, after)
 
 
-def with_file_order(scan: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a file scan from 1, by file name and then position in the file."""
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    placed = materialize(
-        scan.withColumns({"_slice": split, "_row": F.monotonically_increasing_id()})
-    )
-    return _numbered(join_lookup(placed, _slice_shifts(placed), ["_slice"]), name, after=0)
-
-
 def number_by_position(
     rows: DataFrame, position: str, name: str = "id", after: int = 0
 ) -> DataFrame:
@@ -142,7 +134,7 @@ def _fold_earlier_rows(
     # Range bounds come from a sample, so they are fixed by a checkpoint before being used twice.
     # Left to itself, the window would hash the slice numbers and give some tasks several slices.
     sliced = materialize(
-        rows.repartitionByRange(*keys, *order_by)
+        rows.repartitionByRange(slices, *keys, *order_by)
         .withColumn("_slice", F.spark_partition_id())
         .repartitionById(slices, "_slice")
         .withColumns({**folds(in_group), "_ends_slice": F.lead("_slice").over(in_slice).isNull()})
@@ -173,13 +165,6 @@ def _rows_before(window: WindowSpec) -> Column:
     return or_zero(F.sum("count").over(_earlier(window)))
 
 
-def _slice_shifts(placed: DataFrame) -> DataFrame:
-    """Per slice, what turns its consecutive ``_row`` values into positions among all rows."""
-    sizes = placed.groupBy("_slice").agg(F.count("*").alias("count"), F.min("_row").alias("first"))
-    shift = _rows_before(Window.orderBy("_slice")) - F.col("first") + 1
-    return sizes.select("_slice", shift.alias("_shift"))
-
-
 def _numbered(shifted: DataFrame, name: str, after: int) -> DataFrame:
     number = F.col("_row") + F.col("_shift") + after
     return shifted.withColumn(name, number).drop("_slice", "_row", "_shift")

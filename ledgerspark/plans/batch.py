@@ -78,7 +78,7 @@ def clean_files(
     any_date_style: bool = False,
 ) -> int:
     """As :func:`write_clean`, from the export's CSV files."""
-    export = csv_files.read_export(spark, path, book, multiline=multiline)
+    export = csv_files.read_export(spark, path, book, multiline=multiline, counted=False)
     return write_clean(export, book, output, as_of, any_date_style=any_date_style)
 
 

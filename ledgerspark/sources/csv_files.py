@@ -6,17 +6,19 @@ one task, unless it is so large that ``large_csv`` has to split it. That costs a
 """
 
 import csv
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerspark.functions.records import split_record, unquote
 from ledgerspark.functions.text import quoted
-from ledgerspark.operators.ordering import with_file_order
 from ledgerspark.schemas import LINE_ID, Book, MissingColumnError
 from ledgerspark.sources import large_csv
+from ledgerspark.sources.file_order import with_line_numbers, with_load_order
+
+Numbering = Callable[[DataFrame, str], DataFrame]
 
 _DIALECT = {"header": "true", "escape": '"', "multiLine": "true"}
 # Spreadsheets wrap long headers, so the header record may span this many lines.
@@ -43,20 +45,28 @@ def read_any_export(
     A ``line_id`` column is taken as the load order. If there is none and ``numbered`` is set,
     lines are numbered by file name and position in the file.
     """
-    return _read_under_headers(spark, path, read_headers(spark, path), {}, numbered, multiline)
+    numbering = with_line_numbers if numbered else None
+    return _read_under_headers(spark, path, read_headers(spark, path), {}, numbering, multiline)
 
 
-def read_export(spark: SparkSession, path: str, book: Book, *, multiline: bool = True) -> DataFrame:
+def read_export(
+    spark: SparkSession, path: str, book: Book, *, multiline: bool = True, counted: bool = True
+) -> DataFrame:
     """Read a fixed-header export as ``line_id`` and the book's text cells.
 
-    Headers may be in any case and order.
+    Headers may be in any case and order. A ``line_id`` column is taken as the load order.
+
+    Args:
+        counted: Whether lines without one are counted from 1, which takes a checkpoint. A job
+            that reads them once and needs only their order can do without.
 
     Raises:
         MissingColumnError: Naming every expected column that is absent.
     """
     headers = read_headers(spark, path)
     found = _locate(headers, book, book.cells, path)
-    lines = _read_under_headers(spark, path, headers, {}, numbered=True, multiline=multiline)
+    numbering = with_line_numbers if counted else with_load_order
+    lines = _read_under_headers(spark, path, headers, {}, numbering, multiline)
     return _renamed(lines, {LINE_ID: LINE_ID, **found})
 
 
@@ -92,7 +102,8 @@ def read_clean(
     headers = read_headers(spark, path)
     found = _locate(headers, book, columns or list(book.columns), path)
     types = {header: book.columns[name] for name, header in found.items()}
-    rows = _read_under_headers(spark, path, headers, types, numbered, multiline=True)
+    numbering = with_line_numbers if numbered else None
+    rows = _read_under_headers(spark, path, headers, types, numbering, multiline=True)
     return _renamed(rows, {LINE_ID: LINE_ID, **found} if numbered else found)
 
 
@@ -124,32 +135,38 @@ def _read_under_headers(
     path: str,
     headers: list[str],
     types: Mapping[str, str],
-    numbered: bool,
+    numbering: Numbering | None,
     multiline: bool,
 ) -> DataFrame:
     """Files whose headers differ from ``headers`` fail the read instead of shifting columns."""
     names = _distinct_names(headers)
     schema = _schema(names, types)
     mode = "FAILFAST" if types else "PERMISSIVE"
-    lacks_ids = numbered and LINE_ID not in names
+    lacks_ids = numbering is not None and LINE_ID not in names
     if multiline and large_csv.has_oversized_file(spark, path):
-        records = large_csv.read_records(spark, path)
-        _check_headers(records.where("is_header"), headers, path)
         cells = F.from_csv("record", schema, {"escape": _DIALECT["escape"], "mode": mode})
-        rows = records.where("NOT is_header").select(LINE_ID, cells.alias("cells"))
+        records = large_csv.read_records(spark, path).where(_below_header(headers))
+        rows = records.select(LINE_ID, cells.alias("cells"))
         rows = rows.select("cells.*", LINE_ID) if lacks_ids else rows.select("cells.*")
     else:
         reader = spark.read.options(**_DIALECT, enforceSchema=names != headers, mode=mode)
         rows = reader.schema(schema).csv(path, multiLine=multiline)
-        rows = with_file_order(rows, LINE_ID) if lacks_ids else rows
-    return rows.withColumn(LINE_ID, F.col(LINE_ID).cast("bigint")) if LINE_ID in names else rows
+        rows = numbering(rows, path) if lacks_ids else rows
+    if LINE_ID not in names:
+        return rows
+    # Files that were pasted together repeat their header.
+    return rows.withColumn(LINE_ID, F.nullif(LINE_ID, F.lit(LINE_ID)).cast("bigint"))
 
 
-def _check_headers(first_records: DataFrame, headers: Sequence[str], path: str) -> None:
+def _below_header(headers: Sequence[str]) -> Column:
+    """True for all records but a file's header, which must be the expected one."""
     found = F.transform(split_record(F.col("record")), lambda cell: F.lower(unquote(cell)))
-    other = first_records.where(found != F.lit([header.lower() for header in headers])).first()
-    if other:
-        raise MissingColumnError(f"A file in {path} has other headers: {other.record}")
+    complaint = F.concat(F.lit("CSV header does not conform to the other files': "), "record")
+    return (
+        F.when(~F.col("is_header"), True)
+        .when(found == F.lit([header.lower() for header in headers]), False)
+        .otherwise(F.raise_error(complaint))
+    )
 
 
 def _distinct_names(headers: Sequence[str]) -> list[str]:

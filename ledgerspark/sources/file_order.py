@@ -1,0 +1,59 @@
+"""The order of scanned rows: by file name, then by position in the file."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from ledgerspark.operators.skew import join_lookup
+from ledgerspark.schemas import LINE_ID
+from ledgerspark.session import byte_setting
+from ledgerspark.sources.scratch import materialize
+
+# The low bits of monotonically_increasing_id count the rows of a task.
+_ROW_BITS = 33
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_path`` and ``file_size`` of every file that a scan of the path would read."""
+    listing = spark.read.format("binaryFile").load(path)
+    return listing.select("_metadata.file_path", "_metadata.file_size")
+
+
+def with_load_order(scan: DataFrame, path: str) -> DataFrame:
+    """Add a ``line_id`` that rises through the files, with gaps, and costs no pass of its own.
+
+    The gaps depend on how files are dealt to tasks, so compare ids within one job only.
+    """
+    spark = scan.sparkSession
+    # Spark makes no split smaller than both of these, so each starts in a slot of its own.
+    limits = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    slot_bytes = max(1, min(byte_setting(spark, name) for name in limits))
+    slots = F.expr(f"file_size DIV {slot_bytes} + 1")
+    files = list_files(spark, path).select(
+        F.col("file_path").alias("_file"),
+        (F.sum(slots).over(Window.orderBy("file_path")) - slots).alias("_first_slot"),
+    )
+    placed = scan.withColumns(
+        {
+            "_file": F.col("_metadata.file_path"),
+            "_slot": F.expr(f"_metadata.file_block_start DIV {slot_bytes}"),
+            "_row": F.monotonically_increasing_id() % 2**_ROW_BITS + 1,
+        }
+    )
+    line_id = (F.col("_first_slot") + F.col("_slot")) * 2**_ROW_BITS + F.col("_row")
+    ordered = join_lookup(placed, files, ["_file"]).withColumn(LINE_ID, line_id)
+    return ordered.drop("_file", "_first_slot", "_slot", "_row")
+
+
+def with_line_numbers(scan: DataFrame, path: str) -> DataFrame:
+    """Add a ``line_id`` that counts from 1 through the files. The rows are stored to count them."""
+    line_id, lines = F.col(LINE_ID), F.col("lines")
+    placed = materialize(with_load_order(scan, path))
+    placed = placed.withColumn("_slot", F.shiftright(line_id, _ROW_BITS))
+    start = F.sum(lines).over(Window.orderBy("_slot")) - lines + 1
+    shifts = (
+        placed.groupBy("_slot")
+        .agg(F.count("*").alias("lines"), F.min(line_id).alias("first"))
+        .select("_slot", (start - F.col("first")).alias("_shift"))
+    )
+    shifted = join_lookup(placed, shifts, ["_slot"])
+    return shifted.withColumn(LINE_ID, line_id + F.col("_shift")).drop("_slot", "_shift")

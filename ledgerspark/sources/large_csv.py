@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.amounts import or_zero
 from ledgerspark.functions.records import ends_in_quotes
-from ledgerspark.operators.ordering import with_file_order, with_previous, with_running_totals
+from ledgerspark.operators.normalize import keep_where
+from ledgerspark.operators.ordering import with_previous, with_running_totals
 from ledgerspark.operators.skew import join_lookup
 from ledgerspark.schemas import LINE_ID
 from ledgerspark.session import byte_setting, shuffle_partitions
+from ledgerspark.sources.file_order import list_files, with_line_numbers
 from ledgerspark.sources.folders import total_bytes
 
 # Lines are sifted in blocks of 2**16.
@@ -26,8 +28,8 @@ def has_oversized_file(spark: SparkSession, path: str) -> bool:
     known_size = total_bytes(spark, path)
     if known_size is not None and known_size <= split:
         return False
-    listing = spark.read.format("binaryFile").load(path)
-    largest, together = listing.agg(or_zero(F.max("length")), or_zero(F.sum("length"))).first()
+    sizes = or_zero(F.max("file_size")), or_zero(F.sum("file_size"))
+    largest, together = list_files(spark, path).agg(*sizes).first()
     return largest > max(split, 2 * together / shuffle_partitions(spark))
 
 
@@ -36,8 +38,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     Lines must end in a line feed, with or without a carriage return.
     """
-    scan = spark.read.text(path, lineSep="\n").withColumn("file", F.col("_metadata.file_path"))
-    lines = with_file_order(scan, LINE_ID)
+    scan = spark.read.text(path, lineSep="\n").withColumn("file", F.xxhash64("_metadata.file_path"))
+    lines = with_line_numbers(scan, path)
     value = F.col("value")
     filled = ~value.isin("", "\r")
     headers = lines.where(filled).groupBy("file").agg(F.min(LINE_ID).alias(LINE_ID))
@@ -91,7 +93,7 @@ def _quote_marks(lines: DataFrame) -> DataFrame:
     )
     in_block = Window.partitionBy(F.shiftright(LINE_ID, _BLOCK_BITS)).orderBy(LINE_ID)
     return (
-        marks.where("opens OR closes")
+        keep_where(marks, F.col("opens") | F.col("closes"))
         .withColumn("follows_opening", F.lag("opens", default=True).over(in_block))
         .where("opens OR follows_opening")
     )

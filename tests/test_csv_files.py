@@ -45,6 +45,24 @@ def test_lines_are_numbered_by_file_and_position_across_splits(spark, tmp_path):
         ]
 
 
+@pytest.mark.parametrize("split_bytes", ["700", "128m"])
+def test_uncounted_lines_still_keep_their_order(spark, tmp_path, split_bytes):
+    for part in range(20):
+        numbers = range(100 * part, 100 * part + 100)
+        text = HEADER + "".join(f"\n1/2/2024,{number}" for number in numbers)
+        write_text(tmp_path / f"May {part:02} 100%.csv", text)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        lines = csv_files.read_export(spark, str(tmp_path), LEDGER, multiline=False, counted=False)
+        assert values(lines, "transaction_id", "line_id") == [str(n) for n in range(2000)]
+        assert lines.select("line_id").distinct().count() == 2000
+
+
+def test_given_line_ids_are_kept_and_a_repeated_header_does_no_harm(spark, tmp_path):
+    path = write_text(tmp_path / "x.csv", "line_id,memo\n7,a\nline_id,memo\n3,b\n")
+    lines = csv_files.read_any_export(spark, path, numbered=True)
+    assert lines.collect() == [(7, "a"), (None, "memo"), (3, "b")]
+
+
 def test_absent_columns_are_named(spark, tmp_path):
     path = write_text(tmp_path / "ledger.csv", HEADER.replace("Debit", "Dr") + "\n")
     with pytest.raises(MissingColumnError, match="no column debit"):

@@ -7,10 +7,11 @@ from datetime import date
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import cleaning
-from ledgerspark.schemas import LEDGER, MissingColumnError
+from ledgerspark.schemas import LEDGER
 from ledgerspark.sources import csv_files, large_csv
 from ledgerspark.sources.datasets import read_dataset
 from tests.comparison import assert_same_rows
@@ -74,8 +75,10 @@ def test_many_files_of_a_size_are_not_split(spark, tmp_path):
 def test_large_files_must_share_their_headers(spark, tmp_path):
     write_text(tmp_path / "a.csv", "debit,credit\n" + "1,2\n" * 500)
     write_text(tmp_path / "b.csv", "credit,debit\n1,2\n")
-    with session_settings(spark, SMALL_SPLITS), pytest.raises(MissingColumnError, match="other"):
-        csv_files.read_any_export(spark, str(tmp_path))
+    with session_settings(spark, SMALL_SPLITS):
+        lines = csv_files.read_any_export(spark, str(tmp_path))
+    with pytest.raises(PySparkException, match="header does not conform .* credit,debit"):
+        lines.count()
 
 
 def test_large_clean_files_are_typed_and_checked(spark, tmp_path):
