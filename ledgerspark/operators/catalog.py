@@ -22,7 +22,13 @@ def account_codes(lines: DataFrame) -> DataFrame:
 
 
 def account_catalog(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per account code, with a ``label`` such as ``4000 — Fees`` and a ``record_count``.
+    """The :func:`named_accounts`, each with a ``label`` such as ``4000 — Fees`` for its name."""
+    label = F.concat_ws(LABEL_SEPARATOR, "account_code", "account_name").alias("label")
+    return named_accounts(lines, by).select(*by, "account_code", label, "record_count")
+
+
+def named_accounts(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per account code, with its ``account_name`` and ``record_count``.
 
     Where a code is written or named in several ways, the spelling that appeared last for the
     first time gives the name: the most recent renaming wins, whatever is repeated after it.
@@ -37,7 +43,4 @@ def account_catalog(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.max_by("account_name", "first_line").alias("account_name"),
         F.sum("lines").alias("record_count"),
     )
-    label = F.concat_ws(LABEL_SEPARATOR, "account_code", "account_name")
-    return normalize.normalize_text(accounts, ["account_name"]).select(
-        *by, "account_code", label.alias("label"), "record_count"
-    )
+    return normalize.normalize_text(accounts, ["account_name"])

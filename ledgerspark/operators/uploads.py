@@ -145,13 +145,31 @@ def clean_receivables(uploads: DataFrame, lines: DataFrame) -> DataFrame:
 def account_catalogs(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """Every upload's chart of accounts, showing which accounts are ticked."""
     accounts = catalog.account_catalog(conform_records(uploads, lines, LEDGER_FILE), [UPLOAD])
-    return _with_ticks(accounts, uploads)
+    return with_ticks(accounts, uploads)
+
+
+def with_ticks(accounts: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Add ``is_revenue`` and ``is_expense``: whether a row's upload has ticked its account.
+
+    Joining on the code as well as the upload spreads a large upload over many tasks.
+    """
+    code = F.col("account_code")
+    ticks = uploads.withColumn(
+        "account_code", F.explode(F.array_union("revenue_codes", "expense_codes"))
+    ).select(
+        UPLOAD,
+        code,
+        F.array_contains("revenue_codes", code).alias("is_revenue"),
+        F.array_contains("expense_codes", code).alias("is_expense"),
+    )
+    ticked = accounts.join(ticks, [UPLOAD, "account_code"], "left")
+    return ticked.fillna(False, ["is_revenue", "is_expense"])
 
 
 def upload_activity(uploads: DataFrame, ledgers: DataFrame) -> DataFrame:
     """Condensed activity of clean ledgers, each flagged by its own upload's ticked accounts."""
     activity = summaries.condense_activity(summaries.ledger_activity(ledgers, [UPLOAD]), [UPLOAD])
-    ticked = _with_ticks(activity, uploads)
+    ticked = with_ticks(activity, uploads)
     return summaries.flag_activity(ticked, F.col("is_revenue"), F.col("is_expense"))
 
 
@@ -213,18 +231,3 @@ def _with_verdict(lines: DataFrame) -> DataFrame:
 
 def _cell(position: Column) -> Column:
     return records.unquote(F.try_element_at("raw_cells", position))
-
-
-def _with_ticks(accounts: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Joining on the code as well as the upload spreads a large upload over many tasks."""
-    code = F.col("account_code")
-    ticks = uploads.withColumn(
-        "account_code", F.explode(F.array_union("revenue_codes", "expense_codes"))
-    ).select(
-        UPLOAD,
-        code,
-        F.array_contains("revenue_codes", code).alias("is_revenue"),
-        F.array_contains("expense_codes", code).alias("is_expense"),
-    )
-    ticked = accounts.join(ticks, [UPLOAD, "account_code"], "left")
-    return ticked.fillna(False, ["is_revenue", "is_expense"])

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import cleaning, date_repair, mapped_cleaning, mapping, quality
+from ledgerspark.operators.amount_repair import misread_amounts
+from ledgerspark.operators.normalize import normalize_amounts, normalize_currency_amounts
 from ledgerspark.plans.quarantine import quarantine_exports
 from ledgerspark.queries.defaults import NOMINAL_OVERRIDES
 from ledgerspark.schemas import LEDGER, LINE_ID, RECEIVABLES, Book
@@ -81,6 +83,20 @@ def parse_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def misread_ledger_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Debits and credits that cleaning books wrongly, such as (500), with the amount meant."""
+    sides = ["debit", "credit"]
+    fixed = read_for_parsing(spark, data_dir, "gl_export")
+    nominal = read_dataset(spark, data_dir, "nominal_export")
+    mapped = mapping.conform(nominal, mapping.LEDGER_FIELDS)
+    return _by_dataset(
+        {
+            "gl_export": misread_amounts(fixed, sides, normalize_amounts),
+            "nominal_export": misread_amounts(mapped, sides, normalize_currency_amounts),
+        }
+    )
+
+
 def _exports(spark: SparkSession, data_dir: str) -> dict[str, tuple[DataFrame, Book]]:
     books = {"gl_export": LEDGER, "ar_export": RECEIVABLES}
     return {name: (read_dataset(spark, data_dir, name), book) for name, book in books.items()}

@@ -153,3 +153,33 @@ SELECT line_id, month_first_date, day_first_date, anchor_date,
 FROM dated ASOF LEFT JOIN anchors ON dated.number >= anchors.number
 WHERE ambiguous
 """
+
+_LEDGER_AMOUNTS = " UNION ALL ".join(
+    f"""
+    SELECT '{dataset}' AS dataset, line_id, '{field}' AS field, {cell} AS amount_text,
+           coalesce({read(cell)}, 0) AS booked_amount
+    FROM {dataset}"""
+    for dataset, field, cell, read in [
+        ("gl_export", "debit", "debit", plain_amount),
+        ("gl_export", "credit", "credit", plain_amount),
+        ("nominal_export", "debit", "charge_value", currency_amount),
+        ("nominal_export", "credit", "receipt_value", currency_amount),
+    ]
+)
+MISREAD_LEDGER_AMOUNTS = rf"""
+SELECT dataset, line_id, field, amount_text,
+       coalesce(negation, if(has_comma, 'decimal comma', 'currency')) AS notation, booked_amount,
+       {plain_amount("number")} AS intended_amount
+FROM (
+    SELECT *,
+           regexp_replace(
+               amount_text, '[$£€\s\pZ]|AUD|CAD|CHF|EUR|GBP|INR|NZD|USD', '', 'gi') AS bare,
+           CASE WHEN bare LIKE '(%)' THEN 'brackets' WHEN bare LIKE '%-' THEN 'trailing minus'
+           END AS negation,
+           CASE negation WHEN 'brackets' THEN '-' || bare[2:-2]
+                WHEN 'trailing minus' THEN '-' || bare[:-2] ELSE bare END AS signed,
+           regexp_full_match(signed, '-?(\d+|\d\d?\d?(\.\d\d\d)+),\d\d?') AS has_comma,
+           if(has_comma, replace(replace(signed, '.', ''), ',', '.'), signed) AS number
+    FROM ({_LEDGER_AMOUNTS}))
+WHERE intended_amount <> booked_amount
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.operators import uploads
+from ledgerspark.operators import upload_review, uploads
 from ledgerspark.plans import uploads as jobs
 from ledgerspark.sources.datasets import read_dataset, read_for_parsing
 from ledgerspark.sources.scratch import new_work_folder
@@ -59,6 +59,16 @@ def upload_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.monthly_trends(*_uploads_and_lines(spark, data_dir))
 
 
+def upload_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which uploads write the day before the month, so that their ambiguous dates are misread."""
+    return upload_review.date_order(*_uploads_and_lines(spark, data_dir))
+
+
+def forgotten_account_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that an upload left unticked, though most uploads count them in their figures."""
+    return upload_review.forgotten_ticks(*_uploads_and_lines(spark, data_dir))
+
+
 def _uploads_and_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     lines = read_for_parsing(spark, data_dir, "upload_lines")
     return read_dataset(spark, data_dir, "uploads"), lines

@@ -7,6 +7,7 @@ from ledgerspark.queries.terms_sql import (
     NET,
     OWED,
     flag,
+    in_form,
     mean,
     percent,
     present,
@@ -165,3 +166,36 @@ LEFT JOIN (SELECT upload_id, {total(OWED, IS_OPEN)} AS owed, count(*) AS invoice
            FROM ({CLEAN_UPLOADED_RECEIVABLES}) GROUP BY ALL) USING (upload_id)
 WHERE {_ACCEPTED} GROUP BY upload_id
 """
+
+UPLOAD_DATE_ORDER = f"""
+SELECT upload_id, count(*) - count(day_first) AS month_first_dates,
+       count(*) - count(month_first) AS day_first_dates,
+       count(*) FILTER (month_first <> day_first) AS ambiguous_dates,
+       CASE WHEN month_first_dates + day_first_dates = 0 THEN 'unknown'
+            WHEN day_first_dates = 0 THEN 'month first'
+            WHEN month_first_dates = 0 THEN 'day first' ELSE 'mixed' END AS date_order
+FROM (
+    SELECT upload_id, {in_form(strip("posting_date"), "M/d/yyyy")} AS month_first,
+           {in_form(strip("posting_date"), "d/M/yyyy")} AS day_first
+    FROM ({_conformed("gl")}))
+WHERE coalesce(month_first, day_first) IS NOT NULL GROUP BY upload_id
+"""
+
+FORGOTTEN_ACCOUNT_TICKS = f"""
+WITH accounts AS (
+    SELECT *, if(label = account_code, NULL, label[len(account_code) + 4:]) AS account_name
+    FROM ({UPLOAD_ACCOUNT_CATALOGS})),
+votes AS (
+    SELECT own.upload_id, own.account_code, own.account_name, own.record_count,
+           count(DISTINCT other.upload_id) FILTER (other.is_revenue) AS revenue,
+           count(DISTINCT other.upload_id) FILTER (other.is_expense) AS expense,
+           count(DISTINCT other.upload_id) AS uploads_with_account
+    FROM accounts own JOIN accounts other ON if(
+        own.account_name <> '',
+        own.account_name = other.account_name, own.account_code = other.account_code)
+    WHERE NOT (own.is_revenue OR own.is_expense) GROUP BY ALL)
+SELECT upload_id, account_code, account_name, record_count,
+       if(revenue >= expense, 'revenue', 'expense') AS usual_category,
+       greatest(revenue, expense) AS uploads_ticking, uploads_with_account
+FROM votes WHERE uploads_ticking >= 3 AND uploads_ticking > uploads_with_account / 2
+"""

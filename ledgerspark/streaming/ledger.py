@@ -19,9 +19,12 @@ from ledgerspark.functions.postings import STANDARD_ACCOUNTS, AccountCodes, net_
 from ledgerspark.operators import cleaning, normalize
 from ledgerspark.operators.arrivals import FINGERPRINT
 from ledgerspark.schemas import LEDGER
+from ledgerspark.session import session_settings, shuffle_partitions
 from ledgerspark.streaming import files
 
 BACKDATED_DAYS = 30
+# Each state partition costs files in every batch, and only tasks' subtotals reach these.
+TOTALS_PARTITIONS = 8
 
 
 def start_clean_ledger(
@@ -109,7 +112,10 @@ def _keep_current(totals: DataFrame, output: str, interval: str | None) -> Strea
             table.commit(rows, batch_id)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(store)
-    return files.start(writer, output, interval)
+    # A stream keeps the number of partitions that it first started with.
+    partitions = min(shuffle_partitions(totals.sparkSession), TOTALS_PARTITIONS)
+    with session_settings(totals.sparkSession, {"spark.sql.shuffle.partitions": str(partitions)}):
+        return files.start(writer, output, interval)
 
 
 def _thin_copies(lines: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ledgerspark.operators import skew
-from ledgerspark.session import build_session
+from ledgerspark.session import build_session, session_settings
 from ledgerspark.sources.datasets import SCHEMAS
 from tests.awkward_books import awkward_datasets
-from tests.helpers import session_settings, write_datasets
+from tests.helpers import write_datasets
 
 
 @pytest.fixture(scope="session")

@@ -7,8 +7,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from ledgerspark.schemas import LEDGER, MissingColumnError
+from ledgerspark.session import session_settings
 from ledgerspark.sources import csv_files
-from tests.helpers import session_settings, values, write_text
+from tests.helpers import values, write_text
 
 HEADER = "Date,Transaction_ID,Account_Code,Account_Name,Description,Debit,Credit,Department,Notes"
 

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators import cleaning
 from ledgerspark.schemas import LEDGER
+from ledgerspark.session import session_settings
 from ledgerspark.sources import csv_files, large_csv
 from ledgerspark.sources.datasets import read_dataset
 from tests.comparison import assert_same_rows
-from tests.helpers import session_settings, write_text
+from tests.helpers import write_text
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "900"}
 CELLS = [

@@ -11,8 +11,9 @@ from ledgerspark.operators.quality import rejected_lines
 from ledgerspark.queries import ledger, mapped, quality, reports
 from ledgerspark.queries.defaults import YEAR_END
 from ledgerspark.schemas import LEDGER, RECEIVABLES
+from ledgerspark.session import session_settings
 from ledgerspark.sources.datasets import read_dataset
-from tests.helpers import plan_of, session_settings
+from tests.helpers import plan_of
 
 # The JVM interprets longer methods instead of compiling them.
 LONGEST_COMPILED_METHOD = 8000
