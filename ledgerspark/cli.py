@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.functions.postings import STANDARD_ACCOUNTS, AccountCodes
@@ -33,6 +34,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.command(SparkSession.getActiveSession() or build_session(args.master), args)
     except (MissingColumnError, mapped.NoRevenueCodeError, batch.VerificationError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
+    except AnalysisException as error:
+        parser.exit(1, f"{parser.prog}: {str(error).splitlines()[0]}\n")
 
 
 def _batch(spark: SparkSession, args: argparse.Namespace) -> None:

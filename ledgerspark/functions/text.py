@@ -96,7 +96,10 @@ def transaction_number(transaction_id: Column | str) -> Column:
 
 
 def fingerprint(cells: Sequence[str]) -> Column:
-    """SHA-256 of a line's text cells, to recognise copies without storing or moving the text."""
+    """A digest of a line's text cells, to recognise copies without storing or moving the text.
+
+    It is 128 bits of SHA-256. Among a trillion lines, the chance of any clash is about 1e-15.
+    """
     # The lengths tell where each cell ends, and which cells are null.
     lengths = [F.expr(f"ifnull(octet_length({quoted(name)}), -1)") for name in cells]
-    return F.unhex(F.sha2(F.concat_ws(",", *lengths, *cells), 256))
+    return F.unhex(F.sha2(F.concat_ws(",", *lengths, *cells), 256)).substr(1, 16)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.postings import net_flow
 from ledgerspark.functions.text import words
+from ledgerspark.sources.scratch import materialize_and_measure
 
 # The model has a weight per account and hashed clue, and every task gets a copy. Hashing gets
 # coarser as the chart of accounts grows, so that the copy never exceeds 64 MB.
@@ -24,7 +25,8 @@ def suggest_account_codes(history: DataFrame, postings: DataFrame) -> DataFrame:
     aggregation, and scoring needs no shuffle.
     """
     most_accounts = MAX_WEIGHTS // MIN_CLUE_BUCKETS
-    accounts = history.select("account_code").distinct().count()
+    chart = history.select("account_code").distinct()
+    chart, accounts = materialize_and_measure(chart, F.count("*"))
     if accounts > most_accounts:
         raise ValueError(f"{accounts} account codes are more than the model's {most_accounts}")
     if not accounts:
@@ -34,7 +36,7 @@ def suggest_account_codes(history: DataFrame, postings: DataFrame) -> DataFrame:
 
     buckets = min(MAX_CLUE_BUCKETS, MAX_WEIGHTS // accounts)
     hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=buckets, binary=True)
-    labels = StringIndexer(inputCol="account_code", outputCol="label").fit(history)
+    labels = StringIndexer(inputCol="account_code", outputCol="label").fit(chart)
     training = labels.transform(hashing.transform(history.withColumn("clues", _clues())))
     model = NaiveBayes(smoothing=0.1).fit(training)
 

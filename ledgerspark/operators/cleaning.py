@@ -13,6 +13,8 @@ from ledgerspark.operators import normalize
 from ledgerspark.operators.date_repair import restyle_dates
 from ledgerspark.schemas import LEDGER, LINE_ID, RECEIVABLES, Book
 
+_TITLE_OR_NULL = (text.strip, text.unless_empty, text.title_case)
+
 
 def distinct_lines(export: DataFrame, book: Book) -> DataFrame:
     """The first of each set of lines that are equal in every unstripped cell, missing ones null.
@@ -36,11 +38,11 @@ def to_postings(lines: DataFrame) -> DataFrame:
     titled = ["account_name", "description", "department", "notes"]
     return (
         read_required_cells(lines, LEDGER)
-        .transform(normalize.require, LEDGER.required)
         .transform(normalize.normalize_amounts, LEDGER.zero_defaults)
+        .transform(normalize.require, LEDGER.required)
         .transform(normalize.fill_zero, LEDGER.zero_defaults)
-        .transform(normalize.blank_to_null, ["transaction_id", *titled])
-        .transform(normalize.apply_rules, titled, text.title_case)
+        .transform(normalize.blank_to_null, ["transaction_id"])
+        .transform(normalize.apply_rules, titled, *_TITLE_OR_NULL)
         .transform(normalize.with_net_amount)
     )
 
@@ -50,12 +52,12 @@ def to_invoices(lines: DataFrame) -> DataFrame:
     titled = ["customer_name", "status", "notes"]
     return (
         read_required_cells(lines, RECEIVABLES)
+        .transform(normalize.normalize_amounts, RECEIVABLES.zero_defaults)
         .transform(normalize.require, RECEIVABLES.required)
         .transform(normalize.normalize_dates, ["due_date"])
-        .transform(normalize.normalize_amounts, RECEIVABLES.zero_defaults)
         .transform(normalize.fill_zero, RECEIVABLES.zero_defaults)
-        .transform(normalize.blank_to_null, ["invoice_number", *titled])
-        .transform(normalize.apply_rules, titled, text.title_case)
+        .transform(normalize.blank_to_null, ["invoice_number"])
+        .transform(normalize.apply_rules, titled, *_TITLE_OR_NULL)
         .transform(normalize.with_balance)
     )
 

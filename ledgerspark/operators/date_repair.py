@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions import dates, text
-from ledgerspark.functions.amounts import or_zero
 from ledgerspark.operators import normalize
 from ledgerspark.operators.ordering import with_previous
 from ledgerspark.schemas import LINE_ID
@@ -109,12 +108,8 @@ def restyle_dates(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     The time is kept as written, whatever its zone, since it tells look-alike postings apart.
     """
-    hour, minute, second, half = (
-        F.regexp_extract(F.lower("date_text"), _TIME, group) for group in range(1, 5)
-    )
-    hours = hour.try_cast("int")
-    hours = F.when(half == "", hours).when(half == "a", hours % 12).otherwise(hours % 12 + 12)
-    clock = F.concat_ws(":", or_zero(hours), F.lpad(minute, 2, "0"), F.lpad(second, 2, "0"))
+    times = F.regexp_extract_all(F.lower("date_text"), F.lit(_TIME), 0)
+    clock = F.get(F.transform(times, _to_clock), 0)
     for column in columns:
         timed = F.when(F.isnotnull("date_style"), F.concat_ws(" ", column, clock))
         lines = recover_dates(lines, column).withColumn(column, F.coalesce(timed, column))
@@ -138,3 +133,10 @@ def _to_day(year_month_day: Column) -> Column:
     number = F.coalesce(month.try_cast("int"), F.find_in_set(F.substring(month, 1, 3), short_names))
     iso = F.concat_ws("-", F.concat(century, year), number, day)
     return F.when(year != "0000", iso.try_cast("date"))
+
+
+def _to_clock(time: Column) -> Column:
+    hour, minute, second, half = (F.regexp_extract(time, _TIME, group) for group in range(1, 5))
+    hours = hour.cast("int")
+    hours = F.when(half == "", hours).when(half == "a", hours % 12).otherwise(hours % 12 + 12)
+    return F.concat_ws(":", hours, minute, F.lpad(second, 2, "0"))

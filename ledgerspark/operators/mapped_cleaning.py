@@ -61,8 +61,9 @@ def read_invoices(lines: DataFrame) -> DataFrame:
     return (
         normalize.mark_missing(lines, [field.name for field in RECEIVABLES_FIELDS])
         .transform(_read_date_and_time, "invoice_date")
-        .transform(normalize.normalize_currency_amounts, ["amount_due", "amount_paid"])
+        .transform(normalize.normalize_currency_amounts, ["amount_due"])
         .transform(normalize.require, ["invoice_date", "amount_due"])
+        .transform(normalize.normalize_currency_amounts, ["amount_paid"])
         .transform(normalize.fill_zero, ["amount_paid"])
         .transform(normalize.normalize_text, ["customer_name", "status"])
         .transform(_with_defaults, {"status": F.lit(DEFAULT_STATUS)})
@@ -96,9 +97,9 @@ def clean_receivables(lines: DataFrame, as_of: date | Column, by: Sequence[str]
 
 def _read_date_and_time(lines: DataFrame, name: str) -> DataFrame:
     return (
-        normalize.apply_rules(lines, [name], text.strip)
-        .withColumn(_TIME, dates.time_of_day(F.col(name)))
-        .transform(normalize.apply_rules, [name], dates.parse_date)
+        lines.withColumn(_TIME, F.col(name))
+        .transform(normalize.apply_rules, [_TIME], text.strip, dates.time_of_day)
+        .transform(normalize.normalize_dates, [name])
     )
 
 

@@ -18,9 +18,10 @@ def apply_rules(rows: DataFrame, columns: Sequence[str], *rules: Rule) -> DataFr
     """Pass columns through rules, one projection per rule.
 
     Rules read their input several times. Giving each a column, not the previous rule's
-    expression, has that input computed once.
+    expression, has that input computed once. For the same reason, a later filter is kept from
+    being pushed through a chain of rules, where it would grow to hundreds of copies of the first.
     """
-    for rule in rules:
+    for rule in (*rules, _stop_pushdown) if len(rules) > 1 else rules:
         rows = rows.withColumns({name: _expression(rule, name) for name in columns})
     return rows
 
@@ -131,6 +132,11 @@ def with_age(receivables: DataFrame, as_of: date | Column) -> DataFrame:
     return receivables.withColumn("days_outstanding", invoices.age(as_of))
 
 
+def _stop_pushdown(cell: Column) -> Column:
+    """The cell itself, but Spark moves no filter past an expression that looks at its task."""
+    return F.when(F.spark_partition_id() >= 0, cell)
+
+
 @lru_cache(maxsize=1024)
 def _expression(rule: Rule, name: str) -> Column:
     """Building a rule takes hundreds of calls into the JVM, and every load needs the same ones."""

@@ -6,6 +6,12 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """A location with its file system and full path, as readers and writers resolve it."""
+    files, path = _open(spark, location)
+    return files.makeQualified(path).toString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that a glob matches."""
     files, path = _open(spark, pattern)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.schemas import Book
+from ledgerspark.sources.folders import absolute
 
 
 def table_name(book: Book, database: str | None = None) -> str:
@@ -15,9 +16,10 @@ def replace_table(rows: DataFrame, book: Book, location: str, database: str | No
 
     The book's optional amounts get a column default of 0, for rows later inserted through SQL.
     """
-    name = table_name(book, database)
-    rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=location)
-    _set_defaults(rows.sparkSession, name, book)
+    spark, name = rows.sparkSession, table_name(book, database)
+    # The catalog would look for a relative location inside its warehouse folder.
+    rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=absolute(spark, location))
+    _set_defaults(spark, name, book)
 
 
 def attach_table(
@@ -26,7 +28,7 @@ def attach_table(
     """Register the files of an earlier load, if the catalog did not outlive that load's session."""
     name = table_name(book, database)
     if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, path=location, source="parquet")
+        spark.catalog.createTable(name, path=absolute(spark, location), source="parquet")
         _set_defaults(spark, name, book)
 
 

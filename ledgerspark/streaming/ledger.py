@@ -32,7 +32,7 @@ def start_clean_ledger(
 ) -> StreamingQuery:
     """Clean arriving ledger lines and append them to a Parquet table, each distinct line once.
 
-    The state is a 32-byte fingerprint per line ever seen, so give the session the RocksDB state
+    The state is a 16-byte fingerprint per line ever seen, so give the session the RocksDB state
     store, as :func:`~ledgerspark.session.build_session` does.
     """
     marked = normalize.mark_missing(lines, LEDGER.cells).select(

@@ -108,6 +108,14 @@ def test_title_case_changes_nothing_but_case(spark):
     check(spark, rule(text.title_case), cases)
 
 
+def test_fingerprints_tell_where_cells_end_and_which_are_null(spark):
+    long = "x" * 5000
+    lines = [("a,b", "c"), ("a", "b,c"), ("a", None), (None, "a"), ("a", ""), (None, None)]
+    lines += [(long + "1", ""), (long + "2", "")]
+    rows = spark.createDataFrame(lines * 2, "first string, second string")
+    assert rows.select(text.fingerprint(rows.columns)).distinct().count() == len(lines)
+
+
 def test_account_codes(spark):
     check(spark, rule(text.digits_code), {"acc-0400": "0400", "4000.10": "400010", "misc": None})
     check(spark, rule(text.upper_code), {" acc-0400": "ACC-0400", " ": "", None: None})

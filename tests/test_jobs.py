@@ -1,5 +1,6 @@
 """The batch and dashboard jobs, from files to files."""
 
+import os
 from datetime import date
 from decimal import Decimal
 
@@ -50,6 +51,11 @@ def test_batch_job_stores_tables_and_publishes_ordered_reports(spark, exports, t
     assert spark.sql("SELECT debit, credit FROM general_ledger WHERE id = 7").first() == (0, 0)
 
 
+def test_a_relative_output_folder_holds_the_tables_too(spark, exports, tmp_path):
+    batch.run_batch(spark, *exports, os.path.relpath(tmp_path / "my books"), AS_OF)
+    assert spark.read.parquet(str(tmp_path / "my books/tables/general_ledger")).count() == 6
+
+
 def test_later_stages_run_again_without_the_exports(spark, exports, tmp_path):
     first = stack_reports(batch.run_batch(spark, *exports, str(tmp_path), AS_OF).reports).collect()
     spark.sql("INSERT INTO general_ledger SELECT * FROM general_ledger")
@@ -165,6 +171,12 @@ def test_a_wrong_file_ends_the_command_with_one_line(spark, exports, tmp_path, c
     assert "has no column posting_date" in capsys.readouterr().err
 
 
+def test_a_wrong_path_ends_the_command_with_one_line(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["append", "--ledger", str(tmp_path / "gone.csv"), "--output", str(tmp_path)])
+    assert "Path does not exist" in capsys.readouterr().err
+
+
 def test_dates_in_any_style_are_kept_on_request(spark, tmp_path):
     # Made-up spellings of one day: three of midnight, one of the morning and two of the evening.
     days = ["2024-05-03", "3rd May 24", "2024.05.03", "5/3/24 5:45 am", "5/3/24 5:45 pm"]

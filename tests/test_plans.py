@@ -61,6 +61,21 @@ def test_cleaning_shuffles_once_and_parses_each_date_once_in_compiled_code(spark
             assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
 
 
+def test_a_filter_on_clean_columns_does_not_repeat_the_cleaning(spark, small_data):
+    wanted = "credit > 0 AND department = 'Sales' AND posting_date >= '2025-01-01'"
+    for clean in [
+        cleaning.clean_ledger(read_dataset(spark, small_data, "gl_export")),
+        mapped.merge_look_alike_postings(spark, small_data),
+    ]:
+        assert plan_of(clean.where(wanted)).count("RLIKE") == plan_of(clean).count("RLIKE")
+
+
+def test_unused_columns_are_not_cleaned(spark, small_data):
+    clean = cleaning.clean_ledger(read_dataset(spark, small_data, "gl_export"))
+    assert "initcap" not in plan_of(clean.select("posting_date", "net_amount"))
+    assert "narrative" not in plan_of(mapped.postings_with_defaults(spark, small_data))
+
+
 def test_other_jobs_that_parse_every_line_stay_in_compiled_code(spark, small_data):
     export, files, lines = (
         read_dataset(spark, small_data, name) for name in ("gl_export", "uploads", "upload_lines")
@@ -70,6 +85,7 @@ def test_other_jobs_that_parse_every_line_stay_in_compiled_code(spark, small_dat
             rejected_lines(export, LEDGER),
             rejected_lines(read_dataset(spark, small_data, "ar_export"), RECEIVABLES),
             arrivals.new_postings(export, None),
+            cleaning.clean_ledger(export, any_date_style=True),
             uploads.clean_ledgers(files, lines),
             uploads.clean_receivables(files, lines),
         ]:

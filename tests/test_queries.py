@@ -2,6 +2,7 @@
 
 from importlib import import_module
 from importlib.util import find_spec
+from pathlib import Path
 
 import pytest
 
@@ -25,6 +26,11 @@ def test_only_estimates_and_fuzzy_matches_lack_a_statement():
     assert outside_estimates == {"parse_free_form_dates", "customer_identity_groups"}
 
 
+def test_the_guide_lists_every_query():
+    guide = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in guide] == []
+
+
 @pytest.mark.parametrize("name", EXACT)
 def test_on_ordinary_books(spark, small_data, name):
     assert_matches_sql(QUERIES[name](spark, small_data), statement(name), small_data)

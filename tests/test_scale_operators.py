@@ -92,6 +92,22 @@ def test_only_hot_groups_are_sliced(skewed, as_if_large):
     assert_same_rows(marked.collect(), skewed.withColumn("split", F.isnull("key")).collect())
 
 
+def test_rows_are_the_same_after_an_executor_loses_its_files(spark, skewed, as_if_large):
+    results = [
+        ordering.with_row_ids(skewed, ["n"]),
+        ordering.number_by_position(skewed, "n"),
+        ordering.with_running_totals(skewed, ["key"], ["n"], {"total": F.col("n")}),
+        skew.join_lookup(skewed, skewed.groupBy("key").count(), ["key"], match_nulls=True),
+    ]
+    before = [rows.collect() for rows in results]
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    for rows, expected in zip(results, before, strict=True):
+        assert_same_rows(rows.collect(), expected)
+
+
 def test_components_of_long_chains_and_a_large_star(spark, as_if_large):
     draw = random.Random(3)
     nodes = [f"n{number:04}" for number in draw.sample(range(700), 700)]
