@@ -16,6 +16,8 @@ BASELINE_MONTHS = 3
 # How many postings a department needs before its own growth counts as much as the firm's.
 GROWTH_CREDIBILITY = 500
 GROWTH_RANGE = (0.5, 2.0)
+# A month with less than this share of an average month's postings holds only misdated ones.
+STRAY_SHARE = 0.1
 
 
 def revenue_forecast(
@@ -28,8 +30,8 @@ def revenue_forecast(
 
     A forecast is the department's deseasonalised revenue of the past year, times its growth on
     the year before, times the firm's index for that calendar month. Growth and season are
-    measured in postings, not money, so that one mistyped amount cannot bend them. Postings from
-    ``first_month`` on only give ``actual_revenue``.
+    measured in postings, and those are valued as in the department's median month, so that one
+    mistyped amount bends nothing. Postings from ``first_month`` on only give ``actual_revenue``.
     """
     if not 1 <= months <= YEAR:
         raise ValueError(f"months must be from 1 to {YEAR}")
@@ -47,13 +49,14 @@ def revenue_forecast(
 
     past_year, year_before = offset.between(-YEAR, -1), offset.between(-2 * YEAR, -YEAR - 1)
     comparable = F.when(season_of(offset).comparable, postings)
+    usual_amount = F.median(F.when(past_year, revenue.cast("double") / postings))
     departments = (
         monthly.withColumn("firm", seasons)
         .groupBy("department")
         .agg(
             F.first("firm").alias("firm"),
             F.min(offset).alias("first_offset"),
-            total(F.when(past_year, revenue)).cast("double").alias("past_revenue"),
+            (F.sum(F.when(past_year, postings)) * usual_amount).alias("past_revenue"),
             or_zero(F.sum(F.when(past_year, comparable))).alias("recent"),
             or_zero(F.sum(F.when(year_before, comparable))).alias("earlier"),
             total(F.when(offset.between(-BASELINE_MONTHS, -1), revenue)).alias("last_months"),
@@ -84,9 +87,16 @@ def _firm_seasons(two_years: DataFrame) -> DataFrame:
     """
     offset, postings = F.col("offset"), F.col("postings")
     recent, earlier = F.col("recent"), F.col("earlier")
-    months = two_years.groupBy(F.pmod(offset, YEAR).alias("month")).agg(
-        F.sum(F.when(offset >= -YEAR, postings)).alias("recent"),
-        F.sum(F.when(offset < -YEAR, postings)).alias("earlier"),
+    months = (
+        two_years.groupBy(offset)
+        .agg(F.sum(postings).alias("postings"))
+        .withColumn("average", F.avg(postings).over(Window.partitionBy()))
+        .where(postings >= F.col("average") * STRAY_SHARE)
+        .groupBy(F.pmod(offset, YEAR).alias("month"))
+        .agg(
+            F.sum(F.when(offset >= -YEAR, postings)).alias("recent"),
+            F.sum(F.when(offset < -YEAR, postings)).alias("earlier"),
+        )
     )
     comparable = recent.isNotNull() & earlier.isNotNull()
     usual = F.coalesce((recent + earlier) / 2, recent, earlier)

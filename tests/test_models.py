@@ -85,6 +85,21 @@ def test_forecast_beats_the_recent_average(spark, medium_data):
     assert np.abs(predicted - actual).sum() < 0.9 * np.abs(baseline - actual).sum()
 
 
+@pytest.mark.parametrize("start", [date(2024, 7, 1), date(2025, 1, 1)])
+def test_forecasts_from_shorter_histories_beat_it_too(spark, medium_data, start):
+    ledger = read_dataset(spark, medium_data, "gl_postings")
+    rows = forecast.revenue_forecast(ledger, start).collect()
+    actual, baseline, predicted = np.array([row[2:] for row in rows], dtype=float).T
+    assert np.abs(predicted - actual).sum() < 0.9 * np.abs(baseline - actual).sum()
+
+
+def test_a_mistyped_amount_or_year_does_not_bend_the_forecast(spark):
+    usual = [(f"2025-0{month}-15", "4000", 0, 100) for month in (4, 5, 6)] * 20
+    mistyped = [("2025-04-15", "4000", 0, 10_000), ("2024-05-15", "4000", 0, 100)]
+    ahead = forecast.revenue_forecast(postings(spark, *usual[1:], *mistyped), date(2025, 7, 1))
+    assert values(ahead, "forecast_revenue", "month") == pytest.approx([2000] * 6)
+
+
 def test_forecast_shows_exact_actuals_and_baselines(spark, awkward_data):
     quarter = total("credit", f"{MONTH} BETWEEN '2025-04' AND '2025-06'")
     expected = f"""
