@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.functions import dates, text
+from ledgerspark.functions import dates
 from ledgerspark.functions.amounts import or_zero
 from ledgerspark.operators import normalize
 from ledgerspark.operators.uploads import (

@@ -11,6 +11,8 @@ from ledgerspark.sources.scratch import materialize
 
 # Shorter keys are too often one typing error away from a different customer's.
 MIN_FUZZY_LENGTH = 8
+# Longer keys travel as digests, or their variants would fill the square of their length.
+_LONGEST_PLAIN_KEY = 64
 
 
 def merged_customer_balances(receivables: DataFrame) -> DataFrame:
@@ -34,18 +36,18 @@ def one_edit_links(keys: DataFrame) -> DataFrame:
     Two keys are one edit apart if deleting a character from one gives the other, or if deleting
     the same position from both gives the same text. Keys that meet in such a variant are linked
     to one of their number, not to each other, so links grow linearly. The alphabet bounds how
-    many keys share a variant.
+    many keys share a variant. Links join the keys' ``node`` values.
     """
-    key, position = F.col("key"), F.col("position")
-    shortened = F.overlay(key, F.lit(""), position, F.lit(1))
+    key, node, position = F.col("key"), F.col("node"), F.col("position")
+    shortened = _node(F.overlay(key, F.lit(""), position, F.lit(1)))
     variants = (
         keys.where(F.length(key) >= MIN_FUZZY_LENGTH)
-        .select(key, F.explode(F.sequence(F.lit(0), F.length(key))).alias("position"))
-        .withColumn("variant", F.when(position == 0, key).otherwise(shortened))
+        .withColumn("position", F.explode(F.sequence(F.lit(0), F.length(key))))
+        .withColumn("variant", F.when(position == 0, node).otherwise(shortened))
     )
-    unshortened = F.max(F.when(position == 0, key)).over(Window.partitionBy("variant"))
-    least_alike = F.min(key).over(Window.partitionBy("variant", position))
-    return variants.select(key, F.coalesce(unshortened, least_alike).alias("linked_key"))
+    unshortened = F.max(F.when(position == 0, node)).over(Window.partitionBy("variant"))
+    least_alike = F.min(node).over(Window.partitionBy("variant", position))
+    return variants.select(node, F.coalesce(unshortened, least_alike).alias("linked_node"))
 
 
 def customer_identity_groups(receivables: DataFrame) -> DataFrame:
@@ -60,11 +62,12 @@ def customer_identity_groups(receivables: DataFrame) -> DataFrame:
         .groupBy("customer_name")
         .agg(F.count("*").alias("invoices"), total(owed).alias("owed"))
         .withColumn("key", names.customer_key("customer_name"))
+        .withColumn("node", _node(F.col("key")))
     )
-    roots = connected_components(one_edit_links(spellings.select("key").distinct()))
+    roots = connected_components(one_edit_links(spellings.select("key", "node").distinct()))
     # A name without a key has no letter or digit, so it cannot be mistaken for one.
-    members = join_lookup(spellings, roots.toDF("key", "root"), ["key"], "left").withColumn(
-        "root", F.coalesce("root", "key", "customer_name")
+    members = join_lookup(spellings, roots, ["node"], "left").withColumn(
+        "root", F.coalesce("root", "node", "customer_name")
     )
     groups = members.groupBy("root").agg(
         _most_used_name().alias("group_name"),
@@ -74,6 +77,11 @@ def customer_identity_groups(receivables: DataFrame) -> DataFrame:
     return join_lookup(members.select("customer_name", "root"), groups, ["root"]).drop("root")
 
 
+def _node(key: Column) -> Column:
+    digest = F.concat(F.lit("#"), F.sha2(key, 256))
+    return F.when(F.octet_length(key) > _LONGEST_PLAIN_KEY, digest).otherwise(key)
+
+
 def _most_used_name() -> Column:
     name = F.col("customer_name")
     return F.min_by(name, F.when(name.isNotNull(), F.struct(-F.col("invoices"), name)))

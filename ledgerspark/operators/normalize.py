@@ -5,6 +5,7 @@ from datetime import date
 from functools import lru_cache, reduce
 from operator import and_
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +22,11 @@ def apply_rules(rows: DataFrame, columns: Sequence[str], *rules: Rule) -> DataFr
     expression, has that input computed once. For the same reason, a later filter is kept from
     being pushed through a chain of rules, where it would grow to hundreds of copies of the first.
     """
-    for rule in (*rules, _stop_pushdown) if len(rules) > 1 else rules:
-        rows = rows.withColumns({name: _expression(rule, name) for name in columns})
+    if len(rules) > 1:
+        rules = (*rules, _stop_pushdown)
+    context = rows.sparkSession.sparkContext
+    for rule in rules:
+        rows = rows.withColumns({name: _expression(context, rule, name) for name in columns})
     return rows
 
 
@@ -138,6 +142,6 @@ def _stop_pushdown(cell: Column) -> Column:
 
 
 @lru_cache(maxsize=1024)
-def _expression(rule: Rule, name: str) -> Column:
-    """Building a rule takes hundreds of calls into the JVM, and every load needs the same ones."""
+def _expression(_context: SparkContext, rule: Rule, name: str) -> Column:
+    """Building a rule takes hundreds of calls into the JVM, so each context builds it once."""
     return rule(F.col(text.quoted(name)))

@@ -14,7 +14,7 @@ from ledgerspark.functions.amounts import or_zero, total
 from ledgerspark.functions.postings import STANDARD_ACCOUNTS, AccountCodes, net_flow
 from ledgerspark.operators import cleaning, mapped_cleaning, mapping, normalize
 from ledgerspark.operators.skew import join_lookup
-from ledgerspark.schemas import LEDGER, LINE_ID, TOTAL, Book
+from ledgerspark.schemas import LINE_ID, TOTAL, Book
 
 # Why a line is rejected when one of its required cells cannot be read.
 _UNREADABLE = {

@@ -41,16 +41,20 @@ class UploadTable:
         self._covered.commit(uploads.select(UPLOAD, F.lit(run).alias(_RUN)), run)
 
     def read(self) -> DataFrame:
-        """The current rows of all uploads."""
+        """The current rows of all uploads. Runs that are wholly superseded are not scanned."""
         runs = self._covered.versions()
-        rows = self._rows.read(runs)
-        if len(runs) > 1:
-            covered = self._covered.read(runs)
-            current = covered.groupBy(UPLOAD).agg(F.max(_RUN).alias(_RUN))
-            superseded = covered.join(current, [UPLOAD, _RUN], "left_anti")
-            rows = join_lookup(rows, superseded, [UPLOAD, _RUN], "left_anti")
+        if len(runs) <= 1:
+            return self._rows.read(runs).drop(_RUN)
+        current = materialize(self._covered.read(runs).groupBy(UPLOAD).agg(F.max(_RUN).alias(_RUN)))
+        in_use = sorted({runs[-1], *(run for (run,) in current.select(_RUN).distinct().collect())})
+        superseded = self._covered.read(in_use).join(current, [UPLOAD, _RUN], "left_anti")
+        rows = join_lookup(self._rows.read(in_use), superseded, [UPLOAD, _RUN], "left_anti")
         return rows.drop(_RUN)
 
+    def compact(self) -> None:
+        """Rewrite the current rows as one run, once many corrections have made reading slow."""
+        self.replace(self._covered.combined().select(UPLOAD).distinct(), self.read())
+
 
 @dataclass(frozen=True)
 class UploadDashboards:

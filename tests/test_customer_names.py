@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from ledgerspark.operators import similar_names
+from ledgerspark.operators import customers, similar_names
 from ledgerspark.queries import estimates, receivables
 from tests.comparison import assert_same_rows, sql_rows
 from tests.helpers import invoices
@@ -95,3 +95,11 @@ def test_identity_groups(spark, request, as_if_large, folder):
         for name, group in groups.items()
     ]
     assert_same_rows(receivables.customer_identity_groups(spark, data).collect(), expected)
+
+
+def test_long_names_are_linked_by_an_edit_anywhere_in_them(spark):
+    long = "".join(random.Random(6).choices(string.ascii_lowercase, k=5000))
+    groups = [[long, long[1:], long + "1", long + "2"], [long[:-9]], [long[:64], long[:65]]]
+    book = invoices(spark, *[("2025-01-01", name, 1, "Open") for group in groups for name in group])
+    expected = [(name, min(group), len(group), len(group)) for group in groups for name in group]
+    assert_same_rows(customers.customer_identity_groups(book).collect(), expected)

@@ -121,6 +121,17 @@ def test_a_stopped_upload_run_leaves_the_table_as_it_was(spark, tmp_path):
     assert sorted(table.read().collect()) == [(1,), (2,)]
 
 
+def test_a_compacted_upload_table_is_read_from_one_run(spark, tmp_path):
+    table = uploads.UploadTable(spark, str(tmp_path))
+    rows = spark.range(3).toDF("upload_id")
+    corrected = rows.where("upload_id = 1")
+    table.replace(rows, rows)
+    table.replace(corrected, corrected.union(corrected))
+    table.compact()
+    assert sorted(table.read().collect()) == [(0,), (1,), (1,), (2,)]
+    assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 1
+
+
 def test_malformed_records_are_quarantined_with_their_text(spark, tmp_path):
     records = {1: '"broken', 2: "a,b,c,d,e", 3: " ", 4: "a,b"}
     uploads.split_records(*upload(spark, records), str(tmp_path))
