@@ -1,6 +1,7 @@
 """The few file operations that Spark has no Python call for, on any Hadoop file system."""
 
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -36,6 +37,13 @@ def touch(spark: SparkSession, location: str) -> None:
     files.create(path).close()
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Make a small file."""
+    files, path = _open(spark, location)
+    with closing(files.create(path)) as stream:
+        stream.write(content)
+
+
 class NewFolder:
     """A folder under a name that nothing has used, which its maker alone may remove again."""
 
