@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators.skew import join_lookup
 from ledgerspark.sources.scratch import materialize
+from ledgerspark.sources.shipping import ship_package
 
 # A task shortens paths in this many Arrow batches of edges at a time, which bounds its memory.
 _BATCHES_AT_A_TIME = 100
@@ -43,20 +44,27 @@ def settle(edges: DataFrame) -> DataFrame:
     return edges
 
 
+def unite(least: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Within a task: the ``least`` member of each position's set, after joining pairs of ends."""
+    least = least.copy()
+    while len(ends := ends[least[ends[:, 0]] != least[ends[:, 1]]]):
+        np.minimum.at(least, least[ends].max(axis=1), least[ends].min(axis=1))
+        while (least != least[least]).any():
+            least = least[least]
+    return least
+
+
 def _shorten_paths(edges: DataFrame) -> DataFrame:
     """Turn the edges that a task holds into stars, which saves passes over the cluster."""
 
     def to_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         while held := list(islice(batches, _BATCHES_AT_A_TIME)):
             codes, nodes = pd.factorize(pd.concat(held).to_numpy().ravel(), sort=True)
-            ends, least = codes.reshape(-1, 2), np.arange(len(nodes))
-            while len(ends := ends[least[ends[:, 0]] != least[ends[:, 1]]]):
-                np.minimum.at(least, least[ends].max(axis=1), least[ends].min(axis=1))
-                while (least != least[least]).any():
-                    least = least[least]
+            least = unite(np.arange(len(nodes)), codes.reshape(-1, 2))
             moved = least != np.arange(len(nodes))
             yield pd.DataFrame({"node": nodes[moved], "root": nodes[least[moved]]})
 
+    ship_package(edges.sparkSession)
     return edges.mapInPandas(to_stars, edges.schema)
 
 

@@ -5,8 +5,12 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from ledgerspark.session import session_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -42,3 +46,14 @@ def materialize_and_measure(frame: DataFrame, measure: Column) -> tuple[DataFram
     seen = Observation()
     stored = materialize(frame.observe(seen, measure.alias("measure")))
     return stored, seen.get["measure"] or 0
+
+
+def store(frame: DataFrame, folder: str) -> DataFrame:
+    """Write a frame to a new Parquet folder and read it back.
+
+    Unlike a checkpoint, this is compressed and can be read column by column. The shuffles that
+    led to it give their disk space back at once.
+    """
+    with session_settings(frame.sparkSession, _RELEASE_SHUFFLES):
+        frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
