@@ -1,5 +1,7 @@
 """Small NumPy and Arrow tools for many short runs of values that are laid end to end."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 
@@ -71,3 +73,51 @@ def joined(parts: pa.Array, offsets: np.ndarray) -> pa.LargeBinaryArray:
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Equally long arrays as the fields of one."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct rows of non-negative columns, in order, and which of them each row is.
+
+    A value and a row number must fit in 63 bits together: sorting them as one is far quicker than
+    an indirect sort.
+    """
+    order = rows = np.arange(len(columns[0]))
+    row_bits = len(rows).bit_length()
+    for column in reversed(columns):
+        keys = column.take(order) << row_bits | rows
+        keys.sort()
+        order = order.take(keys & (1 << row_bits) - 1)
+    in_order = [column.take(order) for column in columns]
+    is_first = np.logical_or.reduce([starts_run(column) for column in in_order])
+    inverse = np.empty_like(order)
+    inverse[order] = np.cumsum(is_first) - 1
+    firsts = np.flatnonzero(is_first)
+    return [column.take(firsts) for column in in_order], inverse
+
+
+def to_varints(values: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
+    """Each run of non-negative integers in LEB128, in which small ones take a single byte."""
+    lengths = np.ones(len(values), np.uint8)
+    for shift in range(7, int(values.max(initial=0)).bit_length(), 7):
+        lengths += values >= 1 << shift
+    starts = offsets_of(lengths)
+    data, at = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(values):
+        goes_on = values >= 0x80
+        data[at] = values.astype(np.uint8) | goes_on.view(np.uint8) << 7
+        longer = np.flatnonzero(goes_on)
+        values, at = values.take(longer) >> 7, at.take(longer) + 1
+    return as_binary(data, starts[offsets])
+
+
+def from_varints(runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The integers that :func:`to_varints` wrote, end to end, and the offsets of the runs."""
+    data, offsets = bytes_of(runs)
+    ends = np.flatnonzero(data < 0x80)
+    values = data.take(ends).astype(np.int64)
+    longer, back = np.flatnonzero(data.take(ends - 1) >= 0x80), 1
+    while len(longer):
+        at = ends.take(longer) - back
+        values[longer] = values.take(longer) << 7 | data.take(at) & 0x7F
+        longer, back = longer.compress(data.take(at - 1) >= 0x80), back + 1
+    return values, np.searchsorted(ends, offsets)
