@@ -1,10 +1,22 @@
 """Ready-made corpus queries of ``(spark, data_dir)``: each operator with production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import language_id, packing, sharding, token_counts
+from ledgerspark.llm import (
+    decontamination,
+    language_id,
+    language_model,
+    packing,
+    pii,
+    quality,
+    sharding,
+    simhash,
+    token_counts,
+)
 from ledgerspark.llm.corpus import in_fold, read_table
+from ledgerspark.llm.pii_patterns import PATTERN_KINDS
+from ledgerspark.llm.vocabulary import encode_corpus
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
@@ -13,6 +25,23 @@ END_OF_DOCUMENT = 2
 SHARDS = 24
 
 
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under an n-gram model of six sevenths of them."""
+    held_out = in_fold(7, 2)
+    corpus = encode_corpus(read_table(spark, data_dir, "documents"), training=~held_out)
+    model = language_model.fit_model(corpus)
+    return language_model.score_corpus(corpus, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.word_counts.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, learnt from the labels of three quarters of them."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(4, 2)
@@ -43,3 +72,44 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest = sharding.assign_shards(read_table(spark, data_dir, "documents"), SHARDS)
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return manifest.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, learnt from two thirds of the labels."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(3, 1)
+    labels = read_table(spark, data_dir, "labels").withColumnRenamed("quality", "label")
+    scores = quality.score_quality(docs, quality.fit_neighbours(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash, and the first document of its group of near copies."""
+    found = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds a benchmark item or a variant of one."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contamination(docs, benchmark)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data: counts and a hash of the pattern matches, and all spans."""
+    docs = read_table(spark, data_dir, "documents")
+    matches = F.filter("spans", lambda span: span.by_pattern)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matches, lambda span: span.kind == kind)).cast("bigint")
+
+    def listed(spans: Column | str) -> Column:
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(parts, ",")
+
+    return pii.find_personal_data(docs, pii.fit_tagger(docs)).select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS],
+        F.sha2(listed(matches), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
