@@ -9,14 +9,6 @@ from pyspark.sql import functions as F
 
 # One cell and the comma after it. Possessive loops keep long cells off the regex stack.
 _NEXT_CELL = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
-# Any cells and then an opening quote that is never closed. As in CSV readers, what follows a
-# closing quote runs on to the next comma.
-_LEFT_OPEN = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
-
-
-def ends_in_quotes(line: Column) -> Column:
-    """Whether a line stops inside a quoted cell, so that its record goes on in the next line."""
-    return line.rlike(_LEFT_OPEN)
 
 
 def split_record(record: Column) -> Column:
@@ -34,3 +26,14 @@ def unquote(cell: Column) -> Column:
     """The text of a cell from :func:`split_record`."""
     inner = F.substr(cell, F.lit(2), F.length(cell) - 2)
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+
+
+def cell_text(cells: str, position: int) -> Column:
+    """The text at one position, from 0, of a column of such cells; null if empty or absent."""
+    # Files can be wide, and as SQL this is one call into the JVM for each column instead of dozens.
+    cell = f"get({cells}, {position})"
+    inner = f"""replace(substr({cell}, 2, length({cell}) - 2), '""', '"')"""
+    return F.expr(
+        f"""CASE WHEN {cell} IN ('', '""') THEN NULL
+                 WHEN startswith({cell}, '"') THEN {inner} ELSE {cell} END"""
+    )

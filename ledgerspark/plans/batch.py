@@ -6,6 +6,7 @@ a stop the job can start again at the stage that did not finish. Inside the outp
     clean/<table>/     clean CSV, with each row's line_id
     tables/<table>/    Parquet files of the catalog table
     reports/<report>/  one CSV per report
+    malformed/<table>/ records that could not be split into cells, if there were any
 """
 
 import logging
@@ -24,8 +25,8 @@ from ledgerspark.plans.dashboard import build_dashboard, write_reports
 from ledgerspark.plans.running import run_together
 from ledgerspark.schemas import LEDGER, LINE_ID, RECEIVABLES, Book
 from ledgerspark.sources import csv_files
-from ledgerspark.sources.folders import is_complete
-from ledgerspark.sources.scratch import materialize
+from ledgerspark.sources.folders import NewFolder, is_complete
+from ledgerspark.sources.scratch import as_parquet, materialize, shared_folder
 from ledgerspark.sources.tables import attach_table, replace_table, table_name
 
 log = logging.getLogger(__name__)
@@ -37,12 +38,22 @@ class VerificationError(RuntimeError):
     """What a stage has written is not whole, so the next stage must not build on it."""
 
 
+@dataclass(frozen=True)
+class RecordCounts:
+    """What became of an export's records. The three add up to all of them."""
+
+    clean: int
+    dropped: int
+    quarantined: int
+
+
 @dataclass(frozen=True)
 class BatchResult:
-    """What a batch run leaves: a check row per stored table, and the reports as published."""
+    """A check row per stored table, the reports as published, and counts per cleaned table."""
 
     checks: list[Row]
     reports: dict[str, DataFrame]
+    counts: dict[str, RecordCounts]
 
 
 def clean_folder(output: str, book: Book) -> str:
@@ -55,6 +66,18 @@ def table_folder(output: str, book: Book) -> str:
     return f"{output}/tables/{book.table}"
 
 
+def malformed_folder(output: str, book: Book) -> str:
+    """Where the badly quoted and too long records of a book's export are quarantined."""
+    return f"{output}/malformed/{book.table}"
+
+
+def read_written_clean(spark: SparkSession, book: Book, output: str) -> DataFrame:
+    """The rows that :func:`write_clean` left."""
+    columns = {LINE_ID: "bigint", **book.columns}
+    schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+    return csv_files.read_csv(spark, clean_folder(output, book), schema)
+
+
 def write_clean(
     export: DataFrame, book: Book, output: str, as_of: date, *, any_date_style: bool = False
 ) -> int:
@@ -62,9 +85,7 @@ def write_clean(
     written = Observation()
     clean = _clean(export, book, as_of, any_date_style).observe(written, F.count("*").alias("rows"))
     csv_files.write_csv(clean, clean_folder(output, book))
-    count = written.get["rows"]
-    log.info("%s: %d clean rows", book.table, count)
-    return count
+    return written.get["rows"]
 
 
 def clean_files(
@@ -74,12 +95,16 @@ def clean_files(
     output: str,
     as_of: date,
     *,
-    multiline: bool = True,
+    order_column: str | None = None,
     any_date_style: bool = False,
-) -> int:
-    """As :func:`write_clean`, from the export's CSV files."""
-    export = csv_files.read_export(spark, path, book, multiline=multiline, counted=False)
-    return write_clean(export, book, output, as_of, any_date_style=any_date_style)
+) -> RecordCounts:
+    """As :func:`write_clean`, from the export's CSV files, quarantining malformed records."""
+    quarantine = malformed_folder(output, book)
+    scan = csv_files.scan_export(spark, path, book, order_column=order_column, quarantine=quarantine)
+    clean = write_clean(scan.rows, book, output, as_of, any_date_style=any_date_style)
+    counts = RecordCounts(clean, scan.records - scan.quarantined - clean, scan.quarantined)
+    log.info("%s: %s", book.table, counts)
+    return counts
 
 
 def store_book(clean: DataFrame, book: Book, output: str, database: str | None = None) -> DataFrame:
@@ -94,8 +119,12 @@ def load_book(
     spark: SparkSession, book: Book, output: str, database: str | None = None
 ) -> DataFrame:
     """Replace a book's table from its clean CSV, and return the table."""
-    clean = csv_files.read_clean(spark, clean_folder(output, book), book, numbered=True)
-    return store_book(clean, book, output, database)
+    # Numbering reads its input twice, and from Parquet the first pass reads one column.
+    parsed = NewFolder(spark, f"{shared_folder(spark)}/{book.table}")
+    clean = as_parquet(read_written_clean(spark, book, output), parsed.location)
+    table = store_book(clean, book, output, database)
+    parsed.remove()
+    return table
 
 
 def verify_tables(spark: SparkSession, database: str | None = None) -> DataFrame:
@@ -147,13 +176,13 @@ def run_batch(
     categories: Categories = STANDARD_ACCOUNTS,
     database: str | None = None,
     start_at: str = STAGES[0],
-    multiline: bool = True,
+    order_column: str | None = None,
     any_date_style: bool = False,
 ) -> BatchResult:
     """Run the batch job from the stage ``start_at`` on. The two books proceed side by side.
 
     Args:
-        multiline: Whether quoted cells in the exports may hold line breaks.
+        order_column: The header under which both exports give their load order, if they do.
         any_date_style: Whether dates outside the standard forms are read too.
 
     Raises:
@@ -163,13 +192,12 @@ def run_batch(
     """
     stages = STAGES[STAGES.index(start_at) :]
     _require_input_of(spark, start_at, output)
-    clean_rows: dict[str, int] = {}
+    counts: dict[str, RecordCounts] = {}
+    clean = partial(clean_files, order_column=order_column, any_date_style=any_date_style)
 
     def prepare(path: str, book: Book) -> None:
         if "clean" in stages:
-            clean_rows[book.table] = clean_files(
-                spark, path, book, output, as_of, multiline=multiline, any_date_style=any_date_style
-            )
+            counts[book.table] = clean(spark, path, book, output, as_of)
         if "load" in stages:
             load_book(spark, book, output, database)
         else:
@@ -180,11 +208,11 @@ def run_batch(
     checks = verify_tables(spark, database).collect()
     for check in checks:
         log.info("Stored %s", check.asDict())
-        expected = clean_rows.get(check.table_name, check.row_count)
+        expected = counts[check.table_name].clean if counts else check.row_count
         if check.row_count != expected:
             raise VerificationError(f"{check.table_name} has {check.row_count} of {expected} rows")
     tables = table_name(LEDGER, database), table_name(RECEIVABLES, database)
-    return BatchResult(checks, publish_reports(spark, output, as_of, categories, *tables))
+    return BatchResult(checks, publish_reports(spark, output, as_of, categories, *tables), counts)
 
 
 def _require_input_of(spark: SparkSession, stage: str, output: str) -> None:

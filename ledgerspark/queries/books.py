@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.operators import arrivals, kpis
 from ledgerspark.operators.ordering import with_row_ids
-from ledgerspark.plans import batch, incremental
+from ledgerspark.plans import batch, incremental, large_export
 from ledgerspark.queries.defaults import LOAD_STARTS, YEAR_END
 from ledgerspark.schemas import LEDGER, RECEIVABLES
 from ledgerspark.sources import csv_files
@@ -38,6 +38,12 @@ def rebuild_and_verify_books(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def large_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean one ledger CSV file that is stored in pieces, and give the outcome of every record."""
+    pieces, output = read_dataset(spark, data_dir, "gl_file"), new_work_folder(spark, "large-csv")
+    return large_export.clean_large_export(spark, pieces, output).outcomes
+
+
 def append_ledger_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ledger export load by load, as it arrived, and return the table."""
     export = read_dataset(spark, data_dir, "gl_export")

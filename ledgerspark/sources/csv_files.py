@@ -1,110 +1,161 @@
 """Headed CSV files: raw exports, clean books and reports.
 
-A path may be a file, a folder or a glob. Quoted cells may hold line breaks. Each file is read by
-one task, unless it is so large that ``large_csv`` has to split it. That costs a few passes, which
-``multiline=False`` saves for exports that are known to have no such cells.
+A path may be a file, a folder or a glob. All files from outside are read by the one grammar of
+``csv_grammar``, whatever their size. A malformed record is never repaired or skipped: it goes to a
+quarantine if one is named, and otherwise fails the read. Empty lines are no records, and empty or
+absent cells are null.
 """
 
 import csv
-from collections.abc import Callable, Mapping, Sequence
+import io
+import logging
+from collections.abc import Mapping, Sequence
+from contextlib import closing
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerspark.functions.records import split_record, unquote
+from ledgerspark.functions.records import cell_text, split_record, unquote
 from ledgerspark.functions.text import quoted
 from ledgerspark.schemas import LINE_ID, Book, MissingColumnError
-from ledgerspark.sources import large_csv
-from ledgerspark.sources.file_order import with_line_numbers, with_load_order
+from ledgerspark.sources import csv_grammar, csv_records
+from ledgerspark.sources.folders import exists, read_stretches
+from ledgerspark.sources.text_blocks import BYTE_ORDER_MARK
 
-Numbering = Callable[[DataFrame, str], DataFrame]
+log = logging.getLogger(__name__)
+
+QUARANTINE_COLUMNS = ("file", "line_number", "verdict", "csv_text")
 
 _DIALECT = {"header": "true", "escape": '"', "multiLine": "true"}
-# Spreadsheets wrap long headers, so the header record may span this many lines.
-_HEADER_LINES = 100
 # The reader turns unquoted empty cells into this text, and this text into null.
 _NULL_TOKEN = "\uffffnull\uffff"
 
 
-def read_headers(spark: SparkSession, path: str) -> list[str]:
-    """The headers of one of the files, left to right."""
-    lines = spark.read.text(path).take(_HEADER_LINES)
-    records = csv.reader(f"{line.value}\n" for line in lines)
-    headers = next((record for record in records if record), None)
-    if headers is None:
-        raise MissingColumnError(f"{path} has no header line")
-    return headers
+class MalformedRecordError(ValueError):
+    """A file has a badly quoted or too long record, and there is no quarantine to put it in."""
 
 
-def read_any_export(
-    spark: SparkSession, path: str, *, numbered: bool = False, multiline: bool = True
-) -> DataFrame:
-    """Read an export under its own headers, every cell as text.
+@dataclass(frozen=True)
+class Layout:
+    """What the first of some files shows: the headers, and a byte that its lines end in."""
 
-    A ``line_id`` column is taken as the load order. If there is none and ``numbered`` is set,
-    lines are numbered by file name and position in the file.
-    """
-    numbering = with_line_numbers if numbered else None
-    return _read_under_headers(spark, path, read_headers(spark, path), {}, numbering, multiline)
+    headers: list[str]
+    line_end: bytes
 
 
-def read_export(
-    spark: SparkSession, path: str, book: Book, *, multiline: bool = True, counted: bool = True
-) -> DataFrame:
-    """Read a fixed-header export as ``line_id`` and the book's text cells.
+@dataclass(frozen=True)
+class Scan:
+    """The sound rows of an export, the number of all its ``records``, and of those set aside."""
+
+    rows: DataFrame
+    records: int
+    quarantined: int
+
+
+def read_layout(spark: SparkSession, path: str) -> Layout:
+    """Read the first record of the first file that has one, after any number of empty lines."""
+    for file in sorted(spark.read.text(path).inputFiles()):
+        if start := _start_of(spark, file):
+            header = csv_grammar.follow(start, 0, len(start) + 1)
+            if header.state != "ends":
+                raise MalformedRecordError(f"{file} has a badly quoted header")
+            text = io.StringIO(start[: header.end].decode(errors="replace"), newline="")
+            return Layout(next(csv.reader(text)), _line_end(start))
+    raise MissingColumnError(f"{path} has no header line")
+
+
+def read_line_end(spark: SparkSession, path: str) -> bytes:
+    """The ``line_end`` of :func:`read_layout`, for files that need not have a header."""
+    starts = (_start_of(spark, file) for file in sorted(spark.read.text(path).inputFiles()))
+    return _line_end(next(filter(None, starts), b"\n"))
+
+
+def scan_export(
+    spark: SparkSession,
+    path: str,
+    book: Book | None = None,
+    *,
+    order_column: str | None = None,
+    quarantine: str | None = None,
+) -> Scan:
+    """Read an export as ``line_id`` and text cells: those of a book, or all under their headers.
 
-    Headers may be in any case and order. A ``line_id`` column is taken as the load order.
+    A book's headers may be in any case and order. A header that is empty, repeated or ``line_id``
+    gets its position, as in ``Memo (7)``. Files whose headers differ fail the read.
 
     Args:
-        counted: Whether lines without one are counted from 1, which takes a checkpoint. A job
-            that reads them once and needs only their order can do without.
+        order_column: The header of whole numbers that give the load order. Without it, records
+            are counted from 1 by file name and position.
+        quarantine: The Parquet folder to overwrite with the malformed records.
 
     Raises:
         MissingColumnError: Naming every expected column that is absent.
+        MalformedRecordError: Naming the file and line, if there is no quarantine.
     """
-    headers = read_headers(spark, path)
-    found = _locate(headers, book, book.cells, path)
-    numbering = with_line_numbers if counted else with_load_order
-    lines = _read_under_headers(spark, path, headers, {}, numbering, multiline)
-    return _renamed(lines, {LINE_ID: LINE_ID, **found})
+    layout = read_layout(spark, path)
+    found = _locate(layout.headers, book, book.cells, path) if book else None
+    scan = _scan(spark, path, layout, order_column, quarantine)
+    return replace(scan, rows=_renamed(scan.rows, {LINE_ID: LINE_ID, **found})) if book else scan
 
 
-def stream_exports(spark: SparkSession, folder: str, book: Book, files_per_batch: int) -> DataFrame:
-    """Fixed-header exports as they land in a folder: the book's cells, and ``received_at``.
+def read_export(
+    spark: SparkSession, path: str, book: Book | None = None, **options: str | None
+) -> DataFrame:
+    """The rows of :func:`scan_export`."""
+    return scan_export(spark, path, book, **options).rows
+
+
+def stream_exports(
+    spark: SparkSession, folder: str, book: Book, files_per_batch: int
+) -> tuple[DataFrame, DataFrame]:
+    """Fixed-header exports as they land in a folder: their sound lines, and malformed records.
 
-    That is the time at which the file was written. One file must be there already, and all later
-    ones must have its headers.
+    Lines have the book's cells and ``received_at``, the time at which their file was written. One
+    file must be there already, and all later ones must have its headers.
     """
-    headers = read_headers(spark, folder)
-    found, names = _locate(headers, book, book.cells, folder), _distinct_names(headers)
-    reader = spark.readStream.options(
-        **_DIALECT, enforceSchema=names != headers, maxFilesPerTrigger=files_per_batch
-    )
-    written = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    lines = reader.schema(_schema(names, {})).csv(folder).withColumn("received_at", written)
-    return _renamed(lines, {"received_at": "received_at", **found})
+    layout = read_layout(spark, folder)
+    found, width = _locate(layout.headers, book, book.cells, folder), len(layout.headers)
+    records = csv_records.stream_records(spark, folder, width, layout.line_end, files_per_batch)
+    names = _distinct_names(layout.headers)
+    positions = {name: names.index(header) for name, header in found.items()}
+    lines = split_cells(_below_header(records, layout.headers), positions, F.col("received_at"))
+    return lines, records.where(F.isnotnull("verdict")).select(*QUARANTINE_COLUMNS)
 
 
 def read_clean(
-    spark: SparkSession,
-    path: str,
-    book: Book,
-    columns: Sequence[str] | None = None,
-    *,
-    numbered: bool = False,
+    spark: SparkSession, path: str, book: Book, columns: Sequence[str] | None = None
 ) -> DataFrame:
     """Read columns of a clean CSV, by default all, with their declared types.
 
-    Headers may be in any case and order. A cell that does not fit its type fails the read. With
-    ``numbered``, the load order comes first, as ``line_id``.
+    Headers may be in any case and order. A cell that does not fit its type fails the read.
     """
-    headers = read_headers(spark, path)
-    found = _locate(headers, book, columns or list(book.columns), path)
-    types = {header: book.columns[name] for name, header in found.items()}
-    numbering = with_line_numbers if numbered else None
-    rows = _read_under_headers(spark, path, headers, types, numbering, multiline=True)
-    return _renamed(rows, {LINE_ID: LINE_ID, **found} if numbered else found)
+    layout = read_layout(spark, path)
+    found = _locate(layout.headers, book, columns or list(book.columns), path)
+    typed = [f"CAST({quoted(found[name])} AS {book.columns[name]}) AS {name}" for name in found]
+    return _scan(spark, path, layout).rows.selectExpr(*typed)
+
+
+def split_cells(records: DataFrame, positions: Mapping[str, int], *carried: Column) -> DataFrame:
+    """The cells of sound records at these positions, from 0, after the carried columns."""
+    split = records.withColumn("cells", split_record(F.col("csv_text")))
+    return split.select(*carried, *[cell_text("cells", at).alias(name) for name, at in positions.items()])
+
+
+def set_aside(records: csv_records.Records, quarantine: str | None) -> None:
+    """Overwrite the quarantine with the malformed records. Without one, there must be none."""
+    spark, count = records.all.sparkSession, records.malformed_count
+    if count and not quarantine:
+        first = records.malformed.orderBy("file", "line_number").first()
+        raise MalformedRecordError(
+            f"{first.file}, line {first.line_number}: {first.verdict} (malformed records: {count})"
+        )
+    if count or (quarantine and exists(spark, quarantine)):
+        malformed = records.malformed if count else records.malformed.limit(0)
+        malformed.select(*QUARANTINE_COLUMNS).write.parquet(quarantine, mode="overwrite")
+    if count:
+        log.warning("%d malformed records are not booked; see %s", count, quarantine)
 
 
 def write_csv(rows: DataFrame, path: str, rows_per_file: int | None = None) -> None:
@@ -126,54 +177,62 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return reader.schema(schema).csv(path)
 
 
-def _schema(names: Sequence[str], types: Mapping[str, str]) -> str:
-    return ", ".join(f"{quoted(name)} {types.get(name, 'string')}" for name in names)
+def _start_of(spark: SparkSession, file: str) -> bytes:
+    """A file from its first filled line on, as far as it takes to hold one record."""
+    start = b""
+    with closing(read_stretches(spark, file)) as stretches:
+        for stretch in stretches:
+            start = (start + stretch).removeprefix(BYTE_ORDER_MARK.encode()).lstrip(b"\r\n")
+            end = csv_grammar.follow(start, 0, len(start) + 1).end
+            if min(end, csv_grammar.MAX_RECORD_BYTES) < len(start):
+                break
+    return start
 
 
-def _read_under_headers(
+def _line_end(start: bytes) -> bytes:
+    return b"\r" if start.count(b"\r") > 2 * start.count(b"\n") else b"\n"
+
+
+def _scan(
     spark: SparkSession,
     path: str,
-    headers: list[str],
-    types: Mapping[str, str],
-    numbering: Numbering | None,
-    multiline: bool,
-) -> DataFrame:
-    """Files whose headers differ from ``headers`` fail the read instead of shifting columns."""
-    names = _distinct_names(headers)
-    schema = _schema(names, types)
-    mode = "FAILFAST" if types else "PERMISSIVE"
-    lacks_ids = numbering is not None and LINE_ID not in names
-    if multiline and large_csv.has_oversized_file(spark, path):
-        cells = F.from_csv("record", schema, {"escape": _DIALECT["escape"], "mode": mode})
-        records = large_csv.read_records(spark, path).where(_below_header(headers))
-        rows = records.select(LINE_ID, cells.alias("cells"))
-        rows = rows.select("cells.*", LINE_ID) if lacks_ids else rows.select("cells.*")
-    else:
-        reader = spark.read.options(**_DIALECT, enforceSchema=names != headers, mode=mode)
-        rows = reader.schema(schema).csv(path, multiLine=multiline)
-        rows = numbering(rows, path) if lacks_ids else rows
-    if LINE_ID not in names:
-        return rows
-    # Files that were pasted together repeat their header.
-    return rows.withColumn(LINE_ID, F.nullif(LINE_ID, F.lit(LINE_ID)).cast("bigint"))
-
-
-def _below_header(headers: Sequence[str]) -> Column:
-    """True for all records but a file's header, which must be the expected one."""
-    found = F.transform(split_record(F.col("record")), lambda cell: F.lower(unquote(cell)))
-    complaint = F.concat(F.lit("CSV header does not conform to the other files': "), "record")
-    return (
-        F.when(~F.col("is_header"), True)
+    layout: Layout,
+    order_column: str | None = None,
+    quarantine: str | None = None,
+) -> Scan:
+    if order_column and order_column not in layout.headers:
+        raise MissingColumnError(f"{path} has no column {order_column}")
+    names = _distinct_names(layout.headers)
+    records = csv_records.read_records(spark, path, len(names), layout.line_end)
+    set_aside(records, quarantine)
+    counted = F.expr("records_in_earlier_files + record_number - 1").alias(LINE_ID)
+    positions = {name: position for position, name in enumerate(names)}
+    rows = split_cells(_below_header(records.all, layout.headers), positions, counted)
+    if order_column:
+        name = names[layout.headers.index(order_column)]
+        # Files that were pasted together repeat their header.
+        given = F.nullif(quoted(name), F.lit(order_column)).cast("bigint")
+        rows = rows.withColumn(LINE_ID, given).drop(name)
+    return Scan(rows, records.count, records.malformed_count)
+
+
+def _below_header(records: DataFrame, headers: Sequence[str]) -> DataFrame:
+    """The sound, filled records but each file's first, which must be the expected header."""
+    found = F.transform(split_record(F.col("csv_text")), lambda cell: F.lower(unquote(cell)))
+    complaint = F.format_string("%s: header does not conform to the others: %s", "file", "csv_text")
+    return records.where(
+        F.when(F.col("csv_text") == "", False)
+        .when(F.col("record_number") > 1, F.isnull("verdict"))
         .when(found == F.lit([header.lower() for header in headers]), False)
         .otherwise(F.raise_error(complaint))
     )
 
 
 def _distinct_names(headers: Sequence[str]) -> list[str]:
-    """Headers as column names: an empty or repeated one gets its position, as in ``Memo (7)``."""
+    """Headers as column names: one that cannot serve gets its position, as in ``Memo (7)``."""
     names: dict[str, str] = {}
     for position, name in enumerate(headers, start=1):
-        while not name or name.lower() in names:
+        while name.lower() in ("", LINE_ID, *names):
             name = f"{name} ({position})"
         names[name.lower()] = name
     return list(names.values())

@@ -20,6 +20,8 @@ _INVOICE_CHOICES = _text("invoice_date", "customer_name", "amount_due", "amount_
 
 SCHEMAS = {
     "gl_export": f"line_id bigint, received_at timestamp_ntz, {_text(*LEDGER.cells)}",
+    "manual_export": f"line_id bigint, {_text(*LEDGER.cells)}",
+    "gl_file": "piece_id bigint, content string",
     "ar_export": f"line_id bigint, {_text(*RECEIVABLES.cells)}",
     "nominal_export": (
         f"line_id bigint, {_text('voucher', 'entry_date', 'nominal_code', 'nominal_name')}, "

@@ -1,11 +1,14 @@
 """The few file operations that Spark has no Python call for, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_FIRST_STRETCH_BYTES, _LONGEST_STRETCH_BYTES = 1 << 14, 1 << 24
+
 
 def absolute(spark: SparkSession, location: str) -> str:
     """A location with its file system and full path, as readers and writers resolve it."""
@@ -19,22 +22,34 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in files.globStatus(path) or []]
 
 
-def total_bytes(spark: SparkSession, location: str) -> int | None:
-    """The size of a file, or of all in a folder; None for anything else, such as a glob."""
+def read_stretches(spark: SparkSession, file_uri: str) -> Iterator[bytes]:
+    """A file's bytes from its start, in growing stretches, unpacked as a text scan would."""
+    hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    path = hadoop.fs.Path(spark._jvm.java.net.URI(file_uri))
+    codec = hadoop.io.compress.CompressionCodecFactory(settings).getCodec(path)
+    packed, size = path.getFileSystem(settings).open(path), _FIRST_STRETCH_BYTES
+    with closing(packed if codec is None else codec.createInputStream(packed)) as stream:
+        while stretch := stream.readNBytes(size):
+            yield bytes(stretch)
+            size = min(2 * size, _LONGEST_STRETCH_BYTES)
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
     files, path = _open(spark, location)
-    return files.getContentSummary(path).getLength() if files.exists(path) else None
+    return files.exists(path)
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the Spark job that wrote a folder got to its end."""
-    files, marker = _open(spark, f"{folder}/_SUCCESS")
-    return files.exists(marker)
+    return exists(spark, f"{folder}/_SUCCESS")
 
 
-def touch(spark: SparkSession, location: str) -> None:
-    """Make an empty file."""
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
     files, path = _open(spark, location)
-    files.create(path).close()
+    with closing(files.open(path)) as stream:
+        return bytes(stream.readAllBytes())
 
 
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:

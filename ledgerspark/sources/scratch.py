@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -41,19 +42,23 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_and_measure(frame: DataFrame, measure: Column) -> tuple[DataFrame, int]:
-    """As :func:`materialize`, also taking a count or sum of the rows in the same pass."""
+def materialize_and_measure(frame: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """As :func:`materialize`, also taking an aggregate of the rows in the same pass; 0 for null."""
     seen = Observation()
     stored = materialize(frame.observe(seen, measure.alias("measure")))
     return stored, seen.get["measure"] or 0
 
 
+def as_parquet(frame: DataFrame, folder: str) -> DataFrame:
+    """Write a frame to a new folder and read it back, column by column unlike a checkpoint."""
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def store(frame: DataFrame, folder: str) -> DataFrame:
-    """Write a frame to a new Parquet folder and read it back.
+    """As :func:`as_parquet`, and the shuffles that led to it give their disk space back at once.
 
-    Unlike a checkpoint, this is compressed and can be read column by column. The shuffles that
-    led to it give their disk space back at once.
+    That takes a setting of the whole session, so do not call it beside other jobs of the session.
     """
     with session_settings(frame.sparkSession, _RELEASE_SHUFFLES):
-        frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+        return as_parquet(frame, folder)

@@ -173,6 +173,8 @@ def awkward_datasets(seed: int = 7) -> dict[str, list[dict]]:
             [{**line, "received_at": moment(date(2025, 10, 25), 75)} for line in ledger_lines],
             step=3**21,
         ),
+        "manual_export": numbered("line_id", ledger_lines),
+        "gl_file": numbered("piece_id", [{"content": f"{text}\n"} for text in BROKEN_RECORDS]),
         "ar_export": numbered("line_id", invoice_lines, step=1000),
         "nominal_export": numbered("line_id", nominal_lines),
         "debtors_export": cells(

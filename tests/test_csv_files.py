@@ -1,10 +1,11 @@
 """Reading and writing CSV files. The file contents are made up for the tests."""
 
+import gzip
 from datetime import date
 from decimal import Decimal
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from ledgerspark.schemas import LEDGER, MissingColumnError
 from ledgerspark.session import session_settings
@@ -25,11 +26,10 @@ def test_any_text_survives_a_write_and_a_read(spark, tmp_path):
     ) == rows.collect()
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_spreadsheet_export_with_byte_order_mark_and_windows_line_ends(spark, tmp_path, multiline):
+def test_spreadsheet_export_with_byte_order_mark_and_windows_line_ends(spark, tmp_path):
     text = f'\ufeff{HEADER}\r\n1/2/2024,T1,0400,"A, ""B""",12" box, 5 ,,,x\r\n\r\n1/3/2024,T2\r\n'
     path = write_text(tmp_path / "ledger.csv", text)
-    lines = sorted(csv_files.read_export(spark, path, LEDGER, multiline=multiline).collect())
+    lines = sorted(csv_files.read_export(spark, path, LEDGER).collect())
     assert lines == [
         (1, "1/2/2024", "T1", "0400", 'A, "B"', '12" box', " 5 ", None, None, "x"),
         (2, "1/3/2024", "T2", *[None] * 7),
@@ -40,30 +40,45 @@ def test_lines_are_numbered_by_file_and_position_across_splits(spark, tmp_path):
     for name, start in [("b.csv", 500), ("a.csv", 0), ("c.csv", 1000)]:
         write_text(tmp_path / name, "n\n" + "".join(f"{start + n + 1}\n" for n in range(500)))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        lines = csv_files.read_any_export(spark, str(tmp_path), numbered=True, multiline=False)
+        lines = csv_files.read_export(spark, str(tmp_path))
         assert sorted((row.line_id, int(row.n)) for row in lines.collect()) == [
             (n, n) for n in range(1, 1501)
         ]
 
 
 @pytest.mark.parametrize("split_bytes", ["700", "128m"])
-def test_uncounted_lines_still_keep_their_order(spark, tmp_path, split_bytes):
+def test_lines_of_many_files_keep_their_order(spark, tmp_path, split_bytes):
     for part in range(20):
         numbers = range(100 * part, 100 * part + 100)
         text = HEADER + "".join(f"\n1/2/2024,{number}" for number in numbers)
         write_text(tmp_path / f"May {part:02} 100%.csv", text)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-        lines = csv_files.read_export(spark, str(tmp_path), LEDGER, multiline=False, counted=False)
+        lines = csv_files.read_export(spark, str(tmp_path), LEDGER)
         assert values(lines, "transaction_id", "line_id") == [str(n) for n in range(2000)]
         assert lines.select("line_id").distinct().count() == 2000
 
 
 def test_given_line_ids_are_kept_and_a_repeated_header_does_no_harm(spark, tmp_path):
     path = write_text(tmp_path / "x.csv", "line_id,memo\n7,a\nline_id,memo\n3,b\n")
-    lines = csv_files.read_any_export(spark, path, numbered=True)
+    lines = csv_files.read_export(spark, path, order_column="line_id")
     assert lines.collect() == [(7, "a"), (None, "memo"), (3, "b")]
 
 
+def test_a_column_called_line_id_is_an_ordinary_cell(spark, tmp_path):
+    path = write_text(tmp_path / "x.csv", "line_id,memo\nL0,a\n")
+    assert csv_files.read_export(spark, path).first().asDict() == {
+        "line_id": 1,
+        "line_id (1)": "L0",
+        "memo": "a",
+    }
+
+
+def test_the_header_may_follow_empty_files_and_any_number_of_empty_lines(spark, tmp_path):
+    write_text(tmp_path / "a.csv", "\n")
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"\r\n" * 50_000 + b"memo\ncaf\xe9"))
+    assert csv_files.read_export(spark, str(tmp_path)).collect() == [(1, "caf\ufffd")]
+
+
 def test_absent_columns_are_named(spark, tmp_path):
     path = write_text(tmp_path / "ledger.csv", HEADER.replace("Debit", "Dr") + "\n")
     with pytest.raises(MissingColumnError, match="no column debit"):
@@ -74,7 +89,8 @@ def test_absent_columns_are_named(spark, tmp_path):
 
 def test_repeated_empty_dotted_and_wrapped_headers(spark, tmp_path):
     path = write_text(tmp_path / "x.csv", 'Memo,,memo,Acct No.,"Paid\nIn",a`b\n1,2,3,4,5,6\n')
-    assert csv_files.read_any_export(spark, path).first().asDict() == {
+    assert csv_files.read_export(spark, path).first().asDict() == {
+        "line_id": 1,
         "Memo": "1",
         " (2)": "2",
         "memo (3)": "3",
@@ -87,8 +103,8 @@ def test_repeated_empty_dotted_and_wrapped_headers(spark, tmp_path):
 def test_files_with_different_headers_fail_instead_of_mixing_columns(spark, tmp_path):
     write_text(tmp_path / "a.csv", "debit,credit\n1,2\n")
     write_text(tmp_path / "b.csv", "credit,debit\n1,2\n")
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
-        csv_files.read_any_export(spark, str(tmp_path)).collect()
+    with pytest.raises(PySparkException, match="b.csv: header does not conform"):
+        csv_files.read_export(spark, str(tmp_path)).collect()
 
 
 def test_clean_files_are_typed_by_header_and_checked(spark, tmp_path):
@@ -99,5 +115,5 @@ def test_clean_files_are_typed_by_header_and_checked(spark, tmp_path):
         (date(2024, 2, 29), "0400", Decimal("7.50"))
     ]
     bad = write_text(tmp_path / "bad.csv", "debit,account_code,date\nlots,0400,2024-02-29\n")
-    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+    with pytest.raises(PySparkException, match="'lots' .* cannot be cast"):
         csv_files.read_clean(spark, bad, LEDGER, columns).collect()

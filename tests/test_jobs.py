@@ -3,6 +3,7 @@
 import os
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -119,7 +120,8 @@ def test_sizes_are_reported_when_nothing_survives_cleaning(spark, tmp_path, line
     path = write_text(tmp_path / "in.csv", ",".join(LEDGER.cells) + "\n" + "never,1,2\n" * lines)
     size = mapped.ExportSize(raw_rows=lines, raw_columns=9, clean_rows=0)
     assert mapped.clean_ledger_export(spark, mapped.Export(path)).size == size
-    assert batch.clean_files(spark, path, LEDGER, str(tmp_path), AS_OF) == 0
+    counts = batch.RecordCounts(clean=0, dropped=lines, quarantined=0)
+    assert batch.clean_files(spark, path, LEDGER, str(tmp_path), AS_OF) == counts
 
 
 def test_no_dashboard_without_a_revenue_code(spark, tmp_path):
@@ -183,7 +185,7 @@ def test_dates_in_any_style_are_kept_on_request(spark, tmp_path):
     days += ["2024-05-03T17:45:00Z", "soon"]
     text = ",".join(LEDGER.cells) + "".join(f"\n{day},T1,4000,,,,5" for day in days)
     path = write_text(tmp_path / "in.csv", text)
-    assert batch.clean_files(spark, path, LEDGER, str(tmp_path), AS_OF) == 1
-    assert batch.clean_files(spark, path, LEDGER, str(tmp_path), AS_OF, any_date_style=True) == 6
+    clean = partial(batch.clean_files, spark, path, LEDGER, str(tmp_path), AS_OF)
+    assert (clean().clean, clean(any_date_style=True).clean) == (1, 6)
     merged = mapped.clean_ledger_export(spark, mapped.Export(path, any_date_style=True)).rows
     assert [row.posting_date for row in merged.collect()] == [date(2024, 5, 3)] * 3

@@ -1,83 +1,215 @@
-"""A large CSV file, read in splits, gives the rows of reading it whole. All cells are made up."""
+"""CSV text gives the same records however it is split. All cells are made up for the tests."""
 
 import csv
 import io
 import random
+import re
+from collections import Counter
 from datetime import date
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from ledgerspark import cli
 from ledgerspark.operators import cleaning
+from ledgerspark.plans import batch, large_export
 from ledgerspark.schemas import LEDGER
 from ledgerspark.session import session_settings
-from ledgerspark.sources import csv_files, large_csv
+from ledgerspark.sources import csv_files, csv_grammar, csv_records
 from ledgerspark.sources.datasets import read_dataset
+from ledgerspark.streaming.ledger import read_clean_ledger
 from tests.comparison import assert_same_rows
-from tests.helpers import write_text
+from tests.helpers import frame, write_text
+from tests.sample_exports import AS_OF
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "900"}
 CELLS = [
     *("", "plain", '12" box', '12"', '""', '"1,000"', '",x"', '"x,"', '"say ""hi"""', "é振"),
     *('"two\nlines"', '"\n"', '"\n\n,\n"', '"a""\n""b"', '"a,b,c\n"', '"' + "long\n" * 250 + '"'),
 ]
+CELL = re.compile(r'"(?:[^"]|"")*+"|(?!")[^,\r\n]*')
+REST_OF_LINE = re.compile(r"([^\r\n]*)(?:\r\n|\r|\n|\Z)")
+
+
+def read_from_the_top(text, width):
+    """Each record's line number, text, verdict and cells, by reading one cell after the other."""
+    text, position, line = text.removeprefix("﻿"), 0, 1
+    while position < len(text):
+        cells, end = [], position
+        while (cell := CELL.match(text, end)) and cells.append(cell[0]) is None:
+            end = cell.end() + 1
+            if not text.startswith(",", cell.end()):
+                break
+        record, rest = text[position : end - 1], REST_OF_LINE.match(text, end - 1)
+        breaks = len(re.findall(r"\r\n|\r|\n", record))
+        if not cell or rest[1] or breaks and len(cells) != width:
+            rest, breaks = REST_OF_LINE.match(text, position), 0
+            yield line, rest[1], "bad_quotes", []
+        else:
+            texts = [cell[1:-1].replace('""', '"') if cell[:1] == '"' else cell for cell in cells]
+            yield line, record, "too_long" if len(cells) > width else None, texts
+        position, line = rest.end(), line + breaks + 1
+
+
+def assert_read_from_the_top(records, text):
+    expected = [record[:3] for record in read_from_the_top(text, 3)]
+    columns = ["line_number", "csv_text", "verdict"]
+    assert sorted(records.all.select(columns).collect()) == expected
+    assert sorted(records.malformed.select(columns).collect()) == [r for r in expected if r[2]]
+    assert records.malformed_count == sum(bool(record[2]) for record in expected)
+    assert records.count == sum(bool(record[1]) for record in expected) - 1
+
+
+def jumble(seed, length):
+    marks = ['"', '"', ",", ",", '"', "a", "é", "\n", "\r", "\r\n", ',"', '"\n', "b\nc\n" * 9]
+    return "﻿" + "".join(random.Random(seed).choices(marks, k=length))
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_any_text_in_pieces_of_any_size(spark, seed):
+    text = jumble(seed, 8000)
+    cuts = sorted([0, len(text), *random.Random(seed).choices(range(len(text)), k=6000)])
+    rows = [{"piece_id": 3 * n - 9, "content": text[cuts[n] : cuts[n + 1]]} for n in range(6001)]
+    records = csv_records.records_in_pieces(frame(spark, "gl_file", rows), "f", 3, 1 + 20 * seed)
+    assert_read_from_the_top(records, text)
+
+
+@pytest.mark.parametrize("ending", ["", "\n", "\r"])
+@pytest.mark.parametrize("line_end", [b"\n", b"\r"])
+def test_any_text_in_a_split_file(spark, tmp_path, line_end, ending):
+    text = f"{jumble(ending, 2000)}x{ending}"
+    with session_settings(spark, SMALL_SPLITS):
+        records = csv_records.read_records(spark, write_text(tmp_path / "f", text), 3, line_end)
+    assert_read_from_the_top(records, text)
+
+
+def test_a_stream_carries_open_records_from_block_to_block():
+    text = jumble(7, 5000)[1:]
+    blocks = csv_records._at_record_ends(text.encode().splitlines(keepends=True), 3)
+    found = [record for block in blocks for record in csv_grammar.split_records(block, 3)[0]]
+    assert found == [record[1].encode() for record in read_from_the_top(text, 3)]
+
+
+def test_two_stray_quotes_cannot_gather_a_file_into_one_record(monkeypatch):
+    monkeypatch.setattr(csv_grammar, "MAX_RECORD_BYTES", 100)
+    texts, faults, _ = csv_grammar.split_records(b'a,"b\n' + b"c,d\n" * 50 + b'e"\n', 2)
+    assert (len(texts), faults[:2]) == (52, ["bad_quotes", None])
 
 
 def random_file(seed, line_end):
     draw = random.Random(seed)
     weights = [20] * (len(CELLS) - 1) + [1]
-    records = [",".join(draw.choices(CELLS, weights, k=draw.randint(2, 4))) for _ in range(250)]
+    records = [",".join(draw.choices(CELLS, weights, k=3)) for _ in range(250)]
     return "\n".join(['a,"b\n2",c', *records, "", "last,line"]).replace("\n", line_end)
 
 
-def cells_in_order(lines):
-    return [row[:-1] for row in sorted(lines.collect(), key=lambda row: row.line_id)]
-
-
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
 def test_records_are_whole_wherever_the_splits_fall(spark, tmp_path, as_if_large, line_end):
     texts = [random_file(seed, line_end) for seed in (1, 2)]
     for name, text in zip("ab", texts, strict=True):
-        write_text(tmp_path / f"{name}.csv", "\ufeff" + text)
+        write_text(tmp_path / f"{name}.csv", "﻿" + text)
     expected = [
         tuple(cell or None for cell in [*record, ""][:3])
         for text in texts
-        for record in list(csv.reader(io.StringIO(text, newline=None)))[1:]
+        for record in list(csv.reader(io.StringIO(text, newline="")))[1:]
         if record
     ]
     with session_settings(spark, SMALL_SPLITS):
-        assert large_csv.has_oversized_file(spark, str(tmp_path))
-        split = csv_files.read_any_export(spark, str(tmp_path), numbered=True)
-        assert split.select(F.spark_partition_id()).distinct().count() > 10
-    whole = csv_files.read_any_export(spark, str(tmp_path), numbered=True)
-    assert split.dtypes == whole.dtypes
-    assert cells_in_order(split) == cells_in_order(whole) == expected
+        split = csv_files.read_export(spark, str(tmp_path))
+    assert split.select(F.spark_partition_id()).distinct().count() > 10
+    whole = csv_files.read_export(spark, str(tmp_path))
+    numbered = [(number, *cells) for number, cells in enumerate(expected, start=1)]
+    assert sorted(split.collect()) == sorted(whole.collect()) == numbered
+
+
+def ledger_with_slips(line_end):
+    """200 postings of 10.00, of which three are malformed, and what should become of those."""
+    records = [f"2024-01-02,TXN-{number},4000,Fees,plain,,10,Sales," for number in range(200)]
+    records[10] = records[10].replace("plain", '"12 inch')
+    records[100] = records[100].replace("plain", '"a, b"')
+    records[150] = records[150].replace(",10,", ",1,500.00,")
+    records[190] = records[190].replace("plain", '"never closed')
+    slips = {10: "bad_quotes", 150: "too_long", 190: "bad_quotes"}
+    text = line_end.join([",".join(LEDGER.cells), *records])
+    return text, [(at + 2, verdict, records[at]) for at, verdict in slips.items()]
+
+
+@pytest.mark.parametrize("split_bytes", ["900", "128m"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_a_slip_costs_one_line_which_is_quarantined(spark, tmp_path, line_end, split_bytes):
+    text, slips = ledger_with_slips(line_end)
+    path, output = write_text(tmp_path / "in.csv", text), str(tmp_path)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        counts = batch.clean_files(spark, path, LEDGER, output, AS_OF)
+    assert counts == batch.RecordCounts(clean=197, dropped=0, quarantined=3)
+    assert batch.read_written_clean(spark, LEDGER, output).agg(F.sum("credit")).first() == (1970,)
+    quarantined = spark.read.parquet(batch.malformed_folder(output, LEDGER))
+    assert sorted(quarantined.drop("file").collect()) == slips
+
+
+def test_a_stream_follows_the_same_rules(spark, tmp_path):
+    for name, line_end in enumerate(["\n", "\r\n", "\r"]):
+        text, slips = ledger_with_slips(line_end)
+        write_text(tmp_path / f"in/{name}.csv", text)
+    with session_settings(spark, SMALL_SPLITS):
+        cli.main(f"watch-ledger --ledger {tmp_path}/in --output {tmp_path}".split())
+    assert read_clean_ledger(spark, f"{tmp_path}/clean_ledger").count() == 197
+    quarantined = spark.read.parquet(f"{tmp_path}/malformed_records/table")
+    assert sorted(quarantined.drop("file").collect()) == sorted(slips * 3)
+
+
+def test_without_a_quarantine_a_slip_fails_the_read(spark, tmp_path):
+    path = write_text(tmp_path / "in.csv", ledger_with_slips("\n")[0])
+    with pytest.raises(csv_files.MalformedRecordError, match="in.csv, line 12: bad_quotes"):
+        csv_files.read_export(spark, path, LEDGER)
 
 
-def test_a_ledger_in_one_large_file_cleans_as_usual(spark, small_data, tmp_path, monkeypatch):
-    monkeypatch.setattr(large_csv, "_BLOCK_BITS", 3)
+def test_a_mended_file_empties_the_quarantine(spark, tmp_path):
+    for text, malformed in [("a,b\n1,2,3", 1), ("a,b\n1,2", 0)]:
+        path = write_text(tmp_path / "in.csv", text)
+        csv_files.read_export(spark, path, quarantine=f"{tmp_path}/aside")
+        assert spark.read.parquet(f"{tmp_path}/aside").count() == malformed
+
+
+def test_every_record_of_a_large_export_has_its_outcome(spark, small_data, tmp_path):
+    pieces = read_dataset(spark, small_data, "gl_file")
+    text = "".join(content for _, content in sorted(pieces.collect()))
+    records = list(read_from_the_top(text, 9))
+    lines = [
+        {"line_id": line, **dict(zip(LEDGER.cells, cells, strict=False))}
+        for line, _, verdict, cells in records
+        if not verdict
+    ]
+    clean = {row[0]: row[1:] for row in cleaning.clean_ledger(frame(spark, "gl_export", lines)).collect()}
+    expected = [
+        (line, "clean", *clean[line]) if line in clean else (line, verdict or "dropped", *[None] * 10)
+        for line, _, verdict, _ in records
+    ]
+    tally = Counter(row[1] for row in expected)
+    counts = tally["clean"], tally["dropped"], tally["bad_quotes"] + tally["too_long"]
+    for source in (pieces, write_text(tmp_path / "in.csv", text)):
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "50k"}):
+            result = large_export.clean_large_export(spark, source, str(tmp_path))
+        assert sorted(result.outcomes.collect()) == expected
+        assert result.counts == batch.RecordCounts(*counts) and all(counts)
+        assert batch.read_written_clean(spark, LEDGER, str(tmp_path)).count() == counts[0]
+
+
+def test_a_ledger_in_one_large_file_cleans_as_usual(spark, small_data, tmp_path):
     export = read_dataset(spark, small_data, "gl_export")
     csv_files.write_csv(export.coalesce(1), str(tmp_path / "in"))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
-        lines = csv_files.read_export(spark, str(tmp_path / "in"), LEDGER)
+        lines = csv_files.read_export(spark, str(tmp_path / "in"), LEDGER, order_column="line_id")
     assert lines.rdd.getNumPartitions() > 10
     assert_same_rows(*(cleaning.clean_ledger(rows).collect() for rows in (lines, export)))
 
 
-def test_many_files_of_a_size_are_not_split(spark, tmp_path):
-    for number in range(8):
-        write_text(tmp_path / f"{number}.csv", "n\n" + "1\n" * 1000)
-    with session_settings(spark, SMALL_SPLITS):
-        assert not large_csv.has_oversized_file(spark, str(tmp_path))
-
-
 def test_large_files_must_share_their_headers(spark, tmp_path):
     write_text(tmp_path / "a.csv", "debit,credit\n" + "1,2\n" * 500)
     write_text(tmp_path / "b.csv", "credit,debit\n1,2\n")
     with session_settings(spark, SMALL_SPLITS):
-        lines = csv_files.read_any_export(spark, str(tmp_path))
+        lines = csv_files.read_export(spark, str(tmp_path))
     with pytest.raises(PySparkException, match="header does not conform .* credit,debit"):
         lines.count()
 
@@ -89,5 +221,5 @@ def test_large_clean_files_are_typed_and_checked(spark, tmp_path):
     with session_settings(spark, SMALL_SPLITS):
         rows = csv_files.read_clean(spark, good, LEDGER, ["posting_date", "debit"])
         assert rows.collect() == [(date(2024, 2, 29), 7.5)] * 200
-        with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+        with pytest.raises(PySparkException, match="'lots' .* cannot be cast"):
             csv_files.read_clean(spark, bad, LEDGER, ["debit"]).collect()
