@@ -1,62 +1,99 @@
-"""Suggesting the account of a posting, with naive Bayes over its wording, department and size."""
+"""Suggesting the account of a posting, with naive Bayes over its wording, department and size.
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+The model is a table of counts by clue and account, of any size. A common clue, such as the side,
+occurs with nearly every account, and pairing postings with accounts through it would pair them all.
+So a clue only *nominates* the accounts that it points to, and every clue then has its say on each
+nominee.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerspark.functions.amounts import or_zero
 from ledgerspark.functions.postings import net_flow
-from ledgerspark.functions.text import words
-from ledgerspark.sources.scratch import materialize_and_measure
+from ledgerspark.functions.text import fingerprint, words
+from ledgerspark.operators.skew import join_lookup
+from ledgerspark.session import shuffle_partitions
+from ledgerspark.sources.scratch import materialize, materialize_and_measure
+
+# A clue nominates its most frequent account, and all that have this share of its postings.
+NOMINATING_SHARE = 0.1
+# What is added to every count of a clue with an account.
+SMOOTHING = 0.1
 
-# The model has a weight per account and hashed clue, and every task gets a copy. Hashing gets
-# coarser as the chart of accounts grows, so that the copy never exceeds 64 MB.
-MAX_WEIGHTS = 2**23
-MAX_CLUE_BUCKETS = 2**12
-MIN_CLUE_BUCKETS = 2**6
+# Every posting has this clue, so that even one with nothing else known gets a nominee.
+_ANY_POSTING = "any posting"
 
 
 def suggest_account_codes(history: DataFrame, postings: DataFrame) -> DataFrame:
     """Learn from ``history`` and give each posting a ``suggested_code`` with its ``confidence``.
 
     Only description, department and amounts are used, so a suggestion that differs from the
-    stored code hints at miscoding. Both are null without any history. Training is one
-    aggregation, and scoring needs no shuffle.
+    stored code hints at miscoding. The confidence is the suggestion's probability among the
+    nominees, and a tie goes to the lowest code. Both are null without any history.
     """
-    most_accounts = MAX_WEIGHTS // MIN_CLUE_BUCKETS
-    chart = history.select("account_code").distinct()
-    chart, accounts = materialize_and_measure(chart, F.count("*"))
-    if accounts > most_accounts:
-        raise ValueError(f"{accounts} account codes are more than the model's {most_accounts}")
-    if not accounts:
-        return postings.selectExpr(
-            "posting_id", "account_code", "string(NULL) suggested_code", "double(NULL) confidence"
-        )
+    seen = history.select(F.explode(_clues()).alias("clue"), F.col("account_code").alias("account"))
+    counts = materialize(seen.groupBy("clue", "account").count())
+    asked = materialize(
+        postings.select("posting_id", "account_code", _clues().alias("clues"))
+        .withColumn("case", F.array_join("clues", ","))
+        .withColumn("case", fingerprint(["case"]))
+    )
+    # Few cases make much work, so the partitions are fixed rather than left to be merged.
+    cases = asked.select("case", "clues").distinct()
+    cases = cases.repartition(shuffle_partitions(postings.sparkSession), "case")
+    suggested = join_lookup(asked, _best(_scores(cases, counts)), ["case"], "left")
+    return suggested.select("posting_id", "account_code", "suggested_code", "confidence")
+
+
+def _scores(cases: DataFrame, counts: DataFrame) -> DataFrame:
+    """The log ``score`` of each case with each ``account`` that one of its clues nominates."""
+    count = F.col("count")
+    usual = F.min(F.struct(-count, "account")).account.alias("usual")
+    clues = counts.groupBy("clue").agg(F.sum(count).alias("clue_postings"), usual)
+    clues, vocabulary = materialize_and_measure(clues, F.count("*"))
+    is_nominee = (count >= NOMINATING_SHARE * F.col("clue_postings")) | F.expr("account = usual")
+    nominees = join_lookup(counts, clues, ["clue"]).where(is_nominee).groupBy("clue")
+    accounts = counts.groupBy("account").agg(
+        F.log(F.max(count)).alias("prior"),
+        F.log(SMOOTHING / (F.sum(count) + SMOOTHING * vocabulary)).alias("if_unseen"),
+    )
 
-    buckets = min(MAX_CLUE_BUCKETS, MAX_WEIGHTS // accounts)
-    hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=buckets, binary=True)
-    labels = StringIndexer(inputCol="account_code", outputCol="label").fit(chart)
-    training = labels.transform(hashing.transform(history.withColumn("clues", _clues())))
-    model = NaiveBayes(smoothing=0.1).fit(training)
-
-    scored = model.transform(hashing.transform(postings.withColumn("clues", _clues())))
-    codes = IndexToString(inputCol="prediction", outputCol="suggested_code", labels=labels.labels)
-    return codes.transform(scored).select(
-        "posting_id",
-        "account_code",
-        "suggested_code",
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+    own_clues = cases.select("case", F.explode("clues").alias("clue"))
+    pairs = materialize(
+        join_lookup(own_clues, nominees.agg(F.collect_list("account").alias("named")), ["clue"])
+        .groupBy("case")
+        .agg(F.collect_list("clue").alias("known"), F.collect_list("named").alias("named"))
+        .select("case", "known", F.explode(F.array_distinct(F.flatten("named"))).alias("account"))
+    )
+    base = (F.col("prior") + F.size("known") * F.col("if_unseen")).alias("base")
+    terms = join_lookup(pairs, accounts, ["account"]).select(
+        "case", "account", base, F.explode("known").alias("clue")
+    )
+    return (
+        join_lookup(terms, counts, ["clue", "account"], "left")
+        .groupBy("case", "account")
+        .agg((F.max("base") + F.sum(F.log1p(or_zero(count) / SMOOTHING))).alias("score"))
+    )
+
+
+def _best(scores: DataFrame) -> DataFrame:
+    # Rounding lets equal scores tie, in whatever order their terms were added.
+    behind = F.round(F.max("score").over(Window.partitionBy("case")) - F.col("score"), 9)
+    return (
+        scores.withColumn("behind", behind)
+        .groupBy("case")
+        .agg(
+            F.min(F.struct("behind", "account")).account.alias("suggested_code"),
+            (1 / F.sum(F.exp(-F.col("behind")))).alias("confidence"),
+        )
     )
 
 
 def _clues() -> Column:
     """Every word of the description and of the department, the side, and the order of size."""
-    side = F.signum(net_flow())
-    size = F.floor(F.log1p(F.abs(net_flow())))
+    side = F.concat(F.lit("side "), F.signum(net_flow()))
+    size = F.concat(F.lit("size "), F.floor(F.log1p(F.abs(net_flow()))))
     # Upper case keeps a department's words apart from the same words in a description.
-    return F.concat(
-        words(F.lower("description")),
-        words(F.upper("department")),
-        F.array(F.concat(F.lit("side "), side), F.concat(F.lit("size "), size)),
-    )
+    wording = words(F.lower("description")), words(F.upper("department"))
+    return F.array_distinct(F.concat(*wording, F.array(side, size, F.lit(_ANY_POSTING))))

@@ -31,6 +31,19 @@ def test_suggestions_come_from_history_and_ignore_the_stored_code(spark):
         assert [row[2:] for row in suggestions] == [expected] * 2
 
 
+def test_a_huge_chart_of_accounts_is_learnt_in_full(spark):
+    ledger = spark.range(140_000).selectExpr(
+        "id AS posting_id",
+        "string(id) AS account_code",
+        "'rent ' || translate(string(id), '0123456789', 'abcdefghij') AS description",
+        "'Sales' AS department",
+        "9.5 AS debit",
+        "0.0 AS credit",
+    )
+    rows = account_codes.suggest_account_codes(ledger, ledger.where("posting_id % 70 = 0")).collect()
+    assert [row.suggested_code == row.account_code for row in rows] == [True] * 2000
+
+
 @pytest.mark.parametrize(("folder", "least"), [("small_data", 0.65), ("medium_data", 0.72)])
 def test_unpaid_invoices_get_the_higher_risk(spark, request, folder, least):
     data = request.getfixturevalue(folder)
