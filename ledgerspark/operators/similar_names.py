@@ -21,6 +21,8 @@ BANDS = 48
 CROWDED_BUCKET = 64
 # Names that not even their rarest trigrams tell apart are compared in tiles of about this many.
 TILE_NAMES = 256
+# The spellings of one text are paired in pieces of about this many.
+TILE_SPELLINGS = 64
 # Bands computed by one aggregate row; more would outgrow generated code.
 _BANDS_PER_ROW = 4
 
@@ -38,12 +40,27 @@ def similar_customer_names(receivables: DataFrame) -> DataFrame:
     texts = spellings.select("text").repartition(partitions, "text").distinct()
     same = texts.selectExpr("text AS text_a", "text AS text_b", "1.0D AS similarity")
     similar = _verified(_divide_crowds(materialize(_buckets(texts))))
-    return (
-        similar.unionByName(same)
-        .join(spellings.toDF("a", "text_a"), "text_a")
-        .join(spellings.toDF("b", "text_b"), "text_b")
-        .where("text_a != text_b OR a < b")
-        .selectExpr("least(a, b) AS name_a", "greatest(a, b) AS name_b", "similarity")
+    return _spelt_out(similar.unionByName(same), spellings, partitions)
+
+
+def _spelt_out(pairs: DataFrame, spellings: DataFrame, partitions: int) -> DataFrame:
+    """Pairs of texts as all pairs of their spellings, in tiles so that no task writes them all."""
+    counts = spellings.groupBy("text").agg(F.ceil(F.count("*") / TILE_SPELLINGS).alias("pieces"))
+    cut = materialize(counts.where("pieces > 1"))
+    pieces = F.coalesce("pieces", F.lit(1))
+    own_piece = F.pmod(F.xxhash64("customer_name"), pieces)
+    members = join_lookup(spellings, cut, ["text"], "left").select("customer_name", "text", own_piece)
+    for side in "ab":
+        tile = [f"text_{side}", "piece"]
+        pairs = (
+            join_lookup(pairs, cut.toDF(tile[0], "pieces"), tile[:1], "left")
+            .withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+            .repartition(partitions, *tile)
+            .join(members.toDF(side, *tile), tile)
+            .drop("pieces", "piece")
+        )
+    return pairs.where("text_a != text_b OR a < b").selectExpr(
+        "least(a, b) AS name_a", "greatest(a, b) AS name_b", "similarity"
     )
 
 

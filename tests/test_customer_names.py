@@ -4,12 +4,14 @@ import random
 import re
 import string
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, islice, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerspark.operators import customers, similar_names
 from ledgerspark.queries import estimates, receivables
+from ledgerspark.session import session_settings
 from tests.comparison import assert_same_rows, sql_rows
 from tests.helpers import invoices
 
@@ -103,3 +105,12 @@ def test_long_names_are_linked_by_an_edit_anywhere_in_them(spark):
     book = invoices(spark, *[("2025-01-01", name, 1, "Open") for group in groups for name in group])
     expected = [(name, min(group), len(group), len(group)) for group in groups for name in group]
     assert_same_rows(customers.customer_identity_groups(book).collect(), expected)
+
+
+def test_the_spellings_of_one_name_are_paired_in_many_tasks(spark):
+    cases = product(*zip("northwindco", "NORTHWINDCO", strict=True))
+    names = spark.createDataFrame([["".join(c)] for c in islice(cases, 1500)], "customer_name string")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pairs = similar_names.similar_customer_names(names)
+        per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1_124_250 and max(per_task) < sum(per_task) / 3
