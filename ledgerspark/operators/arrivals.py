@@ -1,5 +1,6 @@
 """Ledger lines by when they arrived: what is new, and what came after its month was closed."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,8 +12,10 @@ from ledgerspark.functions.dates import month_label, month_start
 from ledgerspark.functions.postings import STANDARD_ACCOUNTS, AccountCodes, net_flow
 from ledgerspark.operators import cleaning, normalize
 from ledgerspark.schemas import LEDGER
+from ledgerspark.sources.scratch import materialize_and_measure
 
 FINGERPRINT = "fingerprint"
+MONTH = "posting_month"
 # A month is closed from this day of the next month on.
 CLOSING_DAY = 6
 
@@ -26,21 +29,28 @@ def received_between(export: DataFrame, start: date | None, end: date | None) ->
     return export
 
 
-def new_postings(export: DataFrame, loaded: DataFrame | None) -> DataFrame:
+def new_postings(
+    export: DataFrame, loaded: DataFrame | None, any_date_style: bool = False
+) -> DataFrame:
     """The clean postings of an export whose raw lines have not been loaded before.
 
-    Both the result and ``loaded`` carry the ``fingerprint`` of each raw line. A copy has the date
-    of its original, so only loaded postings on the export's own days take part in the shuffle.
+    Both the result and ``loaded`` carry each raw line's ``fingerprint`` and ``posting_month``. A
+    copy has the date of its original, so only the export's own months are read of ``loaded``, and
+    only its own days take part in the shuffle.
     """
     lines = cleaning.distinct_lines(export, LEDGER)
     lines = lines.withColumn(FINGERPRINT, text.fingerprint(LEDGER.cells))
-    if loaded is not None:
-        day = "posting_date"
-        # The calendar bounds the number of days.
-        days = F.broadcast(normalize.normalize_dates(export.select(day), [day]).distinct())
-        seen = loaded.join(days, loaded[day].eqNullSafe(days[day]), "left_semi")
-        lines = lines.join(seen.select(FINGERPRINT), FINGERPRINT, "left_anti")
-    return cleaning.to_postings(lines)
+    postings = cleaning.to_postings(lines, any_date_style)
+    postings = postings.withColumn(MONTH, month_label("posting_date"))
+    if loaded is None:
+        return postings
+    # The calendar bounds the number of days.
+    postings, days = materialize_and_measure(postings, F.expr("collect_set(string(posting_date))"))
+    if not days:
+        return postings
+    months = {day.rpartition("-")[0] for day in days}
+    seen = loaded.where(_is_among(MONTH, months)).where(_is_among("posting_date", days))
+    return postings.join(seen.select(FINGERPRINT), FINGERPRINT, "left_anti")
 
 
 def late_posting_restatements(
@@ -69,3 +79,8 @@ def late_posting_restatements(
         )
         .withColumn("month", month_label("month"))
     )
+
+
+def _is_among(column: str, values: Iterable[str]) -> str:
+    """As SQL, a long list is one call into the JVM."""
+    return f"{column} IN ({', '.join(map(repr, sorted(values)))})"

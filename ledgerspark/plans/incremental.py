@@ -3,14 +3,15 @@
 Each change is one version of a :class:`VersionedTable`, so it is applied whole or not at all.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import invoice_history
-from ledgerspark.operators.arrivals import FINGERPRINT, new_postings
+from ledgerspark.operators.arrivals import FINGERPRINT, MONTH, new_postings
 from ledgerspark.operators.ordering import number_by_position
 from ledgerspark.schemas import LEDGER, LINE_ID
-from ledgerspark.sources.scratch import materialize
+from ledgerspark.sources.csv_files import read_export
+from ledgerspark.sources.scratch import materialize_and_measure
 from ledgerspark.sources.versions import VersionedTable
 
 LEDGER_COLUMNS = ("id", "load_number", LINE_ID, *LEDGER.columns)
@@ -29,28 +30,56 @@ INVOICE_COLUMNS = (
 )
 
 
-def append_ledger(export: DataFrame, output: str, load_number: int | None = None) -> DataFrame:
+def append_ledger(
+    export: DataFrame, output: str, load_number: int | None = None, *, any_date_style: bool = False
+) -> DataFrame:
     """Add an export's unseen lines to ``ledger_loads``, and return the whole table.
 
     Ids continue without gaps, and earlier rows are never touched. Repeating a load adds nothing,
-    under its old number or a new one.
+    under its old number or a new one. A load reads only those months of the table that it has lines
+    for, so its cost does not grow with the years before it.
 
     Args:
         load_number: By default the next. Numbers must rise from load to load.
     """
-    table = VersionedTable(export.sparkSession, f"{output}/ledger_loads")
+    table = _ledger_loads(export.sparkSession, output)
     if load_number is None:
         load_number = table.next_version()
     if load_number not in table.versions():
         if load_number < table.next_version():
             raise ValueError(f"Load {load_number} cannot follow load {table.next_version() - 1}")
-        loaded = table.combined()
-        last_id = 0 if loaded is None else loaded.count()
-        postings = materialize(new_postings(export, loaded))
-        numbered = number_by_position(postings, LINE_ID, after=last_id)
-        rows = numbered.withColumn("load_number", F.lit(load_number))
-        table.commit(rows.select(*LEDGER_COLUMNS, FINGERPRINT), load_number)
-    return table.combined().drop(FINGERPRINT)
+        last_id = last_posting_id(export.sparkSession, output)
+        unseen = new_postings(export, table.combined(), any_date_style)
+        postings, added = materialize_and_measure(unseen, F.count("*"))
+        rows = (
+            number_by_position(postings, LINE_ID, after=last_id)
+            .withColumn("load_number", F.lit(load_number))
+            .select(*LEDGER_COLUMNS, FINGERPRINT, MONTH)
+        )
+        table.commit(rows.hint("rebalance", MONTH), load_number, last_id=last_id + added)
+    return table.combined().select(*LEDGER_COLUMNS)
+
+
+def append_files(
+    spark: SparkSession,
+    path: str,
+    output: str,
+    *,
+    order_column: str | None = None,
+    any_date_style: bool = False,
+) -> DataFrame:
+    """As :func:`append_ledger`, from CSV files. Each load has its own folder of malformed records."""
+    number = _ledger_loads(spark, output).next_version()
+    quarantine = f"{output}/malformed/ledger_loads/load_number={number}"
+    export = read_export(spark, path, LEDGER, order_column=order_column, quarantine=quarantine)
+    return append_ledger(export, output, number, any_date_style=any_date_style)
+
+
+def last_posting_id(spark: SparkSession, output: str) -> int:
+    """The highest id in ``ledger_loads``, and so its number of rows, as the last load noted it."""
+    table = _ledger_loads(spark, output)
+    loads = table.versions()
+    return table.facts(loads[-1])["last_id"] if loads else 0
 
 
 def open_receivables(invoices: DataFrame, output: str) -> None:
@@ -77,5 +106,9 @@ def upsert_receivables(updates: DataFrame, output: str) -> DataFrame:
     return table.latest().select(*INVOICE_COLUMNS)
 
 
+def _ledger_loads(spark: SparkSession, output: str) -> VersionedTable:
+    return VersionedTable(spark, f"{output}/ledger_loads", partition_by=[MONTH])
+
+
 def _receivables(rows: DataFrame, output: str) -> VersionedTable:
     return VersionedTable(rows.sparkSession, f"{output}/receivables")

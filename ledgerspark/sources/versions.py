@@ -1,13 +1,16 @@
 """Parquet tables that change all at once or not at all."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerspark.sources.folders import NewFolder, matching_paths, touch
+from ledgerspark.sources.folders import NewFolder, matching_paths, read_bytes, write_bytes
 
 _COMMIT_MARKER = "_COMMITTED"
+_FACTS = "_facts.json"
+_LEAST_KEPT = 2
 
 
 class VersionedTable:
@@ -20,14 +23,22 @@ class VersionedTable:
     Args:
         root: Folder on any Hadoop file system.
         keep: For snapshots: how many of the versions written through this object to retain.
-            Folders that were there before are never removed.
+            Folders that were there before are never removed; :meth:`superseded` lists them.
+        partition_by: Columns with a subfolder for each value, which filters on them skip.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keep: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        keep: int | None = None,
+        partition_by: Sequence[str] = (),
+    ):
         self._spark = spark
         self.root = root.rstrip("/")
         self._keep = keep
-        self._written: dict[int, tuple[NewFolder, StructType]] = {}
+        self._partition_by = list(partition_by)
+        self._written: dict[int, NewFolder] = {}
 
     def versions(self, before: int | None = None) -> list[int]:
         """The committed versions, or those below ``before``, oldest first."""
@@ -37,29 +48,39 @@ class VersionedTable:
         """The number that follows the newest committed version."""
         return max(self._folders(), default=0) + 1
 
-    def commit(self, rows: DataFrame, version: int) -> None:
-        """Store rows as a version. If that version is already committed, nothing happens."""
+    def commit(self, rows: DataFrame, version: int, **facts: int) -> None:
+        """Store rows, and facts about them, as a version, unless it is already committed."""
         if version in self._folders():
             return
         folder = NewFolder(self._spark, f"{self.root}/v{version:08d}")
-        rows.write.parquet(folder.location)
-        touch(self._spark, f"{folder.location}/{_COMMIT_MARKER}")
-        self._written[version] = folder, rows.schema
+        rows.write.parquet(folder.location, partitionBy=self._partition_by)
+        described = json.dumps({**facts, "schema": rows.schema.jsonValue()})
+        write_bytes(self._spark, f"{folder.location}/{_FACTS}", described.encode())
+        write_bytes(self._spark, f"{folder.location}/{_COMMIT_MARKER}", b"")
+        self._written[version] = folder
         if self._keep and len(self._written) > self._keep:
-            oldest, _ = self._written.pop(min(self._written))
-            oldest.remove()
+            self._written.pop(min(self._written)).remove()
+
+    def facts(self, version: int) -> dict:
+        """What was committed along with a version, and its ``schema``."""
+        return json.loads(read_bytes(self._spark, f"{self._folders()[version]}/{_FACTS}"))
 
     def read(self, versions: Sequence[int]) -> DataFrame:
         """Rows of the given committed versions."""
         folders = self._folders()
         if not versions or not folders.keys() >= set(versions):
             raise FileNotFoundError(f"{self.root} has versions {list(folders)}, not {versions}")
-        reader = self._spark.read
-        if versions[-1] in self._written:
-            _, schema = self._written[versions[-1]]
-            reader = reader.schema(schema)
+        reader = self._spark.read.schema(StructType.fromJson(self.facts(versions[-1])["schema"]))
+        # Each version is a root of partition folders in its own right.
+        reader = reader.option("ignoreInvalidPartitionPaths", True)
         return reader.parquet(*[folders[version] for version in versions])
 
+    def superseded(self, keep: int) -> list[str]:
+        """For snapshots: the folders of all but the newest ``keep``, oldest first."""
+        if keep < _LEAST_KEPT:
+            raise ValueError(f"Keep {_LEAST_KEPT} at least: a replayed batch reads the last but one")
+        return list(self._folders().values())[:-keep]
+
     def latest(self, before: int | None = None) -> DataFrame | None:
         """Rows of the newest version, or of the newest below ``before``; None without one."""
         versions = self.versions(before)

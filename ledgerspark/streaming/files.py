@@ -28,6 +28,12 @@ def start(writer: DataStreamWriter, output: str, interval: str | None) -> Stream
     return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
 
 
+def start_appending(rows: DataFrame, output: str, interval: str | None) -> StreamingQuery:
+    """Start adding each row of a stream, exactly once, to the Parquet folder ``table``."""
+    writer = rows.writeStream.format("parquet").option("path", f"{output}/table")
+    return start(writer, output, interval)
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     try:

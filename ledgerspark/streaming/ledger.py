@@ -28,7 +28,7 @@ TOTALS_PARTITIONS = 8
 
 
 def start_clean_ledger(
-    lines: DataFrame, output: str, interval: str | None = None
+    lines: DataFrame, output: str, interval: str | None = None, *, any_date_style: bool = False
 ) -> StreamingQuery:
     """Clean arriving ledger lines and append them to a Parquet table, each distinct line once.
 
@@ -39,9 +39,8 @@ def start_clean_ledger(
         *LEDGER.cells, text.fingerprint(LEDGER.cells).alias(FINGERPRINT)
     )
     unseen = _thin_copies(marked).dropDuplicates([FINGERPRINT])
-    postings = cleaning.to_postings(unseen).select(*LEDGER.columns)
-    writer = postings.writeStream.format("parquet").option("path", f"{output}/table")
-    return files.start(writer, output, interval)
+    postings = cleaning.to_postings(unseen, any_date_style).select(*LEDGER.columns)
+    return files.start_appending(postings, output, interval)
 
 
 def read_clean_ledger(spark: SparkSession, output: str) -> DataFrame:
@@ -64,14 +63,14 @@ def department_totals(postings: DataFrame, accounts: AccountCodes = STANDARD_ACC
     )
 
 
-def export_health(lines: DataFrame) -> DataFrame:
+def export_health(lines: DataFrame, any_date_style: bool = False) -> DataFrame:
     """Volume and faults of ledger lines by the day they arrived, of a stream or a table."""
     filled = ~F.col("empty")
     read = (
         normalize.mark_missing(lines, LEDGER.cells)
         .withColumn("empty", normalize.is_empty(LEDGER.cells))
         .withColumn("received_day", F.to_date("received_at"))
-        .transform(cleaning.read_required_cells, LEDGER)
+        .transform(cleaning.read_required_cells, LEDGER, any_date_style)
     )
     delay = F.datediff("received_day", "posting_date")
     return read.groupBy("received_day").agg(
@@ -94,10 +93,10 @@ def start_monthly_totals(
 
 
 def start_export_health(
-    lines: DataFrame, output: str, interval: str | None = None
+    lines: DataFrame, output: str, interval: str | None = None, *, any_date_style: bool = False
 ) -> StreamingQuery:
     """Keep :func:`export_health` stored and current as ledger lines arrive."""
-    return _keep_current(export_health(lines), output, interval)
+    return _keep_current(export_health(lines, any_date_style), output, interval)
 
 
 def _keep_current(totals: DataFrame, output: str, interval: str | None) -> StreamingQuery:

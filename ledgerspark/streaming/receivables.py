@@ -3,12 +3,15 @@
 States come late, twice and out of order, and each can take back what an earlier one added, which
 streaming aggregation cannot express. So every batch is applied as a difference: what the
 invoices it touches contribute with the batch, less what they contributed without it. Their
-earlier states come from a narrow history, which is scanned but, beyond those invoices, not
-regrouped. A batch reads only versions below its own id, so replaying it gives the same result.
+earlier states come from a narrow history that is sorted by invoice number, so a batch skips all
+Parquet pages but those that hold its own numbers. It reads only versions below its own id, so
+replaying it gives the same result.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +27,8 @@ from ledgerspark.streaming import files
 
 # The states of this many batches are folded into the history at a time.
 FOLD_BATCHES = 50
+# A batch asks the history for its invoice numbers in at most this many ranges.
+NUMBER_RANGES = 32
 
 _BALANCE_FIELDS = ("customer_name", "status", "amount_due", "amount_paid")
 # +1 on an invoice's states as known with the batch, -1 on its states as known without it.
@@ -57,6 +62,7 @@ class _History:
     """The states known so far: each batch's own in ``states/``, and older ones in ``folded/``.
 
     Folding keeps the number of folders to read bounded, and drops states that no longer matter.
+    The first batch is folded at once, which sorts the stored snapshot.
     """
 
     def __init__(self, opening: DataFrame, condense: Step, output: str):
@@ -67,11 +73,11 @@ class _History:
 
     def record(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's states, and return them as stored."""
-        self._recent.commit(self._condense(batch), batch_id)
+        self._recent.commit(self._condense(batch).sortWithinPartitions(NUMBER), batch_id)
         arrived = self._recent.read([batch_id])
-        if (batch_id + 1) % FOLD_BATCHES == 0:
+        if batch_id == 0 or (batch_id + 1) % FOLD_BATCHES == 0:
             known = self.before(batch_id).unionByName(arrived)
-            self._folded.commit(self._condense(known), batch_id)
+            self._folded.commit(self._condense(known).orderBy(NUMBER, *STATE_ORDER), batch_id)
         return arrived
 
     def before(self, batch_id: int) -> DataFrame:
@@ -98,6 +104,15 @@ def start_cash_collected(
     return _start(view, stored, updates, output, interval)
 
 
+def states_of(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """The history's states of the invoices in a batch, under a filter that its scan can use."""
+    numbers = batch.select(NUMBER).distinct()
+    in_order = numbers.repartitionByRange(NUMBER_RANGES, NUMBER)
+    ranges = in_order.groupBy(F.spark_partition_id()).agg(F.min(NUMBER), F.max(NUMBER)).collect()
+    within = reduce(or_, [F.col(NUMBER).between(low, high) for _, low, high in ranges], F.lit(False))
+    return join_lookup(history.where(within), numbers, [NUMBER], "left_semi")
+
+
 def _start(
     view: _View, stored: DataFrame, updates: DataFrame, output: str, interval: str | None
 ) -> StreamingQuery:
@@ -110,7 +125,7 @@ def _start(
         if previous is None:
             rows = view.contributions(known.unionByName(arrived).withColumn(_SIGN, F.lit(1)))
         else:
-            touched = join_lookup(known, arrived.select(NUMBER).distinct(), [NUMBER], "left_semi")
+            touched = states_of(known, arrived)
             signed = touched.withColumn(_SIGN, F.explode(F.lit([1, -1]))).unionByName(
                 arrived.withColumn(_SIGN, F.lit(1))
             )

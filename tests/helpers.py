@@ -90,3 +90,9 @@ def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain(mode)
     return text.getvalue()
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the first scan of a collected frame gave, with adaptive execution off."""
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()

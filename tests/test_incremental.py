@@ -1,19 +1,23 @@
 """Tables that change a part at a time, and what a stop midway leaves of them."""
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from ledgerspark import cli
+from ledgerspark.operators import arrivals
 from ledgerspark.plans import incremental, uploads
 from ledgerspark.sources import scratch
 from ledgerspark.sources.datasets import read_dataset
 from ledgerspark.sources.versions import VersionedTable
 from tests.comparison import assert_same_rows
-from tests.helpers import frame, invoices
+from tests.helpers import frame, invoices, plan_of
 
 
 def ledger_lines(spark, *numbers):
@@ -88,6 +92,33 @@ def test_loads_continue_the_ids_and_repeats_add_nothing(spark, tmp_path):
         incremental.append_ledger(second, output, 2)
 
 
+def test_a_load_reads_only_its_own_months_and_counts_nothing(spark, tmp_path):
+    def lines(*days):
+        rows = [{"line_id": n, "posting_date": d, "account_code": "1"} for n, d in enumerate(days)]
+        return frame(spark, "gl_export", rows)
+
+    output, load = str(tmp_path), lines("2024-03-01", "2024-03-02")
+    incremental.append_ledger(lines("2020-01-05", "2024-03-01"), output)
+    incremental.append_ledger(lines("2020-01-06"), output)
+    loaded = VersionedTable(spark, f"{output}/ledger_loads").combined()
+    assert re.search(r"PartitionFilters: .* = 2024-03", plan_of(arrivals.new_postings(load, loaded)))
+    # The old month's files are spoilt on purpose, so that any read of them would fail.
+    for old in tmp_path.glob("ledger_loads/*/posting_month=2020-01/*.parquet"):
+        old.write_bytes(b"spoilt")
+    table = incremental.append_ledger(load, output)
+    assert incremental.last_posting_id(spark, output) == 4
+    with pytest.raises(Py4JJavaError):
+        table.count()
+
+
+def test_snapshots_of_earlier_runs_are_listed_for_expiry(spark, tmp_path, capsys):
+    for version in range(1, 5):
+        VersionedTable(spark, f"{tmp_path}/receivables").commit(spark.range(1), version)
+    cli.main(["superseded", "--keep", "2", "--output", str(tmp_path)])
+    folders = sorted(map(str, tmp_path.glob("receivables/*")))
+    assert len(folders) == 4 and capsys.readouterr().out.split() == folders[:2]
+
+
 def test_repeated_and_outdated_updates_change_nothing(spark, tmp_path):
     output = str(tmp_path)
     incremental.open_receivables(invoices(spark, *[("2025-12-01", "A", 100, "Open")] * 2), output)

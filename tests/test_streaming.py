@@ -7,14 +7,16 @@ from contextlib import contextmanager
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from ledgerspark import cli
 from ledgerspark.operators import cleaning
+from ledgerspark.session import session_settings
 from ledgerspark.sources.versions import VersionedTable
 from ledgerspark.streaming import files, ledger, receivables
 from tests.awkward_books import awkward_datasets
 from tests.comparison import assert_same_rows
-from tests.helpers import arrow_table, frame, write_text
+from tests.helpers import arrow_table, frame, rows_scanned, write_text
 from tests.sample_exports import LEDGER_CSV
 
 BOOKS = awkward_datasets()
@@ -142,6 +144,21 @@ def test_a_long_stream_keeps_one_state_per_invoice(spark, tmp_path, monkeypatch)
     assert VersionedTable(spark, f"{inbox.output}/states").versions() == [1, 2]
 
 
+def test_a_small_batch_reads_a_small_part_of_a_large_history(spark, tmp_path):
+    invoice = frame(spark, "ar_invoices", BOOKS["ar_invoices"][:1])
+    stored = invoice.withColumn("invoice_id", F.explode(F.sequence(F.lit(1), F.lit(400_000))))
+    stored = stored.withColumn("invoice_number", F.format_string("N-%06d", "invoice_id"))
+    inbox = Inbox(spark, tmp_path, "ar_updates")
+    receivables.start_cash_collected(stored, inbox.deliver(0), inbox.output).awaitTermination()
+
+    history = VersionedTable(spark, f"{inbox.output}/folded").latest()
+    batch = frame(spark, "ar_updates", [{"invoice_number": n} for n in ("N-000007", "N-399999")])
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        states = receivables.states_of(history, batch)
+        assert len(states.collect()) == 2
+        assert rows_scanned(states) <= history.count() / 10
+
+
 def test_totals_survive_a_replayed_batch(spark, tmp_path, monkeypatch):
     inbox = Inbox(spark, tmp_path, "gl_postings")
     with stopping_in_second_batch(monkeypatch, "table"):
