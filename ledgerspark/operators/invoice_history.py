@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions import invoices
 from ledgerspark.functions.amounts import or_zero, total
-from ledgerspark.functions.dates import month_start
+from ledgerspark.functions.dates import month_label, month_start
 from ledgerspark.operators.ordering import with_previous, with_row_ids, with_running_totals
 from ledgerspark.operators.skew import join_lookup, split_hot_groups
+from ledgerspark.schemas import TOTAL
 from ledgerspark.sources.scratch import materialize
 
 NUMBER = "invoice_number"
@@ -104,9 +105,9 @@ def month_end_versions(
     """Each invoice as it stood at every ``month_end`` from the first month to the last.
 
     States are reduced to one per invoice and month before any window, and each then stands for
-    the months until the next.
+    the months until the next. Its ``customer_name`` is throughout that of its last version.
     """
-    fields = ["invoice_date", "status", "amount_due", "amount_paid"]
+    fields = ["invoice_date", "customer_name", "status", "amount_due", "amount_paid"]
     first, last = month_start(F.lit(first_month)), month_start(F.lit(last_month))
     states = (
         stored_states(stored)
@@ -114,11 +115,12 @@ def month_end_versions(
         .withColumn("since", F.greatest(month_start(F.to_date("exported_at")), first))
         .where(F.col("since") <= last)
     )
-    replaced = F.lead("since").over(Window.partitionBy(NUMBER).orderBy("since"))
+    latest_first = Window.partitionBy(NUMBER).orderBy(F.desc("since"))
+    until = F.coalesce(F.add_months(F.lag("since").over(latest_first), -1), last)
     months = F.sequence("since", "until", F.expr("INTERVAL 1 MONTH"))
     return (
         latest_states(states, fields, per=[NUMBER, "since"])
-        .withColumn("until", F.coalesce(F.add_months(replaced, -1), last))
+        .withColumns({"until": until, "customer_name": F.first("customer_name").over(latest_first)})
         .withColumn("month", F.explode(months))
         .select(NUMBER, F.last_day("month").alias("month_end"), *fields)
     )
@@ -135,3 +137,34 @@ def aging_history(versions: DataFrame) -> DataFrame:
             total(invoices.unpaid_amount()).alias("total_outstanding"),
         )
     )
+
+
+def roll_forward(stored: DataFrame, updates: DataFrame, opening: date, closing: date) -> DataFrame:
+    """How each customer's open balance moved in every month after ``opening``, up to ``closing``.
+
+    ``closing_balance = opening_balance + billed - collected - written_off + other_changes``, where
+    the last is what changes of status alone explain. Months in which all six are 0 are left out.
+    A month-end version closes its own month and opens the next, so one aggregation gives all.
+    """
+    closes = F.col("months_later") == 0
+    sign, owed = F.when(closes, 1).otherwise(-1), invoices.unpaid_amount()
+    amounts = {
+        "opening_balance": F.when(invoices.is_open() & ~closes, owed),
+        "billed": sign * F.col("amount_due"),
+        "collected": sign * F.col("amount_paid"),
+        "written_off": F.when(F.col("status") == invoices.WRITTEN_OFF, sign * owed),
+        "closing_balance": F.when(invoices.is_open() & closes, owed),
+    }
+    other = F.expr("closing_balance - opening_balance - billed + collected + written_off")
+    *movements, balance = amounts
+    return (
+        month_end_versions(stored, updates, opening, closing)
+        .withColumn("months_later", F.explode(F.lit([0, 1])))
+        .withColumn("month", month_start(F.add_months("month_end", "months_later")))
+        .where((F.col("month") > opening) & (F.col("month") <= closing))
+        .groupBy("customer_name", "month")
+        .agg(*[total(amount).alias(name) for name, amount in amounts.items()])
+        .where(F.greatest(*map(F.abs, amounts)) > 0)
+        .withColumns({"month": month_label("month"), "other_changes": other.cast(TOTAL)})
+        .select("customer_name", "month", *movements, "other_changes", balance)
+    )

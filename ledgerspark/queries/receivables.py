@@ -59,3 +59,10 @@ def month_end_aging_history(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = read_dataset(spark, data_dir, "ar_updates")
     versions = invoice_history.month_end_versions(stored, updates, YEAR_END, UPDATES_END)
     return invoice_history.aging_history(versions)
+
+
+def receivables_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's balance month by month: opening, billed, collected, written off, closing."""
+    stored = read_dataset(spark, data_dir, "ar_invoices")
+    updates = read_dataset(spark, data_dir, "ar_updates")
+    return invoice_history.roll_forward(stored, updates, YEAR_END, UPDATES_END)

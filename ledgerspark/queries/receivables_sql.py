@@ -127,3 +127,28 @@ SELECT month_end, {bucket("month_end - invoice_date")} AS aging_bucket, count(*)
        {total(OWED)} AS total_outstanding
 FROM ({MONTH_END_VERSIONS}) WHERE {IS_OPEN} GROUP BY ALL
 """
+
+RECEIVABLES_ROLL_FORWARD = f"""
+WITH month_ends AS (
+    SELECT owner AS customer_name, month_end, {total(OWED, IS_OPEN)} AS owed,
+           {total("amount_due")} AS due, {total("amount_paid")} AS paid,
+           {total(OWED, "status = 'Written Off'")} AS lost
+    FROM (
+        SELECT *, first_value(customer_name) OVER (
+                   PARTITION BY invoice_number ORDER BY month_end DESC) AS owner
+        FROM ({MONTH_END_VERSIONS}))
+    GROUP BY ALL),
+movements AS (
+    SELECT customer_name, strftime(month_end, '%Y-%m') AS month,
+           lag(owed, 1, 0) OVER months AS opening_balance,
+           (due - lag(due, 1, 0) OVER months)::DECIMAL(28,2) AS billed,
+           (paid - lag(paid, 1, 0) OVER months)::DECIMAL(28,2) AS collected,
+           (lost - lag(lost, 1, 0) OVER months)::DECIMAL(28,2) AS written_off,
+           (owed - opening_balance - billed + collected + written_off)::DECIMAL(28,2)
+               AS other_changes,
+           owed AS closing_balance
+    FROM month_ends WINDOW months AS (PARTITION BY customer_name ORDER BY month_end))
+SELECT * FROM movements
+WHERE month > '2025-12'
+  AND [opening_balance, billed, collected, written_off, closing_balance] <> [0, 0, 0, 0, 0]
+"""
