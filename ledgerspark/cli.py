@@ -3,26 +3,54 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerspark.functions.postings import STANDARD_ACCOUNTS, AccountCodes
 from ledgerspark.operators import catalog, mapping, reports
-from ledgerspark.plans import batch, dashboard, incremental, mapped, quarantine, uploads
+from ledgerspark.operators.mapping_review import review_mapping
+from ledgerspark.plans import (
+    batch,
+    dashboard,
+    incremental,
+    large_export,
+    mapped,
+    quarantine,
+    uploads,
+)
 from ledgerspark.queries.listing import ready_made_queries
-from ledgerspark.schemas import LEDGER, RECEIVABLES, MissingColumnError
+from ledgerspark.schemas import LEDGER, RECEIVABLES, Book, MissingColumnError
 from ledgerspark.session import build_session
 from ledgerspark.sources import csv_files
 from ledgerspark.sources.datasets import read_dataset
-from ledgerspark.streaming.files import arriving_files, await_all
+from ledgerspark.sources.versions import VersionedTable
+from ledgerspark.streaming.files import KEPT_SNAPSHOTS, arriving_files, await_all, start_appending
 from ledgerspark.streaming.ledger import start_clean_ledger, start_export_health
 from ledgerspark.streaming.receivables import start_cash_collected, start_customer_balances
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+# The tables of whole snapshots that the upsert and watch commands write.
+_SNAPSHOT_TABLES = (
+    "receivables",
+    "export_health/table",
+    "customer_balances/table",
+    "customer_balances/folded",
+    "cash_collected/table",
+    "cash_collected/folded",
+)
+_INPUT_ERRORS = (
+    MissingColumnError,
+    csv_files.MalformedRecordError,
+    mapped.NoRevenueCodeError,
+    batch.VerificationError,
+)
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments and run the command. Mistakes in the input end with one line of text."""
@@ -32,7 +60,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("ledgerspark").setLevel(logging.INFO)
     try:
         args.command(SparkSession.getActiveSession() or build_session(args.master), args)
-    except (MissingColumnError, mapped.NoRevenueCodeError, batch.VerificationError) as error:
+    except _INPUT_ERRORS as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     except AnalysisException as error:
         parser.exit(1, f"{parser.prog}: {str(error).splitlines()[0]}\n")
@@ -49,11 +77,18 @@ def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
         categories=_accounts(args),
         database=args.database,
         start_at=args.start_at,
-        multiline=args.multiline,
+        order_column=args.order_column,
         any_date_style=args.any_date_style,
     )
     for name, rows in result.reports.items():
         _show(name, rows.orderBy(*reports.reading_order(name)))
+    for table, counts in result.counts.items():
+        _show_counts(table, counts)
+
+
+def _account_for(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Clean one ledger file by the position of its cells, and give every record an outcome."""
+    _show_counts(LEDGER.table, large_export.clean_large_export(spark, args.ledger, args.output).counts)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -73,13 +108,25 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(dashboard.HEADLINE, published[dashboard.HEADLINE])
 
 
+def _review(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show how the headers of both exports would be mapped, and how well their cells read."""
+    choices = [(LEDGER, mapping.LEDGER_FIELDS, args.ledger_column)]
+    if args.receivables:
+        choices.append((RECEIVABLES, mapping.RECEIVABLES_FIELDS, args.receivables_column))
+    for book, fields, overrides in choices:
+        export, name = _read_export(spark, args, book, any_headers=True), f"{book.table}_mapping"
+        review = review_mapping(book.table, export, fields, dict(overrides)).drop("dataset")
+        review = review.withColumn("candidates", F.array_join("candidates", " | "))
+        _show(name, dashboard.write_reports({name: review}, args.output)[name])
+
+
 def _accounts_of(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show how a ledger's headers are mapped, and write its chart of accounts."""
-    export = csv_files.read_any_export(spark, args.ledger, numbered=True, multiline=args.multiline)
-    fields = mapping.LEDGER_FIELDS
-    columns = mapping.detect_mapping(mapping.headers_of(export), fields, dict(args.ledger_column))
+    export, fields = _read_export(spark, args, LEDGER, any_headers=True), mapping.LEDGER_FIELDS
+    only_code = [replace(field, required=field.name == "account_code") for field in fields]
+    columns = mapping.detect_mapping(mapping.headers_of(export), only_code, dict(args.ledger_column))
     for field in fields:
-        print(f"{field.name}: {columns.get(field.name, '(not in the file)')}")
+        print(f"{field.name}: {columns.get(field.name, '(not found)')}")
     accounts = catalog.account_catalog(mapping.map_columns(export, fields, columns))
     written = dashboard.write_reports({"accounts": accounts.orderBy("account_code")}, args.output)
     _show("accounts", written["accounts"].orderBy("account_code"))
@@ -87,7 +134,12 @@ def _accounts_of(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Map, clean and report on exports from any accounting system."""
-    export = partial(mapped.Export, multiline=args.multiline, any_date_style=args.any_date_style)
+    export = partial(
+        mapped.Export,
+        order_column=args.order_column,
+        first_column_fallback=args.first_column_fallback,
+        any_date_style=args.any_date_style,
+    )
     ledger = export(args.ledger, dict(args.ledger_column))
     receivables = None
     if args.receivables:
@@ -98,19 +150,24 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _rejects(spark: SparkSession, args: argparse.Namespace) -> None:
     """Quarantine the lines of fixed-header exports that cleaning would drop."""
-    exports = {
-        book.table: (csv_files.read_export(spark, path, book, multiline=args.multiline), book)
-        for path, book in [(args.ledger, LEDGER), (args.receivables, RECEIVABLES)]
-        if path
-    }
-    rejected = quarantine.quarantine_exports(spark, exports, args.output)
+    books = [LEDGER, RECEIVABLES] if args.receivables else [LEDGER]
+    exports = {book.table: (_read_export(spark, args, book), book) for book in books}
+    rejected = quarantine.quarantine_exports(
+        spark, exports, args.output, any_date_style=args.any_date_style
+    )
     _show("rejected lines", rejected.groupBy("dataset", "reason").count().sort("dataset", "reason"))
 
 
 def _append(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a fixed-header ledger export's unseen lines to the stored loads."""
-    export = csv_files.read_export(spark, args.ledger, LEDGER, multiline=args.multiline)
-    print(f"{incremental.append_ledger(export, args.output).count()} postings are stored")
+    incremental.append_files(
+        spark,
+        args.ledger,
+        args.output,
+        order_column=args.order_column,
+        any_date_style=args.any_date_style,
+    )
+    print(f"{incremental.last_posting_id(spark, args.output)} postings are stored")
 
 
 def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -123,10 +180,12 @@ def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch_ledger(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean ledger exports as they land in a folder, and keep daily counts of their faults."""
-    lines = csv_files.stream_exports(spark, args.ledger, LEDGER, args.files_per_batch)
+    lines, malformed = csv_files.stream_exports(spark, args.ledger, LEDGER, args.files_per_batch)
+    options = {"interval": args.every, "any_date_style": args.any_date_style}
     await_all(
-        start_clean_ledger(lines, f"{args.output}/clean_ledger", args.every),
-        start_export_health(lines, f"{args.output}/export_health", args.every),
+        start_clean_ledger(lines, f"{args.output}/clean_ledger", **options),
+        start_export_health(lines, f"{args.output}/export_health", **options),
+        start_appending(malformed, f"{args.output}/malformed_records", args.every),
     )
 
 
@@ -143,8 +202,18 @@ def _watch_invoices(spark: SparkSession, args: argparse.Namespace) -> None:
 def _uploads(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the dashboard of every upload in a data folder."""
     files, lines = (read_dataset(spark, args.data, name) for name in ("uploads", "upload_lines"))
-    result = uploads.publish_dashboards(files, lines, args.output)
+    result = uploads.publish_dashboards(
+        files, lines, args.output, any_date_style=args.any_date_style
+    )
     print(f"{result.headline.count()} uploads published, {result.refused.count()} refused")
+    _show(dashboard.WARNINGS, result.warnings.groupBy("warning").count().sort("warning"))
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the snapshots under an output folder that no job needs any more. Nothing is removed."""
+    for table in _SNAPSHOT_TABLES:
+        for folder in VersionedTable(spark, f"{args.output}/{table}").superseded(args.keep):
+            print(folder)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -154,6 +223,18 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(args.name, spark.read.parquet(folder))
 
 
+def _read_export(
+    spark: SparkSession, args: argparse.Namespace, book: Book, *, any_headers: bool = False
+) -> DataFrame:
+    return csv_files.read_export(
+        spark,
+        args.ledger if book is LEDGER else args.receivables,
+        None if any_headers else book,
+        order_column=args.order_column,
+        quarantine=batch.malformed_folder(args.output, book),
+    )
+
+
 def _accounts(args: argparse.Namespace) -> AccountCodes:
     return AccountCodes(args.revenue_codes, args.expense_codes)
 
@@ -163,6 +244,10 @@ def _show(title: str, rows: DataFrame) -> None:
     rows.show(reports.PREVIEW_ROWS, truncate=False)
 
 
+def _show_counts(table: str, counts: batch.RecordCounts) -> None:
+    print(f"{table}: {counts.clean} clean, {counts.dropped} dropped, {counts.quarantined} quarantined")
+
+
 def _override(fields: Sequence[mapping.Field]) -> dict:
     """Settings of a repeatable ``FIELD=HEADER`` option."""
     names = [field.name for field in fields]
@@ -196,6 +281,7 @@ def _parser() -> argparse.ArgumentParser:
 
     whole = add("batch", _batch, "--ledger", "--receivables")
     refresh = add("refresh", _refresh, "--ledger", "--receivables")
+    review = add("review", _review, "--ledger")
     accounts = add("accounts", _accounts_of, "--ledger")
     any_system = add("dashboard", _dashboard, "--ledger")
     rejects = add("rejects", _rejects, "--ledger")
@@ -203,7 +289,9 @@ def _parser() -> argparse.ArgumentParser:
     watch_ledger = add("watch-ledger", _watch_ledger, "--ledger")
     watch_invoices = add("watch-invoices", _watch_invoices, "--data", "--updates")
     add("upsert", _upsert, "--data")
-    add("uploads", _uploads, "--data")
+    many_firms = add("uploads", _uploads, "--data")
+    add("outcomes", _account_for, "--ledger")
+    add("superseded", _superseded).add_argument("--keep", type=int, default=KEPT_SNAPSHOTS)
     add("sql", _sql).add_argument("statement")
     add("query", _query, "--data").add_argument(
         "name", choices=ready_made_queries(), metavar="NAME", help="one of: %(choices)s"
@@ -211,10 +299,16 @@ def _parser() -> argparse.ArgumentParser:
 
     whole.add_argument("--database", help="database of the stored tables")
     whole.add_argument("--start-at", choices=batch.STAGES, default=batch.STAGES[0])
-    any_system.add_argument("--receivables-column", **_override(mapping.RECEIVABLES_FIELDS))
-    for options in (any_system, rejects):
+    any_system.add_argument(
+        "--first-column-fallback",
+        action="store_true",
+        help="let a required field without a header take the first column, as uploads do",
+    )
+    for options in (any_system, review):
+        options.add_argument("--receivables-column", **_override(mapping.RECEIVABLES_FIELDS))
+    for options in (any_system, review, rejects):
         options.add_argument("--receivables", metavar="PATH")
-    for options in (any_system, accounts):
+    for options in (any_system, review, accounts):
         options.add_argument("--ledger-column", **_override(mapping.LEDGER_FIELDS))
     for options in (whole, refresh, any_system):
         ticked = AccountCodes() if options is any_system else STANDARD_ACCOUNTS
@@ -223,7 +317,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument(
             "--as-of", type=date.fromisoformat, default=date.today(), help="default: today"
         )
-    for options in (whole, any_system):
+    for options in (whole, any_system, rejects, append, watch_ledger, many_firms):
         options.add_argument(
             "--any-date-style", action="store_true", help="also read dates such as 3rd May 24"
         )
@@ -232,11 +326,10 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument(
             "--every", metavar="INTERVAL", help="such as '5 minutes'; default: catch up and stop"
         )
-    for options in (whole, accounts, any_system, rejects, append):
+    for options in (whole, review, accounts, any_system, rejects, append):
         options.add_argument(
-            "--single-line",
-            dest="multiline",
-            action="store_false",
-            help="no cell holds a line break, so large files may be split between tasks",
+            "--order-column",
+            metavar="HEADER",
+            help="whole numbers that give the load order; default: by file name and position",
         )
     return parser

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions import text
 from ledgerspark.functions.amounts import or_zero, to_money
-from ledgerspark.operators import normalize
-from ledgerspark.schemas import LINE_ID
+from ledgerspark.operators import cleaning, mapped_cleaning, normalize
+from ledgerspark.schemas import LEDGER, LINE_ID
 
 # Currency codes that may stand beside an amount. Any three letters would make TXN-7 an amount.
 CURRENCY_CODES = ("AUD", "CAD", "CHF", "EUR", "GBP", "INR", "NZD", "USD")
@@ -21,6 +21,19 @@ _DECIMAL_COMMA = r"\A-?(?:[0-9]+|[0-9]{1,3}(?:\.[0-9]{3})++),[0-9]{1,2}\z"
 AmountReader = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
+def misbooked(export: DataFrame) -> DataFrame:
+    """:func:`misread_amounts` of the lines of a fixed-header ledger that cleaning books."""
+    lines = cleaning.read_required_cells(cleaning.distinct_lines(export, LEDGER), LEDGER)
+    booked = normalize.require(lines, LEDGER.required)
+    return misread_amounts(booked, LEDGER.zero_defaults, normalize.normalize_amounts)
+
+
+def misbooked_mapped(lines: DataFrame) -> DataFrame:
+    """:func:`misread_amounts` of the conformed ledger lines that the mapped rules book."""
+    booked = lines.join(mapped_cleaning.clean_ledger(lines).select(LINE_ID), LINE_ID, "left_semi")
+    return misread_amounts(booked, LEDGER.zero_defaults, normalize.normalize_currency_amounts)
+
+
 def misread_amounts(lines: DataFrame, columns: Sequence[str], read: AmountReader) -> DataFrame:
     """One row per cell whose ``intended_amount`` is not the ``booked_amount`` that cleaning gives.
 

@@ -24,8 +24,10 @@ def distinct_lines(export: DataFrame, book: Book) -> DataFrame:
     return normalize.drop_copies(normalize.mark_missing(export, book.cells), book.cells)
 
 
-def read_required_cells(lines: DataFrame, book: Book) -> DataFrame:
+def read_required_cells(lines: DataFrame, book: Book, any_date_style: bool = False) -> DataFrame:
     """Replace the cells that decide whether a line is kept by their values, null if unreadable."""
+    if any_date_style:
+        lines = restyle_dates(lines)
     if book is LEDGER:
         dated = normalize.normalize_dates(lines, ["posting_date"])
         return dated.withColumn("account_code", text.digits_code("account_code"))
@@ -33,11 +35,11 @@ def read_required_cells(lines: DataFrame, book: Book) -> DataFrame:
     return normalize.normalize_amounts(dated, ["amount_due"])
 
 
-def to_postings(lines: DataFrame) -> DataFrame:
+def to_postings(lines: DataFrame, any_date_style: bool = False) -> DataFrame:
     """Postings from the lines that have a date and an account code. Other columns pass through."""
     titled = ["account_name", "description", "department", "notes"]
     return (
-        read_required_cells(lines, LEDGER)
+        read_required_cells(lines, LEDGER, any_date_style)
         .transform(normalize.normalize_amounts, LEDGER.zero_defaults)
         .transform(normalize.require, LEDGER.required)
         .transform(normalize.fill_zero, LEDGER.zero_defaults)
@@ -47,11 +49,11 @@ def to_postings(lines: DataFrame) -> DataFrame:
     )
 
 
-def to_invoices(lines: DataFrame) -> DataFrame:
+def to_invoices(lines: DataFrame, any_date_style: bool = False) -> DataFrame:
     """Invoices from the lines that have a date and an amount due. Other columns pass through."""
     titled = ["customer_name", "status", "notes"]
     return (
-        read_required_cells(lines, RECEIVABLES)
+        read_required_cells(lines, RECEIVABLES, any_date_style)
         .transform(normalize.normalize_amounts, RECEIVABLES.zero_defaults)
         .transform(normalize.require, RECEIVABLES.required)
         .transform(normalize.normalize_dates, ["due_date"])
@@ -71,10 +73,8 @@ def clean_ledger(export: DataFrame, *, any_date_style: bool = False) -> DataFram
     Args:
         any_date_style: Also read dates outside the standard forms, such as ``3rd May '24``.
     """
-    lines = distinct_lines(export, LEDGER)
-    if any_date_style:
-        lines = restyle_dates(lines, ["posting_date"])
-    return to_postings(lines).select(LINE_ID, *LEDGER.columns)
+    postings = to_postings(distinct_lines(export, LEDGER), any_date_style)
+    return postings.select(LINE_ID, *LEDGER.columns)
 
 
 def clean_receivables(export: DataFrame, as_of: date, *, any_date_style: bool = False) -> DataFrame:
@@ -83,7 +83,5 @@ def clean_receivables(export: DataFrame, as_of: date, *, any_date_style: bool =
     Blank lines, copies, and lines without an invoice date or an amount due are dropped.
     ``any_date_style`` is as in :func:`clean_ledger`.
     """
-    lines = distinct_lines(export, RECEIVABLES)
-    if any_date_style:
-        lines = restyle_dates(lines, ["invoice_date", "due_date"])
-    return normalize.with_age(to_invoices(lines), as_of).select(LINE_ID, *RECEIVABLES.columns)
+    invoices = to_invoices(distinct_lines(export, RECEIVABLES), any_date_style)
+    return normalize.with_age(invoices, as_of).select(LINE_ID, *RECEIVABLES.columns)

@@ -1,7 +1,5 @@
 """Dates that the standard reading gets wrong or cannot read at all."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,14 +9,16 @@ from ledgerspark.operators.ordering import with_previous
 from ledgerspark.schemas import LINE_ID
 from ledgerspark.sources.scratch import materialize
 
-# Two-digit years from this one on lie in the 1900s, as in POSIX.
-CENTURY_PIVOT = 69
+DATE_FIELDS = ("posting_date", "invoice_date", "due_date")
+# Two-digit years from this one on lie in the 1900s.
+CENTURY_PIVOT = 75
 # Spreadsheets count days from this date.
 SPREADSHEET_EPOCH = "1899-12-30"
 
 # What a written date may carry besides its day, month and year.
-_TIME = r"(?:t|\s+(?:at\s+)?)(\d\d?):([0-5]\d)(?::([0-5]\d)(?:[.,]\d+)?)?\s*(?:([ap])\.?m\.?)?"
-_ZONE = r"\s*(?:z|utc|gmt)?(?:[+-]\d\d:?(?:\d\d)?)?"
+_CLOCK = r"(?=\d\d?:|\d{6}(?!\d))([01]?\d|2[0-3]):?([0-5]\d)(?::?([0-5]\d)(?:[.,]\d+)?)?"
+_TIME = rf"(?:(?<![a-z])t|\s+(?:at\s+)?){_CLOCK}\s*(?:([ap])\.?m\.?(?![a-z]?t\b))?"
+_ZONE = r"\s*(?:(?:z|utc|[a-z]{2,3}t)\b)?(?:[+-]\d\d:?(?:\d\d)?)?"
 _WEEKDAY = r"\b(?:mon|tues?|wed(?:nes)?|thu(?:rs?)?|fri|sat(?:ur)?|sun)(?:day)?\b"
 _ORDINAL = r"(?<=\d)(?:st|nd|rd|th)\b"
 _NOISE = rf"{_TIME}{_ZONE}|{_WEEKDAY}|{_ORDINAL}|\b(?:the|of)\b"
@@ -103,14 +103,14 @@ def recover_dates(export: DataFrame, column: str, *, spreadsheet_days: bool = Fa
     )
 
 
-def restyle_dates(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rewrite the dates that :func:`recover_dates` can read in a standard form, with their time.
+def restyle_dates(lines: DataFrame) -> DataFrame:
+    """Rewrite what :func:`recover_dates` can read of ``DATE_FIELDS`` in a standard form.
 
     The time is kept as written, whatever its zone, since it tells look-alike postings apart.
     """
     times = F.regexp_extract_all(F.lower("date_text"), F.lit(_TIME), 0)
     clock = F.get(F.transform(times, _to_clock), 0)
-    for column in columns:
+    for column in [name for name in DATE_FIELDS if name in lines.columns]:
         timed = F.when(F.isnotnull("date_style"), F.concat_ws(" ", column, clock))
         lines = recover_dates(lines, column).withColumn(column, F.coalesce(timed, column))
     return lines.drop("date_text", "date_style")

@@ -13,6 +13,13 @@ from pyspark.sql import functions as F
 from ledgerspark.functions import dates, text
 from ledgerspark.operators import normalize
 from ledgerspark.operators.mapping import LEDGER_FIELDS, RECEIVABLES_FIELDS, UNMAPPED
+from ledgerspark.operators.normalize import (
+    CURRENCY_RULES,
+    DATE_RULES,
+    TITLE_RULES,
+    chain_rules,
+    fence,
+)
 from ledgerspark.schemas import LINE_ID
 
 # What a field holds when its file has no column for it.
@@ -49,10 +56,11 @@ def read_postings(lines: DataFrame) -> DataFrame:
         .transform(_read_date_and_time, "posting_date")
         .transform(normalize.require, ["posting_date"])
         .withColumn("account_code", text.upper_code("account_code"))
-        .transform(normalize.normalize_currency_amounts, ["debit", "credit"])
+        .transform(chain_rules, ["debit", "credit"], *CURRENCY_RULES)
         .transform(normalize.fill_zero, ["debit", "credit"])
-        .transform(normalize.normalize_text, ["account_name", "department"])
+        .transform(chain_rules, ["account_name", "department"], *TITLE_RULES)
         .transform(_with_defaults, defaults)
+        .transform(fence, [field.name for field in LEDGER_FIELDS])
     )
 
 
@@ -61,12 +69,13 @@ def read_invoices(lines: DataFrame) -> DataFrame:
     return (
         normalize.mark_missing(lines, [field.name for field in RECEIVABLES_FIELDS])
         .transform(_read_date_and_time, "invoice_date")
-        .transform(normalize.normalize_currency_amounts, ["amount_due"])
+        .transform(chain_rules, ["amount_due"], *CURRENCY_RULES)
         .transform(normalize.require, ["invoice_date", "amount_due"])
-        .transform(normalize.normalize_currency_amounts, ["amount_paid"])
+        .transform(chain_rules, ["amount_paid"], *CURRENCY_RULES)
         .transform(normalize.fill_zero, ["amount_paid"])
-        .transform(normalize.normalize_text, ["customer_name", "status"])
+        .transform(chain_rules, ["customer_name", "status"], *TITLE_RULES)
         .transform(_with_defaults, {"status": F.lit(DEFAULT_STATUS)})
+        .transform(fence, [field.name for field in RECEIVABLES_FIELDS])
     )
 
 
@@ -81,6 +90,14 @@ def clean_ledger(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return normalize.with_net_amount(postings).select(*_line_id(lines), *by, *POSTING_COLUMNS)
 
 
+def postings_unlike(lines: DataFrame, others: DataFrame) -> DataFrame:
+    """The distinct postings of conformed lines that no posting of the other lines looks like."""
+    alike = [*(field.name for field in LEDGER_FIELDS), _TIME]
+    postings = normalize.drop_copies(read_postings(lines), alike)
+    known = read_postings(others).select(F.struct(*alike).alias("_known")).distinct()
+    return postings.join(known, F.struct(*alike) == F.col("_known"), "left_anti").drop(_TIME)
+
+
 def clean_receivables(lines: DataFrame, as_of: date | Column, by: Sequence[str] = ()) -> DataFrame:
     """Distinct invoices from conformed receivables lines, with balance and age.
 
@@ -98,8 +115,8 @@ def clean_receivables(lines: DataFrame, as_of: date | Column, by: Sequence[str]
 def _read_date_and_time(lines: DataFrame, name: str) -> DataFrame:
     return (
         lines.withColumn(_TIME, F.col(name))
-        .transform(normalize.apply_rules, [_TIME], text.strip, dates.time_of_day)
-        .transform(normalize.normalize_dates, [name])
+        .transform(chain_rules, [_TIME], text.strip, dates.time_of_day)
+        .transform(chain_rules, [name], *DATE_RULES)
     )
 
 

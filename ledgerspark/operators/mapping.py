@@ -4,6 +4,7 @@ A field takes the leftmost header that equals the user's override or, without an
 contains one of the field's keywords. One column may serve several fields.
 """
 
+import logging
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.text import quoted
 from ledgerspark.schemas import LINE_ID, MissingColumnError
 
+log = logging.getLogger(__name__)
+
 # The override that says a field has no column.
 NOT_IN_FILE = ""
 # Column that lists, on each conformed line, the fields that its file has no column for.
@@ -28,6 +31,10 @@ class Field:
     keywords: tuple[str, ...]
     required: bool = True
 
+    def candidates(self, headers: Sequence[str]) -> list[str]:
+        """The headers that contain one of the keywords, left to right."""
+        return [name for name in headers if any(word in name.lower() for word in self.keywords)]
+
 
 LEDGER_FIELDS = (
     Field("posting_date", ("date", "txn", "trans", "posting", "entry", "period")),
@@ -59,6 +66,11 @@ def same_names(fields: Sequence[Field]) -> dict[str, str]:
     return {field.name: field.name for field in fields}
 
 
+def unmatched_overrides(headers: Sequence[str], overrides: Mapping[str, str]) -> list[str]:
+    """The fields whose override names a header that is not there. Case counts."""
+    return [name for name, header in overrides.items() if header and header not in headers]
+
+
 def detect_mapping(
     headers: Sequence[str],
     fields: Sequence[Field],
@@ -77,14 +89,14 @@ def detect_mapping(
     if unknown:
         raise ValueError(f"Overrides name unknown fields: {', '.join(unknown)}")
 
-    def fits(field: Field, header: str) -> bool:
-        if overrides.get(field.name) is not None:
-            return header == overrides[field.name]
-        return any(keyword in header.lower() for keyword in field.keywords)
+    for name in unmatched_overrides(headers, overrides):
+        log.warning("No header is %r, as chosen for %s: %s", overrides[name], name, list(headers))
 
     mapping = {}
     for field in fields:
-        candidates = [header for header in headers if fits(field, header)]
+        candidates, override = field.candidates(headers), overrides.get(field.name)
+        if override is not None:
+            candidates = [header for header in headers if header == override]
         if field.required and first_column_fallback:
             candidates += headers[:1]
         if candidates:

@@ -14,6 +14,10 @@ from ledgerspark.schemas import LINE_ID, MissingColumnError
 
 Rule = Callable[[Column], Column]
 
+DATE_RULES = (text.strip, dates.parse_date)
+CURRENCY_RULES = (text.strip, amounts.currency_number, amounts.to_money)
+TITLE_RULES = (text.strip, text.title_case)
+
 
 def apply_rules(rows: DataFrame, columns: Sequence[str], *rules: Rule) -> DataFrame:
     """Pass columns through rules, one projection per rule.
@@ -22,14 +26,26 @@ def apply_rules(rows: DataFrame, columns: Sequence[str], *rules: Rule) -> DataFr
     expression, has that input computed once. For the same reason, a later filter is kept from
     being pushed through a chain of rules, where it would grow to hundreds of copies of the first.
     """
-    if len(rules) > 1:
-        rules = (*rules, _stop_pushdown)
+    return chain_rules(rows, columns, *rules, *[_stop_pushdown] * (len(rules) > 1))
+
+
+def chain_rules(rows: DataFrame, columns: Sequence[str], *rules: Rule) -> DataFrame:
+    """As :func:`apply_rules`, but letting all filters through. Follow it with :func:`fence`."""
     context = rows.sparkSession.sparkContext
     for rule in rules:
         rows = rows.withColumns({name: _expression(context, rule, name) for name in columns})
     return rows
 
 
+def fence(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Stop later filters on these computed columns here, and let those on others reach the scan.
+
+    The price is that the columns are computed even if nothing reads them.
+    """
+    others = [text.quoted(name) for name in rows.columns if name not in columns]
+    return rows.select(*others, F.inline(F.array(F.struct(*columns))))
+
+
 def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on costly computed columns without computing them twice.
 
@@ -92,7 +108,7 @@ def require(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def normalize_dates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Read text as dates, month first where both readings fit; null where no form does."""
-    return apply_rules(rows, columns, text.strip, dates.parse_date)
+    return apply_rules(rows, columns, *DATE_RULES)
 
 
 def normalize_amounts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -103,12 +119,12 @@ def normalize_amounts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def normalize_currency_amounts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Read amounts written with ``$``, ``£``, ``€`` or spaces; null where there is no number."""
-    return apply_rules(rows, columns, text.strip, amounts.currency_number, amounts.to_money)
+    return apply_rules(rows, columns, *CURRENCY_RULES)
 
 
 def normalize_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Strip and title-case text. Spellings that differ in more than that stay apart."""
-    return apply_rules(rows, columns, text.strip, text.title_case)
+    return apply_rules(rows, columns, *TITLE_RULES)
 
 
 def blank_to_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

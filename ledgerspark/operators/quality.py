@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from ledgerspark.functions import dates, text
 from ledgerspark.functions.amounts import or_zero, total
 from ledgerspark.functions.postings import STANDARD_ACCOUNTS, AccountCodes, net_flow
-from ledgerspark.operators import cleaning, mapped_cleaning, mapping, normalize
+from ledgerspark.operators import cleaning, date_repair, mapped_cleaning, mapping, normalize
 from ledgerspark.operators.skew import join_lookup
-from ledgerspark.schemas import LINE_ID, TOTAL, Book
+from ledgerspark.schemas import LEDGER, LINE_ID, TOTAL, Book
+from ledgerspark.sources.scratch import materialize
 
 # Why a line is rejected when one of its required cells cannot be read.
 _UNREADABLE = {
@@ -45,7 +46,7 @@ def ingest_profile(export: DataFrame, book: Book) -> DataFrame:
     )
 
 
-def rejected_lines(export: DataFrame, book: Book) -> DataFrame:
+def rejected_lines(export: DataFrame, book: Book, *, any_date_style: bool = False) -> DataFrame:
     """Every line that cleaning drops, with its ``reason`` and all its raw cells.
 
     ``copy_of`` names the line that a copy repeats, and ``bad_value`` shows an unreadable cell.
@@ -61,7 +62,8 @@ def rejected_lines(export: DataFrame, book: Book) -> DataFrame:
         .where("lines > 1")
         .drop("lines")
     )
-    judged = _with_fault(lines, book).select(LINE_ID, "fingerprint", "blank", "fault", "raw")
+    judged = _with_fault(lines, book, any_date_style)
+    judged = judged.select(LINE_ID, "fingerprint", "blank", "fault", "raw")
     is_copy = F.col("blank").isNull() & (F.col("first_line") < F.col(LINE_ID))
     explained = join_lookup(judged, repeated, ["fingerprint"], "left").withColumn(
         "reason", F.coalesce("blank", F.when(is_copy, "copy"), "fault.reason")
@@ -75,6 +77,20 @@ def rejected_lines(export: DataFrame, book: Book) -> DataFrame:
     )
 
 
+def gained_postings(export: DataFrame) -> DataFrame:
+    """What a fixed-header ledger gains by ``any_date_style``, with ``date_text`` and its style."""
+    lines = cleaning.distinct_lines(export, LEDGER)
+    return cleaning.to_postings(date_repair.recovered_lines(lines, "posting_date"))
+
+
+def gained_mapped_postings(lines: DataFrame) -> DataFrame:
+    """As :func:`gained_postings`, under the mapped rules: look-alikes of any posting are no gain."""
+    recovered = materialize(date_repair.recovered_lines(lines, "posting_date"))
+    restyled = date_repair.restyle_dates(recovered.withColumn("posting_date", F.col("date_text")))
+    gained = mapped_cleaning.postings_unlike(restyled, lines)
+    return gained.join(recovered.select(LINE_ID, "date_text", "date_style"), LINE_ID)
+
+
 def pooled_cells(*sources: tuple[DataFrame, Sequence[str]]) -> DataFrame:
     """The distinct stripped texts in the given columns of several exports, with ``cell_count``."""
     cells = [rows.select(F.explode(F.array(*names)).alias("cell")) for rows, names in sources]
@@ -194,7 +210,7 @@ def _blank_reason(book: Book) -> Column:
     )
 
 
-def _with_fault(lines: DataFrame, book: Book) -> DataFrame:
+def _with_fault(lines: DataFrame, book: Book, any_date_style: bool = False) -> DataFrame:
     """Add ``fault``: the reason and text of the first required cell that cannot be read."""
     faults = [
         F.when(
@@ -206,4 +222,5 @@ def _with_fault(lines: DataFrame, book: Book) -> DataFrame:
         for name in book.required
     ]
     lines = lines.withColumn("unread", F.struct(*book.required))
-    return cleaning.read_required_cells(lines, book).withColumn("fault", F.coalesce(*faults))
+    read = cleaning.read_required_cells(lines, book, any_date_style)
+    return read.withColumn("fault", F.coalesce(*faults))

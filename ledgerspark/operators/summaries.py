@@ -88,6 +88,14 @@ def has_revenue_code(categories: Categories) -> bool:
     return not categories.where(F.col("category") == "revenue").isEmpty()
 
 
+def ticked_codes(spark: SparkSession, categories: Categories) -> DataFrame:
+    """Each ``account_code`` that is ticked as revenue or as an expense, once."""
+    if isinstance(categories, AccountCodes):
+        codes = F.lit(list({*categories.revenue, *categories.expense})).cast("array<string>")
+        return spark.range(1, numPartitions=1).select(F.explode(codes).alias("account_code"))
+    return categories.select("account_code").distinct()
+
+
 def invoice_exposure(
     receivables: DataFrame, as_of: date | None = None, by: Sequence[str] = ()
 ) -> DataFrame:

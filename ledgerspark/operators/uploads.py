@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from ledgerspark.functions import records, text
 from ledgerspark.functions.amounts import or_zero
 from ledgerspark.operators import catalog, mapped_cleaning, normalize, reports, summaries
+from ledgerspark.operators.dashboard_warnings import UNMATCHED_OVERRIDE, find_warnings
+from ledgerspark.operators.date_repair import restyle_dates
 from ledgerspark.operators.mapping import (
     LEDGER_FIELDS,
     RECEIVABLES_FIELDS,
@@ -107,7 +109,9 @@ def validate_uploads(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def conform_records(uploads: DataFrame, lines: DataFrame, kind: str) -> DataFrame:
+def conform_records(
+    uploads: DataFrame, lines: DataFrame, kind: str, any_date_style: bool = False
+) -> DataFrame:
     """The usable records of one kind of file as canonical fields, still as text."""
     fields = FIELDS[kind]
     files = _with_matches(uploads.where(F.array_size(_headers(kind)) > 0), kind).select(
@@ -119,23 +123,27 @@ def conform_records(uploads: DataFrame, lines: DataFrame, kind: str) -> DataFram
     of_kind = lines.where(F.col("file_kind") == kind)
     judged = _with_verdict(join_lookup(of_kind, files, [UPLOAD]))
     unmapped = [F.when(F.isnull(field.name), field.name) for field in fields if not field.required]
-    return normalize.keep_where(judged, F.col("verdict").isin(*USABLE_VERDICTS)).select(
+    conformed = normalize.keep_where(judged, F.col("verdict").isin(*USABLE_VERDICTS)).select(
         LINE_ID,
         UPLOAD,
         "uploaded_on",
         *[_cell(F.col(field.name)).alias(field.name) for field in fields],
         F.array(*unmapped).alias(UNMAPPED),
     )
+    return restyle_dates(conformed) if any_date_style else conformed
 
 
-def clean_ledgers(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+def clean_ledgers(uploads: DataFrame, lines: DataFrame, any_date_style: bool = False) -> DataFrame:
     """The distinct postings of every upload, each read through its own mapping."""
-    return mapped_cleaning.clean_ledger(conform_records(uploads, lines, LEDGER_FILE), [UPLOAD])
+    conformed = conform_records(uploads, lines, LEDGER_FILE, any_date_style)
+    return mapped_cleaning.clean_ledger(conformed, [UPLOAD])
 
 
-def clean_receivables(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+def clean_receivables(
+    uploads: DataFrame, lines: DataFrame, any_date_style: bool = False
+) -> DataFrame:
     """The distinct invoices of every upload, aged at the day it was uploaded."""
-    conformed = conform_records(uploads, lines, RECEIVABLES_FILE)
+    conformed = conform_records(uploads, lines, RECEIVABLES_FILE, any_date_style)
     by = [UPLOAD, "uploaded_on"]
     return mapped_cleaning.clean_receivables(conformed, F.col("uploaded_on"), by).drop(
         "uploaded_on"
@@ -173,6 +181,27 @@ def upload_activity(uploads: DataFrame, ledgers: DataFrame) -> DataFrame:
     return summaries.flag_activity(ticked, F.col("is_revenue"), F.col("is_expense"))
 
 
+def upload_exposure(receivables: DataFrame) -> DataFrame:
+    """Condensed exposure of clean receivables, by upload."""
+    invoices = summaries.invoice_exposure(receivables, by=[UPLOAD])
+    return summaries.condense_exposure(invoices, [UPLOAD])
+
+
+def upload_warnings(uploads: DataFrame, activity: DataFrame, exposure: DataFrame) -> DataFrame:
+    """Why parts of each upload's dashboard are empty, and which of its choices matched nothing."""
+    codes = F.explode_outer(F.array_union("revenue_codes", "expense_codes")).alias("account_code")
+    unmatched = [
+        F.when((choice != "") & (F.array_position(_headers(kind), choice) == 0), field.name)
+        for kind, fields in FIELDS.items()
+        for field in fields
+        for choice in [_override(kind, field)]
+    ]
+    subjects = F.explode(F.array_compact(F.array(*unmatched))).alias("subject")
+    overrides = uploads.select(UPLOAD, F.lit(UNMATCHED_OVERRIDE).alias("warning"), subjects)
+    found = find_warnings(activity, exposure, uploads.select(UPLOAD, codes), [UPLOAD])
+    return found.unionByName(overrides)
+
+
 def monthly_trends(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """Revenue, its change, cash flow and the strict rolling average, by upload and month."""
     accepted = uploads.where(can_process())

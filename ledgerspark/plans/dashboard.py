@@ -1,8 +1,9 @@
 """The dashboard: six reports and the headline figures, from clean files or any system's exports.
 
-Inside the output folder, each report and ``headline`` is a CSV folder under ``reports/``.
+Inside the output folder, ``reports/`` has a CSV folder for each report, ``headline`` and ``warnings``.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -13,16 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerspark.functions import text
 from ledgerspark.functions.postings import STANDARD_ACCOUNTS
 from ledgerspark.operators import kpis, reports, summaries
+from ledgerspark.operators.dashboard_warnings import EXPLANATIONS, firm_warnings
 from ledgerspark.operators.summaries import Categories
 from ledgerspark.plans.running import run_together
 from ledgerspark.schemas import LEDGER, RECEIVABLES
 from ledgerspark.sources import csv_files
 from ledgerspark.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 HEADLINE = "headline"
+WARNINGS = "warnings"
 
-_REPORTED_LEDGER_COLUMNS = ("posting_date", "account_code", "account_name", "debit", "credit")
-_REPORTED_INVOICE_COLUMNS = ("invoice_date", "customer_name", "amount_due", "amount_paid", "status")
+# The columns that reports need.
+_LEDGER_COLUMNS = ("posting_date", "account_code", "account_name", "debit", "credit")
+_INVOICE_COLUMNS = ("invoice_date", "customer_name", "amount_due", "amount_paid", "status")
 
 
 @dataclass(frozen=True)
@@ -34,6 +40,7 @@ class Dashboard:
 
     activity: DataFrame
     exposure: DataFrame
+    categories: Categories
     strict: bool = True
 
     @cached_property
@@ -46,9 +53,16 @@ class Dashboard:
         """One row of headline figures, with row counts and the ledger's date range."""
         return kpis.headline_figures(self.activity, self.exposure)
 
-    def publish(self, output: str) -> dict[str, DataFrame]:
-        """Overwrite the CSVs of the reports and of ``headline``, and return them as written."""
-        return write_reports({**self.reports, HEADLINE: self.headline}, output)
+    def publish(self, output: str, unmatched_overrides: Sequence[str] = ()) -> dict[str, DataFrame]:
+        """Overwrite all CSVs and return them as written. The first warnings are also logged."""
+        ticks = summaries.ticked_codes(self.activity.sparkSession, self.categories)
+        warnings = firm_warnings(self.activity, self.exposure, ticks, unmatched_overrides)
+        tables = {WARNINGS: warnings, **self.reports, HEADLINE: self.headline}
+        written = write_reports(tables, output)
+        first = written[WARNINGS].orderBy("warning", "subject").take(reports.PREVIEW_ROWS)
+        for warning, subject in first:
+            log.warning("%s: %s", warning, EXPLANATIONS[warning].format(subject))
+        return written
 
 
 def build_dashboard(
@@ -68,7 +82,8 @@ def build_dashboard(
         summaries.categorize(activity, categories),
         summaries.condense_exposure(summaries.invoice_exposure(receivables, as_of)),
     ]
-    return Dashboard(*run_together(spark, [partial(materialize, view) for view in views]), strict)
+    condensed = run_together(spark, [partial(materialize, view) for view in views])
+    return Dashboard(*condensed, categories, strict)
 
 
 def write_reports(
@@ -100,7 +115,10 @@ def refresh_dashboard(
 
     The files are only read. Apart from stripping account codes, nothing is cleaned again.
     """
-    ledger = csv_files.read_clean(spark, ledger_path, LEDGER, _REPORTED_LEDGER_COLUMNS)
+    reads = [
+        partial(csv_files.read_clean, spark, ledger_path, LEDGER, _LEDGER_COLUMNS),
+        partial(csv_files.read_clean, spark, receivables_path, RECEIVABLES, _INVOICE_COLUMNS),
+    ]
+    ledger, invoices = run_together(spark, reads)
     ledger = ledger.withColumn("account_code", text.strip("account_code"))
-    invoices = csv_files.read_clean(spark, receivables_path, RECEIVABLES, _REPORTED_INVOICE_COLUMNS)
     return build_dashboard(ledger, invoices, categories, as_of).publish(output)

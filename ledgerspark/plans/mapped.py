@@ -2,8 +2,9 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,11 @@ from pyspark.sql import functions as F
 from ledgerspark.operators import mapped_cleaning, mapping, summaries
 from ledgerspark.operators.date_repair import restyle_dates
 from ledgerspark.operators.mapping import LEDGER_FIELDS, RECEIVABLES_FIELDS
-from ledgerspark.plans.dashboard import HEADLINE, build_dashboard
-from ledgerspark.sources import csv_files
+from ledgerspark.plans.batch import malformed_folder
+from ledgerspark.plans.dashboard import HEADLINE, WARNINGS, build_dashboard
+from ledgerspark.plans.running import run_together
+from ledgerspark.schemas import LEDGER, LINE_ID, RECEIVABLES
+from ledgerspark.sources.csv_files import Scan, scan_export
 from ledgerspark.sources.scratch import materialize_and_measure
 
 log = logging.getLogger(__name__)
@@ -29,7 +33,7 @@ class Export:
     Attributes:
         source: Path of the CSV files, or a frame of text cells.
         overrides: The header to use for a field; ``NOT_IN_FILE`` leaves an optional one unmapped.
-        multiline: Whether quoted cells in the files may hold line breaks.
+        order_column: The header under which the files give their load order, if they do.
         first_column_fallback: Whether a required field without a match takes the first column,
             instead of failing the job.
         any_date_style: Whether dates outside the standard forms are read too.
@@ -37,18 +41,19 @@ class Export:
 
     source: str | DataFrame
     overrides: Mapping[str, str] = field(default_factory=dict)
-    multiline: bool = True
+    order_column: str | None = None
     first_column_fallback: bool = False
     any_date_style: bool = False
 
 
 @dataclass(frozen=True)
 class ExportSize:
-    """The size of an export before and after cleaning."""
+    """The size of an export before and after cleaning. The raw rows include those quarantined."""
 
     raw_rows: int
     raw_columns: int
     clean_rows: int
+    quarantined: int = 0
 
 
 @dataclass(frozen=True)
@@ -61,24 +66,30 @@ class CleanExport:
 
 @dataclass(frozen=True)
 class MappedDashboard:
-    """The published reports, the headline figures with the date range, and the exports' sizes."""
+    """The published reports, headline figures and warnings, and the exports' sizes."""
 
     reports: dict[str, DataFrame]
     headline: DataFrame
+    warnings: DataFrame
     ledger_size: ExportSize
     receivables_size: ExportSize | None
 
 
-def clean_ledger_export(spark: SparkSession, export: Export) -> CleanExport:
-    """Map and clean a ledger export."""
-    raw, lines = _conform(spark, export, LEDGER_FIELDS)
-    return _compute(raw, mapped_cleaning.clean_ledger(lines))
+def clean_ledger_export(
+    spark: SparkSession, export: Export, quarantine: str | None = None
+) -> CleanExport:
+    """Map and clean a ledger export. Without a quarantine folder, a malformed record fails it."""
+    scan = _scan(spark, export, quarantine)
+    return _compute(scan, mapped_cleaning.clean_ledger(_conform(scan, export, LEDGER_FIELDS)))
 
 
-def clean_receivables_export(spark: SparkSession, export: Export, as_of: date) -> CleanExport:
-    """Map and clean a receivables export, aging its invoices at ``as_of``."""
-    raw, lines = _conform(spark, export, RECEIVABLES_FIELDS)
-    return _compute(raw, mapped_cleaning.clean_receivables(lines, as_of))
+def clean_receivables_export(
+    spark: SparkSession, export: Export, as_of: date, quarantine: str | None = None
+) -> CleanExport:
+    """As :func:`clean_ledger_export`, for receivables, whose invoices are aged at ``as_of``."""
+    scan = _scan(spark, export, quarantine)
+    lines = _conform(scan, export, RECEIVABLES_FIELDS)
+    return _compute(scan, mapped_cleaning.clean_receivables(lines, as_of))
 
 
 def run_mapped(
@@ -93,7 +104,8 @@ def run_mapped(
 ) -> MappedDashboard:
     """Publish the dashboard of a ledger export and, optionally, a receivables export.
 
-    Each export is cleaned once for all reports, and its clean rows are never stored.
+    Each export is cleaned once for all reports, and its clean rows are never stored. Malformed
+    records are quarantined under ``malformed/``.
 
     Raises:
         NoRevenueCodeError: Before any export is read, if no revenue account is ticked and
@@ -102,46 +114,54 @@ def run_mapped(
     """
     if require_revenue and not summaries.has_revenue_code(categories):
         raise NoRevenueCodeError("Tick at least one revenue account")
-    raw_postings, lines = _conform(spark, ledger, LEDGER_FIELDS)
-    postings = mapped_cleaning.clean_ledger(lines)
-    raw_invoices = invoices = None
+    given = [(ledger, LEDGER), (receivables, RECEIVABLES)] if receivables else [(ledger, LEDGER)]
+    reads = [partial(_scan, spark, export, malformed_folder(output, book)) for export, book in given]
+    scans = run_together(spark, reads)
+    postings, invoices = mapped_cleaning.clean_ledger(_conform(scans[0], ledger, LEDGER_FIELDS)), None
     if receivables:
-        raw_invoices, lines = _conform(spark, receivables, RECEIVABLES_FIELDS)
+        lines = _conform(scans[1], receivables, RECEIVABLES_FIELDS)
         invoices = mapped_cleaning.clean_receivables(lines, as_of)
-
-    reports = build_dashboard(postings, invoices, categories, as_of).publish(output)
-    headline = reports.pop(HEADLINE)
+    unmatched = [
+        name
+        for (export, _), scan in zip(given, scans, strict=True)
+        for name in mapping.unmatched_overrides(mapping.headers_of(scan.rows), export.overrides)
+    ]
+
+    reports = build_dashboard(postings, invoices, categories, as_of).publish(output, unmatched)
+    headline, warnings = reports.pop(HEADLINE), reports.pop(WARNINGS)
     figures = headline.first()
     log.info("Postings run from %s to %s", figures.min_date, figures.max_date)
     return MappedDashboard(
         reports,
         headline,
-        _size(raw_postings, figures.posting_count),
-        _size(raw_invoices, figures.invoice_count) if receivables else None,
+        warnings,
+        _size(scans[0], figures.posting_count),
+        _size(scans[1], figures.invoice_count) if receivables else None,
     )
 
 
-def _conform(
-    spark: SparkSession, export: Export, fields: Sequence[mapping.Field]
-) -> tuple[DataFrame, DataFrame]:
-    """The export's raw cells, and its lines under the canonical field names."""
-    raw = export.source
-    if isinstance(raw, str):
-        raw = csv_files.read_any_export(spark, raw, multiline=export.multiline)
+def _scan(spark: SparkSession, export: Export, quarantine: str | None) -> Scan:
+    if not isinstance(export.source, str):
+        return Scan(export.source, export.source.count(), quarantined=0)
+    scan = scan_export(spark, export.source, order_column=export.order_column, quarantine=quarantine)
+    return scan if export.order_column else replace(scan, rows=scan.rows.drop(LINE_ID))
+
+
+def _conform(scan: Scan, export: Export, fields: Sequence[mapping.Field]) -> DataFrame:
+    """The export's lines under the canonical field names."""
     lines = mapping.conform(
-        raw, fields, export.overrides, first_column_fallback=export.first_column_fallback
+        scan.rows, fields, export.overrides, first_column_fallback=export.first_column_fallback
     )
-    if export.any_date_style:
-        lines = restyle_dates(lines, [name for name in lines.columns if name.endswith("_date")])
-    return raw, lines
+    return restyle_dates(lines) if export.any_date_style else lines
 
 
-def _compute(raw: DataFrame, rows: DataFrame) -> CleanExport:
+def _compute(scan: Scan, rows: DataFrame) -> CleanExport:
     clean, count = materialize_and_measure(rows, F.count("*"))
-    return CleanExport(clean, _size(raw, count))
+    return CleanExport(clean, _size(scan, count))
 
 
-def _size(raw: DataFrame, clean_rows: int) -> ExportSize:
-    size = ExportSize(raw.count(), len(mapping.headers_of(raw)), clean_rows)
+def _size(scan: Scan, clean_rows: int) -> ExportSize:
+    columns = len(mapping.headers_of(scan.rows))
+    size = ExportSize(scan.records, columns, clean_rows, scan.quarantined)
     log.info("Cleaned %s", size)
     return size

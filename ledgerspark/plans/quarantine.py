@@ -12,19 +12,24 @@ from ledgerspark.schemas import LINE_ID, Book
 
 
 def quarantine_exports(
-    spark: SparkSession, exports: Mapping[str, tuple[DataFrame, Book]], output: str
+    spark: SparkSession,
+    exports: Mapping[str, tuple[DataFrame, Book]],
+    output: str,
+    *,
+    any_date_style: bool = False,
 ) -> DataFrame:
     """Write rejected lines, raw cells and all, to ``quarantine/dataset=…/reason=…``.
 
     Args:
         exports: Each export and its book, by dataset name.
+        any_date_style: Whether cleaning reads dates outside the standard forms too.
 
     Returns one row per rejected line, without the cells.
     """
 
     def set_aside(dataset: str, export: DataFrame, book: Book) -> DataFrame:
         folder = f"{output}/quarantine/dataset={dataset}"
-        rejected = rejected_lines(export, book)
+        rejected = rejected_lines(export, book, any_date_style=any_date_style)
         rejected.write.parquet(folder, mode="overwrite", partitionBy="reason")
         written = spark.read.schema(rejected.schema).parquet(folder)
         return written.select(

@@ -1,16 +1,17 @@
 """Jobs over all firms' uploads: canonical tables, a quarantine and a dashboard for each."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.operators import kpis, reports, summaries
+from ledgerspark.operators import kpis, reports
 from ledgerspark.operators import uploads as operators
 from ledgerspark.operators.normalize import keep_where
 from ledgerspark.operators.skew import join_lookup
 from ledgerspark.operators.uploads import UPLOAD
-from ledgerspark.plans.dashboard import HEADLINE, write_reports
+from ledgerspark.plans.dashboard import HEADLINE, WARNINGS, write_reports
 from ledgerspark.plans.running import run_together
 from ledgerspark.sources.scratch import materialize
 from ledgerspark.sources.versions import VersionedTable
@@ -58,11 +59,12 @@ class UploadTable:
 
 @dataclass(frozen=True)
 class UploadDashboards:
-    """The published reports and headline figures, keyed by upload, and the uploads refused."""
+    """The published reports, headline figures and warnings by upload, and the uploads refused."""
 
     reports: dict[str, DataFrame]
     headline: DataFrame
     refused: DataFrame
+    warnings: DataFrame
 
 
 def split_records(uploads: DataFrame, lines: DataFrame, output: str) -> DataFrame:
@@ -89,30 +91,34 @@ def refresh_receivables(uploads: DataFrame, lines: DataFrame, output: str) -> Da
     return table.read()
 
 
-def publish_dashboards(uploads: DataFrame, lines: DataFrame, output: str) -> UploadDashboards:
-    """Write the six reports and headline figures of every upload, under ``reports/``.
+def condense_uploads(
+    uploads: DataFrame, lines: DataFrame, any_date_style: bool = False
+) -> list[DataFrame]:
+    """The activity and the exposure of all uploads, each cleaned and condensed once."""
+    views = [
+        operators.upload_activity(uploads, operators.clean_ledgers(uploads, lines, any_date_style)),
+        operators.upload_exposure(operators.clean_receivables(uploads, lines, any_date_style)),
+    ]
+    return run_together(uploads.sparkSession, [partial(materialize, view) for view in views])
+
+
+def publish_dashboards(
+    uploads: DataFrame, lines: DataFrame, output: str, *, any_date_style: bool = False
+) -> UploadDashboards:
+    """Write the six reports, headline figures and warnings of every upload, under ``reports/``.
 
     Uploads without a revenue code are listed in ``refused_uploads`` instead. Bad records and
     cells are dropped or read as null, never raised, so no upload can stop another.
     """
     by = [UPLOAD]
     accepted = uploads.where(operators.can_process())
-
-    def condense_ledgers() -> DataFrame:
-        postings = operators.clean_ledgers(accepted, lines)
-        return materialize(operators.upload_activity(accepted, postings))
-
-    def condense_receivables() -> DataFrame:
-        invoices = summaries.invoice_exposure(operators.clean_receivables(accepted, lines), by=by)
-        return materialize(summaries.condense_exposure(invoices, by))
-
-    spark = uploads.sparkSession
-    activity, exposure = run_together(spark, [condense_ledgers, condense_receivables])
+    activity, exposure = condense_uploads(accepted, lines, any_date_style)
     tables = reports.all_reports(activity, exposure, by, strict=True)
     tables[HEADLINE] = kpis.headline_figures(activity, exposure, accepted.select(UPLOAD))
+    tables[WARNINGS] = operators.upload_warnings(accepted, activity, exposure)
     tables[REFUSED] = uploads.where(~operators.can_process()).select(
         UPLOAD, F.lit("no revenue code").alias("reason")
     )
     written = write_reports(tables, output, by)
-    headline, refused = written.pop(HEADLINE), written.pop(REFUSED)
-    return UploadDashboards(written, headline, refused)
+    headline, refused, warnings = map(written.pop, (HEADLINE, REFUSED, WARNINGS))
+    return UploadDashboards(written, headline, refused, warnings)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.operators import catalog, mapped_cleaning, mapping, reports, summaries
 from ledgerspark.operators.mapping import LEDGER_FIELDS, NOT_IN_FILE, RECEIVABLES_FIELDS, UNMAPPED
+from ledgerspark.operators.mapping_review import review_mapping
 from ledgerspark.operators.ordering import with_row_ids
 from ledgerspark.plans.mapped import Export, run_mapped
 from ledgerspark.queries.defaults import DEBTORS_OVERRIDES, NOMINAL_OVERRIDES, YEAR_END
@@ -36,6 +37,19 @@ def aging_with_default_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.ar_aging(summaries.invoice_exposure(invoices)).drop("bucket_order")
 
 
+def review_column_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both exports' mappings: what keywords propose, what is used, and how well the cells read."""
+    choices = {
+        "nominal_export": (LEDGER_FIELDS, NOMINAL_OVERRIDES),
+        "debtors_export": (RECEIVABLES_FIELDS, DEBTORS_OVERRIDES),
+    }
+    ledger, receivables = (
+        review_mapping(name, read_dataset(spark, data_dir, name), *choice)
+        for name, choice in choices.items()
+    )
+    return ledger.unionByName(receivables)
+
+
 def account_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account code of the raw ledger with its label, numbered in code order."""
     accounts = catalog.account_catalog(conform_ledger(spark, data_dir)).drop("record_count")

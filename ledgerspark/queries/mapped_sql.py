@@ -110,3 +110,38 @@ FROM ({catalog(CONFORM_LEDGER)})
 """
 
 DISTINCT_ACCOUNT_CODES = f"SELECT account_code FROM ({catalog(CONFORM_LEDGER)}) ORDER BY ALL"
+
+_NO_DATE = f"{moment('cell')} IS NULL"
+_NO_AMOUNT = f"{currency_amount('cell')} IS NULL AND cell <> '0'"
+# Each field's candidates and the header used, worked out by hand, and when a cell is unreadable.
+_REVIEWED = {
+    "nominal_export": [
+        ("posting_date", ["entry_date"], "entry_date", _NO_DATE),
+        ("account_code", ["nominal_code"], "nominal_code", "false"),
+        ("debit", ["charge_value"], "charge_value", _NO_AMOUNT),
+        ("credit", ["receipt_value"], "receipt_value", _NO_AMOUNT),
+        ("account_name", [], "nominal_name", "false"),
+        ("department", ["branch"], "branch", "false"),
+    ],
+    "debtors_export": [
+        ("invoice_date", ["maturity_date", "issue_date"], "issue_date", _NO_DATE),
+        ("customer_name", ["party_name"], "party_name", "false"),
+        ("amount_due", ["gross_value"], "gross_value", _NO_AMOUNT),
+        ("amount_paid", ["settled_value"], "settled_value", _NO_AMOUNT),
+        ("status", ["stage"], "stage", "false"),
+    ],
+}
+REVIEW_COLUMN_MAPPINGS = " UNION ALL ".join(
+    f"""
+    SELECT '{dataset}' AS dataset, '{field}' AS field, {candidates}::VARCHAR[] AS candidates,
+           '{header}' AS header, '{"keyword" if candidates == [header] else "override"}' AS matched_by,
+           coalesce(sum(cells), 0)::BIGINT AS filled_cells,
+           coalesce(sum(cells) FILTER (unreadable), 0)::BIGINT AS unreadable_cells,
+           first(cell ORDER BY cells DESC, cell) FILTER (unreadable) AS commonest_unreadable
+    FROM (
+        SELECT cell, {unreadable} AS unreadable, count(*) AS cells
+        FROM (SELECT {strip(present(header))} AS cell FROM {dataset})
+        WHERE cell <> '' GROUP BY ALL)"""
+    for dataset, fields in _REVIEWED.items()
+    for field, candidates, header, unreadable in fields
+)

@@ -6,9 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.operators import cleaning, date_repair, mapped_cleaning, mapping, quality
-from ledgerspark.operators.amount_repair import misread_amounts
-from ledgerspark.operators.normalize import normalize_amounts, normalize_currency_amounts
+from ledgerspark.operators import amount_repair, cleaning, date_repair, mapping, quality
 from ledgerspark.plans.quarantine import quarantine_exports
 from ledgerspark.queries.defaults import NOMINAL_OVERRIDES
 from ledgerspark.schemas import LEDGER, LINE_ID, RECEIVABLES, Book
@@ -65,38 +63,36 @@ def ambiguous_date_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The postings of both ledgers that are won back by reading dates in any common style."""
-    nominal = read_dataset(spark, data_dir, "nominal_export")
-    ledgers = {
-        "gl_export": (read_dataset(spark, data_dir, "gl_export"), cleaning.to_postings),
-        "nominal_export": (
-            mapping.conform(nominal, mapping.LEDGER_FIELDS, NOMINAL_OVERRIDES),
-            mapped_cleaning.read_postings,
-        ),
-    }
+    """The postings that the ledgers gain if dates in any common style are read; copies once."""
     shown = [LINE_ID, "date_text", "date_style", "posting_date", "account_code", "debit", "credit"]
-    return _by_dataset(
-        {
-            name: to_postings(date_repair.recovered_lines(lines, "posting_date")).select(*shown)
-            for name, (lines, to_postings) in ledgers.items()
-        }
-    )
+    gained = {
+        "gl_export": quality.gained_postings(read_dataset(spark, data_dir, "gl_export")),
+        "nominal_export": quality.gained_mapped_postings(_nominal_lines(spark, data_dir)),
+    }
+    return _by_dataset({name: postings.select(*shown) for name, postings in gained.items()})
+
+
+def clean_manual_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postings of a ledger kept by hand, whose dates are typed in any common style."""
+    export = read_dataset(spark, data_dir, "manual_export")
+    return cleaning.clean_ledger(export, any_date_style=True)
 
 
 def misread_ledger_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Debits and credits that cleaning books wrongly, such as (500), with the amount meant."""
-    sides = ["debit", "credit"]
-    fixed = read_for_parsing(spark, data_dir, "gl_export")
-    nominal = read_dataset(spark, data_dir, "nominal_export")
-    mapped = mapping.conform(nominal, mapping.LEDGER_FIELDS)
     return _by_dataset(
         {
-            "gl_export": misread_amounts(fixed, sides, normalize_amounts),
-            "nominal_export": misread_amounts(mapped, sides, normalize_currency_amounts),
+            "gl_export": amount_repair.misbooked(read_dataset(spark, data_dir, "gl_export")),
+            "nominal_export": amount_repair.misbooked_mapped(_nominal_lines(spark, data_dir)),
         }
     )
 
 
+def _nominal_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    nominal = read_dataset(spark, data_dir, "nominal_export")
+    return mapping.conform(nominal, mapping.LEDGER_FIELDS, NOMINAL_OVERRIDES)
+
+
 def _exports(spark: SparkSession, data_dir: str) -> dict[str, tuple[DataFrame, Book]]:
     books = {"gl_export": LEDGER, "ar_export": RECEIVABLES}
     return {name: (read_dataset(spark, data_dir, name), book) for name, book in books.items()}

@@ -1,6 +1,10 @@
 """DuckDB statements of what the queries in ``quality`` return."""
 
-from ledgerspark.queries.mapped_sql import MERGE_LOOK_ALIKE_POSTINGS
+from ledgerspark.queries.mapped_sql import (
+    CONFORM_LEDGER,
+    MERGE_LOOK_ALIKE_POSTINGS,
+    mapped_postings,
+)
 from ledgerspark.queries.terms_sql import (
     CLEAN_POSTINGS,
     DATE_FORMS,
@@ -154,11 +158,12 @@ FROM dated ASOF LEFT JOIN anchors ON dated.number >= anchors.number
 WHERE ambiguous
 """
 
+_BOOKED = {"gl_export": CLEAN_POSTINGS, "nominal_export": mapped_postings(CONFORM_LEDGER)}
 _LEDGER_AMOUNTS = " UNION ALL ".join(
     f"""
     SELECT '{dataset}' AS dataset, line_id, '{field}' AS field, {cell} AS amount_text,
            coalesce({read(cell)}, 0) AS booked_amount
-    FROM {dataset}"""
+    FROM {dataset} SEMI JOIN ({_BOOKED[dataset]}) USING (line_id)"""
     for dataset, field, cell, read in [
         ("gl_export", "debit", "debit", plain_amount),
         ("gl_export", "credit", "credit", plain_amount),

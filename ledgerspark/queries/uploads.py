@@ -54,6 +54,13 @@ def upload_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.headline.drop("min_date", "max_date")
 
 
+def upload_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why parts of each processed upload's dashboard are empty, and what choices matched nothing."""
+    files, lines = _uploads_and_lines(spark, data_dir)
+    accepted = files.where(uploads.can_process())
+    return uploads.upload_warnings(accepted, *jobs.condense_uploads(accepted, lines))
+
+
 def upload_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's monthly revenue, variance, cash flow and rolling average."""
     return uploads.monthly_trends(*_uploads_and_lines(spark, data_dir))

@@ -199,3 +199,31 @@ SELECT upload_id, account_code, account_name, record_count,
        greatest(revenue, expense) AS uploads_ticking, uploads_with_account
 FROM votes WHERE uploads_ticking >= 3 AND uploads_ticking > uploads_with_account / 2
 """
+
+_UNMATCHED_OVERRIDES = " UNION ALL ".join(
+    f"""
+    SELECT upload_id, 'unmatched_override', '{field}' FROM accepted
+    WHERE {kind}_overrides.{field} <> ''
+      AND NOT list_contains({kind}_headers, {kind}_overrides.{field})"""
+    for kind, fields in _FIELDS.items()
+    for field in fields
+)
+UPLOAD_WARNINGS = f"""
+WITH accepted AS (SELECT * FROM uploads WHERE {_ACCEPTED}),
+postings AS MATERIALIZED ({CLEAN_UPLOADED_LEDGERS}),
+ledgers AS (
+    SELECT upload_id,
+           count(DISTINCT {MONTH})
+               FILTER (credit > 0 AND list_contains(revenue_codes, account_code)) AS months,
+           count(*) FILTER (debit > 0 AND list_contains(expense_codes, account_code)) AS expenses
+    FROM accepted LEFT JOIN postings USING (upload_id) GROUP BY ALL)
+SELECT upload_id, 'no_revenue' AS warning, NULL::VARCHAR AS subject FROM ledgers WHERE months = 0
+UNION ALL SELECT upload_id, 'no_variance', NULL FROM ledgers WHERE months <= 1
+UNION ALL SELECT upload_id, 'no_expenses', NULL FROM ledgers WHERE expenses = 0
+UNION ALL SELECT upload_id, 'no_open_invoices', NULL FROM accepted
+    ANTI JOIN (SELECT * FROM ({CLEAN_UPLOADED_RECEIVABLES}) WHERE {IS_OPEN}) USING (upload_id)
+UNION ALL SELECT DISTINCT upload_id, 'unused_code', account_code
+    FROM (SELECT upload_id, unnest(revenue_codes || expense_codes) AS account_code FROM accepted)
+    ANTI JOIN postings USING (upload_id, account_code) WHERE account_code IS NOT NULL
+UNION ALL {_UNMATCHED_OVERRIDES}
+"""

@@ -57,12 +57,18 @@ def test_free_form_dates_are_recovered_and_standard_ones_left_alone(spark):
         "2024-05-03T17:45:00.123+02:00",
         "5/3/2024 at 5:45 PM",
         "20240503 17:45",
+        "20240503T101500",
+        "3 May 2024 10:15 EST",
+        "Fri, 3 May 24, 10:15PMCEST",
     ]
-    untouched = ["5/3/2024", "31st of April 2024", "13.13.24", "Mayhem 3 2024", "####", "7", None]
+    untouched = ["5/3/2024", "31st of April 2024", "13.13.24", "5.3.24 25:00"]
+    untouched += ["Mayhem 3 2024", "####", "7", None]
     cases = {
         **dict.fromkeys(third_of_may, "2024-05-03"),
         **{cell: cell for cell in untouched},
         "25.12.99": "1999-12-25",
+        "1.2.74": "2074-01-02",
+        "1.2.75": "1975-01-02",
         "Sept. 9, 2024": "2024-09-09",
         "45415": "45415",
     }

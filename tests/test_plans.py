@@ -70,6 +70,12 @@ def test_a_filter_on_clean_columns_does_not_repeat_the_cleaning(spark, small_dat
         assert plan_of(clean.where(wanted)).count("RLIKE") == plan_of(clean).count("RLIKE")
 
 
+def test_a_filter_on_the_upload_reaches_the_scan(spark, small_data):
+    files, lines = (read_dataset(spark, small_data, name) for name in ("uploads", "upload_lines"))
+    for clean in (uploads.clean_ledgers, uploads.clean_receivables):
+        assert "EqualTo(upload_id,5)" in plan_of(clean(files, lines).where("upload_id = 5"))
+
+
 def test_unused_columns_are_not_cleaned(spark, small_data):
     clean = cleaning.clean_ledger(read_dataset(spark, small_data, "gl_export"))
     assert "initcap" not in plan_of(clean.select("posting_date", "net_amount"))

@@ -21,9 +21,14 @@ EXACT = [name for name in QUERIES if statement(name)]
 OTHERS = [name for name in QUERIES if name not in EXACT]
 
 
-def test_only_estimates_and_fuzzy_matches_lack_a_statement():
+def test_only_estimates_parsers_and_fuzzy_matches_lack_a_statement():
     outside_estimates = {name for name in OTHERS if "estimates" not in QUERIES[name].__module__}
-    assert outside_estimates == {"parse_free_form_dates", "customer_identity_groups"}
+    assert outside_estimates == {
+        "clean_manual_ledger",
+        "customer_identity_groups",
+        "large_csv_export",
+        "parse_free_form_dates",
+    }
 
 
 def test_the_guide_lists_every_query():

@@ -2,9 +2,9 @@
 
 from decimal import Decimal
 
-from ledgerspark.operators import normalize, upload_review
+from ledgerspark.operators import amount_repair, mapping, normalize, quality, upload_review
 from ledgerspark.operators.amount_repair import misread_amounts
-from tests.helpers import frame
+from tests.helpers import frame, values
 
 HEADERS = ["Date", "Code", "Account Name", "Debit", "Credit"]
 
@@ -39,6 +39,44 @@ def test_only_amounts_with_a_clear_other_meaning_are_misread(spark):
     assert {row.amount_text: row[3:] for row in rows} == misread
 
 
+def ledger_lines(spark, *cells):
+    """Both kinds of export with the same (date, code, debit), numbered from 1."""
+    rows = [
+        {"line_id": number, "posting_date": day, "account_code": code, "debit": debit}
+        for number, (day, code, debit) in enumerate(cells, start=1)
+    ]
+    export, fields = frame(spark, "gl_export", rows), mapping.LEDGER_FIELDS
+    return export, mapping.map_columns(export, fields, mapping.same_names(fields))
+
+
+def test_only_lines_that_are_booked_have_a_misread_amount(spark):
+    export, conformed = ledger_lines(
+        spark,
+        ("2024-05-03", "4000", "(5)"),
+        ("2024-05-03", "4000", "(5)"),
+        ("never", "4000", "(6)"),
+        ("2024-05-03", "misc", "(7)"),
+        ("May 3, 2024", "4000", "(5)"),
+    )
+    assert values(amount_repair.misbooked(export), "line_id", "line_id") == [1, 5]
+    assert values(amount_repair.misbooked_mapped(conformed), "line_id", "line_id") == [1, 4]
+
+
+def test_a_recovered_posting_counts_once(spark):
+    export, conformed = ledger_lines(
+        spark,
+        ("3rd May 2024", "4000", "5"),
+        ("3rd May 2024", "4000", "5"),
+        ("2024.05.03", "4000", "5"),
+        ("3 May 2024 10:15 EST", "4000", "5"),
+        ("20240503T101500", "4000", "5"),
+        ("4th May 2024", "4000", "5"),
+        ("2024-05-04", "4000", "5"),
+    )
+    assert values(quality.gained_postings(export), "line_id", "line_id") == [1, 3, 4, 5, 6]
+    assert values(quality.gained_mapped_postings(conformed), "line_id", "line_id") == [1, 4]
+
+
 def test_date_order_follows_the_dates_with_one_reading(spark):
     files = [
         ["25/12/2024", "01/05/2024", "02/05/2024"],
