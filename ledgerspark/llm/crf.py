@@ -88,7 +88,8 @@ def _pass_messages(
                 np.add.at(row, ends.ravel(), arriving[label].ravel())
         beliefs = heard
     pairs = zip(graph.edges, messages, strict=True)
-    return _softmax(beliefs), [_softmax(beliefs.take(ends, 1) - arriving) for ends, arriving in pairs]
+    cavities = [_softmax(beliefs.take(ends, axis=1) - arriving) for ends, arriving in pairs]
+    return _softmax(beliefs), cavities
 
 
 def _expected_counts(

@@ -62,7 +62,8 @@ def find_contamination(
         benchmark: ``item_id`` and ``text``.
     """
     keys = materialize(docs.select("doc_id", text_key().alias("text_key")))
-    return join_lookup(keys, _contaminated_texts(docs, benchmark, rules), ["text_key"], "left").select(
+    found = _contaminated_texts(docs, benchmark, rules)
+    return join_lookup(keys, found, ["text_key"], "left").select(
         "doc_id",
         F.isnotnull("matched_tokens").alias("contaminated"),
         "item_id",
@@ -161,7 +162,9 @@ def _passages(hits: DataFrame, window: int) -> DataFrame:
     aligned = F.transform(
         "item_slots",
         lambda old, at: F.struct(
-            (F.col("item_position") + at).alias("at"), old.alias("old"), F.get("slots", at).alias("new")
+            (F.col("item_position") + at).alias("at"),
+            old.alias("old"),
+            F.get("slots", at).alias("new"),
         ),
     )
     passages = (

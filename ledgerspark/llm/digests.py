@@ -45,7 +45,8 @@ _PADDING = 0xFF
 # can be carried from window to window without drift. These are its steps from c to c + 1.
 _FRACTION_BITS = 8
 _TERMS = np.arange(WINDOW_BYTES + 1) * np.log2(np.arange(WINDOW_BYTES + 1).clip(1))
-_STEPS = np.diff(np.rint(_TERMS / _TERMS[-1] * (ENTROPY_CLASSES - 1 << _FRACTION_BITS))).astype(np.int32)
+_LARGEST_SUM = (ENTROPY_CLASSES - 1) << _FRACTION_BITS
+_STEPS = np.diff(np.rint(_TERMS / _TERMS[-1] * _LARGEST_SUM)).astype(np.int32)
 
 
 def learn_rarity(docs: DataFrame) -> np.ndarray:
@@ -152,19 +153,25 @@ def _digests(texts: pa.Array, ranks: np.ndarray) -> pa.Array:
 
 
 def _likeness(one: bytes, other: bytes) -> float:
-    ours, theirs = (np.frombuffer(d, np.uint64).reshape(-1, FILTER_BITS // 64) for d in (one, other))
+    ours, theirs = _filters(one), _filters(other)
     our_bits, their_bits = _set_bits(ours), _set_bits(theirs)
     our_best, their_best = np.zeros(len(ours)), np.zeros(len(theirs))
     at_a_time = max(1, _FILTER_PAIRS_AT_A_TIME // len(theirs))
     for first in range(0, len(ours), at_a_time):
         part = slice(first, first + at_a_time)
         by_chance = np.outer(our_bits[part], their_bits)
-        at_most = np.sqrt(by_chance * np.outer(FILTER_BITS - our_bits[part], FILTER_BITS - their_bits))
+        unset = np.outer(FILTER_BITS - our_bits[part], FILTER_BITS - their_bits)
+        at_most = np.sqrt(by_chance * unset)
         overlap = (FILTER_BITS * _set_bits(ours[part, None] & theirs) - by_chance) / at_most
-        our_best[part], their_best = overlap.max(axis=1), np.maximum(their_best, overlap.max(axis=0))
+        our_best[part] = overlap.max(axis=1)
+        their_best = np.maximum(their_best, overlap.max(axis=0))
     best, weights = np.append(our_best, their_best), np.append(our_bits, their_bits)
     return float(np.where(best > _CHANCE, best, 0) @ weights / weights.sum())
 
 
+def _filters(chain: bytes) -> np.ndarray:
+    return np.frombuffer(chain, np.uint64).reshape(-1, FILTER_BITS // 64)
+
+
 def _set_bits(filters: np.ndarray) -> np.ndarray:
     return np.bitwise_count(filters).sum(axis=-1, dtype=np.int64)

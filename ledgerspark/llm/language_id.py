@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.arrays import bytes_of, eight_bytes_at, ranges, run_sums, struct_of
+from ledgerspark.llm.arrays import bytes_of, eight_bytes_at, run_sums, struct_of
 from ledgerspark.llm.corpus import sample_texts
 from ledgerspark.llm.tasks import per_text
 
@@ -132,7 +132,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
     The score is the winner's probability if all languages are equally likely beforehand; a tie
     goes to the first by name. A text that is null or has no letter is ``und`` with score 0 and null
-    bits, as is every text if nothing was learnt. Other columns are ignored, and nothing is shuffled.
+    bits, as is every text if nothing was learnt. Other columns are ignored. Nothing is shuffled.
     """
     return docs.select("doc_id", _verdict(docs, models).alias("found")).select("doc_id", "found.*")
 
@@ -185,7 +185,8 @@ def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = bytes_of(texts)
     led = np.insert(data, np.repeat(offsets[:-1], order), _LEAD_BYTE)
     is_start = np.ones(len(led), bool)
-    is_start[ranges(offsets[1:] + order * np.arange(len(texts)), np.full(len(texts), order))] = False
+    led_ends = offsets[1:] + order * np.arange(1, len(texts) + 1)
+    is_start[led_ends[:, None] - np.arange(1, order + 1)] = False
     windows = eight_bytes_at(np.pad(led, (0, 7)))[is_start].view(np.int64)
     return _context(windows, order + 1), offsets
 

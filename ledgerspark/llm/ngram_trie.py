@@ -2,7 +2,7 @@
 
 After Pibiri and Venturini, "Efficient Data Structures for Massive N-Gram Datasets" (SIGIR 2017).
 A level lists its nodes by parent and then by word. Its pointers, where each parent's children
-begin, ascend by nature. Its words are made to ascend, too: each is stored relative to the last value
+begin, ascend by nature. Its words are made to ascend: each is stored relative to the last value
 of the context before it. A child is then found by a successor search for that sum.
 """
 

@@ -84,7 +84,8 @@ def pack_documents(
         ids, offsets = data.view(id_type), offsets // id_type.itemsize
         placed = _placements(fill_tiers(np.diff(offsets).tolist(), tiers), devices)
         length, row, skip, sequence, offset, tier, step, device = np.array(list(placed)).T
-        pieces = [ids[first : first + n] for first, n in zip(offsets[row] + skip, length, strict=True)]
+        firsts = offsets[row] + skip
+        pieces = [ids[first:end] for first, end in zip(firsts, firsts + length, strict=True)]
         columns = {
             "doc_id": lot["doc_id"].take(row),
             "start": lot["start"].to_numpy()[row] + skip,
@@ -184,7 +185,8 @@ def _encode(docs: DataFrame, definition: str, end_id: np.integer, longest: int)
                 row = np.repeat(np.arange(len(totals)), stretches)
                 start = ranges(np.zeros_like(totals), stretches) * longest
                 cuts = np.append(offsets_of(totals)[row] + start, len(ids))
-                columns = [batch["doc_id"][block].take(row), start, totals[row], as_binary(ids, cuts)]
+                doc_ids = batch["doc_id"][block].take(row)
+                columns = [doc_ids, start, totals[row], as_binary(ids, cuts)]
                 yield pa.record_batch(columns, schema.names).cast(schema)
 
     return docs.select("doc_id", readable("text").alias("text")).mapInArrow(encode, _ENCODED)

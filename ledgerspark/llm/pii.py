@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from ledgerspark.llm import crf
 from ledgerspark.llm.corpus import sample_texts
 from ledgerspark.llm.pii_patterns import Span, digits_of, find_matches
-from ledgerspark.llm.skip_chain import CODE_SHAPES, NAME_SHAPES, Cue, Label, SkipChain, prior_weights
+from ledgerspark.llm.skip_chain import (
+    CODE_SHAPES,
+    NAME_SHAPES,
+    Cue,
+    Label,
+    SkipChain,
+    prior_weights,
+)
 from ledgerspark.llm.tasks import per_text, readable
 
 _SPANS = "array<struct<kind string, start int, end int, by_pattern boolean>>"
@@ -44,7 +51,8 @@ def fit_tagger(
         sample_bytes: How much text is learnt from. It bounds all that is collected.
     """
     if annotations:
-        usable = docs.select("doc_id", "text", F.col(annotations).alias("spans")).dropna(subset="spans")
+        spans = F.col(annotations)
+        usable = docs.where(spans.isNotNull()).select("doc_id", "text", spans.alias("spans"))
     else:
         usable = docs.select("doc_id", "text").where(F.col("text").rlike("[0-9]"))
     sample = sample_texts(usable, sample_bytes).withColumn("text", readable("text")).drop("doc_id")
@@ -52,7 +60,8 @@ def fit_tagger(
     texts = sample["text"].combine_chunks()
     chain = SkipChain(texts)
     if annotations:
-        spans = ([Span(*map(s.get, Span._fields)) for s in own] for own in sample["spans"].to_pylist())
+        marked = sample["spans"].to_pylist()
+        spans = ([Span(*map(mark.get, Span._fields)) for mark in own] for own in marked)
         observed = _only(chain.labels_of(spans))
     else:
         observed = _weak_labels(chain, texts.to_pylist())

@@ -41,7 +41,7 @@ _COMMON_LETTERS = [
     if unicodedata.ucd_3_2_0.category(character) in ("Lu", "Ll")
 ]
 _ANY_LETTER = ord("x")
-_PROBE = "It's  a camelCase Ünï 12345 test.\n\n\tWe'LL see (a/b)…  \r\n end  "
+_PROBE = "It's  a camelCase Ünï 12345 test.\n\n\tWe'LL see (a/b)…\xa0 \r\n end  "
 
 
 def read_definition(tokenizer: str) -> str:

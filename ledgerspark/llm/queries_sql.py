@@ -10,7 +10,9 @@ WITH tokens AS (
     ), '')) AS word
     FROM documents
 ),
-counts AS (SELECT word, count(*) AS seen FROM tokens SEMI JOIN training USING (doc_id) GROUP BY word)
+counts AS (
+    SELECT word, count(*) AS seen FROM tokens SEMI JOIN training USING (doc_id) GROUP BY word
+)
 SELECT
     doc_id,
     count(*) AS n_tokens,

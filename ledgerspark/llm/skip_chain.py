@@ -2,7 +2,7 @@
 
 Nodes are the words that could be personal data: all but ordinary words in lower case, whose label
 is fixed and which therefore cut the chain. Chain edges join neighbours within a name or a number.
-Skip edges join the mentions of a word, in any case and with or without a final s, however far apart:
+Skip edges join the mentions of a word, in any case and with or without a final s, at any distance:
 each to the one before it and to the first. They close loops, and grow only linearly with a text.
 """
 
@@ -46,7 +46,7 @@ _NAME_JOINERS = [ord(mark) for mark in " -'"]
 _NUMBER_JOINERS = [ord(mark) for mark in " -.()/"]
 _MIN_SKIP_LENGTH = 3
 
-# Features by template: shape, with whether the word is ordinary; cue with shape; the ASCII character
+# Features by template: shape, and whether the word is ordinary; cue with shape; the ASCII character
 # before a number, and after; and its form: how many groups (up to 7) and digits (up to 23) it has.
 _TEMPLATE_STARTS = np.cumsum([0, 2 * len(Shape), len(Cue) * len(Shape), 128, 128, 8 * 24])
 # A number's form says more than its surroundings.
@@ -76,7 +76,7 @@ class SkipChain:
         self._starts, self._ends = words.starts[nodes], words.ends[nodes]
         self.cues, self.shapes = cues[nodes], _shapes(words, nodes)
         chain = self._chain_edges()
-        self.runs = np.arange(len(nodes)) - np.searchsorted(chain[1], np.arange(len(nodes)), "right")
+        self.runs = np.cumsum(~np.isin(np.arange(len(nodes)), chain[1])) - 1
 
         lasts = words.ends - 1
         stems = words.keys_without(lasts[words.points[lasts] | 0x20 == ord("s")]) + mix(words.rows)
@@ -189,4 +189,6 @@ def _skip_edges(groups: np.ndarray) -> np.ndarray:
     later = np.flatnonzero(~is_first)
     beyond_second = later[~is_first[later - 1]]
     firsts = order[is_first][np.cumsum(is_first) - 1]
-    return np.hstack([[order[later - 1], order[later]], [firsts[beyond_second], order[beyond_second]]])
+    to_previous = order[later - 1], order[later]
+    to_first = firsts[beyond_second], order[beyond_second]
+    return np.hstack([to_previous, to_first])

@@ -215,7 +215,10 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int) -> DataFrame:
             fit = np.flatnonzero(table <= limit)[-1]
             sizes[:, row] = table[-1], fit, table[fit]
         n_bytes = pc.binary_length(texts)
-        return struct_of(n_bytes=n_bytes, n_tokens=sizes[0], fit_chars=sizes[1], fit_tokens=sizes[2])
+        tokens, fit_chars, fit_tokens = sizes
+        return struct_of(
+            n_bytes=n_bytes, n_tokens=tokens, fit_chars=fit_chars, fit_tokens=fit_tokens
+        )
 
     returns = "n_bytes bigint, n_tokens bigint, fit_chars bigint, fit_tokens bigint"
     size = per_text(measure, returns, block_bytes=pretokens.BLOCK_BYTES)
@@ -233,7 +236,8 @@ def with_prefix_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
     definition = _shared_definition(docs, tokenizer)
 
     def tabulate(texts: pa.Array) -> pa.Array:
-        return pa.array([table.astype(np.int32) for table in _counter(definition.value).tables(texts)])
+        tables = _counter(definition.value).tables(texts)
+        return pa.array([table.astype(np.int32) for table in tables])
 
     tables = per_text(tabulate, "array<int>", block_bytes=pretokens.BLOCK_BYTES)
     return docs.withColumn("prefix_counts", tables)

@@ -87,7 +87,8 @@ def _small_pairs(
         has_both = (F.col("differences") == 0) | (F.min(own_path) != F.max(own_path))
         size, is_small = F.count("*").alias("size"), F.col("size") <= limit
         pairs = materialize(members.groupBy(*_PAIR).agg(size, has_both.alias("has_both")))
-        small, crowds = pairs.agg(F.sum(F.when(is_small, F.col("size"))), F.count_if(~is_small)).first()
+        in_small_pairs = F.sum(F.when(is_small, F.col("size")))
+        small, crowds = pairs.agg(in_small_pairs, F.count_if(~is_small)).first()
         count += small or 0
         if not crowds:
             return reduce(DataFrame.unionByName, parts, members), count

@@ -34,7 +34,7 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 
 def odd_rows() -> list[tuple]:
     """Nulls in every column, empty and very long texts, copies, and repeated rows and ids."""
-    texts = [None, "", " \t\n", "?! 12", "one", "ONE two\x00 Ünï 中文 😀", "x" * 70_000]
+    texts = [None, "", " \t\n", "?! 12", "one", "ONE\xa0two\x00 Ünï 中文 😀", "x" * 70_000]
     texts += [prose(1, 60_000), prose(2, 80), prose(2, 80), prose(2, 80).upper(), prose(3, 200)]
     rows = [(number, text, "aa", "web", len(text or "")) for number, text in enumerate(texts)]
     rows += [(20, prose(4, 50), None, None, None)] * 3

@@ -76,7 +76,8 @@ def test_a_whole_table_against_searching_every_text(spark, small_data, small_tex
 
 
 def test_odd_rows_and_empty_tables(spark, odd_docs, no_docs):
-    items = benchmark_of(spark, [(1, prose(1, 60_000)[-200:]), (2, prose(4, 20)), (3, prose(7, 20))])
+    leaks = [prose(1, 60_000)[-200:], prose(4, 20), prose(7, 20)]
+    items = benchmark_of(spark, list(enumerate(leaks, start=1)))
     found = decontamination.find_contamination(odd_docs, items).select("doc_id", "item_id")
     expected = [(row[0], {7: 1, 20: 2, None: 3}.get(row[0])) for row in odd_rows()]
     assert in_any_order(found.collect()) == in_any_order(expected)

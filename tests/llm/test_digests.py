@@ -51,7 +51,8 @@ def test_rarity_follows_the_counts_of_all_windows(spark):
 
 
 def test_digests_equal_brute_force_whatever_their_neighbours(spark, rarity):
-    texts = [prose(1, 2500), "", "é" * 16, "short", "ab" * 300, *(prose(n, n) for n in range(5, 60))]
+    texts = [prose(1, 2500), "", "é" * 16, "short", "ab" * 300]
+    texts += [prose(words, words) for words in range(5, 60)]
     for parts in (1, 7):
         found = digests.fingerprint_documents(documents(spark, texts).repartition(parts), rarity)
         assert values(found, "digest", "doc_id") == [plain_digest(text, rarity) for text in texts]
@@ -70,7 +71,7 @@ def test_likeness_falls_with_the_share_of_common_text(spark, rarity):
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     found = digests.fingerprint_documents(odd_docs, digests.learn_rarity(odd_docs))
     nothing = F.lit(None).cast("binary")
-    rows = found.select("*", digests.likeness("digest", "digest"), digests.likeness("digest", nothing))
+    rows = found.select("*", *[digests.likeness("digest", other) for other in ("digest", nothing)])
     assert [row[2:] for row in rows.collect()] == [(1, None)] * len(odd_rows())
     by_id = dict(found.collect())
     assert by_id[0] == by_id[1] != by_id[2] and by_id[8] == by_id[9] != by_id[10]

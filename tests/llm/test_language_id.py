@@ -66,7 +66,8 @@ def test_held_out_accuracy(spark, small_data, small_docs):
 
 def test_a_tie_goes_to_the_first_language(spark):
     twins = fit(spark, {"bb": ["same text"], "aa": ["same text"]})
-    assert language_id.identify_languages(documents(spark, ["same"]), twins).first()[1:3] == ("aa", 0.5)
+    found = language_id.identify_languages(documents(spark, ["same"]), twins).first()
+    assert (found.lang_pred, found.score) == ("aa", 0.5)
 
 
 def test_unwanted_languages_and_unknown_scripts_are_rejected(spark):
@@ -86,7 +87,8 @@ def test_odd_rows(odd_docs):
 def test_nothing_to_learn_from(spark, no_docs):
     models = language_id.fit_languages(no_docs)
     assert language_id.identify_languages(no_docs, models).count() == 0
-    assert language_id.identify_languages(documents(spark, ["a"]), models).first() == (0, "und", 0, None)
+    found = language_id.identify_languages(documents(spark, ["a"]), models)
+    assert found.collect() == [(0, "und", 0, None)]
 
 
 def test_the_sample_is_bounded_repeatable_and_has_every_language(small_docs):

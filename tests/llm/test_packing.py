@@ -87,7 +87,8 @@ def test_any_lengths_fill_all_sequences_but_one(lengths):
 
 
 def test_assembled_sequences_are_padded_to_their_tier(spark):
-    sequence = packing.assemble_sequences(pack(documents(spark, ["a b", None]), tiers=[8]), 7).first()
+    pieces = pack(documents(spark, ["a b", None]), tiers=[8])
+    sequence = packing.assemble_sequences(pieces, pad_id=7).first()
     assert sequence.lengths == [3, 1]
     assert ids_in([sequence]) == [*ids_of("a b", PACKING_TOKENIZER), 2, 2, 7, 7, 7, 7]
 

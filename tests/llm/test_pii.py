@@ -17,7 +17,8 @@ from ledgerspark.llm.skip_chain import SkipChain, prior_weights
 from tests.helpers import values
 from tests.llm.corpora import documents, in_any_order, odd_rows
 
-FRAGMENTS = [*"a.@-+ ()0é", "x.org", "255", "256", "1.2", "0007.", "4111 1111 1111 1111", "+1 5550100"]
+FRAGMENTS = [*"a.@-+ ()0é", "x.org", "255", "256", "1.2", "0007."]
+FRAGMENTS += ["4111 1111 1111 1111", "+1 5550100"]
 LETTER = "Mrs. Ada Okafor wrote from Lagos. The reply went to OKAFOR. Okafors answer came later."
 
 
@@ -29,7 +30,7 @@ def plain_matches(text):
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda found, digits: True),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda found, digits: max(map(int, found.split("."))) < 256),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda found, digits: 14 <= len(digits) <= 19 and luhn(digits)),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda _, digits: 14 <= len(digits) <= 19 and luhn(digits)),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found, digits: 10 <= len(digits) <= 15),
     }
     spans = [
@@ -61,7 +62,8 @@ def test_linear_matching_equals_the_plain_patterns(text):
     "text, tolerance", [("so Ada Lee met Lee", 1e-3), ("so Ada Lee met Ada Lee and Lee", 0.05)]
 )
 def test_beliefs_are_exact_on_a_tree_and_close_with_loops(text, tolerance):
-    graph, luck, prior = SkipChain(pa.array([text])).graph, np.random.default_rng(0), prior_weights()
+    graph, prior = SkipChain(pa.array([text])).graph, prior_weights()
+    luck = np.random.default_rng(0)
     weights = crf.Weights(*(luck.normal(0, 0.5, part.shape) for part in (prior.nodes, prior.edges)))
     own = (weights.nodes[:, graph.features] * graph.values).sum(axis=1)
     exact, nodes = np.zeros(own.shape), np.arange(own.shape[1])
@@ -91,7 +93,8 @@ def test_the_field_adds_what_patterns_miss_and_leaves_other_numbers(spark, weigh
         "phone number is 030 5550 1234.": "phone number is [PHONE].",
         "to a.b@10.0.0.1 now": "to [EMAIL] now",
     }
-    harmless = ["Version 2.0 of 2024-05-03 cost 1,250.75 in 12.05.2024.", "Pi is 3.14159 or 1234567."]
+    harmless = ["Version 2.0 of 2024-05-03 cost 1,250.75 in 12.05.2024."]
+    harmless += ["Pi is 3.14159 or 1234567."]
     assert redacted(spark, weights, *pairs, *harmless) == [*pairs.values(), *harmless]
     assert redacted(spark, prior_weights(), "with 4111111111111112") == ["with 4111111111111112"]
 
@@ -112,7 +115,8 @@ def test_a_whole_table_against_the_plain_patterns(spark, small_data, small_texts
         assert row[1:5] == tuple(sum(span.kind == kind for span in base) for kind in PATTERN_KINDS)
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert {*listed} <= {*row.spans.split(",")}
-        assert bool(row.spans) == bool(base or re.search("[0-9a-fA-F]{16}", small_texts[row.doc_id]))
+        has_long_code = re.search("[0-9a-fA-F]{16}", small_texts[row.doc_id])
+        assert bool(row.spans) == bool(base or has_long_code)
 
 
 def test_odd_rows_and_no_rows(spark, odd_docs, no_docs):

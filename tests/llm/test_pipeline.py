@@ -25,7 +25,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tiny_data, tmp_path):
     benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
 
     pieces = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect()
-    stages = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
+    *stages, _ = (spark.read.parquet(f"{tmp_path}/out/{n}") for n, _ in corpus_pipeline.STAGES)
     assert all(stage.dtypes == docs.dtypes for stage in stages)
     kept = [dict(stage.select("doc_id", "text").collect()) for stage in stages]
     assert [min(planted.keys() & texts.keys()) for texts in kept] == [1002, 1003, 1004, 1004]

@@ -16,7 +16,8 @@ def labels_of(spark, rows):
 
 def test_both_classes_are_recognised_on_held_out_rows(spark, small_data):
     scores = queries.document_quality(spark, small_data)
-    rows = scores.where("held_out").join(read_table(spark, small_data, "labels"), "doc_id").collect()
+    labels = read_table(spark, small_data, "labels")
+    rows = scores.where("held_out").join(labels, "doc_id").collect()
     for label in (0, 1):
         assert np.mean([row.predicted == label for row in rows if row.quality == label]) > 0.9
     assert "Exchange" not in plan_of(scores)
@@ -27,7 +28,8 @@ def test_blocked_votes_equal_brute_force(spark, small_docs, small_texts):
     model = quality.fit_neighbours(small_docs, labels, max_examples=150, dimensions=20)
     assert model.vectors.shape == (150, 20)
     scores = dict(quality.score_quality(small_docs.repartition(3), model, neighbours=5).collect())
-    for number, vector in zip(small_texts, model.embed(pa.array(small_texts.values())), strict=True):
+    vectors = model.embed(pa.array(small_texts.values()))
+    for number, vector in zip(small_texts, vectors, strict=True):
         cosines = np.array([vector @ example for example in model.vectors])
         voters = cosines >= sorted(cosines)[-5]
         assert scores[number] == pytest.approx(np.average(model.labels, weights=cosines * voters))

@@ -65,5 +65,6 @@ def test_written_shards_follow_the_manifest(spark, odd_docs, tmp_path):
     sharding.write_shards(odd_docs.repartition(5), str(tmp_path / "shards"), 3)
     written, place = spark.read.parquet(str(tmp_path / "shards")), ["doc_id", "shard", "slot"]
     planned = sharding.assign_shards(odd_docs, 3)
-    assert in_any_order(written.select(place).collect()) == in_any_order(planned.select(place).collect())
+    found, expected = (in_any_order(rows.select(place).collect()) for rows in (written, planned))
+    assert found == expected
     assert in_any_order(row[:5] for row in written.collect()) == in_any_order(odd_rows())

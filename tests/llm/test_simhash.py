@@ -15,7 +15,8 @@ def plain_fingerprint(text):
     words = space_words(text)
     shingles = [words[at : at + 4] for at in range(max(len(words) - 3, bool(words)))]
     hashes = np.array([xxh64_intdigest(" ".join(s).encode(), 42) for s in shingles], np.uint64)
-    return sum(1 << bit for bit in range(64) if 2 * np.count_nonzero(hashes & 1 << bit) > len(hashes))
+    votes = [np.count_nonzero(hashes & 1 << bit) for bit in range(64)]
+    return sum(1 << bit for bit in range(64) if 2 * votes[bit] > len(hashes))
 
 
 def close_pairs(fingerprints, distance):
@@ -90,7 +91,8 @@ def test_a_third_of_the_rows_may_be_copies(spark, as_if_large):
 
 
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
-    found = [(n, bits % 2**64, first) for n, bits, first in simhash.near_duplicates(odd_docs).collect()]
+    rows = simhash.near_duplicates(odd_docs).collect()
+    found = [(number, bits % 2**64, first) for number, bits, first in rows]
     firsts = {1: 0, 2: 0, 9: 8, 10: 8}
     expected = [(n, plain_fingerprint(text), firsts.get(n, n)) for n, text, *_ in odd_rows()]
     assert in_any_order(found) == in_any_order(expected)

@@ -17,9 +17,10 @@ from tests.helpers import values
 from tests.llm.corpora import documents, in_any_order, odd_rows
 
 FRAGMENTS = [
-    *"axXlvers1!.=é́ÉİΣßǅ中😀\x00'",
-    *" \n\t\x0b\x1c\x85\xa0 ᠎　",
-    *["the", "  ", "'ll", "'re", "'s", "23", "aaaa", "----", "<|", "<|endoftext|>", "<|startoftext|>"],
+    *"axXlvers1!.=é\u0301ÉİΣßǅ中😀\x00'",
+    *" \n\t\x0b\x1c\x85\xa0\u2003\u180e\u3000",
+    *["the", "  ", "'ll", "'re", "'s", "23", "aaaa", "----"],
+    *["<|", "<|endoftext|>", "<|startoftext|>"],
 ]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1)
 
