@@ -40,7 +40,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by markers and recount ``n_chars``. Every row stays, null as null."""
-    return pii.redact(docs, pii.fit_tagger(docs)).withColumn("n_chars", F.length("text").cast("bigint"))
+    redacted = pii.redact(docs, pii.fit_tagger(docs))
+    return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
