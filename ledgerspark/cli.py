@@ -3,7 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 from datetime import date
 from functools import partial
 
@@ -88,7 +88,8 @@ def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _account_for(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean one ledger file by the position of its cells, and give every record an outcome."""
-    _show_counts(LEDGER.table, large_export.clean_large_export(spark, args.ledger, args.output).counts)
+    result = large_export.clean_large_export(spark, args.ledger, args.output)
+    _show_counts(LEDGER.table, result.counts)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -124,7 +125,8 @@ def _accounts_of(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show how a ledger's headers are mapped, and write its chart of accounts."""
     export, fields = _read_export(spark, args, LEDGER, any_headers=True), mapping.LEDGER_FIELDS
     only_code = [replace(field, required=field.name == "account_code") for field in fields]
-    columns = mapping.detect_mapping(mapping.headers_of(export), only_code, dict(args.ledger_column))
+    headers = mapping.headers_of(export)
+    columns = mapping.detect_mapping(headers, only_code, dict(args.ledger_column))
     for field in fields:
         print(f"{field.name}: {columns.get(field.name, '(not found)')}")
     accounts = catalog.account_catalog(mapping.map_columns(export, fields, columns))
@@ -245,7 +247,7 @@ def _show(title: str, rows: DataFrame) -> None:
 
 
 def _show_counts(table: str, counts: batch.RecordCounts) -> None:
-    print(f"{table}: {counts.clean} clean, {counts.dropped} dropped, {counts.quarantined} quarantined")
+    print(f"{table}:", ", ".join(f"{count} {name}" for name, count in asdict(counts).items()))
 
 
 def _override(fields: Sequence[mapping.Field]) -> dict:

@@ -84,7 +84,7 @@ def gained_postings(export: DataFrame) -> DataFrame:
 
 
 def gained_mapped_postings(lines: DataFrame) -> DataFrame:
-    """As :func:`gained_postings`, under the mapped rules: look-alikes of any posting are no gain."""
+    """As :func:`gained_postings`, under the mapped rules, by which a look-alike is no gain."""
     recovered = materialize(date_repair.recovered_lines(lines, "posting_date"))
     restyled = date_repair.restyle_dates(recovered.withColumn("posting_date", F.col("date_text")))
     gained = mapped_cleaning.postings_unlike(restyled, lines)

@@ -49,7 +49,8 @@ def _spelt_out(pairs: DataFrame, spellings: DataFrame, partitions: int) -> DataF
     cut = materialize(counts.where("pieces > 1"))
     pieces = F.coalesce("pieces", F.lit(1))
     own_piece = F.pmod(F.xxhash64("customer_name"), pieces)
-    members = join_lookup(spellings, cut, ["text"], "left").select("customer_name", "text", own_piece)
+    members = join_lookup(spellings, cut, ["text"], "left")
+    members = members.select("customer_name", "text", own_piece)
     for side in "ab":
         tile = [f"text_{side}", "piece"]
         pairs = (

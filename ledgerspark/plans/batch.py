@@ -100,7 +100,9 @@ def clean_files(
 ) -> RecordCounts:
     """As :func:`write_clean`, from the export's CSV files, quarantining malformed records."""
     quarantine = malformed_folder(output, book)
-    scan = csv_files.scan_export(spark, path, book, order_column=order_column, quarantine=quarantine)
+    scan = csv_files.scan_export(
+        spark, path, book, order_column=order_column, quarantine=quarantine
+    )
     clean = write_clean(scan.rows, book, output, as_of, any_date_style=any_date_style)
     counts = RecordCounts(clean, scan.records - scan.quarantined - clean, scan.quarantined)
     log.info("%s: %s", book.table, counts)

@@ -1,6 +1,6 @@
 """The dashboard: six reports and the headline figures, from clean files or any system's exports.
 
-Inside the output folder, ``reports/`` has a CSV folder for each report, ``headline`` and ``warnings``.
+Under ``reports/`` in the output folder, each report, ``headline`` and ``warnings`` is a CSV folder.
 """
 
 import logging

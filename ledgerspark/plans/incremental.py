@@ -68,7 +68,7 @@ def append_files(
     order_column: str | None = None,
     any_date_style: bool = False,
 ) -> DataFrame:
-    """As :func:`append_ledger`, from CSV files. Each load has its own folder of malformed records."""
+    """As :func:`append_ledger`, from CSV files. Each load has a quarantine of its own."""
     number = _ledger_loads(spark, output).next_version()
     quarantine = f"{output}/malformed/ledger_loads/load_number={number}"
     export = read_export(spark, path, LEDGER, order_column=order_column, quarantine=quarantine)

@@ -30,7 +30,9 @@ class AccountedExport:
     counts: RecordCounts
 
 
-def clean_large_export(spark: SparkSession, source: str | DataFrame, output: str) -> AccountedExport:
+def clean_large_export(
+    spark: SparkSession, source: str | DataFrame, output: str
+) -> AccountedExport:
     """Overwrite the clean ledger CSV, the quarantine and the Parquet folder ``outcomes``.
 
     Args:

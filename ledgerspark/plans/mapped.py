@@ -115,9 +115,12 @@ def run_mapped(
     if require_revenue and not summaries.has_revenue_code(categories):
         raise NoRevenueCodeError("Tick at least one revenue account")
     given = [(ledger, LEDGER), (receivables, RECEIVABLES)] if receivables else [(ledger, LEDGER)]
-    reads = [partial(_scan, spark, export, malformed_folder(output, book)) for export, book in given]
+    reads = [
+        partial(_scan, spark, export, malformed_folder(output, book)) for export, book in given
+    ]
     scans = run_together(spark, reads)
-    postings, invoices = mapped_cleaning.clean_ledger(_conform(scans[0], ledger, LEDGER_FIELDS)), None
+    postings = mapped_cleaning.clean_ledger(_conform(scans[0], ledger, LEDGER_FIELDS))
+    invoices = None
     if receivables:
         lines = _conform(scans[1], receivables, RECEIVABLES_FIELDS)
         invoices = mapped_cleaning.clean_receivables(lines, as_of)
@@ -143,7 +146,8 @@ def run_mapped(
 def _scan(spark: SparkSession, export: Export, quarantine: str | None) -> Scan:
     if not isinstance(export.source, str):
         return Scan(export.source, export.source.count(), quarantined=0)
-    scan = scan_export(spark, export.source, order_column=export.order_column, quarantine=quarantine)
+    path = export.source
+    scan = scan_export(spark, path, order_column=export.order_column, quarantine=quarantine)
     return scan if export.order_column else replace(scan, rows=scan.rows.drop(LINE_ID))
 
 

@@ -134,7 +134,8 @@ _REVIEWED = {
 REVIEW_COLUMN_MAPPINGS = " UNION ALL ".join(
     f"""
     SELECT '{dataset}' AS dataset, '{field}' AS field, {candidates}::VARCHAR[] AS candidates,
-           '{header}' AS header, '{"keyword" if candidates == [header] else "override"}' AS matched_by,
+           '{header}' AS header,
+           '{"keyword" if candidates == [header] else "override"}' AS matched_by,
            coalesce(sum(cells), 0)::BIGINT AS filled_cells,
            coalesce(sum(cells) FILTER (unreadable), 0)::BIGINT AS unreadable_cells,
            first(cell ORDER BY cells DESC, cell) FILTER (unreadable) AS commonest_unreadable

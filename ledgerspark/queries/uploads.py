@@ -55,7 +55,7 @@ def upload_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upload_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why parts of each processed upload's dashboard are empty, and what choices matched nothing."""
+    """Why parts of each upload's dashboard are empty, and which choices matched nothing."""
     files, lines = _uploads_and_lines(spark, data_dir)
     accepted = files.where(uploads.can_process())
     return uploads.upload_warnings(accepted, *jobs.condense_uploads(accepted, lines))

@@ -140,7 +140,8 @@ def read_clean(
 def split_cells(records: DataFrame, positions: Mapping[str, int], *carried: Column) -> DataFrame:
     """The cells of sound records at these positions, from 0, after the carried columns."""
     split = records.withColumn("cells", split_record(F.col("csv_text")))
-    return split.select(*carried, *[cell_text("cells", at).alias(name) for name, at in positions.items()])
+    cells = [cell_text("cells", position).alias(name) for name, position in positions.items()]
+    return split.select(*carried, *cells)
 
 
 def set_aside(records: csv_records.Records, quarantine: str | None) -> None:

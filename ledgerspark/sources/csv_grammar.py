@@ -74,7 +74,8 @@ def irregular_lines(data: bytes, width: int) -> Iterator[Irregular]:
         elif whole.state == "ends" and whole.commas + 1 == width and fits:
             yield Irregular(start, whole.end, None)
         else:
-            yield Irregular(start, position, BAD_QUOTES, (whole.state == "open") * (whole.commas + 1))
+            open_cells = whole.commas + 1 if whole.state == "open" else 0
+            yield Irregular(start, position, BAD_QUOTES, open_cells)
 
 
 def reached(lines: Iterable[Irregular], position: int) -> Iterator[Irregular]:

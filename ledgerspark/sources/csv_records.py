@@ -1,18 +1,16 @@
 """The records of CSV files, the same however large the files are and wherever they are split.
 
-Spark's own reader gives a file with quoted line breaks to a single task, and quietly repairs what is
-malformed. Here all files are read in splits, as plain text. A block of lines can start only outside
-quotes or inside them, so its task works out both cases, in an outline of a few numbers. Following the
-outlines in order settles every block, which is then cut into records on its own. Only a record that
-crosses from one block into another is shuffled.
+Spark's own reader gives a file with quoted line breaks to a single task, and quietly repairs what
+is malformed. Here all files are read in splits, as plain text. One pass outlines each block of
+lines, which settles where its records begin (see ``csv_outlines``). Each block is then cut into
+records on its own, and only a record that crosses from one block into another is shuffled.
 """
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from ledgerspark.sources import csv_grammar as grammar
 from ledgerspark.sources import text_blocks
+from ledgerspark.sources.csv_outlines import Plan, outline_of, plan_files
 from ledgerspark.sources.scratch import materialize_and_measure
 from ledgerspark.sources.shipping import ship_package
 
@@ -36,64 +35,13 @@ RECORD = (
     .add("csv_text", "binary")
     .add("verdict", "string")
 )
+_FRAGMENT = StructType([*RECORD]).add("order", "long")
+# Settings under which no file is split, and no two share a task.
 _WHOLE_FILES = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
 
 BlockSource = Callable[[Iterator[pa.RecordBatch]], Iterable[dict]]
 
 
-class _Exit(NamedTuple):
-    """A way to leave a block: at its end, or at ``stop`` in a record with ``open_cells``."""
-
-    stop: int
-    open_cells: int
-    lines: int
-    records: int
-    malformed: int
-
-
-class _Outline(NamedTuple):
-    """All that other blocks need to know of one.
-
-    Attributes:
-        rest: How it goes on with a quoted cell that was open before it.
-        exits, exits_after_rest: In the order to try them, from its start or after that record.
-    """
-
-    key: tuple[str, int, int]
-    file_size: int | None
-    size: int
-    first_byte: int
-    last_byte: int
-    rest: grammar.Reach
-    exits: list[_Exit]
-    exits_after_rest: list[_Exit]
-
-
-class _Cut(NamedTuple):
-    """The bytes of a block that are whole records, and what lies before them."""
-
-    start: int
-    stop: int
-    lines_before: int
-    records_before: int
-    malformed: int
-
-
-class _Fragment(NamedTuple):
-    """The bytes of a block that belong to the record on that line, which crosses blocks."""
-
-    start: int
-    stop: int
-    line_number: int
-    record_number: int
-
-
-class _Plan(NamedTuple):
-    cut: _Cut
-    fragments: list[_Fragment]
-    records_in_earlier_files: int
-
-
 @dataclass(frozen=True)
 class Records:
     """The records of some files, empty lines and headers included, with the columns of ``RECORD``.
@@ -119,7 +67,9 @@ def read_records(spark: SparkSession, path: str, width: int, line_end: bytes = b
     return _records_of(scan, partial(text_blocks.gather_lines, line_end=line_end), width)
 
 
-def records_in_pieces(pieces: DataFrame, file: str, width: int, block_bytes: int = 1 << 20) -> Records:
+def records_in_pieces(
+    pieces: DataFrame, file: str, width: int, block_bytes: int = 1 << 20
+) -> Records:
     """The records of one file that is stored as rows of ``piece_id`` and ``content``."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -149,7 +99,8 @@ def stream_records(
             for data in _at_record_ends((block["data"] for block in own), width):
                 batch = _record_batch(file, data, width, lines, records)
                 yield batch.append_column("received_at", pa.repeat(received_at, len(batch)))
-                lines, records = lines + grammar.count_lines(data), batch["record_number"][-1].as_py()
+                lines += grammar.count_lines(data)
+                records = batch["record_number"][-1].as_py()
 
     reader = session.readStream.option("maxFilesPerTrigger", files_per_batch)
     scan = text_blocks.with_origin(reader.text(folder, lineSep=line_end.decode()))
@@ -163,17 +114,17 @@ def _records_of(source: DataFrame, blocks_of: BlockSource, width: int) -> Record
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in filter(lambda block: block["data"], blocks_of(batches)):
-            described = _outline(block, width)
+            described = outline_of(block, width)
             columns = json.dumps(described.key), json.dumps(described), block["data"]
             yield pa.record_batch([[value] for value in columns], ["key", "outline", "data"])
 
     outlined = source.mapInArrow(outline, "key string, outline string, data binary")
     # An outline for each block is as much as the scheduler holds for each split anyway.
     blocks, outlines = materialize_and_measure(outlined, F.collect_set("outline"))
-    plans, count = _plan_files(sorted(map(_parse_outline, outlines or [])), width)
+    plans, count = plan_files(outlines or [], width)
     shared = spark.sparkContext.broadcast(plans)
 
-    def by_plan(convert: Callable[[str, bytes, _Plan], Iterable[pa.RecordBatch]]) -> Callable:
+    def by_plan(convert: Callable[[str, bytes, Plan], Iterable[pa.RecordBatch]]) -> Callable:
         def over_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for key, data in zip(batch["key"].to_pylist(), batch["data"], strict=True):
@@ -181,18 +132,19 @@ def _records_of(source: DataFrame, blocks_of: BlockSource, width: int) -> Record
 
         return over_blocks
 
-    def whole_records(file: str, data: bytes, plan: _Plan) -> Iterator[pa.RecordBatch]:
+    def whole_records(file: str, data: bytes, plan: Plan) -> Iterator[pa.RecordBatch]:
         start, stop, lines, records, _ = plan.cut
         lines += grammar.count_lines(data[:start])
-        yield _record_batch(file, data[start:stop], width, lines, records, plan.records_in_earlier_files)
+        earlier = plan.records_in_earlier_files
+        yield _record_batch(file, data[start:stop], width, lines, records, earlier)
 
-    def with_faults(file: str, data: bytes, plan: _Plan) -> Iterable[pa.RecordBatch]:
+    def with_faults(file: str, data: bytes, plan: Plan) -> Iterable[pa.RecordBatch]:
         return whole_records(file, data, plan) if plan.cut.malformed else ()
 
     blocks = blocks.drop("outline")
     records = blocks.mapInArrow(by_plan(whole_records), RECORD)
     if any(plan.fragments for plan in plans.values()):
-        fragments = blocks.mapInArrow(by_plan(_fragments), StructType([*RECORD]).add("order", "long"))
+        fragments = blocks.mapInArrow(by_plan(_fragments), _FRAGMENT)
         parts = F.sort_array(F.collect_list(F.struct("order", "csv_text"))).csv_text
         text = F.rtrim(F.array_join(parts.cast("array<string>"), ""), F.lit("\r\n")).cast("binary")
         place = [name for name in RECORD.names if name != "csv_text"]
@@ -202,84 +154,6 @@ def _records_of(source: DataFrame, blocks_of: BlockSource, width: int) -> Record
     return Records(_as_text(records), count, _as_text(malformed), malformed_count)
 
 
-def _outline(block: dict, width: int) -> _Outline:
-    data = block["data"]
-    irregular = list(grammar.irregular_lines(data, width))
-
-    def exits(position: int) -> Iterator[_Exit]:
-        records = malformed = 0
-        for start, end, fault, open_cells in grammar.reached(irregular, position):
-            records += grammar.count_filled_lines(data[position:start])
-            if open_cells:
-                yield _Exit(start, open_cells, grammar.count_lines(data[:start]), records, malformed)
-            position, records, malformed = end, records + 1, malformed + bool(fault)
-        records += grammar.count_filled_lines(data[position:])
-        yield _Exit(len(data), 0, grammar.count_lines(data), records, malformed)
-
-    rest = grammar.follow(data, 0, width, in_quotes=True)
-    after_rest = list(exits(rest.end)) if rest.state != "broken" else []
-    key, sizes = (block["file"], block["split"], block["part"]), (block.get("file_size"), len(data))
-    return _Outline(key, *sizes, data[0], data[-1], rest, list(exits(0)), after_rest)
-
-
-def _parse_outline(text: str) -> _Outline:
-    key, *numbers, rest, exits, after_rest = json.loads(text)
-    ways = ([_Exit(*way) for way in ways] for ways in (exits, after_rest))
-    return _Outline(tuple(key), *numbers, grammar.Reach(*rest), *ways)
-
-
-def _plan_files(outlines: Iterable[_Outline], width: int) -> tuple[dict[str, _Plan], int]:
-    """The plan of each block by its key, and the number of filled records below all headers."""
-    plans, count = {}, 0
-    for _, own in groupby(outlines, key=lambda outline: outline.key[0]):
-        blocks, records = list(own), 0
-        for block, (cut, fragments, records) in zip(blocks, _follow_file(blocks, width), strict=True):
-            plans[json.dumps(block.key)] = _Plan(cut, fragments, count)
-        count += max(records - 1, 0)
-    return plans, count
-
-
-def _follow_file(blocks: Sequence[_Outline], width: int) -> Iterator[tuple[_Cut, list[_Fragment], int]]:
-    """For each block of a file: its cut, its fragments, and the filled records up to its end."""
-    lines = records = 0
-    crossing: tuple[int, int] | None = None
-    for index, block in enumerate(blocks):
-        start = block.rest.end if crossing else 0
-        fragments = [_Fragment(0, start, *crossing)] if crossing else []
-        if index and bytes([blocks[index - 1].last_byte, block.first_byte]) == b"\r\n":
-            start, lines = max(start, 1), lines - 1
-        ways = block.exits_after_rest if crossing else block.exits
-        way = next(way for way in ways if not way.open_cells or _completes(way, blocks, index, width))
-        stop = way.stop - (index == len(blocks) - 1 and _ends_in_added_byte(blocks))
-        cut = _Cut(start, stop, lines, records, way.malformed)
-
-        records += way.records + bool(way.open_cells)
-        if way.open_cells:
-            crossing = lines + way.lines + 1, records
-            fragments.append(_Fragment(way.stop, block.size, *crossing))
-        elif block.rest.state != "open":
-            crossing = None
-        lines += ways[-1].lines
-        yield cut, fragments, records
-
-
-def _completes(way: _Exit, blocks: Sequence[_Outline], index: int, width: int) -> bool:
-    """Whether the blocks after one make a sound record of what it leaves open."""
-    cells, size = way.open_cells, blocks[index].size - way.stop
-    for later in range(index + 1, len(blocks)):
-        rest = blocks[later].rest
-        cells, size = cells + rest.commas, size + rest.end
-        if rest.state != "open":
-            return rest.state == "ends" and cells == width and size <= grammar.MAX_RECORD_BYTES
-    return False
-
-
-def _ends_in_added_byte(blocks: Sequence[_Outline]) -> bool:
-    """Whether a file's last line had no end until it was gathered. A scan drops byte order marks."""
-    size = sum(block.size for block in blocks) - 1
-    return blocks[0].file_size in (size, size + len(text_blocks.BYTE_ORDER_MARK.encode()))
-
-
 def _at_record_ends(blocks: Iterable[bytes], width: int) -> Iterator[bytes]:
     """The same bytes, cut anew so that no record crosses from one block into the next."""
     held = b""
@@ -308,7 +182,7 @@ def _record_batch(
     return pa.record_batch([*columns, texts, verdicts], to_arrow_schema(RECORD))
 
 
-def _fragments(file: str, data: bytes, plan: _Plan) -> Iterator[pa.RecordBatch]:
+def _fragments(file: str, data: bytes, plan: Plan) -> Iterator[pa.RecordBatch]:
     for start, stop, *numbers in plan.fragments:
         row = [file, *numbers, plan.records_in_earlier_files, data[start:stop], None]
         batch = pa.record_batch([[value] for value in row], to_arrow_schema(RECORD))

@@ -17,7 +17,7 @@ from ledgerspark.operators.ordering import with_previous
 from ledgerspark.operators.skew import join_lookup
 
 BLOCK_BYTES = 32 << 20
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # A piece's text up to a line end that the next piece cannot lengthen.
 _FIRST_LINE = r"\A[^\r\n]*+(?:\r?\n|\r(?!\z))"
@@ -35,7 +35,7 @@ def with_origin(scan: DataFrame) -> DataFrame:
 
 
 def gather_lines(batches: Iterator[pa.RecordBatch], line_end: bytes) -> Iterator[dict]:
-    """Within a task: put the rows of a text scan, which were cut at ``line_end``, together again."""
+    """Within a task: join up the rows of a text scan, which were cut at ``line_end``."""
 
     def stretches() -> Iterator[tuple[dict, bytes]]:
         for batch in batches:
@@ -58,11 +58,12 @@ def gather_lines(batches: Iterator[pa.RecordBatch], line_end: bytes) -> Iterator
 def align_pieces(pieces: DataFrame, file: str, mean_bytes: int) -> DataFrame:
     """The blocks of one file whose ``content`` is cut anywhere, in order of ``piece_id``.
 
-    A hash lets a piece start a block, at its first new line, with a chance that grows with its size.
+    A hash lets a piece start a block, at its first new line. The chance grows with its size.
     """
     content, head = F.col("content"), F.regexp_extract("content", _FIRST_LINE, 0)
     is_drawn = F.pmod(F.xxhash64("piece_id"), F.lit(mean_bytes)) < F.octet_length(content)
-    starts = pieces.select("piece_id", F.when(is_drawn & (head != ""), F.col("piece_id")).alias("own"))
+    own = F.when(is_drawn & (head != ""), F.col("piece_id"))
+    starts = pieces.select("piece_id", own.alias("own"))
     places = with_previous(starts, [], ["piece_id"], {"before": F.col("own")})
 
     cut = F.length(F.when(F.isnull("own"), content).otherwise(head))

@@ -78,7 +78,7 @@ class VersionedTable:
     def superseded(self, keep: int) -> list[str]:
         """For snapshots: the folders of all but the newest ``keep``, oldest first."""
         if keep < _LEAST_KEPT:
-            raise ValueError(f"Keep {_LEAST_KEPT} at least: a replayed batch reads the last but one")
+            raise ValueError(f"Keep {_LEAST_KEPT} at least: a replay reads the last but one")
         return list(self._folders().values())[:-keep]
 
     def latest(self, before: int | None = None) -> DataFrame | None:

@@ -109,7 +109,8 @@ def states_of(history: DataFrame, batch: DataFrame) -> DataFrame:
     numbers = batch.select(NUMBER).distinct()
     in_order = numbers.repartitionByRange(NUMBER_RANGES, NUMBER)
     ranges = in_order.groupBy(F.spark_partition_id()).agg(F.min(NUMBER), F.max(NUMBER)).collect()
-    within = reduce(or_, [F.col(NUMBER).between(low, high) for _, low, high in ranges], F.lit(False))
+    tests = [F.col(NUMBER).between(low, high) for _, low, high in ranges]
+    within = reduce(or_, tests, F.lit(False))
     return join_lookup(history.where(within), numbers, [NUMBER], "left_semi")
 
 

@@ -109,7 +109,8 @@ def test_long_names_are_linked_by_an_edit_anywhere_in_them(spark):
 
 def test_the_spellings_of_one_name_are_paired_in_many_tasks(spark):
     cases = product(*zip("northwindco", "NORTHWINDCO", strict=True))
-    names = spark.createDataFrame([["".join(c)] for c in islice(cases, 1500)], "customer_name string")
+    spellings = [["".join(letters)] for letters in islice(cases, 1500)]
+    names = spark.createDataFrame(spellings, "customer_name string")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         pairs = similar_names.similar_customer_names(names)
         per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]

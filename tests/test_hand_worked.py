@@ -63,7 +63,10 @@ def test_a_streak_skips_a_month_without_revenue_and_ends_at_an_equal_one(spark):
     )
     assert_same_rows(
         trends.revenue_decline_streaks(ledger).collect(),
-        [(None, "2024-02", "2024-05", 3, 9, 6, True), ("Flat", "2024-02", "2024-05", 3, 9, 6, False)],
+        [
+            (None, "2024-02", "2024-05", 3, 9, 6, True),
+            ("Flat", "2024-02", "2024-05", 3, 9, 6, False),
+        ],
     )
 
 
@@ -77,7 +80,8 @@ def test_the_year_before_counts_even_without_the_matching_month(spark):
 
 def test_a_skipped_month_ends_a_standing_charge(spark):
     months = ["2023-11", "2023-12", "2023-12", "2024-01", "2024-03", "2024-04"]
-    ledger = postings(spark, *[(f"{month}-01", "5000", 70, 0) for month in months], description="Rent")
+    charges = [(f"{month}-01", "5000", 70, 0) for month in months]
+    ledger = postings(spark, *charges, description="Rent")
     assert trends.recurring_expenses(ledger).collect() == [
         ("5000", None, "Rent", 70, "2023-11", "2024-01", 3, 4, 280)
     ]
@@ -118,7 +122,8 @@ def test_sales_of_the_last_90_days_end_at_age_89(spark):
         ("2025-12-31", "A", 60, "Paid"),
         ("2026-01-01", "A", 999, "Open"),
     )
-    assert collections.days_sales_outstanding(owed, YEAR_END).collect() == [("A", 90, 40, 40, 89.25)]
+    rows = collections.days_sales_outstanding(owed, YEAR_END).collect()
+    assert rows == [("A", 90, 40, 40, 89.25)]
 
 
 def test_a_posting_is_late_from_the_sixth_day_on_unless_a_copy_came_before(spark):
@@ -168,7 +173,8 @@ def test_a_version_opens_at_each_change_and_ties_go_to_the_last_update(spark):
 
 
 def test_a_balance_rolls_forward_under_the_invoices_last_customer(spark):
-    stored = invoices(spark, ("2025-12-01", "Old Name", 100, "Open"), ("2025-12-01", "B", 7, "Open"))
+    debts = [("Old Name", 100), ("B", 7)]
+    stored = invoices(spark, *[("2025-12-01", name, due, "Open") for name, due in debts])
     updates = states(
         spark,
         ("I1", "2026-01-31 23:59:59", "Old Name", 100, 30, "Partial"),

@@ -101,7 +101,8 @@ def test_a_load_reads_only_its_own_months_and_counts_nothing(spark, tmp_path):
     incremental.append_ledger(lines("2020-01-05", "2024-03-01"), output)
     incremental.append_ledger(lines("2020-01-06"), output)
     loaded = VersionedTable(spark, f"{output}/ledger_loads").combined()
-    assert re.search(r"PartitionFilters: .* = 2024-03", plan_of(arrivals.new_postings(load, loaded)))
+    plan = plan_of(arrivals.new_postings(load, loaded))
+    assert re.search(r"PartitionFilters: .* = 2024-03", plan)
     # The old month's files are spoilt on purpose, so that any read of them would fail.
     for old in tmp_path.glob("ledger_loads/*/posting_month=2020-01/*.parquet"):
         old.write_bytes(b"spoilt")

@@ -34,7 +34,7 @@ REST_OF_LINE = re.compile(r"([^\r\n]*)(?:\r\n|\r|\n|\Z)")
 
 def read_from_the_top(text, width):
     """Each record's line number, text, verdict and cells, by reading one cell after the other."""
-    text, position, line = text.removeprefix("﻿"), 0, 1
+    text, position, line = text.removeprefix("\ufeff"), 0, 1
     while position < len(text):
         cells, end = [], position
         while (cell := CELL.match(text, end)) and cells.append(cell[0]) is None:
@@ -63,7 +63,7 @@ def assert_read_from_the_top(records, text):
 
 def jumble(seed, length):
     marks = ['"', '"', ",", ",", '"', "a", "é", "\n", "\r", "\r\n", ',"', '"\n', "b\nc\n" * 9]
-    return "﻿" + "".join(random.Random(seed).choices(marks, k=length))
+    return "\ufeff" + "".join(random.Random(seed).choices(marks, k=length))
 
 
 @pytest.mark.parametrize("seed", range(3))
@@ -108,7 +108,7 @@ def random_file(seed, line_end):
 def test_records_are_whole_wherever_the_splits_fall(spark, tmp_path, as_if_large, line_end):
     texts = [random_file(seed, line_end) for seed in (1, 2)]
     for name, text in zip("ab", texts, strict=True):
-        write_text(tmp_path / f"{name}.csv", "﻿" + text)
+        write_text(tmp_path / f"{name}.csv", "\ufeff" + text)
     expected = [
         tuple(cell or None for cell in [*record, ""][:3])
         for text in texts
@@ -181,9 +181,10 @@ def test_every_record_of_a_large_export_has_its_outcome(spark, small_data, tmp_p
         for line, _, verdict, cells in records
         if not verdict
     ]
-    clean = {row[0]: row[1:] for row in cleaning.clean_ledger(frame(spark, "gl_export", lines)).collect()}
+    postings = cleaning.clean_ledger(frame(spark, "gl_export", lines)).collect()
+    clean = {row.line_id: ("clean", *row[1:]) for row in postings}
     expected = [
-        (line, "clean", *clean[line]) if line in clean else (line, verdict or "dropped", *[None] * 10)
+        (line, *clean.get(line, [verdict or "dropped", *[None] * 10]))
         for line, _, verdict, _ in records
     ]
     tally = Counter(row[1] for row in expected)

@@ -40,7 +40,8 @@ def test_a_huge_chart_of_accounts_is_learnt_in_full(spark):
         "9.5 AS debit",
         "0.0 AS credit",
     )
-    rows = account_codes.suggest_account_codes(ledger, ledger.where("posting_id % 70 = 0")).collect()
+    scored = ledger.where("posting_id % 70 = 0")
+    rows = account_codes.suggest_account_codes(ledger, scored).collect()
     assert [row.suggested_code == row.account_code for row in rows] == [True] * 2000
 
 

@@ -16,7 +16,7 @@ def run(spark, tmp_path, capsys):
     """Run a command, with each keyword as an input file, and give what it printed."""
 
     def run_command(command, **files):
-        paths = [f"--{name}={write_text(tmp_path / name / 'in.csv', files[name])}" for name in files]
+        paths = [f"--{n}={write_text(tmp_path / n / 'in.csv', text)}" for n, text in files.items()]
         cli.main([*command.split(), *paths, "--output", str(tmp_path)])
         return capsys.readouterr().out
 
