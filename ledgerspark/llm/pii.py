@@ -58,7 +58,7 @@ def fit_tagger(
     sample = sample_texts(usable, sample_bytes).withColumn("text", readable("text")).drop("doc_id")
     sample = sample.distinct().toArrow().sort_by("text")
     texts = sample["text"].combine_chunks()
-    chain = SkipChain(texts)
+    chain = SkipChain(texts, _matches(texts.to_pylist(), passing=True))
     if annotations:
         marked = sample["spans"].to_pylist()
         spans = ([Span(*map(mark.get, Span._fields)) for mark in own] for own in marked)
@@ -99,14 +99,15 @@ def redact(docs: DataFrame, weights: crf.Weights) -> DataFrame:
 
 def _tag(texts: pa.Array, weights: crf.Weights) -> list[list[tuple[Span, bool]]]:
     """Each text's spans in order, and whether a pattern found them."""
-    strings, chain = texts.to_pylist(), SkipChain(texts)
-    certain = [[span for span, passes in find_matches(text) if passes] for text in strings]
-    fixed = chain.labels_of(certain)
-    allowed = np.where(fixed == Label.NONE, chain.graph.allowed, _only(fixed))
+    strings = texts.to_pylist()
+    certain = _matches(strings, passing=True)
+    chain = SkipChain(texts, certain)
+    is_free = chain.fixed == Label.NONE
+    allowed = np.where(is_free, chain.graph.allowed, _only(chain.fixed))
     labels = crf.marginals(chain.graph, weights, allowed).argmax(axis=0)
 
     found = [[(span, True) for span in own] for own in certain]
-    for row, span in chain.spans_of(np.where(fixed == Label.NONE, labels, Label.NONE)):
+    for row, span in chain.spans_of(np.where(is_free, labels, Label.NONE)):
         if _IDENTIFIES[span.kind](strings[row][span.start : span.end]):
             found[row].append((span, False))
     return [sorted(own, key=lambda entry: entry[0].order()) for own in found]
@@ -114,9 +115,7 @@ def _tag(texts: pa.Array, weights: crf.Weights) -> list[list[tuple[Span, bool]]]
 
 def _weak_labels(chain: SkipChain, texts: Sequence[str]) -> np.ndarray:
     """The labels that rules leave possible for each node."""
-    matches = [list(find_matches(text)) for text in texts]
-    labels = chain.labels_of([span for span, passes in own if passes] for own in matches)
-    failed = chain.labels_of([span for span, passes in own if not passes] for own in matches)
+    labels, failed = chain.fixed.copy(), chain.labels_of(_matches(texts, passing=False))
     could_be_name = np.isin(chain.shapes, NAME_SHAPES)
     labels[could_be_name & (chain.cues == Cue.TITLE)] = Label.NAME
     labels[np.isin(chain.shapes, CODE_SHAPES) & (chain.cues == Cue.SECRET)] = Label.SECRET
@@ -128,6 +127,10 @@ def _weak_labels(chain: SkipChain, texts: Sequence[str]) -> np.ndarray:
     return np.where(is_unknown, chain.graph.allowed, _only(labels))
 
 
+def _matches(texts: Sequence[str], passing: bool) -> list[list[Span]]:
+    return [[span for span, passes in find_matches(text) if passes == passing] for text in texts]
+
+
 def _only(labels: np.ndarray) -> np.ndarray:
     return labels == np.arange(len(Label))[:, None]
 

@@ -57,12 +57,13 @@ class SkipChain:
     """The graph of a block of texts, and where its nodes lie in them.
 
     Attributes:
+        fixed: The ``Label`` that a ``certain`` span gives each node. No chain leaves such a span.
         shapes, cues: Each node's ``Shape``, and the ``Cue`` that comes before it.
         runs, groups: The chain that each node is on, and the set of mentions that it belongs to.
         is_ordinary: Whether its text also has the word in lower case.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, certain: Iterable[Iterable[Span]] = ()):
         words = Words(texts)
         cue_keys, cue_kinds = _cues()
         own_cues = cue_kinds[cue_keys.get_indexer(words.keys)]
@@ -75,6 +76,7 @@ class SkipChain:
         self._points, self._text_starts = words.points, words.text_starts
         self._starts, self._ends = words.starts[nodes], words.ends[nodes]
         self.cues, self.shapes = cues[nodes], _shapes(words, nodes)
+        self.fixed = self.labels_of(certain)
         chain = self._chain_edges()
         self.runs = np.cumsum(~np.isin(np.arange(len(nodes)), chain[1])) - 1
 
@@ -109,10 +111,13 @@ class SkipChain:
     def _chain_edges(self) -> np.ndarray:
         width = self._starts[1:] - self._ends[:-1]
         between = self._points[[self._ends[:-1], self._starts[1:] - 1]]
-        is_number, is_name = np.isin(self.shapes, NUMBER_SHAPES), np.isin(self.shapes, NAME_SHAPES)
-        in_number = is_number[:-1] & is_number[1:] & np.isin(between, _NUMBER_JOINERS).all(axis=0)
+        # Thirteen digits or more are a number by themselves, not a group within one.
+        is_group = np.isin(self.shapes, NUMBER_SHAPES) & (self.shapes != Shape.DIGITS_13)
+        is_name = np.isin(self.shapes, NAME_SHAPES)
+        in_number = is_group[:-1] & is_group[1:] & np.isin(between, _NUMBER_JOINERS).all(axis=0)
         in_name = is_name[:-1] & is_name[1:] & np.isin(between[0], _NAME_JOINERS)
-        earlier = np.flatnonzero(in_number & (width <= 2) | in_name & (width == 1))
+        is_joined = in_number & (width <= 2) | in_name & (width == 1)
+        earlier = np.flatnonzero(is_joined & (self.fixed[:-1] == self.fixed[1:]))
         return np.array([earlier, earlier + 1])
 
     def _features(self) -> tuple[np.ndarray, np.ndarray]:

@@ -91,6 +91,8 @@ def test_the_field_adds_what_patterns_miss_and_leaves_other_numbers(spark, weigh
         "paid with 4111111111111112 today": "paid with [CARD] today",
         "the password is hunter22, so type hunter22": "the password is [SECRET], so type [SECRET]",
         "phone number is 030 5550 1234.": "phone number is [PHONE].",
+        "so +1 (212) 555-0100 198.51.100.27 and": "so [PHONE] [IP] and",
+        "so +1 (212) 555-0100 4111111111111111 and": "so [PHONE] [CARD] and",
         "to a.b@10.0.0.1 now": "to [EMAIL] now",
     }
     harmless = ["Version 2.0 of 2024-05-03 cost 1,250.75 in 12.05.2024."]
