@@ -1,12 +1,14 @@
 """Small NumPy and Arrow tools for many short runs of values that are laid end to end."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
 # The multipliers of the SplitMix64 finaliser.
 _MIX = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+# Working arrays of this length stay in the processor's cache.
+_VARINTS_AT_A_TIME = 1 << 15
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -78,21 +80,23 @@ def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
 def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
     """The distinct rows of non-negative columns, in order, and which of them each row is.
 
-    A value and a row number must fit in 63 bits together: sorting them as one is far quicker than
-    an indirect sort.
+    This is a radix sort. Sorting a digit and a row number as one integer is several times quicker
+    than an indirect sort.
     """
     order = rows = np.arange(len(columns[0]))
     row_bits = len(rows).bit_length()
-    for column in reversed(columns):
-        keys = column.take(order) << row_bits | rows
+    for digit in _digits(columns, 63 - row_bits):
+        keys = digit.take(order)
+        keys <<= row_bits
+        keys |= rows
         keys.sort()
-        order = order.take(keys & (1 << row_bits) - 1)
-    in_order = [column.take(order) for column in columns]
-    is_first = np.logical_or.reduce([starts_run(column) for column in in_order])
+        keys &= (1 << row_bits) - 1
+        order = order.take(keys)
+    is_first = np.logical_or.reduce([starts_run(column[order]) for column in columns])
     inverse = np.empty_like(order)
     inverse[order] = np.cumsum(is_first) - 1
-    firsts = np.flatnonzero(is_first)
-    return [column.take(firsts) for column in in_order], inverse
+    firsts = order.compress(is_first)
+    return [column[firsts] for column in columns], inverse
 
 
 def to_varints(values: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
@@ -100,6 +104,35 @@ def to_varints(values: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
     lengths = np.ones(len(values), np.uint8)
     for shift in range(7, int(values.max(initial=0)).bit_length(), 7):
         lengths += values >= 1 << shift
+    cuts = range(_VARINTS_AT_A_TIME, len(values), _VARINTS_AT_A_TIME)
+    parts = map(_varint_bytes, np.split(values, cuts), np.split(lengths, cuts))
+    return as_binary(np.concatenate(list(parts)), offsets_of(run_sums(lengths, offsets)))
+
+
+def from_varints(runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The integers that :func:`to_varints` wrote, end to end, and the offsets of the runs."""
+    data, offsets = bytes_of(runs)
+    values = np.flatnonzero(data < 0x80)
+    offsets = np.searchsorted(values, offsets)
+    for ends in np.split(values, range(_VARINTS_AT_A_TIME, len(values), _VARINTS_AT_A_TIME)):
+        ends[:] = _varints_ending_at(data, ends)
+    return values, offsets
+
+
+def _digits(columns: Sequence[np.ndarray], bits: int) -> Iterator[np.ndarray]:
+    """The bits of each row's values, written end to end, so many at a time from the last."""
+    digit, filled = np.zeros(len(columns[0]), np.int64), 0
+    for column in reversed(columns):
+        width = int(column.max(initial=0)).bit_length()
+        while width > (room := bits - filled):
+            yield digit | (column & (1 << room) - 1) << filled
+            digit, filled, column, width = np.zeros_like(digit), 0, column >> room, width - room
+        digit |= column << filled
+        filled += width
+    yield digit
+
+
+def _varint_bytes(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     starts = offsets_of(lengths)
     data, at = np.empty(starts[-1], np.uint8), starts[:-1]
     while len(values):
@@ -107,17 +140,14 @@ def to_varints(values: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
         data[at] = values.astype(np.uint8) | goes_on.view(np.uint8) << 7
         longer = np.flatnonzero(goes_on)
         values, at = values.take(longer) >> 7, at.take(longer) + 1
-    return as_binary(data, starts[offsets])
+    return data
 
 
-def from_varints(runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The integers that :func:`to_varints` wrote, end to end, and the offsets of the runs."""
-    data, offsets = bytes_of(runs)
-    ends = np.flatnonzero(data < 0x80)
+def _varints_ending_at(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     values = data.take(ends).astype(np.int64)
     longer, back = np.flatnonzero(data.take(ends - 1) >= 0x80), 1
     while len(longer):
         at = ends.take(longer) - back
         values[longer] = values.take(longer) << 7 | data.take(at) & 0x7F
         longer, back = longer.compress(data.take(at - 1) >= 0x80), back + 1
-    return values, np.searchsorted(ends, offsets)
+    return values

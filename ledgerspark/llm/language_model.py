@@ -46,7 +46,9 @@ _MESSAGES = "shard int, block bigint, content binary"
 _TRIES = "shard int, content binary"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 # A shard decodes this much of its messages at a time.
-_MESSAGE_BYTES = 8 << 20
+_MESSAGE_BYTES = 7 << 20
+# The searches for this many windows stay in the processor's cache.
+_WINDOWS_AT_A_TIME = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,7 @@ class NgramModel:
 
 
 def fit_model(
-    corpus: EncodedCorpus, order: int = 3, folder: str | None = None, shard_tokens: int = 1 << 21
+    corpus: EncodedCorpus, order: int = 3, folder: str | None = None, shard_tokens: int = 1 << 20
 ) -> NgramModel:
     """Count all n-grams of the training texts. Each input row counts, repeated or not.
 
@@ -178,8 +180,9 @@ def _send_windows(corpus: EncodedCorpus, order: int, shards: range, training: bo
         block = _Block(row)
         windows = block.windows(order)
         shard = _shard_of(windows, shards.stop)
-        sent = np.flatnonzero((shard % shards.step == shards.start) & (block.trains | (not training)))
-        (shard, *windows), which = distinct_rows([values.take(sent) for values in (shard, *windows)])
+        is_wanted = shard % shards.step == shards.start
+        sent = np.flatnonzero(is_wanted & block.trains if training else is_wanted)
+        (shard, *windows), which = distinct_rows([column[sent] for column in (shard, *windows)])
         rows = np.column_stack([*windows, np.bincount(which)] if training else windows)
         firsts = np.flatnonzero(starts_run(shard))
         content = to_varints(rows.ravel(), np.append(firsts, len(rows)) * rows.shape[1])
@@ -192,7 +195,9 @@ def _send_windows(corpus: EncodedCorpus, order: int, shards: range, training: bo
     return corpus.blocks.mapInArrow(send, _MESSAGES)
 
 
-def _sum_counts(batches: Iterator[pa.RecordBatch], order: int) -> tuple[list[np.ndarray], np.ndarray]:
+def _sum_counts(
+    batches: Iterator[pa.RecordBatch], order: int
+) -> tuple[list[np.ndarray], np.ndarray]:
     """A shard's distinct windows in order, and how often all blocks together had each."""
     *windows, counts = np.empty((order + 1, 0), np.int64)
     for batch in batches:
@@ -242,30 +247,35 @@ def _smoothed_levels(
 
 
 def _reply(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    """Answer one shard's messages, which stream past its trie. That comes first, if it has one.
-
-    A window's answer is the codes of its n-grams from the bigram on: probability, back-off weight,
-    probability and so on.
-    """
+    """Answer one shard's messages, which stream past its trie. That comes first, if it has one."""
     trie = None
     for batch in batches:
         if not batch["block"][0].is_valid:
             trie, batch = ngram_trie.NgramTrie(batch["content"][0].as_buffer()), batch.slice(1)
         for part in blocks(batch["content"], _MESSAGE_BYTES):
-            words, offsets = from_varints(batch["content"][part])
-            windows, which = distinct_rows(words.reshape(-1, order).T)
-            codes = np.full((len(windows[0]), 2 * order - 3), ngram_trie.ABSENT, np.uint8)
-            for depth, nodes in enumerate(trie.walk(windows) if trie else ()):
-                if depth > 0:
-                    codes[:, 2 * depth - 2] = trie.levels[depth].probabilities[nodes]
-                if 0 < depth < order - 1:
-                    codes[:, 2 * depth - 1] = trie.levels[depth].backoffs[nodes]
-            answers = as_binary(codes.take(which, 0).ravel(), offsets // order * codes.shape[1])
-            answers = answers.cast(batch["content"].type)
+            answers = _answers(trie, batch["content"][part], order)
             yield batch[part].drop_columns("content").append_column("content", answers)
 
 
-def _interpolate(block: _Block, counts: np.ndarray, base: np.ndarray, codes: np.ndarray) -> np.ndarray:
+def _answers(trie: ngram_trie.NgramTrie | None, messages: pa.Array, order: int) -> pa.Array:
+    """For each window, its n-grams' codes from the bigram on: probability, back-off, and so on."""
+    words, offsets = from_varints(messages)
+    windows, which = distinct_rows(words.reshape(-1, order).T)
+    codes = np.full((len(windows[0]), 2 * order - 3), ngram_trie.ABSENT, np.uint8)
+    for first in range(0, len(codes) if trie else 0, _WINDOWS_AT_A_TIME):
+        part = slice(first, first + _WINDOWS_AT_A_TIME)
+        for depth, nodes in enumerate(trie.walk([column[part] for column in windows])):
+            if depth > 0:
+                codes[part, 2 * depth - 2] = trie.levels[depth].probabilities[nodes]
+            if 0 < depth < order - 1:
+                codes[part, 2 * depth - 1] = trie.levels[depth].backoffs[nodes]
+    answers = as_binary(codes.take(which, axis=0).ravel(), offsets // order * codes.shape[1])
+    return answers.cast(messages.type)
+
+
+def _interpolate(
+    block: _Block, counts: np.ndarray, base: np.ndarray, codes: np.ndarray
+) -> np.ndarray:
     """Each token's probability, from the answers to its own window and to those before it."""
     decoded = ngram_trie.PROBABILITIES
     is_bigram = codes[0] != ngram_trie.ABSENT

@@ -25,10 +25,12 @@ from ledgerspark.sources.scratch import new_work_folder, shared_folder, store
 from ledgerspark.sources.shipping import ship_package
 
 UNKNOWN = 0
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 VOCABULARY = "word string, count bigint, id bigint"
 
-_BLOCK = "block bigint, doc_id array<bigint>, length array<bigint>, trains array<boolean>, ids binary"
+_BLOCK = (
+    "block bigint, doc_id array<bigint>, length array<bigint>, trains array<boolean>, ids binary"
+)
 _SPELT_BLOCK = f"{_BLOCK}, word array<string>, count array<bigint>"
 
 
@@ -88,19 +90,22 @@ def encode_corpus(
     spark = docs.sparkSession
     trains = F.lit(True) if training is None else training.eqNullSafe(True)
     rows = docs.select("doc_id", readable("text").alias("text"), trains.alias("trains"))
-    draft = NewFolder(spark, f"{shared_folder(spark)}/spelt")
-    spelt = store(_spell_blocks(rows, block_bytes), draft.location)
+    # Each step is stored, so that no two of their shuffles take up disk space at the same time.
+    drafts = NewFolder(spark, f"{shared_folder(spark)}/encoding")
+    spelt = store(_spell_blocks(rows, block_bytes), f"{drafts.location}/spelt")
     if vocabulary is None:
         words = spelt.select(F.inline(F.arrays_zip("word", "count"))).where("count > 0")
         counts = words.groupBy("word").agg(F.sum("count").alias("count"))
+        counts = store(counts, f"{drafts.location}/counts")
         ranked = with_row_ids(counts, [F.desc("count"), "word"])
         vocabulary = store(ranked, new_work_folder(spark, "vocabulary"))
 
     words = spelt.select("block", F.posexplode("word").alias("position", "word"))
-    ids = words.join(vocabulary, "word").select("block", "position", "id").groupBy("block")
-    unspelt = spark.read.schema(_BLOCK).parquet(draft.location).groupBy("block")
-    encoded = store(unspelt.cogroup(ids).applyInArrow(_recode, _BLOCK), new_work_folder(spark, "ids"))
-    draft.remove()
+    known = words.join(vocabulary, "word").select("block", "position", "id")
+    known = store(known, f"{drafts.location}/known").groupBy("block")
+    recoded = spelt.drop("word", "count").groupBy("block").cogroup(known)
+    encoded = store(recoded.applyInArrow(_recode, _BLOCK), new_work_folder(spark, "ids"))
+    drafts.remove()
     return EncodedCorpus(encoded, vocabulary)
 
 

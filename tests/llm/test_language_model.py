@@ -61,7 +61,8 @@ class PlainModel:
 
 
 def assert_same_scores(scores, expected):
-    assert_same_rows(*(sorted(rows, key=lambda row: row[-1]) for rows in (scores.collect(), expected)))
+    by_score = (sorted(rows, key=lambda row: row[-1]) for rows in (scores.collect(), expected))
+    assert_same_rows(*by_score)
 
 
 @settings(deadline=None, database=None)
@@ -88,6 +89,14 @@ def test_varints_come_back_as_they_were(values):
     assert [part.tolist() for part in back] == [values, offsets]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(*[st.sampled_from([0, 1, 2**31, 2**40 + 1, 2**62])] * 3), min_size=1))
+def test_rows_wider_than_one_sort_key_are_told_apart(rows):
+    columns, which = arrays.distinct_rows(np.array(rows).T)
+    distinct = list(zip(*columns, strict=True))
+    assert distinct == sorted({*rows}) and [distinct[at] for at in which] == rows
+
+
 @pytest.mark.parametrize("order", [2, 3, 5])
 def test_scores_follow_the_formula_over_many_blocks_and_shards(spark, order):
     texts = [prose(seed, seed % 40, "a b c") for seed in range(150)] + ["new words a b", None]
@@ -97,7 +106,7 @@ def test_scores_follow_the_formula_over_many_blocks_and_shards(spark, order):
     assert_same_scores(score_corpus(corpus, model), [plain.row(*doc) for doc in enumerate(texts)])
 
 
-@pytest.mark.parametrize("context", [("",), ("", "a"), ("a", "b"), ("unseen", "a"), ("a", "unseen")])
+@pytest.mark.parametrize("context", [("",), ("", "a"), ("a", "b"), ("new", "a"), ("a", "new")])
 def test_the_formula_is_a_distribution(context):
     plain = PlainModel([prose(seed, 30, "a b") for seed in range(20)], 3, quantised=False)
     assert sum(plain.chance((*context, word)) for word in [*plain.words, "?"]) == pytest.approx(1)
@@ -132,6 +141,7 @@ def test_base_scores_match_sql_and_context_helps_on_held_out_texts(spark, small_
         connection.read_parquet(f"{small_data}/documents.parquet").create_view("documents")
         connection.execute("CREATE TABLE training AS SELECT unnest(?) AS doc_id", [training])
         expected = connection.sql(queries_sql.WORD_FREQUENCY_SCORES)
-        assert_same_rows([[row[name] for name in expected.columns] for row in scores], expected.fetchall())
+        found = [[row[name] for name in expected.columns] for row in scores]
+        assert_same_rows(found, expected.fetchall())
     assert sorted(row.doc_id for row in scores if not row.held_out) == sorted(training)
     assert sum(row.score - row.base_score for row in scores if row.held_out) > 0
