@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm import (
     decontamination,
+    digests,
     language_id,
     language_model,
     packing,
@@ -89,6 +90,12 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def document_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's similarity digest, by what is rare in this corpus."""
+    docs = read_table(spark, data_dir, "documents")
+    return digests.fingerprint_documents(docs, digests.learn_rarity(docs))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds a benchmark item or a variant of one."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
