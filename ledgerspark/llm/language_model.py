@@ -17,6 +17,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ from ledgerspark.llm.arrays import (
     starts_run,
     to_varints,
 )
-from ledgerspark.llm.tasks import arrow_schema, blocks, one_task_each
+from ledgerspark.llm.tasks import arrow_schema, blocks, deal_out, in_lots
 from ledgerspark.llm.vocabulary import UNKNOWN, VOCABULARY, EncodedCorpus, WordCounts
 from ledgerspark.sources.scratch import new_work_folder, store
 from ledgerspark.sources.shipping import ship_package
@@ -86,7 +87,7 @@ def fit_model(
         yield pa.record_batch([[key[0].as_py()], [ngram_trie.serialize(levels)]], schema)
 
     counted = _send_windows(corpus, order, range(shards), training=True)
-    tries = one_task_each(counted, "shard", shards).applyInArrow(build, _TRIES)
+    tries = in_lots(counted, "shard", shards).applyInArrow(build, _TRIES)
     tries = store(tries, f"{folder}/tries" if folder else new_work_folder(spark, "tries"))
     if folder:
         corpus.vocabulary.write.parquet(f"{folder}/vocabulary")
@@ -132,11 +133,11 @@ def score_corpus(corpus: EncodedCorpus, model: NgramModel, waves: int = 2) -> Da
 
     def ask(wave: int) -> DataFrame:
         tries = model.tries.where(F.col("shard") % waves == wave)
+        asked = _send_windows(corpus, order, range(wave, shards, waves), training=False)
         replies = (
-            _send_windows(corpus, order, range(wave, shards, waves), training=False)
-            .unionByName(tries, allowMissingColumns=True)
-            .repartitionById(math.ceil(shards / waves), (F.col("shard") / waves).cast("int"))
-            .sortWithinPartitions(F.asc_nulls_first("block"))
+            asked.unionByName(tries, allowMissingColumns=True)
+            .transform(deal_out, (F.col("shard") / waves).cast("int"), math.ceil(shards / waves))
+            .sortWithinPartitions("shard", F.asc_nulls_first("block"))
             .mapInArrow(lambda batches: _reply(batches, order), _MESSAGES)
         )
         return store(replies, new_work_folder(spark, "replies"))
@@ -247,14 +248,18 @@ def _smoothed_levels(
 
 
 def _reply(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    """Answer one shard's messages, which stream past its trie. That comes first, if it has one."""
-    trie = None
+    """Answer each shard's messages, which stream past its trie. That comes first, if it has one."""
+    trie = shard = None
     for batch in batches:
-        if not batch["block"][0].is_valid:
-            trie, batch = ngram_trie.NgramTrie(batch["content"][0].as_buffer()), batch.slice(1)
-        for part in blocks(batch["content"], _MESSAGE_BYTES):
-            answers = _answers(trie, batch["content"][part], order)
-            yield batch[part].drop_columns("content").append_column("content", answers)
+        firsts = np.flatnonzero(starts_run(batch["shard"].to_numpy())).tolist()
+        for rows in (batch[first:end] for first, end in pairwise([*firsts, len(batch)])):
+            if rows["shard"][0] != shard:
+                trie, shard = None, rows["shard"][0]
+            if not rows["block"][0].is_valid:
+                trie, rows = ngram_trie.NgramTrie(rows["content"][0].as_buffer()), rows[1:]
+            for part in blocks(rows["content"], _MESSAGE_BYTES):
+                answers = _answers(trie, rows["content"][part], order)
+                yield rows[part].drop_columns("content").append_column("content", answers)
 
 
 def _answers(trie: ngram_trie.NgramTrie | None, messages: pa.Array, order: int) -> pa.Array:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgerspark.llm import pretokens
 from ledgerspark.llm.arrays import as_binary, bytes_of, offsets_of, ranges
 from ledgerspark.llm.corpus import text_bytes
-from ledgerspark.llm.tasks import arrow_schema, blocks, one_task_each, readable
+from ledgerspark.llm.tasks import arrow_schema, blocks, in_lots, readable
 from ledgerspark.llm.token_ids import encoder_for
 from ledgerspark.sources.shipping import ship_package
 
@@ -56,7 +56,8 @@ def pack_documents(
     A document is its token ids and then ``end_id``, so a null or empty text is that id alone. Each
     id of each input row, repeated or not, lies in exactly one piece. Every sequence is as long as
     its tier, but for the last of each lot. Other columns are ignored, and the result does not
-    depend on the order or partitioning of the input.
+    depend on the order or partitioning of the input. Copies of a text are spread over the lots by
+    their ``doc_id``.
 
     Args:
         tokenizer: The JSON file of a byte-level BPE tokenizer.
@@ -102,7 +103,7 @@ def pack_documents(
 
     encoded = _encode(docs, definition, id_type.type(end_id), max(tiers))
     dealt = encoded.withColumn("lot", F.pmod(F.xxhash64(*encoded.columns), F.lit(lots)))
-    return one_task_each(dealt, "lot", lots).applyInArrow(pack_lot, _PACKED)
+    return in_lots(dealt, "lot", lots).applyInArrow(pack_lot, _PACKED)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int) -> DataFrame:

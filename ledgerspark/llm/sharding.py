@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.corpus import text_bytes, text_key
-from ledgerspark.llm.tasks import one_task_each
+from ledgerspark.llm.tasks import in_lots
 from ledgerspark.operators.ordering import with_running_totals
 from ledgerspark.operators.skew import join_lookup
 from ledgerspark.sources.scratch import materialize
@@ -124,4 +124,4 @@ def _difference_lots(groups: DataFrame, lots: int, head_starts: Sequence[float])
 
     dealt = groups.withColumn("lot", F.pmod(F.xxhash64("text_key"), F.lit(lots)))
     returns = "text_key binary, size bigint, shard int"
-    return one_task_each(dealt, "lot", lots).applyInArrow(place, returns)
+    return in_lots(dealt, "lot", lots).applyInArrow(place, returns)

@@ -11,12 +11,15 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from ledgerspark.llm.arrays import offsets_of
+from ledgerspark.session import shuffle_partitions
 from ledgerspark.sources.shipping import ship_package
 
 # Arrays with an entry per byte of a block stay in the processor's cache.
 BLOCK_BYTES = 1 << 18
 # What a row counts for on top of its text, so that a block of empty texts is bounded too.
 _ROW_BYTES = 64
+# Lots multiply with the corpus, but tasks only up to this many for each shuffle partition.
+_TASKS_PER_PARTITION = 4
 
 
 def readable(text: Column | str) -> Column:
@@ -52,10 +55,16 @@ def per_text(
     return F.arrow_udf(over_blocks, returns).asNondeterministic()(readable(text))
 
 
-def one_task_each(rows: DataFrame, key: str, count: int) -> GroupedData:
-    """Group by a key that runs from 0 to ``count - 1``. Hashing would give some tasks several."""
+def deal_out(rows: DataFrame, number: Column, count: int) -> DataFrame:
+    """Deal lots, numbered from 0 to ``count - 1``, to tasks in turn. Hashing would be uneven."""
+    tasks = min(count, _TASKS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    return rows.repartitionById(tasks, number)
+
+
+def in_lots(rows: DataFrame, key: str, count: int) -> GroupedData:
+    """Group by a column of such numbers, for a Python function that takes one lot at a time."""
     ship_package(rows.sparkSession)
-    return rows.withColumn(key, F.col(key).cast("int")).repartitionById(count, key).groupBy(key)
+    return deal_out(rows.withColumn(key, F.col(key).cast("int")), F.col(key), count).groupBy(key)
 
 
 def arrow_schema(ddl: str) -> pa.Schema:

@@ -2,7 +2,7 @@
 
 Two nodes are descended together while the bits in which their paths differ add up, and the pair is
 dropped once they exceed the error budget. That budget starts at nothing: cut the bits into
-``distance + 1`` blocks, and for any close pair there is a block to start from, going round, such
+``distance + 1`` blocks, and for any close pair there is a block to start from, cyclically, such
 that the first ``j`` blocks hold fewer than ``j`` differences (Qin and Xiao, "Pigeonring", VLDB
 2018). So there is one trie for each starting block, in which each further block allows one more
 error, and no link is lost.
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.arrays import starts_run
-from ledgerspark.llm.tasks import one_task_each
+from ledgerspark.llm.tasks import in_lots
 from ledgerspark.operators.components import unite
 from ledgerspark.operators.skew import join_lookup
 from ledgerspark.sources.scratch import materialize
@@ -59,7 +59,7 @@ def spanning_links(
     members, count = _small_pairs(fingerprints, budgets, members_per_task)
     lots = max(1, math.ceil(count / members_per_task))
     dealt = members.withColumn("lot", F.pmod(F.xxhash64(*_PAIR), F.lit(lots)))
-    return one_task_each(dealt, "lot", lots).applyInPandas(join_lot, "one bigint, other bigint")
+    return in_lots(dealt, "lot", lots).applyInPandas(join_lot, "one bigint, other bigint")
 
 
 def _budgets(distance: int) -> dict[int, np.ndarray]:
