@@ -16,7 +16,7 @@ CENTURY_PIVOT = 75
 SPREADSHEET_EPOCH = "1899-12-30"
 
 # What a written date may carry besides its day, month and year.
-_CLOCK = r"(?=\d\d?:|\d{6}(?!\d))([01]?\d|2[0-3]):?([0-5]\d)(?::?([0-5]\d)(?:[.,]\d+)?)?"
+_CLOCK = r"(?=\d\d?:|\d{6}(?!\d))(2[0-3]|[01]?\d):?([0-5]\d)(?::?([0-5]\d)(?:[.,]\d+)?)?"
 _TIME = rf"(?:(?<![a-z])t|\s+(?:at\s+)?){_CLOCK}\s*(?:([ap])\.?m\.?(?![a-z]?t\b))?"
 _ZONE = r"\s*(?:(?:z|utc|[a-z]{2,3}t)\b)?(?:[+-]\d\d:?(?:\d\d)?)?"
 _WEEKDAY = r"\b(?:mon|tues?|wed(?:nes)?|thu(?:rs?)?|fri|sat(?:ur)?|sun)(?:day)?\b"
