@@ -4,8 +4,7 @@ None of these has a watermark: a copy or a back-dated posting may come any time
 still count correctly.
 """
 
-from collections.abc import Iterator
-
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -121,12 +120,11 @@ def _thin_copies(lines: DataFrame) -> DataFrame:
     """Drop copies inside each Arrow batch.
 
     Streaming deduplication has no partial step, so without this every copy of a much repeated
-    line would travel to the one task that holds its fingerprint.
+    line would travel to the one task that holds its fingerprint. Only fingerprints reach Python.
     """
 
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            fingerprints = batch.column(FINGERPRINT)
-            yield batch.take(pc.index_in(pc.unique(fingerprints), value_set=fingerprints))
+    @F.arrow_udf("boolean")
+    def is_first(fingerprints: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(fingerprints, fingerprints), np.arange(len(fingerprints)))
 
-    return lines.mapInArrow(first_copies, lines.schema)
+    return lines.where(is_first.asNondeterministic()(FINGERPRINT))
