@@ -2,7 +2,7 @@
 
 A block of lines can start only outside quotes or inside them. Its task works out both cases, in an
 outline of a few numbers, and following the outlines from the top of the file gives each block's
-plan. An outline travels as JSON.
+plan. Both travel as JSON.
 """
 
 import json
@@ -91,6 +91,12 @@ def outline_of(block: dict, width: int) -> Outline:
     return Outline(key, *sizes, data[0], data[-1], rest, list(exits(0)), after_rest)
 
 
+def parse_plan(text: str) -> Plan:
+    """A plan from its JSON."""
+    cut, fragments, earlier = json.loads(text)
+    return Plan(Cut(*cut), [Fragment(*fragment) for fragment in fragments], earlier)
+
+
 def _parse_outline(text: str) -> Outline:
     key, *numbers, rest, exits, after_rest = json.loads(text)
     ways = ([Exit(*way) for way in ways] for ways in (exits, after_rest))

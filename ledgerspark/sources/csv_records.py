@@ -7,7 +7,7 @@ records on its own, and only a record that crosses from one block into another i
 """
 
 import json
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerspark.session import byte_setting
 from ledgerspark.sources import csv_grammar as grammar
 from ledgerspark.sources import text_blocks
-from ledgerspark.sources.csv_outlines import Plan, outline_of, plan_files
+from ledgerspark.sources.csv_outlines import Plan, outline_of, parse_plan, plan_files
 from ledgerspark.sources.scratch import materialize_and_measure
 from ledgerspark.sources.shipping import ship_package
 
@@ -68,7 +69,7 @@ def read_records(spark: SparkSession, path: str, width: int, line_end: bytes = b
 
 
 def records_in_pieces(
-    pieces: DataFrame, file: str, width: int, block_bytes: int = 1 << 20
+    pieces: DataFrame, file: str, width: int, block_bytes: int = 8 << 20
 ) -> Records:
     """The records of one file that is stored as rows of ``piece_id`` and ``content``."""
 
@@ -122,13 +123,13 @@ def _records_of(source: DataFrame, blocks_of: BlockSource, width: int) -> Record
     # An outline for each block is as much as the scheduler holds for each split anyway.
     blocks, outlines = materialize_and_measure(outlined, F.collect_set("outline"))
     plans, count = plan_files(outlines or [], width)
-    shared = spark.sparkContext.broadcast(plans)
+    blocks = blocks.drop("outline").join(_as_lookup(spark, plans), "key")
 
     def by_plan(convert: Callable[[str, bytes, Plan], Iterable[pa.RecordBatch]]) -> Callable:
         def over_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for key, data in zip(batch["key"].to_pylist(), batch["data"], strict=True):
-                    yield from convert(json.loads(key)[0], data.as_py(), shared.value[key])
+                for key, data, plan in zip(*batch.to_pydict().values(), strict=True):
+                    yield from convert(json.loads(key)[0], data, parse_plan(plan))
 
         return over_blocks
 
@@ -141,7 +142,6 @@ def _records_of(source: DataFrame, blocks_of: BlockSource, width: int) -> Record
     def with_faults(file: str, data: bytes, plan: Plan) -> Iterable[pa.RecordBatch]:
         return whole_records(file, data, plan) if plan.cut.malformed else ()
 
-    blocks = blocks.drop("outline")
     records = blocks.mapInArrow(by_plan(whole_records), RECORD)
     if any(plan.fragments for plan in plans.values()):
         fragments = blocks.mapInArrow(by_plan(_fragments), _FRAGMENT)
@@ -154,6 +154,13 @@ def _records_of(source: DataFrame, blocks_of: BlockSource, width: int) -> Record
     return Records(_as_text(records), count, _as_text(malformed), malformed_count)
 
 
+def _as_lookup(spark: SparkSession, plans: Mapping[str, Plan]) -> DataFrame:
+    columns = {"key": list(plans), "plan": list(map(json.dumps, plans.values()))}
+    table = pa.table(columns, pa.schema(dict.fromkeys(columns, pa.string())))
+    is_small = table.nbytes <= byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+    return spark.createDataFrame(table).hint("broadcast" if is_small else "shuffle_hash")
+
+
 def _at_record_ends(blocks: Iterable[bytes], width: int) -> Iterator[bytes]:
     """The same bytes, cut anew so that no record crosses from one block into the next."""
     held = b""

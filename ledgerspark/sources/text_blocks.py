@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators.ordering import with_previous
 from ledgerspark.operators.skew import join_lookup
+from ledgerspark.session import shuffle_partitions
 
 BLOCK_BYTES = 32 << 20
 BYTE_ORDER_MARK = "\ufeff"
@@ -55,11 +56,14 @@ def gather_lines(batches: Iterator[pa.RecordBatch], line_end: bytes) -> Iterator
         yield {**origin, "part": part, "data": b"".join(held)}
 
 
-def align_pieces(pieces: DataFrame, file: str, mean_bytes: int) -> DataFrame:
+def align_pieces(pieces: DataFrame, file: str, block_bytes: int) -> DataFrame:
     """The blocks of one file whose ``content`` is cut anywhere, in order of ``piece_id``.
 
-    A hash lets a piece start a block, at its first new line. The chance grows with its size.
+    A hash lets a piece start a block, at its first new line. The chance grows with its size, so
+    that the mean block has ``block_bytes``, or less if that would leave tasks without one.
     """
+    size = pieces.agg(F.sum(F.octet_length("content"))).first()[0] or 0
+    mean_bytes = min(block_bytes, 1 + size // (2 * shuffle_partitions(pieces.sparkSession)))
     content, head = F.col("content"), F.regexp_extract("content", _FIRST_LINE, 0)
     is_drawn = F.pmod(F.xxhash64("piece_id"), F.lit(mean_bytes)) < F.octet_length(content)
     own = F.when(is_drawn & (head != ""), F.col("piece_id"))

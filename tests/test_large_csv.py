@@ -67,7 +67,7 @@ def jumble(seed, length):
 
 
 @pytest.mark.parametrize("seed", range(3))
-def test_any_text_in_pieces_of_any_size(spark, seed):
+def test_any_text_in_pieces_of_any_size(spark, as_if_large, seed):
     text = jumble(seed, 8000)
     cuts = sorted([0, len(text), *random.Random(seed).choices(range(len(text)), k=6000)])
     rows = [{"piece_id": 3 * n - 9, "content": text[cuts[n] : cuts[n + 1]]} for n in range(6001)]
@@ -105,7 +105,7 @@ def random_file(seed, line_end):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
-def test_records_are_whole_wherever_the_splits_fall(spark, tmp_path, as_if_large, line_end):
+def test_records_are_whole_wherever_the_splits_fall(spark, tmp_path, line_end):
     texts = [random_file(seed, line_end) for seed in (1, 2)]
     for name, text in zip("ab", texts, strict=True):
         write_text(tmp_path / f"{name}.csv", "\ufeff" + text)
