@@ -22,9 +22,12 @@ from ledgerspark.llm.corpus import text_key
 from ledgerspark.llm.tasks import per_text
 from ledgerspark.llm.words import Words
 from ledgerspark.operators.skew import join_lookup
-from ledgerspark.sources.scratch import materialize
+from ledgerspark.sources.scratch import materialize, materialize_and_measure
 
 _WINDOW = "reading int, key bigint, position int, slots array<bigint>"
+_KEY, _FORM = ["reading", "key"], ["reading", "form"]
+# A window is common if the items have it more often than this.
+_COMMON_WINDOW = 32
 # The filter has up to 32 MiB. A window sets four bits of one 64-bit word, chosen by its top bits.
 _MIN_FILTER_WORDS, _MAX_FILTER_WORDS = 1 << 15, 1 << 22
 _BIT_CHOICES = (40, 46, 52, 58)
@@ -82,7 +85,7 @@ def drop_contaminated(
 
 def _contaminated_texts(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     items = materialize(_item_windows(benchmark, rules.window))
-    hits = join_lookup(materialize(_suspect_windows(docs, items)), items, ["reading", "key"])
+    hits = _join_windows(materialize(_suspect_windows(docs, items)), items)
     matched = F.col("matched_tokens")
     is_long = (matched >= rules.min_tokens) | (matched >= rules.min_share * F.col("item_tokens"))
     best = F.min(F.struct(-matched, "item_id", "changed_slots", matched)).alias("best")
@@ -148,6 +151,31 @@ def _suspect_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def _join_windows(suspects: DataFrame, items: DataFrame) -> DataFrame:
+    """The texts' windows with the items' equal ones, without pairing all that share a preamble.
+
+    Items of one length that have the same common windows in the same places are alike to a text
+    which has nothing else of them, so the least stands for them all. The others meet only the texts
+    that have one of their rare windows.
+    """
+    frequent = items.groupBy(*_KEY).count().where(F.col("count") > _COMMON_WINDOW)
+    frequent, found = materialize_and_measure(frequent, F.count("*"))
+    if not found:
+        return join_lookup(suspects, items, _KEY)
+    common, rare = (join_lookup(items, frequent, _KEY, how) for how in ("left_semi", "left_anti"))
+    places = F.bit_xor(F.xxhash64("key", "item_position", "item_slots")).alias("places")
+    least = materialize(
+        common.groupBy(*_FORM, "item_id", "item_tokens")
+        .agg(places)
+        .groupBy("reading", "item_tokens", "places")
+        .agg(F.min(F.struct("item_id", "form")).form.alias("form"))
+    )
+    leading, following = (common.join(least, _FORM, how) for how in ("left_semi", "left_anti"))
+    hits = materialize(join_lookup(suspects, rare.unionByName(leading), _KEY))
+    sought = join_lookup(hits.select("text_key", *_FORM).distinct(), following, _FORM)
+    return hits.unionByName(sought.join(suspects, ["text_key", *_KEY]))
+
+
 def _passages(hits: DataFrame, window: int) -> DataFrame:
     """Join up the windows that lie about as far apart in a text as in the item, and rate them.
 

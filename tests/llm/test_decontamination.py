@@ -63,6 +63,19 @@ def test_a_third_of_the_rows_may_hold_one_item(spark, as_if_large):
     assert sorted(row.doc_id for row in kept.collect()) == [n for n in range(600) if n % 3]
 
 
+def test_a_preamble_of_many_items_does_not_pair_every_text_with_each(spark, monkeypatch):
+    preamble, joined = prose(1, 14), []
+    items = [(number, f"{preamble} {prose(number, 20, 'ba do gi lu')}") for number in range(2, 300)]
+    texts = [f"{preamble} {prose(number, 20)}" for number in range(2, 100)]
+    passages = decontamination._passages
+    monkeypatch.setattr(
+        decontamination, "_passages", lambda hits, size: joined.append(hits) or passages(hits, size)
+    )
+    found = findings(spark, [*texts, items[-1][1]], items)
+    assert [row[2:4] for row in found] == [(2, 14)] * len(texts) + [(299, 34)]
+    assert joined[0].select("text_key", "item_id").distinct().count() < 2 * len(texts)
+
+
 def test_a_whole_table_against_searching_every_text(spark, small_data, small_texts):
     def runs(text):
         words = re.findall(r"[^\W_]+", text.lower())
