@@ -7,7 +7,8 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,10 +56,18 @@ class Dashboard:
 
     def publish(self, output: str, unmatched_overrides: Sequence[str] = ()) -> dict[str, DataFrame]:
         """Overwrite all CSVs and return them as written. The first warnings are also logged."""
+        # Building a plan takes as long as running it, so that too is done side by side.
+        parts = [
+            lambda: write_reports(self.reports, output),
+            lambda: write_reports({HEADLINE: self.headline}, output),
+            lambda: self._publish_warnings(output, unmatched_overrides),
+        ]
+        return reduce(or_, run_together(self.activity.sparkSession, parts))
+
+    def _publish_warnings(self, output: str, overrides: Sequence[str]) -> dict[str, DataFrame]:
         ticks = summaries.ticked_codes(self.activity.sparkSession, self.categories)
-        warnings = firm_warnings(self.activity, self.exposure, ticks, unmatched_overrides)
-        tables = {WARNINGS: warnings, **self.reports, HEADLINE: self.headline}
-        written = write_reports(tables, output)
+        warnings = firm_warnings(self.activity, self.exposure, ticks, overrides)
+        written = write_reports({WARNINGS: warnings}, output)
         first = written[WARNINGS].orderBy("warning", "subject").take(reports.PREVIEW_ROWS)
         for warning, subject in first:
             log.warning("%s: %s", warning, EXPLANATIONS[warning].format(subject))

@@ -1,7 +1,7 @@
 """One firm's exports from any accounting system: map the columns, clean, and report."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
@@ -75,21 +75,27 @@ class MappedDashboard:
     receivables_size: ExportSize | None
 
 
+@dataclass(frozen=True)
+class _Prepared:
+    """A scanned export, its clean rows to come, and the fields with unmatched overrides."""
+
+    scan: Scan
+    clean: DataFrame
+    unmatched: list[str]
+
+
 def clean_ledger_export(
     spark: SparkSession, export: Export, quarantine: str | None = None
 ) -> CleanExport:
     """Map and clean a ledger export. Without a quarantine folder, a malformed record fails it."""
-    scan = _scan(spark, export, quarantine)
-    return _compute(scan, mapped_cleaning.clean_ledger(_conform(scan, export, LEDGER_FIELDS)))
+    return _compute(_prepare_ledger(spark, export, quarantine))
 
 
 def clean_receivables_export(
     spark: SparkSession, export: Export, as_of: date, quarantine: str | None = None
 ) -> CleanExport:
     """As :func:`clean_ledger_export`, for receivables, whose invoices are aged at ``as_of``."""
-    scan = _scan(spark, export, quarantine)
-    lines = _conform(scan, export, RECEIVABLES_FIELDS)
-    return _compute(scan, mapped_cleaning.clean_receivables(lines, as_of))
+    return _compute(_prepare_receivables(spark, export, quarantine, as_of))
 
 
 def run_mapped(
@@ -114,23 +120,15 @@ def run_mapped(
     """
     if require_revenue and not summaries.has_revenue_code(categories):
         raise NoRevenueCodeError("Tick at least one revenue account")
-    given = [(ledger, LEDGER), (receivables, RECEIVABLES)] if receivables else [(ledger, LEDGER)]
-    reads = [
-        partial(_scan, spark, export, malformed_folder(output, book)) for export, book in given
-    ]
-    scans = run_together(spark, reads)
-    postings = mapped_cleaning.clean_ledger(_conform(scans[0], ledger, LEDGER_FIELDS))
-    invoices = None
+    reads = [partial(_prepare_ledger, spark, ledger, malformed_folder(output, LEDGER))]
     if receivables:
-        lines = _conform(scans[1], receivables, RECEIVABLES_FIELDS)
-        invoices = mapped_cleaning.clean_receivables(lines, as_of)
-    unmatched = [
-        name
-        for (export, _), scan in zip(given, scans, strict=True)
-        for name in mapping.unmatched_overrides(mapping.headers_of(scan.rows), export.overrides)
-    ]
-
-    reports = build_dashboard(postings, invoices, categories, as_of).publish(output, unmatched)
+        quarantine = malformed_folder(output, RECEIVABLES)
+        reads.append(partial(_prepare_receivables, spark, receivables, quarantine, as_of))
+    books = run_together(spark, reads)
+    invoices = books[1].clean if receivables else None
+    dashboard = build_dashboard(books[0].clean, invoices, categories, as_of)
+
+    reports = dashboard.publish(output, [name for book in books for name in book.unmatched])
     headline, warnings = reports.pop(HEADLINE), reports.pop(WARNINGS)
     figures = headline.first()
     log.info("Postings run from %s to %s", figures.min_date, figures.max_date)
@@ -138,11 +136,23 @@ def run_mapped(
         reports,
         headline,
         warnings,
-        _size(scans[0], figures.posting_count),
-        _size(scans[1], figures.invoice_count) if receivables else None,
+        _size(books[0].scan, figures.posting_count),
+        _size(books[1].scan, figures.invoice_count) if receivables else None,
     )
 
 
+def _prepare_ledger(spark: SparkSession, export: Export, quarantine: str | None) -> _Prepared:
+    scan = _scan(spark, export, quarantine)
+    return _prepare(scan, export, LEDGER_FIELDS, mapped_cleaning.clean_ledger)
+
+
+def _prepare_receivables(
+    spark: SparkSession, export: Export, quarantine: str | None, as_of: date
+) -> _Prepared:
+    clean = partial(mapped_cleaning.clean_receivables, as_of=as_of)
+    return _prepare(_scan(spark, export, quarantine), export, RECEIVABLES_FIELDS, clean)
+
+
 def _scan(spark: SparkSession, export: Export, quarantine: str | None) -> Scan:
     if not isinstance(export.source, str):
         return Scan(export.source, export.source.count(), quarantined=0)
@@ -151,17 +161,24 @@ def _scan(spark: SparkSession, export: Export, quarantine: str | None) -> Scan:
     return scan if export.order_column else replace(scan, rows=scan.rows.drop(LINE_ID))
 
 
-def _conform(scan: Scan, export: Export, fields: Sequence[mapping.Field]) -> DataFrame:
-    """The export's lines under the canonical field names."""
+def _prepare(
+    scan: Scan,
+    export: Export,
+    fields: Sequence[mapping.Field],
+    clean: Callable[[DataFrame], DataFrame],
+) -> _Prepared:
     lines = mapping.conform(
         scan.rows, fields, export.overrides, first_column_fallback=export.first_column_fallback
     )
-    return restyle_dates(lines) if export.any_date_style else lines
+    if export.any_date_style:
+        lines = restyle_dates(lines)
+    unmatched = mapping.unmatched_overrides(mapping.headers_of(scan.rows), export.overrides)
+    return _Prepared(scan, clean(lines), unmatched)
 
 
-def _compute(scan: Scan, rows: DataFrame) -> CleanExport:
-    clean, count = materialize_and_measure(rows, F.count("*"))
-    return CleanExport(clean, _size(scan, count))
+def _compute(book: _Prepared) -> CleanExport:
+    clean, count = materialize_and_measure(book.clean, F.count("*"))
+    return CleanExport(clean, _size(book.scan, count))
 
 
 def _size(scan: Scan, clean_rows: int) -> ExportSize:

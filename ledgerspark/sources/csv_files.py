@@ -153,16 +153,14 @@ def set_aside(records: csv_records.Records, quarantine: str | None) -> None:
             f"{first.file}, line {first.line_number}: {first.verdict} (malformed records: {count})"
         )
     if count or (quarantine and exists(spark, quarantine)):
-        malformed = records.malformed if count else records.malformed.limit(0)
-        malformed.select(*QUARANTINE_COLUMNS).write.parquet(quarantine, mode="overwrite")
+        records.malformed.select(*QUARANTINE_COLUMNS).write.parquet(quarantine, mode="overwrite")
     if count:
         log.warning("%d malformed records are not booked; see %s", count, quarantine)
 
 
-def write_csv(rows: DataFrame, path: str, rows_per_file: int | None = None) -> None:
+def write_csv(rows: DataFrame, path: str) -> None:
     """Overwrite a folder of headed CSV files: ISO dates, nulls as empty cells, text unchanged."""
-    writer = rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
-    writer.csv(
+    rows.write.csv(
         path,
         mode="overwrite",
         header=True,

@@ -37,6 +37,7 @@ RECORD = (
     .add("verdict", "string")
 )
 _FRAGMENT = StructType([*RECORD]).add("order", "long")
+_MIN_TASK_RECORDS = 4000
 # Settings under which no file is split, and no two share a task.
 _WHOLE_FILES = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
 
@@ -149,9 +150,15 @@ def _records_of(source: DataFrame, blocks_of: BlockSource, width: int) -> Record
         text = F.rtrim(F.array_join(parts.cast("array<string>"), ""), F.lit("\r\n")).cast("binary")
         place = [name for name in RECORD.names if name != "csv_text"]
         records = records.unionByName(fragments.groupBy(*place).agg(text.alias("csv_text")))
+    # Parsing cells costs far more than moving a few blocks' records to cores that would be idle.
+    tasks = min(spark.sparkContext.defaultParallelism, count // _MIN_TASK_RECORDS)
+    if tasks > 2 * len(plans):
+        records = records.repartition(tasks, "line_number")
+    records = _as_text(records)
+    if not (malformed_count := sum(plan.cut.malformed for plan in plans.values())):
+        return Records(records, count, records.limit(0), 0)
     malformed = blocks.mapInArrow(by_plan(with_faults), RECORD).where(F.isnotnull("verdict"))
-    malformed_count = sum(plan.cut.malformed for plan in plans.values())
-    return Records(_as_text(records), count, _as_text(malformed), malformed_count)
+    return Records(records, count, _as_text(malformed), malformed_count)
 
 
 def _as_lookup(spark: SparkSession, plans: Mapping[str, Plan]) -> DataFrame:
@@ -197,4 +204,4 @@ def _fragments(file: str, data: bytes, plan: Plan) -> Iterator[pa.RecordBatch]:
 
 
 def _as_text(records: DataFrame) -> DataFrame:
-    return records.withColumn("csv_text", F.make_valid_utf8(F.col("csv_text").cast("string")))
+    return records.withColumn("csv_text", F.expr("make_valid_utf8(string(csv_text))"))
