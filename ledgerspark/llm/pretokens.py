@@ -19,8 +19,9 @@ from tokenizers import Tokenizer
 
 from ledgerspark.llm.arrays import as_binary, bytes_of, joined
 
-# The larger the block, the smaller the share of its chunks that are distinct.
-BLOCK_BYTES = 32 << 20
+# The larger the block, the smaller the share of its chunks that are distinct. Working on it takes
+# about twelve times its size in memory.
+BLOCK_BYTES = 12 << 20
 
 # Byte-level vocabularies write printable bytes as themselves, and the others from U+0100 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
@@ -85,7 +86,10 @@ def map_chunks(texts: pa.Array, convert: Callable[[pa.Array], pa.Array]) -> pa.A
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     chunks = as_binary(data, cuts).view(pa.large_string())
-    return _map_distinct(chunks, np.searchsorted(cuts, offsets), convert)
+    converted = _map_distinct(chunks, np.searchsorted(cuts, offsets), convert)
+    # Workers live on, and Arrow would keep the freed hash tables for as long as they do.
+    pa.default_memory_pool().release_unused()
+    return converted
 
 
 class Splitter:
