@@ -44,6 +44,7 @@ _CUE_WORDS = {
 _SENTENCE_ENDS = [ord(mark) for mark in ".!?\n"]
 _NAME_JOINERS = [ord(mark) for mark in " -'"]
 _NUMBER_JOINERS = [ord(mark) for mark in " -.()/"]
+_PHONE_OPENERS = [ord(mark) for mark in "+("]
 _MIN_SKIP_LENGTH = 3
 
 # Features by template: shape, and whether the word is ordinary; cue with shape; the ASCII character
@@ -106,6 +107,8 @@ class SkipChain:
         for first, last in zip(firsts[is_entity], lasts[is_entity], strict=True):
             row = np.searchsorted(self._text_starts, self._starts[first], "right") - 1
             start, end = np.array([self._starts[first], self._ends[last]]) - self._text_starts[row]
+            if labels[first] == Label.PHONE:
+                start -= self._points[self._starts[first] - 1] in _PHONE_OPENERS
             yield row, Span(Label(labels[first]).name.lower(), int(start), int(end))
 
     def _chain_edges(self) -> np.ndarray:
