@@ -6,8 +6,7 @@ begin, ascend by nature. Its words are made to ascend: each is stored relative t
 of the context before it. A child is then found by a successor search for that sum.
 """
 
-import os
-import tempfile
+import mmap
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -67,15 +66,13 @@ class Level:
 
 
 class NgramTrie:
-    """A serialized trie, mapped into memory so that its pages are read, and dropped, as needed."""
+    """A serialized trie in a memory map, whose levels are searched where they lie."""
 
     def __init__(self, content: bytes | memoryview):
-        # The map is a nameless copy among the task's spill files; a retried task makes a new one.
-        spill_folder = os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0] or None
-        with tempfile.TemporaryFile(dir=spill_folder) as file:
-            file.write(content)
-            file.flush()
-            mapped = np.asarray(np.memmap(file, np.uint8, "r"))
+        # An anonymous map needs no local folder, and gives its pages back when the shard is done.
+        pages = mmap.mmap(-1, len(content))
+        pages.write(content)
+        mapped = np.frombuffer(memoryview(pages).toreadonly(), np.uint8)
         header = mapped.view("<i8")
         sizes = header[1 : 1 + header[0]]
         sections = np.split(mapped[8 * (1 + len(sizes)) :], np.cumsum(sizes)[:-1])
