@@ -6,7 +6,8 @@ gaps are filled from shorter tiers, and sequences of like attention cost are gro
 that no device waits for another.
 
 Texts are encoded once and their ids shuffled once, into lots of bounded size that are packed
-independently. A long document is cut before that shuffle, so it is spread over many lots.
+independently. A long document is cut before that shuffle, so it is spread over many lots. A row
+that is repeated travels as a count, which the lots share out.
 """
 
 import math
@@ -24,9 +25,11 @@ from ledgerspark.llm.arrays import as_binary, bytes_of, offsets_of, ranges
 from ledgerspark.llm.corpus import text_bytes
 from ledgerspark.llm.tasks import arrow_schema, blocks, in_lots, readable
 from ledgerspark.llm.token_ids import encoder_for
+from ledgerspark.operators.skew import join_lookup
+from ledgerspark.sources.scratch import materialize_and_measure
 from ledgerspark.sources.shipping import ship_package
 
-_ENCODED = "doc_id bigint, start bigint, doc_tokens bigint, ids binary"
+_ENCODED = "doc_id bigint, start bigint, doc_tokens bigint, ids binary, copies bigint"
 _PACKED = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, "
     "offset bigint, tier int, step_id bigint, device int, ids binary"
@@ -56,8 +59,8 @@ def pack_documents(
     A document is its token ids and then ``end_id``, so a null or empty text is that id alone. Each
     id of each input row, repeated or not, lies in exactly one piece. Every sequence is as long as
     its tier, but for the last of each lot. Other columns are ignored, and the result does not
-    depend on the order or partitioning of the input. Copies of a text are spread over the lots by
-    their ``doc_id``.
+    depend on the order or partitioning of the input. Copies of a text are spread over the lots,
+    also if they share a ``doc_id`` or have none.
 
     Args:
         tokenizer: The JSON file of a byte-level BPE tokenizer.
@@ -83,8 +86,10 @@ def pack_documents(
         lot = lot.sort_by([(name, "ascending") for name in lot.column_names])
         data, offsets = bytes_of(lot["ids"].combine_chunks())
         ids, offsets = data.view(id_type), offsets // id_type.itemsize
-        placed = _placements(fill_tiers(np.diff(offsets).tolist(), tiers), devices)
-        length, row, skip, sequence, offset, tier, step, device = np.array(list(placed)).T
+        rows = np.repeat(np.arange(len(lot)), lot["copies"].to_numpy())
+        placed = _placements(fill_tiers(np.diff(offsets)[rows].tolist(), tiers), devices)
+        length, copy, skip, sequence, offset, tier, step, device = np.array(list(placed)).T
+        row = rows[copy]
         firsts = offsets[row] + skip
         pieces = [ids[first:end] for first, end in zip(firsts, firsts + length, strict=True)]
         columns = {
@@ -101,9 +106,8 @@ def pack_documents(
         }
         return pa.table(columns).cast(schema)
 
-    encoded = _encode(docs, definition, id_type.type(end_id), max(tiers))
-    dealt = encoded.withColumn("lot", F.pmod(F.xxhash64(*encoded.columns), F.lit(lots)))
-    return in_lots(dealt, "lot", lots).applyInArrow(pack_lot, _PACKED)
+    encoded = _encode(_counted_rows(docs), definition, id_type.type(end_id), max(tiers))
+    return in_lots(_with_lots(encoded, lots), "lot", lots).applyInArrow(pack_lot, _PACKED)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int) -> DataFrame:
@@ -170,6 +174,32 @@ def _placements(sequences: dict[int, list[list[Piece]]], devices: int) -> Iterat
             step += 1
 
 
+def _counted_rows(docs: DataFrame) -> DataFrame:
+    """Each distinct id and text with its ``copies``. Only texts whose id recurs are shuffled."""
+    rows = docs.select("doc_id", readable("text").alias("text"), F.expr("1L AS copies"))
+    recurring = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    recurring, found = materialize_and_measure(recurring, F.count("*"))
+    if not found:
+        return rows
+    single, shared = (
+        join_lookup(rows, recurring, ["doc_id"], how, match_nulls=True)
+        for how in ("left_anti", "left_semi")
+    )
+    return single.unionByName(shared.groupBy("doc_id", "text").agg(F.count("*").alias("copies")))
+
+
+def _with_lots(encoded: DataFrame, lots: int) -> DataFrame:
+    """Deal the copies of each stretch to the lots in turn, from the one that its hash chooses."""
+    first_lot = F.pmod(F.xxhash64("doc_id", "start", "doc_tokens", "ids"), F.lit(lots))
+    turns = F.sequence(F.lit(0), F.least("copies", F.lit(lots)) - 1)
+    share = F.expr(f"(copies - turn - 1) div {lots} + 1")
+    return (
+        encoded.withColumn("turn", F.explode(turns))
+        .withColumns({"lot": (first_lot + F.col("turn")) % lots, "copies": share})
+        .drop("turn")
+    )
+
+
 def _encode(docs: DataFrame, definition: str, end_id: np.integer, longest: int) -> DataFrame:
     """Documents as stretches of at most ``longest`` ids, which have the type of ``end_id``."""
     ship_package(docs.sparkSession)
@@ -186,8 +216,8 @@ def _encode(docs: DataFrame, definition: str, end_id: np.integer, longest: int)
                 row = np.repeat(np.arange(len(totals)), stretches)
                 start = ranges(np.zeros_like(totals), stretches) * longest
                 cuts = np.append(offsets_of(totals)[row] + start, len(ids))
-                doc_ids = batch["doc_id"][block].take(row)
-                columns = [doc_ids, start, totals[row], as_binary(ids, cuts)]
+                doc_ids, copies = (batch[name][block].take(row) for name in ("doc_id", "copies"))
+                columns = [doc_ids, start, totals[row], as_binary(ids, cuts), copies]
                 yield pa.record_batch(columns, schema.names).cast(schema)
 
-    return docs.select("doc_id", readable("text").alias("text")).mapInArrow(encode, _ENCODED)
+    return docs.mapInArrow(encode, _ENCODED)

@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ledgerspark.llm import packing, queries
 from ledgerspark.llm.queries import PACKING_TOKENIZER
-from tests.llm.corpora import documents, in_any_order, odd_rows
+from tests.llm.corpora import documents, in_any_order, odd_rows, prose
 from tests.llm.test_tokens import ids_of
 
 
@@ -69,6 +70,22 @@ def test_partitioning_does_not_matter(pieces, small_docs):
     assert sorted(pack(small_docs.repartition(5), lot_bytes=1 << 20).collect()) == sorted(pieces)
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_a_row_that_fills_a_third_of_the_corpus_is_spread_over_all_tasks(spark, hot_id):
+    hot_text = prose(0, 40)
+    rows = [(hot_id, hot_text)] * 301 + [(number, prose(number, 40)) for number in range(10, 610)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = pack(docs, lot_bytes=1 << 16).withColumn("task", F.spark_partition_id()).collect()
+
+    hot = [piece for piece in found if piece.doc_id == hot_id]
+    assert Counter(ids_in(hot)) == Counter([*ids_of(hot_text, PACKING_TOKENIZER), 2] * 301)
+    copies = Counter(piece.task for piece in hot if piece.start == 0)
+    assert len(copies) == len({piece.task for piece in found}) > 4
+    assert max(copies.values()) - min(copies.values()) <= 1
+    repacked = pack(docs.repartition(3), lot_bytes=1 << 16).collect()
+    assert in_any_order(repacked) == in_any_order(piece[:-1] for piece in found)
+
+
 def test_long_gaps_are_filled_from_shorter_tiers_and_cut_only_at_the_last():
     filled = packing.fill_tiers([13, 11, 4, 3, 3, 2], tiers=[4, 16])
     lengths = {tier: [[p.length for p in own] for own in filled[tier]] for tier in filled}
