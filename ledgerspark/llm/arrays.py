@@ -78,25 +78,35 @@ def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
 
 
 def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
-    """The distinct rows of non-negative columns, in order, and which of them each row is.
+    """The distinct rows of non-negative columns, in order, and which of them each row is."""
+    firsts, ranks = rank_rows(columns)
+    return [column[firsts] for column in columns], ranks
+
+
+def rank_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`distinct_rows`, with the first position of each in place of its values.
 
     This is a radix sort. Sorting a digit and a row number as one integer is several times quicker
-    than an indirect sort.
+    than an indirect sort, and following those numbers back brings the lower digits along.
     """
-    order = rows = np.arange(len(columns[0]))
+    rows = np.arange(len(columns[0]))
     row_bits = len(rows).bit_length()
-    for digit in _digits(columns, 63 - row_bits):
-        keys = digit.take(order)
+    row_mask, digits, passes = (1 << row_bits) - 1, list(_digits(columns, 63 - row_bits)), []
+    while digits:
+        keys = digits.pop(0)
         keys <<= row_bits
         keys |= rows
         keys.sort()
-        keys &= (1 << row_bits) - 1
-        order = order.take(keys)
-    is_first = np.logical_or.reduce([starts_run(column[order]) for column in columns])
-    inverse = np.empty_like(order)
-    inverse[order] = np.cumsum(is_first) - 1
-    firsts = order.compress(is_first)
-    return [column[firsts] for column in columns], inverse
+        passes.append(keys)
+        digits = [digit.take(keys & row_mask) for digit in digits]
+    keys = passes.pop()
+    is_first = starts_run(keys >> row_bits)
+    while passes:
+        keys = passes.pop().take(keys & row_mask)
+        is_first |= starts_run(keys >> row_bits)
+    order, ranks = keys & row_mask, np.empty_like(rows)
+    ranks[order] = np.cumsum(is_first) - 1
+    return order.compress(is_first), ranks
 
 
 def to_varints(values: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:

@@ -32,6 +32,7 @@ from ledgerspark.llm.arrays import (
     from_varints,
     mix,
     offsets_of,
+    rank_rows,
     run_sums,
     starts_run,
     to_varints,
@@ -124,10 +125,10 @@ def score_corpus(corpus: EncodedCorpus, model: NgramModel, waves: int = 2) -> Da
         block, word_counts = _Block(row), shared.value
         codes = bytes_of(replies.sort_by("shard")["content"].combine_chunks())[0]
         windows = block.windows(order)
-        asked = distinct_rows([_shard_of(windows, shards), *windows])[1]
+        asked = rank_rows([_shard_of(windows, shards), *windows])[1]
         counts = word_counts.at(block.ids)
         base = word_counts.probabilities(counts)
-        full = _interpolate(block, counts, base, codes.reshape(-1, 2 * order - 3).T[:, asked])
+        full = _interpolate(block, counts, base, codes.reshape(-1, 2 * order - 3).take(asked, 0).T)
         sums = [run_sums(v, block.offsets) for v in (counts > 0, np.log10(base), np.log10(full))]
         return pa.table([block.doc_ids, block.lengths, *sums], schema)
 

@@ -8,6 +8,7 @@ vocabulary in a join.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import count
 
 import numpy as np
@@ -32,6 +33,8 @@ _BLOCK = (
     "block bigint, doc_id array<bigint>, length array<bigint>, trains array<boolean>, ids binary"
 )
 _SPELT_BLOCK = f"{_BLOCK}, word array<string>, count array<bigint>"
+# Most tokens have one of the first ids, whose counts are looked up without a search.
+_TABULATED_IDS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -68,12 +71,21 @@ class WordCounts:
 
     def at(self, ids: np.ndarray) -> np.ndarray:
         """How often each id occurs in the training texts."""
-        return self.counts.take(np.searchsorted(self.first_ids, ids, "right") - 1)
+        counts, rare = self._table.take(ids, mode="clip"), np.flatnonzero(ids >= _TABULATED_IDS)
+        counts[rare] = self._search(ids.take(rare))
+        return counts
 
     def probabilities(self, counts: np.ndarray) -> np.ndarray:
         """Add-one estimates from such counts, with all unknown words as one more word."""
         return (counts + 1) / (self.tokens + self.distinct + 1)
 
+    @cached_property
+    def _table(self) -> np.ndarray:
+        return self._search(np.arange(_TABULATED_IDS))
+
+    def _search(self, ids: np.ndarray) -> np.ndarray:
+        return self.counts.take(np.searchsorted(self.first_ids, ids, "right") - 1)
+
 
 def encode_corpus(
     docs: DataFrame,
