@@ -1,36 +1,37 @@
 """Suggesting the account of a posting, with naive Bayes over its wording, department and size.
 
-The model is a table of counts by clue and account, of any size. A common clue, such as the side,
-occurs with nearly every account, and pairing postings with accounts through it would pair them all.
-So a clue only *nominates* the accounts that it points to, and every clue then has its say on each
-nominee.
+The model is a table of counts by clue and account, of any size, and every account competes for
+every posting. A common clue, such as the side, occurs with nearly every account, so the whole chart
+is scored once for each *profile*: the postings with the same common clues and as many known ones.
+A rare clue can only raise the few accounts that it occurs with, and those are scored again.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.amounts import or_zero
 from ledgerspark.functions.postings import net_flow
 from ledgerspark.functions.text import fingerprint, words
 from ledgerspark.operators.skew import join_lookup
 from ledgerspark.session import shuffle_partitions
 from ledgerspark.sources.scratch import materialize, materialize_and_measure
 
-# A clue nominates its most frequent account, and all that have this share of its postings.
-NOMINATING_SHARE = 0.1
+# A clue is common if it occurs with more accounts. This divides the work and changes no result.
+COMMON_CLUE_ACCOUNTS = 32
 # What is added to every count of a clue with an account.
 SMOOTHING = 0.1
 
-# Every posting has this clue, so that even one with nothing else known gets a nominee.
+# Every posting has this clue, and it always counts as common, so each profile meets all accounts.
 _ANY_POSTING = "any posting"
+# The chart is scored in slices, so that no common clue gathers its work in one task.
+_SLICES = 32
 
 
 def suggest_account_codes(history: DataFrame, postings: DataFrame) -> DataFrame:
     """Learn from ``history`` and give each posting a ``suggested_code`` with its ``confidence``.
 
     Only description, department and amounts are used, so a suggestion that differs from the
-    stored code hints at miscoding. The confidence is the suggestion's probability among the
-    nominees, and a tie goes to the lowest code. Both are null without any history.
+    stored code hints at miscoding. The confidence is the suggestion's probability among all
+    accounts, and a tie goes to the lowest code. Both are null without any history.
     """
     seen = history.select(F.explode(_clues()).alias("clue"), F.col("account_code").alias("account"))
     counts = materialize(seen.groupBy("clue", "account").count())
@@ -42,50 +43,101 @@ def suggest_account_codes(history: DataFrame, postings: DataFrame) -> DataFrame:
     # Few cases make much work, so the partitions are fixed rather than left to be merged.
     cases = asked.select("case", "clues").distinct()
     cases = cases.repartition(shuffle_partitions(postings.sparkSession), "case")
-    suggested = join_lookup(asked, _best(_scores(cases, counts)), ["case"], "left")
+    best = _leader(_scores(cases, counts), "case").select(
+        "case",
+        F.col("account").alias("suggested_code"),
+        F.round(1 / F.col("weight"), 12).alias("confidence"),
+    )
+    suggested = join_lookup(asked, best, ["case"], "left")
     return suggested.select("posting_id", "account_code", "suggested_code", "confidence")
 
 
 def _scores(cases: DataFrame, counts: DataFrame) -> DataFrame:
-    """The log ``score`` of each case with each ``account`` that one of its clues nominates."""
-    count = F.col("count")
-    usual = F.min(F.struct(-count, "account")).account.alias("usual")
-    clues = counts.groupBy("clue").agg(F.sum(count).alias("clue_postings"), usual)
+    """For each case, the leader of its profile and each ``account`` that its rare clues raise.
+
+    The rows' ``weight * exp(score)`` add up to the likelihood of the case over the whole chart.
+    """
+    count, clue = F.col("count"), F.col("clue")
+    is_common = (F.count("*") > COMMON_CLUE_ACCOUNTS) | (clue == _ANY_POSTING)
+    clues = counts.groupBy("clue").agg(is_common.alias("is_common"))
     clues, vocabulary = materialize_and_measure(clues, F.count("*"))
-    is_nominee = (count >= NOMINATING_SHARE * F.col("clue_postings")) | F.expr("account = usual")
-    nominees = join_lookup(counts, clues, ["clue"]).where(is_nominee).groupBy("clue")
+    gains = counts.select("clue", "account", F.log1p(count / SMOOTHING).alias("gain"))
     accounts = counts.groupBy("account").agg(
         F.log(F.max(count)).alias("prior"),
         F.log(SMOOTHING / (F.sum(count) + SMOOTHING * vocabulary)).alias("if_unseen"),
     )
-
-    own_clues = cases.select("case", F.explode("clues").alias("clue"))
-    pairs = materialize(
-        join_lookup(own_clues, nominees.agg(F.collect_list("account").alias("named")), ["clue"])
+    cases = materialize(
+        join_lookup(cases.select("case", F.explode("clues").alias("clue")), clues, ["clue"])
         .groupBy("case")
-        .agg(F.collect_list("clue").alias("known"), F.collect_list("named").alias("named"))
-        .select("case", "known", F.explode(F.array_distinct(F.flatten("named"))).alias("account"))
+        .agg(
+            F.count("*").alias("known"),
+            F.sort_array(F.collect_list(F.when(F.col("is_common"), clue))).alias("common"),
+            F.collect_list(F.when(~F.col("is_common"), clue)).alias("rare"),
+        )
+        .withColumn("profile", F.concat_ws(",", "known", "common"))
+        .withColumn("profile", fingerprint(["profile"]))
     )
-    base = (F.col("prior") + F.size("known") * F.col("if_unseen")).alias("base")
-    terms = join_lookup(pairs, accounts, ["account"]).select(
-        "case", "account", base, F.explode("known").alias("clue")
+    leaders = _profile_leaders(cases, gains, accounts)
+    shared = join_lookup(cases.select("case", "profile"), leaders, ["profile"]).drop("profile")
+    return shared.unionByName(_raised_accounts(cases, gains, accounts))
+
+
+def _profile_leaders(cases: DataFrame, gains: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The :func:`_leader` of all accounts for each profile, going by its common clues alone."""
+    terms = (
+        cases.select("profile", "known", "common")
+        .distinct()
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(_SLICES - 1))))
+        .repartition(shuffle_partitions(cases.sparkSession), "profile", "slice")
+        .select("profile", "slice", "known", F.explode("common").alias("clue"))
     )
-    return (
-        join_lookup(terms, counts, ["clue", "account"], "left")
-        .groupBy("case", "account")
-        .agg((F.max("base") + F.sum(F.log1p(or_zero(count) / SMOOTHING))).alias("score"))
+    sliced = gains.withColumn("slice", F.pmod(F.hash("account"), F.lit(_SLICES)))
+    pairs = (
+        join_lookup(terms, sliced, ["clue", "slice"])
+        .groupBy("profile", "slice", "known", "account")
+        .agg(F.sum("gain").alias("gain"), F.lit(1.0).alias("weight"))
     )
+    return _leader(_leader(_with_score(pairs, accounts), "profile", "slice"), "profile")
 
 
-def _best(scores: DataFrame) -> DataFrame:
-    # Rounding lets equal scores tie, in whatever order their terms were added.
-    behind = F.round(F.max("score").over(Window.partitionBy("case")) - F.col("score"), 9)
+def _raised_accounts(cases: DataFrame, gains: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The full ``score`` of each case with each ``account`` that has one of its rare clues.
+
+    The ``weight`` leaves out the part of the likelihood that the profile's leader stands for.
+    """
+    rare = cases.select("case", "known", "common", F.explode("rare").alias("clue"))
+    raised = materialize(
+        join_lookup(rare, gains, ["clue"])
+        .groupBy("case", "known", "common", "account")
+        .agg(F.sum("gain").alias("rise"))
+    )
+    terms = raised.select("case", "known", "account", "rise", F.explode("common").alias("clue"))
+    pairs = (
+        join_lookup(terms, gains, ["clue", "account"])
+        .groupBy("case", "known", "account", "rise")
+        .agg((F.col("rise") + F.sum("gain")).alias("gain"))
+        .withColumn("weight", -F.expm1(-F.col("rise")))
+    )
+    return _with_score(pairs, accounts).select("case", "account", "score", "weight")
+
+
+def _with_score(pairs: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The log ``score``: as if no ``known`` clue was seen with the account, plus their ``gain``."""
+    score = F.col("prior") + F.col("known") * F.col("if_unseen") + F.col("gain")
+    return join_lookup(pairs, accounts, ["account"]).withColumn("score", score)
+
+
+def _leader(scores: DataFrame, *keys: str) -> DataFrame:
+    """Each group's best ``account`` and ``score``, with a ``weight`` that stands for the group."""
+    behind = F.max("score").over(Window.partitionBy(*keys)) - F.col("score")
     return (
         scores.withColumn("behind", behind)
-        .groupBy("case")
+        .groupBy(*keys)
         .agg(
-            F.min(F.struct("behind", "account")).account.alias("suggested_code"),
-            (1 / F.sum(F.exp(-F.col("behind")))).alias("confidence"),
+            # Rounding lets equal scores tie, in whatever order their terms were added.
+            F.min(F.struct(F.round("behind", 9), "account")).account.alias("account"),
+            F.max("score").alias("score"),
+            F.sum(F.col("weight") * F.exp(-F.col("behind"))).alias("weight"),
         )
     )
 

@@ -45,6 +45,46 @@ def test_a_huge_chart_of_accounts_is_learnt_in_full(spark):
     assert [row.suggested_code == row.account_code for row in rows] == [True] * 2000
 
 
+def debits(spark, rows):
+    """Postings of one amount, from their account, description and department."""
+    schema = "posting_id long, account_code string, description string, department string"
+    ledger = spark.createDataFrame([(number, *row) for number, row in enumerate(rows)], schema)
+    return ledger.withColumns({"debit": F.lit(9.5), "credit": F.lit(0.0)})
+
+
+def test_accounts_are_told_apart_by_a_combination_of_shared_words(spark):
+    names = [letter * 3 for letter in "abcdefghijklmnopqrst"]
+    ledger = debits(spark, [(f"{kind}-{team}", kind, team) for kind in names for team in names])
+    rows = account_codes.suggest_account_codes(ledger, ledger).collect()
+    assert sum(row.suggested_code == row.account_code for row in rows) == 400
+    # A word makes an account 11 times as likely: one has both words, 38 have one and 361 none.
+    assert [row.confidence for row in rows] == pytest.approx([121 / (121 + 38 * 11 + 361)] * 400)
+
+
+@pytest.mark.parametrize("common_above", [0, 32, 1000])
+def test_suggestions_equal_scoring_every_account(spark, monkeypatch, common_above):
+    monkeypatch.setattr(account_codes, "COMMON_CLUE_ACCOUNTS", common_above)
+    luck, names = np.random.default_rng(0), [letter * 3 for letter in "abcdefghijklmnopqrstuvwxyz"]
+    drawn = [[names[at % 26] for at in luck.zipf(1.5, luck.integers(2, 6))] for _ in range(500)]
+    rows = [(str(luck.integers(100, 160)), " ".join(own[1:]), own[0]) for own in drawn]
+    rows.append(("100", "unheard", "nowhere"))
+    clues = [{*text.split(), team.upper(), "side", "size", "any"} for _, text, team in rows]
+    counts, known = defaultdict(Counter), set().union(*clues[:400])
+    for row, own in zip(rows[:400], clues, strict=False):
+        counts[row[0]].update(own)
+
+    found = account_codes.suggest_account_codes(debits(spark, rows[:400]), debits(spark, rows))
+    for row, own in zip(sorted(found.collect()), clues, strict=True):
+        odds = {
+            code: seen["any"]
+            * np.prod([(seen[c] + 0.1) / (seen.total() + 0.1 * len(known)) for c in own & known])
+            for code, seen in counts.items()
+        }
+        top = max(odds.values())
+        assert row.suggested_code == min(code for code in odds if odds[code] > top * (1 - 1e-10))
+        assert row.confidence == pytest.approx(top / sum(odds.values()))
+
+
 @pytest.mark.parametrize(("folder", "least"), [("small_data", 0.65), ("medium_data", 0.72)])
 def test_unpaid_invoices_get_the_higher_risk(spark, request, folder, least):
     data = request.getfixturevalue(folder)
