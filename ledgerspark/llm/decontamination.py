@@ -2,7 +2,8 @@
 
 Both sides become templates, and windows of these are joined on their hashes. Windows that line up
 make a passage. It counts if it is long enough, and if it fills the item's slots consistently: what
-is the same in the item is the same in the passage, and different people stay different.
+is the same in the item is the same in the passage, and different people stay different. An item
+that is anywhere too dense in numbers and units for a template is also sought word for word.
 
 A Bloom filter of bounded size keeps nearly all of the documents' windows out of the shuffle. The
 join itself is exact, so a benchmark that overfills the filter costs time and changes no result.
@@ -58,7 +59,9 @@ def find_contamination(
     ``item_id`` is the item with the most ``matched_tokens``, the least among equals, and items
     that are variants of one another count as one. ``changed_slots`` says how many of its numbers,
     names and units were replaced. A clean row, such as one with a null or empty text, has a null
-    item and zeros. An item that is null or has fewer than four ordinary words matches nothing.
+    item and zeros. A stretch with fewer than four ordinary words to a window must agree word for
+    word, and each of its words is then a token. An item of one to three words, numbers included,
+    matches only a text that has no others, and a null or empty one matches nothing.
     Other columns are ignored, and no text is shuffled.
 
     Args:
@@ -102,16 +105,20 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """The windows of the least item of each ``form``, so that its variants multiply no join."""
 
     def list_windows(texts: pa.Array) -> pa.Array:
-        found = []
+        found, is_covered = [], np.zeros(len(texts), bool)
         for reading, template in enumerate(templates.read_templates(Words(texts))):
             forms = np.array([template.form(row) for row in range(len(texts))])
             lengths = np.diff(template.offsets)
             own_size = np.repeat(np.minimum(lengths, window), lengths)
+            is_sought = np.repeat(~is_covered, lengths)
             for size in {window, *own_size.tolist()}:
                 starts, hashes = template.windows(size)
-                chosen = own_size[starts] == size
+                chosen = (own_size[starts] == size) & is_sought[starts]
                 rows, fields = _describe(template, reading, size, starts[chosen], hashes[chosen])
                 found.append((rows, struct_of(**fields, form=forms[rows], tokens=lengths[rows])))
+                if reading == templates.CASE_BLIND:
+                    # An item that keeps all of these windows needs no verbatim reading.
+                    is_covered[rows] = np.bincount(rows)[rows] == lengths[rows] - size + 1
         return _by_text(found, len(texts))
 
     windows = per_text(list_windows, f"array<struct<{_WINDOW}, form bigint, tokens int>>")
@@ -128,17 +135,17 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 def _suspect_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The windows of each distinct text that pass the filter."""
-    sizes = dict(items.groupBy(F.size("item_slots")).count().collect())
+    sizes = dict(items.groupBy(F.struct("reading", F.size("item_slots"))).count().collect())
     shared = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items, sum(sizes.values())))
 
     def list_windows(texts: pa.Array) -> pa.Array:
-        found = []
-        for reading, template in enumerate(templates.read_templates(Words(texts))):
-            for size in sizes:
-                starts, hashes = template.windows(size)
-                chosen = _passing(shared.value, hashes)
-                rows, fields = _describe(template, reading, size, starts[chosen], hashes[chosen])
-                found.append((rows, struct_of(**fields)))
+        found, readings = [], templates.read_templates(Words(texts))
+        for reading, size in sizes:
+            template = readings[reading]
+            starts, hashes = template.windows(size)
+            chosen = _passing(shared.value, hashes)
+            rows, fields = _describe(template, reading, size, starts[chosen], hashes[chosen])
+            found.append((rows, struct_of(**fields)))
         return _by_text(found, len(texts))
 
     windows = per_text(list_windows, f"array<struct<{_WINDOW}>>")
@@ -179,14 +186,14 @@ def _join_windows(suspects: DataFrame, items: DataFrame) -> DataFrame:
 def _passages(hits: DataFrame, window: int) -> DataFrame:
     """Join up the windows that lie about as far apart in a text as in the item, and rate them.
 
-    The reading that is blind to case cannot check names, so its passages must have no gaps.
+    The readings that are blind to case cannot check names, so their passages must have no gaps.
     """
     pair = ["text_key", "reading", "form", "item_id", "item_tokens"]
     shift = F.col("position") - F.col("item_position")
     by_shift = Window.partitionBy(*pair).orderBy(shift, "position")
     moved, skipped = (at - F.lag(at).over(by_shift) for at in (shift, F.col("position")))
     has_gap = (moved > 0) | (skipped > window)
-    is_far = (moved > window) | has_gap & (F.col("reading") == templates.CASE_BLIND)
+    is_far = (moved > window) | has_gap & (F.col("reading") != templates.WITH_NAMES)
     aligned = F.transform(
         "item_slots",
         lambda old, at: F.struct(

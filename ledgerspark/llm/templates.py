@@ -15,9 +15,10 @@ from ledgerspark.llm.words import DIGIT, LOWER, UPPER, Words, keys_of
 
 # The type of a slot, which is also the lowest two bits of its value.
 LITERAL, NUMBER, NAME, UNIT = range(4)
-# The two readings of a text, in the order in which read_templates gives them.
-WITH_NAMES, CASE_BLIND = range(2)
-# A window that is mostly slots would match any list of names and figures.
+# The readings of a text, in the order in which read_templates gives them.
+WITH_NAMES, CASE_BLIND, VERBATIM = range(3)
+# A window that is mostly slots would match any list of names and figures, so such a stretch is
+# left to the verbatim reading, which has no slots.
 MIN_LITERALS = 4
 
 # Numbers that are spelt out.
@@ -53,7 +54,10 @@ class Templates:
     offsets: np.ndarray
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where each usable window of ``size`` tokens starts, and its hash."""
+        """Where each usable window of ``size`` tokens starts, and its hash.
+
+        Fewer than ``MIN_LITERALS`` words recur by chance, so they are usable only as a whole text.
+        """
         count = max(len(self.tokens) - size + 1, 0)
         hashes = np.full(count, size, np.uint64)
         for skip in range(size):
@@ -64,6 +68,9 @@ class Templates:
         is_usable = (np.arange(size, size + count) <= text_ends) & (
             literals[size:] - literals[:count] >= MIN_LITERALS
         )
+        if size < MIN_LITERALS:
+            whole = self.offsets[:-1][np.diff(self.offsets) == size]
+            is_usable[whole] = literals[whole + size] - literals[whole] == size
         return np.flatnonzero(is_usable), mix(hashes[is_usable])
 
     def form(self, row: int) -> int:
@@ -74,10 +81,10 @@ class Templates:
         return int(terms.view(np.int64).sum())
 
 
-def read_templates(words: Words) -> tuple[Templates, Templates]:
-    """Two readings: with capitalised words as names, and with names left as words.
+def read_templates(words: Words) -> tuple[Templates, Templates, Templates]:
+    """Three readings: with capitalised words as names, with names left as words, and word for word.
 
-    The second is blind to case, so it still finds a copy that is all in upper or lower case.
+    The last two are blind to case, so they still find a copy that is all in upper or lower case.
     """
     listed, lists = _word_lists()
     is_number_word, is_unit_word, is_opener, is_pronoun = lists[:, listed.get_indexer(words.keys)]
@@ -87,7 +94,8 @@ def read_templates(words: Words) -> tuple[Templates, Templates]:
     keys = np.where(is_pronoun, listed[-1], words.keys)
     kinds = NUMBER * is_number.view(np.uint8) + UNIT * is_unit.view(np.uint8)
     with_names = np.where(is_name & (kinds == LITERAL), NAME, kinds)
-    return _templates(words, keys, with_names), _templates(words, keys, kinds)
+    verbatim = Templates(words.keys, np.zeros(len(keys), np.int64), words.offsets)
+    return _templates(words, keys, with_names), _templates(words, keys, kinds), verbatim
 
 
 def _templates(words: Words, keys: np.ndarray, kinds: np.ndarray) -> Templates:

@@ -57,6 +57,22 @@ def test_short_items_match_whole_and_ties_go_to_the_least(spark):
     assert [row[1:3] for row in found] == [(True, 3), (True, 9), (False, None), (True, None)]
 
 
+def test_copies_of_items_dense_in_numbers_are_found(spark):
+    recipe = "Mix {} cups flour, {} g salt, {} ml milk, {} g butter, {} g yeast, {} ml oil"
+    bread, buns = recipe.format(2, 3, 200, 50, 10, 5), recipe.format(4, 6, 400, 90, 20, 8)
+    items = [(1, bread), (2, buns), (3, "12 + 30 - 2 = 40"), (4, "7 km")]
+    expected = {
+        f"{prose(1, 30)} {bread} {prose(2, 30)}": (1, 19),
+        buns.upper(): (2, 19),
+        recipe.format(9, 9, 9, 9, 9, 9): (None, 0),
+        "Task 1: 12 + 30 - 2 = 40 (5 points)": (3, 4),
+        "Task 1: 13 + 30 - 2 = 41 (5 points)": (None, 0),
+        "7 km": (4, 2),
+        "we walked 7 km today": (None, 0),
+    }
+    assert [row[2:4] for row in findings(spark, list(expected), items)] == list(expected.values())
+
+
 def test_a_third_of_the_rows_may_hold_one_item(spark, as_if_large):
     docs = documents(spark, [prose(n, 20) + ("" if n % 3 else f" {VARIANT}") for n in range(600)])
     kept = decontamination.drop_contaminated(docs, benchmark_of(spark, [(1, ITEM)]))
