@@ -1,9 +1,14 @@
 """The skip-chain graph of a block of texts (Sutton and McCallum, 2004), and its prior weights.
 
-Nodes are the words that could be personal data: all but ordinary words in lower case, whose label
-is fixed and which therefore cut the chain. Chain edges join neighbours within a name or a number.
-Skip edges join the mentions of a word, in any case and with or without a final s, at any distance:
-each to the one before it and to the first. They close loops, and grow only linearly with a text.
+Nodes are the words that could be personal data. A plain word, in lower case or in a script without
+case, is one if it follows a cue for a name or a secret, or if it spells another node of its text.
+The others have a fixed label and cut the chain. Chain edges join neighbours within a name or a
+number. Skip edges join the mentions of a word, in any case and with or without a final s, at any
+distance: each to the one before it and to the first. They close loops, and grow only linearly with
+a text.
+
+A word's plain mentions without a cue are its *echoes*. They have no evidence of their own, so they
+share one node with one skip edge, and no number of them can outvote the other mentions.
 """
 
 from collections.abc import Iterable, Iterator
@@ -41,6 +46,11 @@ _CUE_WORDS = {
     Cue.PHONE: "phone telephone tel mobile fax telefon téléphone teléfono",
     Cue.CARD: "card visa mastercard amex karte carte tarjeta",
 }
+# Titles that announce a name even in lower case, unlike those in "5 ms later" or "my prof said".
+_SURE_TITLES, _SURE_WITH_FULL_STOP = "mr mrs mme sra", "dr prof ms"
+# Words that follow a title without being a name, as in "Mr. and Mrs. Okafor".
+_FUNCTION_WORDS = """a an and are as at but by for from had has in is near of on or the to was were
+    with und oder et ou de y o"""
 _SENTENCE_ENDS = [ord(mark) for mark in ".!?\n"]
 _NAME_JOINERS = [ord(mark) for mark in " -'"]
 _NUMBER_JOINERS = [ord(mark) for mark in " -.()/"]
@@ -72,44 +82,59 @@ class SkipChain:
         for _ in range(2):
             cues = np.where(cues == Cue.LINK, words.previous(cues), cues)
         is_plain = words.first | words.rest == LOWER
-        nodes = np.flatnonzero((~is_plain | (cues == Cue.SECRET)) & (own_cues <= Cue.LINK))
-
         self._points, self._text_starts = words.points, words.text_starts
+        fixed = self._labels_between(words.starts, words.ends, certain)
+        is_free, is_cue = fixed == Label.NONE, own_cues > Cue.LINK
+        is_named = ((cues == Cue.TITLE) | (cues == Cue.NAMING)) & is_plain & is_free
+        is_node = (~is_plain | (cues == Cue.SECRET) | is_named) & ~is_cue
+        cues[is_named] = _plain_name_cues(words, np.flatnonzero(is_named))
+
+        lasts = words.ends - 1
+        stems = words.keys_without(lasts[words.points[lasts] | 0x20 == ord("s")]) + mix(words.rows)
+        is_short = words.ends - words.starts < _MIN_SKIP_LENGTH
+        echoes, sources = _echoes(stems, cues, is_node, is_free & ~is_short & ~is_cue)
+        sources, firsts, shared = np.unique(sources, return_index=True, return_inverse=True)
+        nodes = np.sort(np.append(np.flatnonzero(is_node), echoes[firsts]))
+        to_echoes = np.searchsorted(nodes, [sources, echoes[firsts]])
+        places = [to_echoes[1][shared], words.starts[echoes], words.ends[echoes]]
+        self._is_echo, self._later_echoes = ~is_node[nodes], np.delete(places, firsts, axis=1)
+
         self._starts, self._ends = words.starts[nodes], words.ends[nodes]
-        self.cues, self.shapes = cues[nodes], _shapes(words, nodes)
-        self.fixed = self.labels_of(certain)
+        self.cues, self.shapes, self.fixed = cues[nodes], _shapes(words, nodes), fixed[nodes]
         chain = self._chain_edges()
         self.runs = np.cumsum(~np.isin(np.arange(len(nodes)), chain[1])) - 1
 
-        lasts = words.ends - 1
-        stems = words.keys_without(lasts[words.points[lasts] | 0x20 == ord("s")]) + mix(words.rows)
         self.is_ordinary = pd.Index(stems[nodes]).isin(stems[is_plain])
-        is_short = self._ends - self._starts < _MIN_SKIP_LENGTH
-        self.groups = pd.factorize(np.where(is_short, mix(nodes), stems[nodes]))[0]
-        self.graph = crf.Graph(
-            *self._features(), _ADMISSIBLE[:, self.shapes], (chain, _skip_edges(self.groups))
-        )
+        self.groups = pd.factorize(np.where(is_short[nodes], mix(nodes), stems[nodes]))[0]
+        mentions = np.flatnonzero(~self._is_echo)
+        skip = np.hstack([mentions[_skip_edges(self.groups[mentions])], to_echoes])
+        self.graph = crf.Graph(*self._features(), _ADMISSIBLE[:, self.shapes], (chain, skip))
 
     def labels_of(self, spans: Iterable[Iterable[Span]]) -> np.ndarray:
         """The ``Label`` of each node, from the spans of each text."""
-        labels = np.zeros(len(self.shapes), np.int64)
-        for origin, own in zip(self._text_starts, spans, strict=False):
-            for kind, start, end in own:
-                first = np.searchsorted(self._ends, origin + start, "right")
-                labels[first : np.searchsorted(self._starts, origin + end)] = Label[kind.upper()]
-        return labels
+        return self._labels_between(self._starts, self._ends, spans)
 
     def spans_of(self, labels: np.ndarray) -> Iterator[tuple[int, Span]]:
-        """Each stretch of a chain that has one label, with the number of its text."""
+        """Each stretch of a chain that has one label, and each echo, with its text's number."""
         firsts = np.flatnonzero(starts_run(labels) | starts_run(self.runs))
         lasts = np.append(firsts, len(labels))[1:] - 1
-        is_entity = labels[firsts] != Label.NONE
-        for first, last in zip(firsts[is_entity], lasts[is_entity], strict=True):
-            row = np.searchsorted(self._text_starts, self._starts[first], "right") - 1
-            start, end = np.array([self._starts[first], self._ends[last]]) - self._text_starts[row]
-            if labels[first] == Label.PHONE:
-                start -= self._points[self._starts[first] - 1] in _PHONE_OPENERS
-            yield row, Span(Label(labels[first]).name.lower(), int(start), int(end))
+        places = np.hstack([[firsts, self._starts[firsts], self._ends[lasts]], self._later_echoes])
+        for node, start, end in places.T[labels[places[0]] != Label.NONE]:
+            row = np.searchsorted(self._text_starts, start, "right") - 1
+            if labels[node] == Label.PHONE:
+                start -= self._points[start - 1] in _PHONE_OPENERS
+            start, end = np.array([start, end]) - self._text_starts[row]
+            yield row, Span(Label(labels[node]).name.lower(), int(start), int(end))
+
+    def _labels_between(
+        self, starts: np.ndarray, ends: np.ndarray, spans: Iterable[Iterable[Span]]
+    ) -> np.ndarray:
+        labels = np.zeros(len(starts), np.int64)
+        for origin, own in zip(self._text_starts, spans, strict=False):
+            for kind, start, end in own:
+                first = np.searchsorted(ends, origin + start, "right")
+                labels[first : np.searchsorted(starts, origin + end)] = Label[kind.upper()]
+        return labels
 
     def _chain_edges(self) -> np.ndarray:
         width = self._starts[1:] - self._ends[:-1]
@@ -132,9 +157,11 @@ class SkipChain:
         features = np.array([looks, cued, before, after, forms])
         # The mentions of a word share one potential for its looks, since spelling it again is no
         # further evidence. One cue can then outweigh any number of bare mentions.
-        share = 1 / np.bincount(self.groups)[self.groups]
+        has_say = ~self._is_echo
+        share = has_say / np.bincount(self.groups, has_say)[self.groups]
         if_number = share * (digits > 0)
-        values = [share, self.cues != Cue.NONE, if_number, if_number, _FORM_VALUE * if_number]
+        if_cued = has_say & (self.cues != Cue.NONE)
+        values = [share, if_cued, if_number, if_number, _FORM_VALUE * if_number]
         return features + _TEMPLATE_STARTS[:-1, None], np.array(values, np.float32)
 
 
@@ -145,7 +172,7 @@ def prior_weights() -> crf.Weights:
     by_shape[Label.NONE + 1 :] = -4
     by_shape[Label.NAME, Shape.CAPITALISED] = -1.5
     for label, cue, shapes, weight in (
-        (Label.NAME, Cue.TITLE, NAME_SHAPES, 14),
+        (Label.NAME, Cue.TITLE, [Shape.PLAIN, *NAME_SHAPES], 14),
         (Label.NAME, Cue.NAMING, [Shape.CAPITALISED], 10),
         (Label.SECRET, Cue.SECRET, CODE_SHAPES, 10),
         (Label.PHONE, Cue.PHONE, NUMBER_SHAPES, 24),
@@ -162,7 +189,7 @@ def _admissible() -> np.ndarray:
     """Which labels (rows) a word of each shape can have, unless a pattern says otherwise."""
     table = np.zeros((len(Label), len(Shape)), bool)
     table[[Label.NONE, Label.SECRET]] = True
-    table[Label.NAME, NAME_SHAPES] = True
+    table[Label.NAME, [Shape.PLAIN, *NAME_SHAPES]] = True
     table[np.ix_([Label.IP, Label.CARD, Label.PHONE], NUMBER_SHAPES)] = True
     return table
 
@@ -177,6 +204,35 @@ def _cues() -> tuple[pd.Index, np.ndarray]:
     return pd.Index(keys_of(kinds)), np.array([*kinds.values(), Cue.NONE])
 
 
+def _plain_name_cues(words: Words, named: np.ndarray) -> np.ndarray:
+    """For plain words after a cue for a name: ``TITLE`` if it leaves no doubt, else ``NAMING``.
+
+    Lower case speaks against a name, so what a doubtful cue is worth is left to annotations.
+    """
+
+    def is_among(places: np.ndarray, listed: str) -> np.ndarray:
+        return np.isin(words.keys[places], keys_of(listed.split()))
+
+    titles = named - 1
+    has_stop = words.points[words.ends[titles]] == ord(".")
+    is_caseless = ~np.strings.islower(words.points[words.starts[named]].view("<U1"))
+    is_likely = is_caseless | has_stop & is_among(titles, _SURE_WITH_FULL_STOP)
+    could_be_unit = words.previous(words.first)[titles] == DIGIT
+    is_sure = is_among(titles, _SURE_TITLES) | is_likely & ~could_be_unit
+    return np.where(is_sure & ~is_among(named, _FUNCTION_WORDS), Cue.TITLE, Cue.NAMING)
+
+
+def _echoes(
+    stems: np.ndarray, cues: np.ndarray, is_node: np.ndarray, can_link: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The other words with a node's stem, and that node: the first with a cue, else the first."""
+    nodes, others = np.flatnonzero(can_link & is_node), np.flatnonzero(can_link & ~is_node)
+    nodes = nodes[np.argsort(cues[nodes] <= Cue.LINK, kind="stable")]
+    distinct, firsts = np.unique(stems[nodes], return_index=True)
+    found = pd.Index(distinct).get_indexer(stems[others])
+    return others[found >= 0], nodes[firsts[found[found >= 0]]]
+
+
 def _shapes(words: Words, nodes: np.ndarray) -> np.ndarray:
     flags, starts = (words.first | words.rest)[nodes], words.starts[nodes]
     lengths = words.ends[nodes] - starts

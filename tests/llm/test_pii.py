@@ -85,6 +85,27 @@ def test_skip_edges_carry_a_name_across_its_document_and_no_further(spark, weigh
     assert redacted(spark, plain_chain, LETTER) == [LETTER.replace("Ada Okafor", "[NAME]")]
 
 
+def test_names_are_found_in_lower_case_and_in_scripts_without_case(spark, weights):
+    pairs = {
+        "Mrs. Okafor wrote, so ask okafor": "Mrs. [NAME] wrote, so ask [NAME]",
+        "ask okafor, " * 3000 + "Dear Okafor": "ask [NAME], " * 3000 + "Dear [NAME]",
+        "mrs. okafor sent okafors file": "mrs. [NAME] sent [NAME] file",
+        "Dr Okafor, okafor@x.org, or okafor": "Dr [NAME], [EMAIL], or [NAME]",
+        "Dr 김민수 wrote, so ask 김민수": "Dr [NAME] wrote, so ask [NAME]",
+        "Mr. and Mrs. Okafor wrote and left": "Mr. and Mrs. [NAME] wrote and left",
+    }
+    harmless = ["ask okafor", "5 ms later my prof said the name changed"]
+    harmless += ["The end" + " of the road" * 20_000]
+    assert redacted(spark, weights, *pairs, *harmless) == [*pairs.values(), *harmless]
+
+
+def test_annotations_teach_a_name_in_lower_case(spark):
+    rows = [(n, f"signed okafor on day {n}", [("name", 7, 13)]) for n in range(30)]
+    schema = "doc_id bigint, text string, marks array<struct<kind string, start int, end int>>"
+    taught = pii.fit_tagger(spark.createDataFrame(rows, schema), "marks")
+    assert redacted(spark, taught, "signed moreau, ask moreau") == ["signed [NAME], ask [NAME]"]
+
+
 def test_the_field_adds_what_patterns_miss_and_leaves_other_numbers(spark, weights):
     pairs = {
         "ring +1 (212) 555-0100 or just 555-0100 in town": "ring [PHONE] or just [PHONE] in town",
