@@ -28,8 +28,15 @@ from ledgerspark.schemas import LEDGER, RECEIVABLES, Book, MissingColumnError
 from ledgerspark.session import build_session
 from ledgerspark.sources import csv_files
 from ledgerspark.sources.datasets import read_dataset
+from ledgerspark.sources.folders import exists
 from ledgerspark.sources.versions import VersionedTable
-from ledgerspark.streaming.files import KEPT_SNAPSHOTS, arriving_files, await_all, start_appending
+from ledgerspark.streaming.files import (
+    KEPT_SNAPSHOTS,
+    arriving_files,
+    await_all,
+    start,
+    start_appending,
+)
 from ledgerspark.streaming.ledger import start_clean_ledger, start_export_health
 from ledgerspark.streaming.receivables import start_cash_collected, start_customer_balances
 
@@ -182,9 +189,19 @@ def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch_ledger(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean ledger exports as they land in a folder, and keep daily counts of their faults."""
-    lines, malformed = csv_files.stream_exports(spark, args.ledger, LEDGER, args.files_per_batch)
+    records = f"{args.output}/records"
+    if exists(spark, f"{args.output}/export_health/checkpoint") and not exists(spark, records):
+        raise SystemExit(f"{records} is missing, so exports would count twice: use a new --output")
+    job, lines, malformed = csv_files.stream_exports(
+        spark, args.ledger, LEDGER, args.files_per_batch, f"{records}/table"
+    )
+    splitting = start(job, records, args.every)
+    if not args.every:
+        # Jobs that stop once they have caught up see only what is stored when they start.
+        await_all(splitting)
     options = {"interval": args.every, "any_date_style": args.any_date_style}
     await_all(
+        splitting,
         start_clean_ledger(lines, f"{args.output}/clean_ledger", **options),
         start_export_health(lines, f"{args.output}/export_health", **options),
         start_appending(malformed, f"{args.output}/malformed_records", args.every),

@@ -15,6 +15,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from ledgerspark.functions.records import cell_text, split_record, unquote
@@ -108,20 +109,26 @@ def read_export(
 
 
 def stream_exports(
-    spark: SparkSession, folder: str, book: Book, files_per_batch: int
-) -> tuple[DataFrame, DataFrame]:
-    """Fixed-header exports as they land in a folder: their sound lines, and malformed records.
+    spark: SparkSession, folder: str, book: Book, files_per_batch: int, store: str
+) -> tuple[DataStreamWriter, DataFrame, DataFrame]:
+    """Fixed-header exports as they land: a job to start, their sound lines, and malformed records.
 
-    Lines have the book's cells and ``received_at``, the time at which their file was written. One
-    file must be there already, and all later ones must have its headers.
+    The job splits the files into records under ``store``, from where both streams read them. Lines
+    have the book's cells and ``received_at``, the time at which their file was written. One file
+    must be there already, and all later ones must have its headers.
     """
     layout = read_layout(spark, folder)
     found, width = _locate(layout.headers, book, book.cells, folder), len(layout.headers)
-    records = csv_records.stream_records(spark, folder, width, layout.line_end, files_per_batch)
+
+    def read(paths: list[str]) -> DataFrame:
+        records = csv_records.read_records(spark, paths, width, layout.line_end)
+        return _below_header(records.all, layout.headers).unionByName(records.malformed)
+
+    job, records = csv_records.stream_records(spark, folder, store, read, files_per_batch)
     names = _distinct_names(layout.headers)
     positions = {name: names.index(header) for name, header in found.items()}
-    lines = split_cells(_below_header(records, layout.headers), positions, F.col("received_at"))
-    return lines, records.where(F.isnotnull("verdict")).select(*QUARANTINE_COLUMNS)
+    lines = split_cells(records.where(F.isnull("verdict")), positions, F.col("received_at"))
+    return job, lines, records.where(F.isnotnull("verdict")).select(*QUARANTINE_COLUMNS)
 
 
 def read_clean(

@@ -7,22 +7,24 @@ records on its own, and only a record that crosses from one block into another i
 """
 
 import json
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from ledgerspark.session import byte_setting
 from ledgerspark.sources import csv_grammar as grammar
 from ledgerspark.sources import text_blocks
 from ledgerspark.sources.csv_outlines import Plan, outline_of, parse_plan, plan_files
+from ledgerspark.sources.folders import NewFolder, exists
 from ledgerspark.sources.scratch import materialize_and_measure
 from ledgerspark.sources.shipping import ship_package
 
@@ -38,8 +40,8 @@ RECORD = (
 )
 _FRAGMENT = StructType([*RECORD]).add("order", "long")
 _MIN_TASK_RECORDS = 4000
-# Settings under which no file is split, and no two share a task.
-_WHOLE_FILES = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
+_LISTED_FILE = "path string, modificationTime timestamp, length long, content binary"
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 BlockSource = Callable[[Iterator[pa.RecordBatch]], Iterable[dict]]
 
@@ -59,8 +61,10 @@ class Records:
     malformed_count: int
 
 
-def read_records(spark: SparkSession, path: str, width: int, line_end: bytes = b"\n") -> Records:
-    """The records of a file, a folder or a glob, for a header of ``width`` cells.
+def read_records(
+    spark: SparkSession, path: str | list[str], width: int, line_end: bytes = b"\n"
+) -> Records:
+    """The records of files, folders or globs, for a header of ``width`` cells.
 
     Args:
         line_end: Where splits may fall. Any kind of line end is understood either way.
@@ -81,33 +85,35 @@ def records_in_pieces(
 
 
 def stream_records(
-    spark: SparkSession, folder: str, width: int, line_end: bytes, files_per_batch: int
-) -> DataFrame:
-    """The records of files as they land in a folder, with the time it was ``received_at``.
-
-    A stream cannot pause to follow outlines, so each file's blocks pass through one task in order.
+    spark: SparkSession,
+    folder: str,
+    store: str,
+    read: Callable[[list[str]], DataFrame],
+    files_per_batch: int,
+) -> tuple[DataStreamWriter, DataFrame]:
+    """A job that stores the records of files as they land, and the stream of what it has stored.
+
+    A stream cannot pause to follow outlines, so the job streams only paths and has ``read`` split
+    each batch of them over tasks. Its records appear in ``store`` all at once, and only once, with
+    the time that their file was ``received_at``.
     """
-    ship_package(spark)
-    session = spark.newSession()
-    for name, value in {**spark.conf.getAll, **_WHOLE_FILES}.items():
-        if session.conf.isModifiable(name):
-            session.conf.set(name, value)
-    schema = StructType([*RECORD]).add("received_at", "timestamp_ntz")
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = text_blocks.gather_lines(batches, line_end)
-        for (file, received_at), own in groupby(blocks, lambda b: (b["file"], b["received_at"])):
-            lines = records = 0
-            for data in _at_record_ends((block["data"] for block in own), width):
-                batch = _record_batch(file, data, width, lines, records)
-                yield batch.append_column("received_at", pa.repeat(received_at, len(batch)))
-                lines += grammar.count_lines(data)
-                records = batch["record_number"][-1].as_py()
-
-    reader = session.readStream.option("maxFilesPerTrigger", files_per_batch)
-    scan = text_blocks.with_origin(reader.text(folder, lineSep=line_end.decode()))
-    written = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    return _as_text(scan.withColumn("received_at", written).mapInArrow(split, schema))
+
+    def split(arrived: DataFrame, batch_id: int) -> None:
+        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", row.path) for row in arrived.collect()]
+        ready = f"{store}/batch-{batch_id:08d}"
+        if not paths or exists(spark, ready):
+            return
+        times = spark.read.load(paths, "binaryFile").selectExpr(
+            "_metadata.file_path AS file", "CAST(modificationTime AS timestamp_ntz) AS received_at"
+        )
+        draft = NewFolder(spark, f"{store}/_draft")
+        read(paths).join(F.broadcast(times), "file", "left").write.parquet(draft.location)
+        draft.publish(ready)
+
+    listing = spark.readStream.schema(_LISTED_FILE).option("maxFilesPerTrigger", files_per_batch)
+    job = listing.load(folder, "binaryFile").select("path").writeStream.foreachBatch(split)
+    schema = _as_text(spark.createDataFrame([], RECORD)).schema.add("received_at", "timestamp_ntz")
+    return job, spark.readStream.schema(schema).parquet(f"{store}/batch-*")
 
 
 def _records_of(source: DataFrame, blocks_of: BlockSource, width: int) -> Records:

@@ -66,6 +66,14 @@ class NewFolder:
         self._spark = spark
         self.location = f"{prefix}-{uuid.uuid4().hex}"
 
+    def publish(self, location: str) -> None:
+        """Give the finished folder the name that readers look for, which must still be free."""
+        files, path = _open(self._spark, self.location)
+        target = _open(self._spark, location)[1]
+        if files.exists(target) or not files.rename(path, target):
+            raise OSError(f"Cannot rename {self.location} to {location}")
+        self.location = location
+
     def remove(self) -> None:
         """Remove the folder and all that was written to it."""
         files, path = _open(self._spark, self.location)

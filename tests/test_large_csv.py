@@ -159,6 +159,26 @@ def test_a_stream_follows_the_same_rules(spark, tmp_path):
     assert sorted(quarantined.drop("file").collect()) == sorted(slips * 3)
 
 
+def test_an_arriving_file_is_split_over_tasks_and_stored_once(spark, tmp_path):
+    text, slips = ledger_with_slips("\n")
+    write_text(tmp_path / "in/may [1] 100%.csv", text)
+    for attempt in ("first", "replayed"):
+        job, _, _ = csv_files.stream_exports(spark, f"{tmp_path}/in", LEDGER, 1, f"{tmp_path}/out")
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "900"}):
+            job = job.option("checkpointLocation", f"{tmp_path}/{attempt}")
+            job.trigger(availableNow=True).start().awaitTermination()
+    records = spark.read.parquet(f"{tmp_path}/out/batch-*").where("received_at IS NOT NULL")
+    sound, malformed = records.where("verdict IS NULL"), records.where("verdict IS NOT NULL")
+    assert sound.count() == 197 and sound.select(F.input_file_name()).distinct().count() > 4
+    assert sorted(malformed.select("line_number", "verdict", "csv_text").collect()) == slips
+
+
+def test_a_watch_without_its_records_does_not_count_exports_twice(spark, tmp_path):
+    (tmp_path / "export_health/checkpoint").mkdir(parents=True)
+    with pytest.raises(SystemExit, match="count twice"):
+        cli.main(f"watch-ledger --ledger {tmp_path}/in --output {tmp_path}".split())
+
+
 def test_without_a_quarantine_a_slip_fails_the_read(spark, tmp_path):
     path = write_text(tmp_path / "in.csv", ledger_with_slips("\n")[0])
     with pytest.raises(csv_files.MalformedRecordError, match="in.csv, line 12: bad_quotes"):
