@@ -99,6 +99,13 @@ def split_records(data: bytes, width: int) -> tuple[list[bytes], list[str | None
     return texts[:-1], faults[:-1], lines[:-1]
 
 
+def line_bounds(data: bytes, size: int) -> Iterator[int]:
+    """Positions from 0 to the end, each at the first line end over ``size`` bytes further on."""
+    yield (position := 0)
+    while position < len(data):
+        yield (position := _LINE.match(data, position + size).end())
+
+
 def count_lines(data: bytes) -> int:
     """How many line ends there are."""
     return data.count(b"\n") + data.count(b"\r") - data.count(b"\r\n")

@@ -2,7 +2,7 @@
 
 A block of lines can start only outside quotes or inside them. Its task works out both cases, in an
 outline of a few numbers, and following the outlines from the top of the file gives each block's
-plan. Both travel as JSON.
+plan. Outlines travel as JSON.
 """
 
 import json
@@ -43,13 +43,17 @@ class Outline(NamedTuple):
 
 
 class Cut(NamedTuple):
-    """The bytes of a block that are whole records, and what lies before them."""
+    """The bytes of a block that are whole records, and what lies before them.
+
+    They come ``after_rest`` if the block starts inside a record.
+    """
 
     start: int
     stop: int
     lines_before: int
     records_before: int
     malformed: int
+    after_rest: bool
 
 
 class Fragment(NamedTuple):
@@ -69,10 +73,9 @@ class Plan(NamedTuple):
     records_in_earlier_files: int
 
 
-def outline_of(block: dict, width: int) -> Outline:
+def outline_of(block: dict, irregular: Sequence[grammar.Irregular], width: int) -> Outline:
     """The outline of one of the ``text_blocks``, for records of ``width`` cells."""
     data = block["data"]
-    irregular = list(grammar.irregular_lines(data, width))
 
     def exits(position: int) -> Iterator[Exit]:
         records = malformed = 0
@@ -91,12 +94,6 @@ def outline_of(block: dict, width: int) -> Outline:
     return Outline(key, *sizes, data[0], data[-1], rest, list(exits(0)), after_rest)
 
 
-def parse_plan(text: str) -> Plan:
-    """A plan from its JSON."""
-    cut, fragments, earlier = json.loads(text)
-    return Plan(Cut(*cut), [Fragment(*fragment) for fragment in fragments], earlier)
-
-
 def _parse_outline(text: str) -> Outline:
     key, *numbers, rest, exits, after_rest = json.loads(text)
     ways = ([Exit(*way) for way in ways] for ways in (exits, after_rest))
@@ -130,7 +127,7 @@ def _follow_file(
         ways = block.exits_after_rest if crossing else block.exits
         way = next(way for way in ways if _is_taken(way, blocks, index, width))
         stop = way.stop - (index == len(blocks) - 1 and _ends_in_added_byte(blocks))
-        cut = Cut(start, stop, lines, records, way.malformed)
+        cut = Cut(start, stop, lines, records, way.malformed, bool(crossing))
 
         records += way.records + bool(way.open_cells)
         if way.open_cells:

@@ -2,19 +2,21 @@
 
 Spark's own reader gives a file with quoted line breaks to a single task, and quietly repairs what
 is malformed. Here all files are read in splits, as plain text. One pass outlines each block of
-lines, which settles where its records begin (see ``csv_outlines``). Each block is then cut into
-records on its own, and only a record that crosses from one block into another is shuffled.
+lines, which settles where its records begin (see ``csv_outlines``), and stores it as short runs
+(see ``csv_runs``). Spark SQL then cuts the runs into records, so the text never returns to Python,
+and only a record that crosses from one block into another is shuffled.
 """
 
+import hashlib
 import json
 import re
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, islice, repeat
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamWriter
@@ -23,7 +25,8 @@ from pyspark.sql.types import StructType
 from ledgerspark.session import byte_setting
 from ledgerspark.sources import csv_grammar as grammar
 from ledgerspark.sources import text_blocks
-from ledgerspark.sources.csv_outlines import Plan, outline_of, parse_plan, plan_files
+from ledgerspark.sources.csv_outlines import Plan, outline_of, plan_files
+from ledgerspark.sources.csv_runs import runs_of
 from ledgerspark.sources.folders import NewFolder, exists
 from ledgerspark.sources.scratch import materialize_and_measure
 from ledgerspark.sources.shipping import ship_package
@@ -35,16 +38,21 @@ RECORD = (
     .add("line_number", "long")
     .add("record_number", "long")
     .add("records_in_earlier_files", "long")
-    .add("csv_text", "binary")
+    .add("csv_text", "string")
     .add("verdict", "string")
 )
-_FRAGMENT = StructType([*RECORD]).add("order", "long")
+_RUN = (
+    "block binary, file string, start long, line long, size int, verdict string, records long, "
+    "records_after_rest long, text binary, line_end binary, outline string"
+)
+_SPAN = "block binary, records_in_earlier_files long, span_start long, span_stop long"
+_CUT = f"{_SPAN}, lines_before long, records_before long, malformed long, after_rest boolean"
+_FRAGMENT = f"{_SPAN}, line_number long, record_number long, block_order long, after_rest boolean"
+_BATCH_RUNS = 4096
 _MIN_TASK_RECORDS = 4000
 _LISTED_FILE = "path string, modificationTime timestamp, length long, content binary"
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
-BlockSource = Callable[[Iterator[pa.RecordBatch]], Iterable[dict]]
-
 
 @dataclass(frozen=True)
 class Records:
@@ -70,18 +78,14 @@ def read_records(
         line_end: Where splits may fall. Any kind of line end is understood either way.
     """
     scan = text_blocks.with_origin(spark.read.text(path, lineSep=line_end.decode()))
-    return _records_of(scan, partial(text_blocks.gather_lines, line_end=line_end), width)
+    return _records_of(scan, line_end, width)
 
 
 def records_in_pieces(
     pieces: DataFrame, file: str, width: int, block_bytes: int = 8 << 20
 ) -> Records:
     """The records of one file that is stored as rows of ``piece_id`` and ``content``."""
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        return (row for batch in batches for row in batch.to_pylist())
-
-    return _records_of(text_blocks.align_pieces(pieces, file, block_bytes), rows, width)
+    return _records_of(text_blocks.align_pieces(pieces, file, block_bytes), b"", width)
 
 
 def stream_records(
@@ -112,66 +116,89 @@ def stream_records(
 
     listing = spark.readStream.schema(_LISTED_FILE).option("maxFilesPerTrigger", files_per_batch)
     job = listing.load(folder, "binaryFile").select("path").writeStream.foreachBatch(split)
-    schema = _as_text(spark.createDataFrame([], RECORD)).schema.add("received_at", "timestamp_ntz")
+    schema = StructType([*RECORD]).add("received_at", "timestamp_ntz")
     return job, spark.readStream.schema(schema).parquet(f"{store}/batch-*")
 
 
-def _records_of(source: DataFrame, blocks_of: BlockSource, width: int) -> Records:
-    spark = source.sparkSession
+def _records_of(lines: DataFrame, line_end: bytes, width: int) -> Records:
+    spark = lines.sparkSession
     ship_package(spark)
-
-    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in filter(lambda block: block["data"], blocks_of(batches)):
-            described = outline_of(block, width)
-            columns = json.dumps(described.key), json.dumps(described), block["data"]
-            yield pa.record_batch([[value] for value in columns], ["key", "outline", "data"])
-
-    outlined = source.mapInArrow(outline, "key string, outline string, data binary")
-    # An outline for each block is as much as the scheduler holds for each split anyway.
-    blocks, outlines = materialize_and_measure(outlined, F.collect_set("outline"))
+    schema = StructType.fromDDL(_RUN)
+    as_runs = partial(_run_batches, line_end=line_end, width=width, schema=to_arrow_schema(schema))
+    outlined = lines.mapInArrow(as_runs, schema)
+    runs, outlines = materialize_and_measure(outlined, F.collect_set("outline"))
     plans, count = plan_files(outlines or [], width)
-    blocks = blocks.drop("outline").join(_as_lookup(spark, plans), "key")
-
-    def by_plan(convert: Callable[[str, bytes, Plan], Iterable[pa.RecordBatch]]) -> Callable:
-        def over_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for key, data, plan in zip(*batch.to_pydict().values(), strict=True):
-                    yield from convert(json.loads(key)[0], data, parse_plan(plan))
 
-        return over_blocks
-
-    def whole_records(file: str, data: bytes, plan: Plan) -> Iterator[pa.RecordBatch]:
-        start, stop, lines, records, _ = plan.cut
-        lines += grammar.count_lines(data[:start])
-        earlier = plan.records_in_earlier_files
-        yield _record_batch(file, data[start:stop], width, lines, records, earlier)
-
-    def with_faults(file: str, data: bytes, plan: Plan) -> Iterable[pa.RecordBatch]:
-        return whole_records(file, data, plan) if plan.cut.malformed else ()
-
-    records = blocks.mapInArrow(by_plan(whole_records), RECORD)
+    records = whole = _whole_records(runs, plans)
     if any(plan.fragments for plan in plans.values()):
-        fragments = blocks.mapInArrow(by_plan(_fragments), _FRAGMENT)
-        parts = F.sort_array(F.collect_list(F.struct("order", "csv_text"))).csv_text
-        text = F.rtrim(F.array_join(parts.cast("array<string>"), ""), F.lit("\r\n")).cast("binary")
-        place = [name for name in RECORD.names if name != "csv_text"]
-        records = records.unionByName(fragments.groupBy(*place).agg(text.alias("csv_text")))
-    # Parsing cells costs far more than moving a few blocks' records to cores that would be idle.
+        records = records.unionByName(_crossing_records(runs, plans))
+    # Parsing cells costs far more than moving a few splits' records to cores that would be idle.
     tasks = min(spark.sparkContext.defaultParallelism, count // _MIN_TASK_RECORDS)
-    if tasks > 2 * len(plans):
+    if tasks > 2 * len({(file, split) for file, split, _ in map(json.loads, plans)}):
         records = records.repartition(tasks, "line_number")
-    records = _as_text(records)
     if not (malformed_count := sum(plan.cut.malformed for plan in plans.values())):
         return Records(records, count, records.limit(0), 0)
-    malformed = blocks.mapInArrow(by_plan(with_faults), RECORD).where(F.isnotnull("verdict"))
-    return Records(records, count, _as_text(malformed), malformed_count)
-
-
-def _as_lookup(spark: SparkSession, plans: Mapping[str, Plan]) -> DataFrame:
-    columns = {"key": list(plans), "plan": list(map(json.dumps, plans.values()))}
-    table = pa.table(columns, pa.schema(dict.fromkeys(columns, pa.string())))
+    return Records(records, count, whole.where(F.isnotnull("verdict")), malformed_count)
+
+
+def _run_batches(
+    batches: Iterator[pa.RecordBatch], line_end: bytes, width: int, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """Within a task: the runs of one block after the other, the first of each with its outline."""
+    for block in text_blocks.gather_lines(batches, line_end):
+        irregular = list(grammar.irregular_lines(block["data"], width))
+        outline = outline_of(block, irregular, width)
+        origin = _block_id(json.dumps(outline.key)), block["file"]
+        labels = chain([json.dumps(outline)], repeat(None))
+        runs = runs_of(block["data"], irregular, outline.rest)
+        while rows := [(*origin, *run, next(labels)) for run in islice(runs, _BATCH_RUNS)]:
+            yield _as_batch(rows, schema)
+
+
+def _whole_records(runs: DataFrame, plans: Mapping[str, Plan]) -> DataFrame:
+    """The records that lie within one block."""
+    cuts = [(key, plan.records_in_earlier_files, *plan.cut) for key, plan in plans.items()]
+    # The limit leaves a record of several lines in one piece.
+    texts = F.split(_as_text(F.col("text")), r"\r\n?|\n", F.col("size"))
+    records = _runs_within(runs, cuts, _CUT).select("*", F.posexplode(texts).alias("n", "csv_text"))
+    return records.selectExpr(
+        "file",
+        "lines_before + line + n + 1 AS line_number",
+        "records_before + records + if(csv_text = '', 0, n + 1) AS record_number",
+        "records_in_earlier_files",
+        "csv_text",
+        "verdict",
+    )
+
+
+def _crossing_records(runs: DataFrame, plans: Mapping[str, Plan]) -> DataFrame:
+    """The records that cross blocks, put together from their fragments. All of them are sound."""
+    fragments = [
+        (key, plan.records_in_earlier_files, *fragment, order, plan.cut.after_rest)
+        for order, (key, plan) in enumerate(plans.items())
+        for fragment in plan.fragments
+    ]
+    part = F.struct("block_order", "start", _as_text(F.concat("text", "line_end")).alias("text"))
+    text = F.rtrim(F.array_join(F.sort_array(F.collect_list(part)).text, ""), F.lit("\r\n"))
+    return (
+        _runs_within(runs, fragments, _FRAGMENT)
+        .groupBy("file", "line_number", "record_number", "records_in_earlier_files")
+        .agg(text.alias("csv_text"), F.lit(None).cast("string").alias("verdict"))
+    )
+
+
+def _runs_within(runs: DataFrame, spans: Sequence[tuple], columns: str) -> DataFrame:
+    """The runs that make up some spans of blocks, in the reading that holds for each block."""
+    spark = runs.sparkSession
+    rows = [(_block_id(key), *span) for key, *span in spans]
+    table = pa.table(_as_batch(rows, to_arrow_schema(StructType.fromDDL(columns))))
     is_small = table.nbytes <= byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
-    return spark.createDataFrame(table).hint("broadcast" if is_small else "shuffle_hash")
+    lookup = spark.createDataFrame(table).hint("broadcast" if is_small else "shuffle_hash")
+    return (
+        runs.join(lookup, "block")
+        .withColumn("records", F.expr("if(after_rest, records_after_rest, records)"))
+        .where("records IS NOT NULL AND start >= span_start AND start < span_stop")
+    )
 
 
 def _at_record_ends(blocks: Iterable[bytes], width: int) -> Iterator[bytes]:
@@ -189,25 +216,14 @@ def _at_record_ends(blocks: Iterable[bytes], width: int) -> Iterator[bytes]:
         yield held
 
 
-def _record_batch(
-    file: str, data: bytes, width: int, lines: int, records: int, in_earlier_files: int = 0
-) -> pa.RecordBatch:
-    texts, verdicts, firsts = grammar.split_records(data, width)
-    columns = [
-        pa.repeat(file, len(texts)),
-        np.array(firsts, np.int64) + lines + 1,
-        np.cumsum(np.fromiter(map(bool, texts), bool)) + records,
-        pa.repeat(in_earlier_files, len(texts)),
-    ]
-    return pa.record_batch([*columns, texts, verdicts], to_arrow_schema(RECORD))
+def _block_id(key: str) -> bytes:
+    """A digest of a block's key, so that long paths do not keep plans from being broadcast."""
+    return hashlib.blake2b(key.encode(), digest_size=16).digest()
 
 
-def _fragments(file: str, data: bytes, plan: Plan) -> Iterator[pa.RecordBatch]:
-    for start, stop, *numbers in plan.fragments:
-        row = [file, *numbers, plan.records_in_earlier_files, data[start:stop], None]
-        batch = pa.record_batch([[value] for value in row], to_arrow_schema(RECORD))
-        yield batch.append_column("order", pa.array([plan.cut.lines_before]))
+def _as_batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.record_batch([[row[index] for row in rows] for index in range(len(schema))], schema)
 
 
-def _as_text(records: DataFrame) -> DataFrame:
-    return records.withColumn("csv_text", F.expr("make_valid_utf8(string(csv_text))"))
+def _as_text(data: Column) -> Column:
+    return F.make_valid_utf8(data.cast("string"))

@@ -5,7 +5,7 @@ its ``data``.
 """
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from ledgerspark.operators.ordering import with_previous
 from ledgerspark.operators.skew import join_lookup
 from ledgerspark.session import shuffle_partitions
+from ledgerspark.sources.csv_grammar import line_bounds
 
-BLOCK_BYTES = 32 << 20
+# A Python worker holds a few copies of one block, however large its split is.
+BLOCK_BYTES = 4 << 20
 BYTE_ORDER_MARK = "\ufeff"
 
 # A piece's text up to a line end that the next piece cannot lengthen.
 _FIRST_LINE = r"\A[^\r\n]*+(?:\r?\n|\r(?!\z))"
+_LINE = r"[^\r\n]*+(?:\r\n?|\n)|[^\r\n]++"
 _BEFORE_ALL_PIECES = -(1 << 63)
 
 
@@ -46,19 +49,26 @@ def gather_lines(batches: Iterator[pa.RecordBatch], line_end: bytes) -> Iterator
             origins = batch.drop_columns("data").take(bounds[:-1])
             yield from zip(origins.to_pylist(), texts.to_pylist(), strict=True)
 
-    for origin, own in groupby(stretches(), key=lambda stretch: stretch[0]):
-        part, held = 0, []
+    def joined(own: Iterator[tuple[dict, bytes]]) -> Iterator[bytes]:
+        held = []
         for _, text in own:
-            if sum(map(len, held)) >= BLOCK_BYTES:
-                yield {**origin, "part": part, "data": b"".join(held)}
-                part, held = part + 1, []
             held += [text, line_end]
-        yield {**origin, "part": part, "data": b"".join(held)}
+            if sum(map(len, held)) >= BLOCK_BYTES:
+                data, held = b"".join(held), []
+                bounds = line_bounds(data, len(data) // (len(data) // BLOCK_BYTES))
+                yield from (data[start:stop] for start, stop in pairwise(bounds))
+        if any(held):
+            yield b"".join(held)
+
+    for origin, own in groupby(stretches(), key=lambda stretch: stretch[0]):
+        for part, data in enumerate(joined(own)):
+            yield {**origin, "part": part, "data": data}
 
 
 def align_pieces(pieces: DataFrame, file: str, block_bytes: int) -> DataFrame:
-    """The blocks of one file whose ``content`` is cut anywhere, in order of ``piece_id``.
+    """The lines of one file whose ``content`` is cut anywhere, in order of ``piece_id``.
 
+    They keep their line ends, and come block by block as :func:`gather_lines` needs them.
     A hash lets a piece start a block, at its first new line. The chance grows with its size, so
     that the mean block has ``block_bytes``, or less if that would leave tasks without one.
     """
@@ -75,12 +85,13 @@ def align_pieces(pieces: DataFrame, file: str, block_bytes: int) -> DataFrame:
     parts = F.stack(F.lit(2), before, F.left(content, cut), "own", F.substr(content, cut + 1))
     text = F.array_join(F.sort_array(F.collect_list(F.struct("piece_id", "text"))).text, "")
     unmarked = F.regexp_replace(text, rf"\A{BYTE_ORDER_MARK}", "")
-    data = F.when(F.col("split") == _BEFORE_ALL_PIECES, unmarked).otherwise(text).cast("binary")
+    data = F.when(F.col("split") == _BEFORE_ALL_PIECES, unmarked).otherwise(text)
+    lines = F.regexp_extract_all(F.make_valid_utf8("data"), F.lit(_LINE), 0).cast("array<binary>")
     return (
         join_lookup(pieces, places, ["piece_id"])
         .select("piece_id", parts.alias("split", "text"))
         .where("text != ''")
         .groupBy("split")
         .agg(data.alias("data"))
-        .withColumns({"file": F.lit(file), "part": F.lit(0)})
+        .select(F.lit(file).alias("file"), "split", F.explode(lines).alias("data"))
     )
