@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerspark.schemas import LEDGER
+from ledgerspark.schemas import LEDGER, RECEIVABLES
 from ledgerspark.session import session_settings
 from ledgerspark.sources import csv_files, csv_grammar, csv_records, csv_runs, text_blocks
 from tests.helpers import write_text
@@ -63,6 +63,12 @@ def ledger_file(tmp_path_factory):
     return large_file(tmp_path_factory.mktemp("ledger") / "in.csv", LEDGER.cells, record)
 
 
+@pytest.fixture(scope="module")
+def invoice_file(tmp_path_factory):
+    record = "2024-01-02,INV-{number},Acme,10,4,2024-02-01,Open,{memo}"
+    return large_file(tmp_path_factory.mktemp("invoices") / "in.csv", RECEIVABLES.cells, record)
+
+
 def test_reading_an_export(spark, ledger_file, python_peak):
     rows = csv_files.read_export(spark, ledger_file, LEDGER)
     in_place = F.expr("count_if(transaction_id = concat('TXN-', line_id - 1))")
@@ -70,6 +76,12 @@ def test_reading_an_export(spark, ledger_file, python_peak):
     assert python_peak() < MOST_BYTES
 
 
+def test_reading_a_clean_file(spark, invoice_file, python_peak):
+    rows = csv_files.read_clean(spark, invoice_file, RECEIVABLES, RECEIVABLES.cells)
+    assert rows.agg(F.count("due_date"), F.sum("amount_due")).first() == (ROWS, 10 * ROWS)
+    assert python_peak() < MOST_BYTES
+
+
 def test_reading_a_file_in_pieces(spark, python_peak):
     content = F.lit(f"a,{MEMO},{'y' * 40}\n" * 100).alias("content")
     pieces = spark.range(ROWS // 100).select(F.col("id").alias("piece_id"), content)
