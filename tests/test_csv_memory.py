@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerspark.plans import mapped
 from ledgerspark.schemas import LEDGER, RECEIVABLES
 from ledgerspark.session import session_settings
 from ledgerspark.sources import csv_files, csv_grammar, csv_records, csv_runs, text_blocks
@@ -82,6 +83,12 @@ def test_reading_a_clean_file(spark, invoice_file, python_peak):
     assert python_peak() < MOST_BYTES
 
 
+def test_cleaning_a_mapped_ledger(spark, ledger_file, python_peak):
+    export = mapped.Export(ledger_file, {"account_name": "transaction_id"})
+    assert mapped.clean_ledger_export(spark, export).size == mapped.ExportSize(ROWS, 9, ROWS)
+    assert python_peak() < MOST_BYTES
+
+
 def test_reading_a_file_in_pieces(spark, python_peak):
     content = F.lit(f"a,{MEMO},{'y' * 40}\n" * 100).alias("content")
     pieces = spark.range(ROWS // 100).select(F.col("id").alias("piece_id"), content)
