@@ -8,11 +8,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerspark.plans import mapped
+from ledgerspark.plans import batch, mapped
 from ledgerspark.schemas import LEDGER, RECEIVABLES
 from ledgerspark.session import session_settings
 from ledgerspark.sources import csv_files, csv_grammar, csv_records, csv_runs, text_blocks
 from tests.helpers import write_text
+from tests.sample_exports import AS_OF
 
 ROWS = 250_000
 MEMO = "x" * 150
@@ -89,6 +90,12 @@ def test_cleaning_a_mapped_ledger(spark, ledger_file, python_peak):
     assert python_peak() < MOST_BYTES
 
 
+def test_cleaning_a_ledger(spark, ledger_file, tmp_path, python_peak):
+    counts = batch.clean_files(spark, ledger_file, LEDGER, str(tmp_path), AS_OF)
+    assert counts == batch.RecordCounts(clean=ROWS, dropped=0, quarantined=0)
+    assert python_peak() < MOST_BYTES
+
+
 def test_reading_a_file_in_pieces(spark, python_peak):
     content = F.lit(f"a,{MEMO},{'y' * 40}\n" * 100).alias("content")
     pieces = spark.range(ROWS // 100).select(F.col("id").alias("piece_id"), content)
