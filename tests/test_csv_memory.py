@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerspark.plans import batch, mapped
+from ledgerspark.plans import batch, dashboard, mapped
 from ledgerspark.schemas import LEDGER, RECEIVABLES
 from ledgerspark.session import session_settings
 from ledgerspark.sources import csv_files, csv_grammar, csv_records, csv_runs, text_blocks
@@ -96,6 +96,13 @@ def test_cleaning_a_ledger(spark, ledger_file, tmp_path, python_peak):
     assert python_peak() < MOST_BYTES
 
 
+def test_refreshing_the_dashboard(spark, ledger_file, invoice_file, tmp_path, python_peak):
+    reports = dashboard.refresh_dashboard(spark, ledger_file, invoice_file, str(tmp_path), AS_OF)
+    assert reports["monthly_revenue"].select("total_revenue").collect() == [(10 * ROWS,)]
+    assert reports["top_customers"].select("total_outstanding").collect() == [(6 * ROWS,)]
+    assert python_peak() < MOST_BYTES
+
+
 def test_reading_a_file_in_pieces(spark, python_peak):
     content = F.lit(f"a,{MEMO},{'y' * 40}\n" * 100).alias("content")
     pieces = spark.range(ROWS // 100).select(F.col("id").alias("piece_id"), content)
