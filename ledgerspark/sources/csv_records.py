@@ -10,6 +10,7 @@ and only a record that crosses from one block into another is shuffled.
 import hashlib
 import json
 import re
+import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -77,15 +78,15 @@ def read_records(
     Args:
         line_end: Where splits may fall. Any kind of line end is understood either way.
     """
-    scan = text_blocks.with_origin(spark.read.text(path, lineSep=line_end.decode()))
-    return _records_of(scan, line_end, width)
+    scan = spark.read.text(path, lineSep=line_end.decode())
+    return _records_of(text_blocks.with_origin(scan, line_end), width)
 
 
 def records_in_pieces(
     pieces: DataFrame, file: str, width: int, block_bytes: int = 8 << 20
 ) -> Records:
     """The records of one file that is stored as rows of ``piece_id`` and ``content``."""
-    return _records_of(text_blocks.align_pieces(pieces, file, block_bytes), b"", width)
+    return _records_of(text_blocks.align_pieces(pieces, file, block_bytes), width)
 
 
 def stream_records(
@@ -120,12 +121,12 @@ def stream_records(
     return job, spark.readStream.schema(schema).parquet(f"{store}/batch-*")
 
 
-def _records_of(lines: DataFrame, line_end: bytes, width: int) -> Records:
+def _records_of(lines: DataFrame, width: int) -> Records:
     spark = lines.sparkSession
     ship_package(spark)
     schema = StructType.fromDDL(_RUN)
-    as_runs = partial(_run_batches, line_end=line_end, width=width, schema=to_arrow_schema(schema))
-    outlined = lines.mapInArrow(as_runs, schema)
+    as_runs = partial(_spilled_runs, width=width, schema=to_arrow_schema(schema))
+    outlined = text_blocks.in_slices(lines).mapInArrow(as_runs, schema)
     runs, outlines = materialize_and_measure(outlined, F.collect_set("outline"))
     plans, count = plan_files(outlines or [], width)
 
@@ -141,11 +142,27 @@ def _records_of(lines: DataFrame, line_end: bytes, width: int) -> Records:
     return Records(records, count, whole.where(F.isnotnull("verdict")), malformed_count)
 
 
+def _spilled_runs(
+    batches: Iterator[pa.RecordBatch], width: int, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """Within a task: its runs, which wait in a temporary file until all its text is read.
+
+    A worker's socket can stall for good if it is full in both directions at once.
+    """
+    options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
+    with tempfile.TemporaryFile() as spill:
+        with pa.ipc.new_stream(spill, schema, options=options) as writer:
+            for runs in _run_batches(batches, width, schema):
+                writer.write_batch(runs)
+        spill.seek(0)
+        yield from pa.ipc.open_stream(spill, options=pa.ipc.IpcReadOptions(use_threads=False))
+
+
 def _run_batches(
-    batches: Iterator[pa.RecordBatch], line_end: bytes, width: int, schema: pa.Schema
+    batches: Iterator[pa.RecordBatch], width: int, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     """Within a task: the runs of one block after the other, the first of each with its outline."""
-    for block in text_blocks.gather_lines(batches, line_end):
+    for block in text_blocks.gather_lines(batches):
         irregular = list(grammar.irregular_lines(block["data"], width))
         outline = outline_of(block, irregular, width)
         origin = _block_id(json.dumps(outline.key)), block["file"]

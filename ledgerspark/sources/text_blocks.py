@@ -10,7 +10,7 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.ordering import with_previous
@@ -20,6 +20,8 @@ from ledgerspark.sources.csv_grammar import line_bounds
 
 # A Python worker holds a few copies of one block, however large its split is.
 BLOCK_BYTES = 4 << 20
+# An Arrow batch has thousands of rows, so it is smaller than a block only if they are short.
+SLICE_BYTES = 256
 BYTE_ORDER_MARK = "\ufeff"
 
 # A piece's text up to a line end that the next piece cannot lengthen.
@@ -28,18 +30,29 @@ _LINE = r"[^\r\n]*+(?:\r\n?|\n)|[^\r\n]++"
 _BEFORE_ALL_PIECES = -(1 << 63)
 
 
-def with_origin(scan: DataFrame) -> DataFrame:
-    """The rows of a text scan, as :func:`gather_lines` needs them."""
+def with_origin(scan: DataFrame, line_end: bytes) -> DataFrame:
+    """The rows of a text scan, each with its place and the ``line_end`` at which it was cut."""
     return scan.selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS split",
         "_metadata.file_size",
-        "binary(value) AS data",
+        f"concat(binary(value), X'{line_end.hex()}') AS data",
     )
 
 
-def gather_lines(batches: Iterator[pa.RecordBatch], line_end: bytes) -> Iterator[dict]:
-    """Within a task: join up the rows of a text scan, which were cut at ``line_end``."""
+def in_slices(lines: DataFrame) -> DataFrame:
+    """The same ``data`` in the same order, in rows of at most ``SLICE_BYTES``."""
+
+    def cut(data: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.octet_length(data), F.lit(SLICE_BYTES))
+        return F.transform(starts, lambda start: F.substring(data, start, SLICE_BYTES))
+
+    # As a lambda's argument the bytes are copied once; as a column, once for every slice.
+    return lines.withColumn("data", F.explode(F.transform(F.array("data"), cut)[0]))
+
+
+def gather_lines(batches: Iterator[pa.RecordBatch], line_end: bytes = b"") -> Iterator[dict]:
+    """Within a task: join up rows, cut anywhere and each followed by ``line_end``, as blocks."""
 
     def stretches() -> Iterator[tuple[dict, bytes]]:
         for batch in batches:
@@ -52,11 +65,15 @@ def gather_lines(batches: Iterator[pa.RecordBatch], line_end: bytes) -> Iterator
     def joined(own: Iterator[tuple[dict, bytes]]) -> Iterator[bytes]:
         held = []
         for _, text in own:
-            held += [text, line_end]
-            if sum(map(len, held)) >= BLOCK_BYTES:
-                data, held = b"".join(held), []
+            text += line_end
+            # A CR at the very end may be half of a CRLF.
+            end = max(text.rfind(b"\n"), text.rfind(b"\r", 0, -1)) + 1
+            if end and sum(map(len, held)) + end >= BLOCK_BYTES:
+                data, held = b"".join([*held, text[:end]]), [text[end:]]
                 bounds = line_bounds(data, len(data) // (len(data) // BLOCK_BYTES))
                 yield from (data[start:stop] for start, stop in pairwise(bounds))
+            else:
+                held.append(text)
         if any(held):
             yield b"".join(held)
 

@@ -17,6 +17,8 @@ from tests.sample_exports import AS_OF
 
 ROWS = 250_000
 MEMO = "x" * 150
+LONG_ROWS = 6000
+LONG_MEMO = "Café 振込 " * 600
 # Less than the text of any of the files, each of which is one split.
 MOST_BYTES = 40 << 20
 ONE_SPLIT = {"spark.sql.files.maxPartitionBytes": "1g", "spark.sql.files.openCostInBytes": "1g"}
@@ -54,8 +56,8 @@ def python_peak(spark, monkeypatch, tmp_path_factory):
         yield lambda: max(int(file.read_text()) for file in folder.iterdir())
 
 
-def large_file(path, headers, record):
-    records = (record.format(number=number, memo=MEMO) for number in range(ROWS))
+def large_file(path, headers, record, rows=ROWS, memo=MEMO):
+    records = (record.format(number=number, memo=memo) for number in range(rows))
     return write_text(path, "\n".join([",".join(headers), *records]))
 
 
@@ -71,6 +73,13 @@ def invoice_file(tmp_path_factory):
     return large_file(tmp_path_factory.mktemp("invoices") / "in.csv", RECEIVABLES.cells, record)
 
 
+@pytest.fixture(scope="module")
+def wordy_invoices(tmp_path_factory):
+    record = "2024-01-02,INV-{number},Acme,10,4,2024-02-01,Open,{memo}"
+    path = tmp_path_factory.mktemp("invoices") / "in.csv"
+    return large_file(path, RECEIVABLES.cells, record, LONG_ROWS, LONG_MEMO)
+
+
 def test_reading_an_export(spark, ledger_file, python_peak):
     rows = csv_files.read_export(spark, ledger_file, LEDGER)
     in_place = F.expr("count_if(transaction_id = concat('TXN-', line_id - 1))")
@@ -84,6 +93,12 @@ def test_reading_a_clean_file(spark, invoice_file, python_peak):
     assert python_peak() < MOST_BYTES
 
 
+def test_reading_a_clean_file_with_long_notes(spark, wordy_invoices, python_peak):
+    rows = csv_files.read_clean(spark, wordy_invoices, RECEIVABLES, RECEIVABLES.cells)
+    assert rows.groupBy("notes").count().collect() == [(LONG_MEMO, LONG_ROWS)]
+    assert python_peak() < MOST_BYTES
+
+
 def test_cleaning_a_mapped_ledger(spark, ledger_file, python_peak):
     export = mapped.Export(ledger_file, {"account_name": "transaction_id"})
     assert mapped.clean_ledger_export(spark, export).size == mapped.ExportSize(ROWS, 9, ROWS)
@@ -112,6 +127,23 @@ def test_reading_a_file_in_pieces(spark, python_peak):
     assert python_peak() < MOST_BYTES
 
 
+def test_a_task_answers_only_when_it_has_read_its_split(spark, invoice_file, monkeypatch):
+    frames = type(spark.range(0))
+    map_in_arrow = frames.mapInArrow
+
+    def one_way(frame, convert, schema):
+        def task(batches):
+            for answer in convert(batches):
+                assert next(batches, None) is None
+                yield answer
+
+        return map_in_arrow(frame, task, schema)
+
+    monkeypatch.setattr(frames, "mapInArrow", one_way)
+    with session_settings(spark, ONE_SPLIT):
+        assert csv_files.read_export(spark, invoice_file, RECEIVABLES).count() == ROWS
+
+
 def test_a_row_of_many_lines_is_cut_into_blocks(monkeypatch):
     monkeypatch.setattr(text_blocks, "BLOCK_BYTES", 100)
     row = pa.record_batch({"file": ["f"], "split": [0], "data": [b"a,b\r" * 1000]})
@@ -121,6 +153,18 @@ def test_a_row_of_many_lines_is_cut_into_blocks(monkeypatch):
     assert all(len(block["data"]) < 200 and block["data"].startswith(b"a") for block in blocks)
 
 
+@pytest.mark.parametrize("size", [1, 3, 50])
+def test_slices_are_gathered_into_blocks_of_whole_lines(monkeypatch, size):
+    monkeypatch.setattr(text_blocks, "BLOCK_BYTES", 20)
+    data = b"".join(random.Random(size).choices([b"a", b"b" * 30, b"\n", b"\r", b"\r\n"], k=400))
+    slices = (data[start : start + size] for start in range(0, len(data), size))
+    rows = (pa.record_batch({"file": ["f"], "split": [0], "data": [each]}) for each in slices)
+    blocks = [block["data"] for block in text_blocks.gather_lines(rows, b"")]
+    lines = [line for block in blocks for line in block.splitlines(keepends=True)]
+    assert lines == data.splitlines(keepends=True)
+    assert max(map(len, blocks)) <= 2 * 20 + size + max(map(len, lines))
+
+
 @pytest.mark.parametrize("run_bytes", [1, 10, 1000])
 def test_runs_hold_the_records_of_either_reading(monkeypatch, run_bytes):
     monkeypatch.setattr(csv_runs, "RUN_BYTES", run_bytes)
