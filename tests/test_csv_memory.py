@@ -105,6 +105,15 @@ def test_cleaning_a_mapped_ledger(spark, ledger_file, python_peak):
     assert python_peak() < MOST_BYTES
 
 
+def test_cleaning_mapped_files_with_unlike_line_ends(spark, tmp_path, python_peak):
+    header, record = ",".join(LEDGER.cells), "2024-01-02,TXN-{},4000,Fees,plain,0,10,Sales," + MEMO
+    write_text(tmp_path / "a.csv", f"{header}\n{record.format(0)}\n")
+    write_text(tmp_path / "b.csv", "\r".join([header, *map(record.format, range(1, ROWS))]))
+    export = mapped.Export(str(tmp_path), {"account_name": "transaction_id"})
+    assert mapped.clean_ledger_export(spark, export).size == mapped.ExportSize(ROWS, 9, ROWS)
+    assert python_peak() < MOST_BYTES
+
+
 def test_cleaning_a_ledger(spark, ledger_file, tmp_path, python_peak):
     counts = batch.clean_files(spark, ledger_file, LEDGER, str(tmp_path), AS_OF)
     assert counts == batch.RecordCounts(clean=ROWS, dropped=0, quarantined=0)
