@@ -80,6 +80,13 @@ def wordy_invoices(tmp_path_factory):
     return large_file(path, RECEIVABLES.cells, record, LONG_ROWS, LONG_MEMO)
 
 
+@pytest.fixture(scope="module")
+def wordy_ledger(tmp_path_factory):
+    record = '2024-01-02,TXN-{number},4000,Fees,plain,0,10,Sales,"Re:\r\n{memo}\nEnd"'
+    path = tmp_path_factory.mktemp("ledger") / "in.csv"
+    return large_file(path, LEDGER.cells, record, LONG_ROWS, LONG_MEMO)
+
+
 def test_reading_an_export(spark, ledger_file, python_peak):
     rows = csv_files.read_export(spark, ledger_file, LEDGER)
     in_place = F.expr("count_if(transaction_id = concat('TXN-', line_id - 1))")
@@ -120,6 +127,14 @@ def test_cleaning_a_ledger(spark, ledger_file, tmp_path, python_peak):
     assert python_peak() < MOST_BYTES
 
 
+def test_cleaning_long_notes_of_several_lines(spark, wordy_ledger, tmp_path, python_peak):
+    counts = batch.clean_files(spark, wordy_ledger, LEDGER, str(tmp_path), AS_OF)
+    assert counts == batch.RecordCounts(clean=LONG_ROWS, dropped=0, quarantined=0)
+    notes = batch.read_written_clean(spark, LEDGER, str(tmp_path)).groupBy("notes").count()
+    assert notes.collect() == [(f"Re:\r\n{LONG_MEMO}\nEnd", LONG_ROWS)]
+    assert python_peak() < MOST_BYTES
+
+
 def test_refreshing_the_dashboard(spark, ledger_file, invoice_file, tmp_path, python_peak):
     reports = dashboard.refresh_dashboard(spark, ledger_file, invoice_file, str(tmp_path), AS_OF)
     assert reports["monthly_revenue"].select("total_revenue").collect() == [(10 * ROWS,)]
