@@ -142,6 +142,13 @@ def test_refreshing_the_dashboard(spark, ledger_file, invoice_file, tmp_path, py
     assert python_peak() < MOST_BYTES
 
 
+def test_refreshing_from_long_notes(spark, wordy_ledger, wordy_invoices, tmp_path, python_peak):
+    reports = dashboard.refresh_dashboard(spark, wordy_ledger, wordy_invoices, str(tmp_path), AS_OF)
+    assert reports["monthly_revenue"].select("total_revenue").collect() == [(10 * LONG_ROWS,)]
+    assert reports["top_customers"].select("total_outstanding").collect() == [(6 * LONG_ROWS,)]
+    assert python_peak() < MOST_BYTES
+
+
 def test_reading_a_file_in_pieces(spark, python_peak):
     content = F.lit(f"a,{MEMO},{'y' * 40}\n" * 100).alias("content")
     pieces = spark.range(ROWS // 100).select(F.col("id").alias("piece_id"), content)
