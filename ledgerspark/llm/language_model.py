document_likelihoods: send word windows to the shards once

Symptom: Fitting and scoring 0.51 GB of documents shuffled 7.39 times the input.
Evidence: Of 3,765 MB, 715 MB were windows sent to be counted, and 1,099 MB were nearly the same windows sent again to be looked up, together with all tries.
Fix: With fit_model(answer=True) a shard answers its windows from the trie it has just built; one with over 12 MiB of messages (a hot word pair) holds none and is asked again as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 720 -> 743 s, shuffle 4.05 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 3.31 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 269 -> 243 MB; at 6 GB of input CPU 4495 -> 4700 s, shuffle 39.38 -> 26.75 GB, spill 0.00 -> 0.00 GB, read 38.27 -> 35.23 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 340 -> 340 MB; with hot keys, at 0.6 GB of input CPU 344 -> 422 s, shuffle 1.17 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.01 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 101 -> 88 MB.

@@ -3,7 +3,8 @@
 The model keeps every n-gram of its training texts, so it grows with them and is never broadcast.
 Each block of texts instead sends its distinct windows of words to the shard that their first two
 words choose, and gets the stored probabilities back. A frequent word is thus spread over all
-shards, and a frequent n-gram costs one entry a block.
+shards, and a frequent n-gram costs one entry a block. To score the corpus that a model is fitted
+on, the windows need to travel only once: a shard counts them, builds its trie and answers them.
 
 Smoothing is hierarchical Dirichlet (MacKay and Peto, 1995), down to add-one word frequencies::
 
@@ -14,7 +15,7 @@ shard can smooth its own n-grams without asking any other.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -51,6 +52,19 @@ _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, sc
 _MESSAGE_BYTES = 7 << 20
 # The searches for this many windows stay in the processor's cache.
 _WINDOWS_AT_A_TIME = 1 << 14
+# Room for three ids and a count. A shard whose messages take more is crowded, and holds none.
+_HELD_BYTES_PER_TOKEN = 12
+# Shards answer in turns, so that only a part of the windows takes up shuffle space at any time.
+_WAVES = 2
+
+
+@dataclass(frozen=True)
+class Answered:
+    """The ``replies`` that a corpus got during fitting, and the shards that are ``left`` to ask."""
+
+    corpus: EncodedCorpus
+    replies: DataFrame
+    left: list[int]
 
 
 @dataclass(frozen=True)
@@ -62,39 +76,60 @@ class NgramModel:
     tries: DataFrame
     order: int
     shards: int
+    answered: Answered | None = None
 
 
 def fit_model(
-    corpus: EncodedCorpus, order: int = 3, folder: str | None = None, shard_tokens: int = 1 << 20
+    corpus: EncodedCorpus,
+    order: int = 3,
+    folder: str | None = None,
+    shard_tokens: int = 1 << 20,
+    *,
+    answer: bool = False,
 ) -> NgramModel:
     """Count all n-grams of the training texts. Each input row counts, repeated or not.
 
     Args:
         folder: A new folder to keep the model in, for :func:`load_model`.
-        shard_tokens: Training tokens for each shard. It sizes the tasks and changes no score.
+        shard_tokens: Tokens sent to each shard. It sizes the tasks and changes no score.
+        answer: Whether this same corpus is going to be scored. The shards then answer all its
+            windows at once, and :func:`score_corpus` asks only the crowded ones again.
     """
     if order < 2:
         raise ValueError("order must be at least 2")
     spark = corpus.blocks.sparkSession
     word_counts = WordCounts.of(corpus.vocabulary)
     shared = spark.sparkContext.broadcast(word_counts)
-    shards = max(1, math.ceil(word_counts.tokens / shard_tokens))
-    schema = arrow_schema(_TRIES)
+    tokens = _count_tokens(corpus) if answer else word_counts.tokens
+    shards = max(1, math.ceil(tokens / shard_tokens))
+    held_bytes = _HELD_BYTES_PER_TOKEN * shard_tokens if answer else 0
 
     def build(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        levels = _smoothed_levels(*_sum_counts(batches, order), shared.value)
-        yield pa.record_batch([[key[0].as_py()], [ngram_trie.serialize(levels)]], schema)
-
-    counted = _send_windows(corpus, order, range(shards), training=True)
-    tries = in_lots(counted, "shard", shards).applyInArrow(build, _TRIES)
-    tries = store(tries, f"{folder}/tries" if folder else new_work_folder(spark, "tries"))
+        yield from _build_shard(key[0].as_py(), batches, order, shared.value, held_bytes)
+
+    def fit(wanted: np.ndarray, location: str | None = None) -> DataFrame:
+        counted = _send_windows(corpus, order, shards, wanted, counted=True, all_texts=answer)
+        built = in_lots(counted, "shard", len(wanted)).applyInArrow(build, _MESSAGES)
+        return store(built, location or new_work_folder(spark, "tries"))
+
+    if answer:
+        waves = np.array_split(np.arange(shards), min(_WAVES, shards))
+        built = reduce(DataFrame.union, map(fit, waves))
+        tries = built.where("block IS NULL").drop("block")
+        replies = built.where("block IS NOT NULL")
+        answered = Answered(corpus, replies, _shards_without(replies, shards))
+        if folder:
+            tries.write.parquet(f"{folder}/tries")
+    else:
+        tries = fit(np.arange(shards), f"{folder}/tries" if folder else None).drop("block")
+        answered = None
     if folder:
         corpus.vocabulary.write.parquet(f"{folder}/vocabulary")
         layout = spark.createDataFrame([(order, shards)], "order int, shards int")
         layout.write.parquet(f"{folder}/layout")
-    return NgramModel(corpus.vocabulary, word_counts, tries, order, shards)
+    return NgramModel(corpus.vocabulary, word_counts, tries, order, shards, answered)
 
 
 def load_model(spark: SparkSession, folder: str) -> NgramModel:
@@ -105,7 +140,7 @@ def load_model(spark: SparkSession, folder: str) -> NgramModel:
     return NgramModel(vocabulary, WordCounts.of(vocabulary), tries, order, shards)
 
 
-def score_corpus(corpus: EncodedCorpus, model: NgramModel, waves: int = 2) -> DataFrame:
+def score_corpus(corpus: EncodedCorpus, model: NgramModel, waves: int = _WAVES) -> DataFrame:
     """One row per input row of a corpus that is encoded with the model's vocabulary.
 
     The columns are ``doc_id``; ``n_tokens``, with the end token, which is all that a null or empty
@@ -132,18 +167,24 @@ def score_corpus(corpus: EncodedCorpus, model: NgramModel, waves: int = 2) -> Da
         sums = [run_sums(v, block.offsets) for v in (counts > 0, np.log10(base), np.log10(full))]
         return pa.table([block.doc_ids, block.lengths, *sums], schema)
 
+    given, left, tries = [], np.arange(shards), model.tries
+    if (answered := model.answered) and answered.corpus is corpus:
+        given, left = [answered.replies], np.array(answered.left, np.int64)
+        tries = tries.where(F.col("shard").isin(answered.left))
+
     def ask(wave: int) -> DataFrame:
-        tries = model.tries.where(F.col("shard") % waves == wave)
-        asked = _send_windows(corpus, order, range(wave, shards, waves), training=False)
+        wanted, own_tries = left[left % waves == wave], tries.where(F.col("shard") % waves == wave)
+        asked = _send_windows(corpus, order, shards, wanted, counted=False, all_texts=True)
         replies = (
-            asked.unionByName(tries, allowMissingColumns=True)
+            asked.unionByName(own_tries, allowMissingColumns=True)
             .transform(deal_out, (F.col("shard") / waves).cast("int"), math.ceil(shards / waves))
             .sortWithinPartitions("shard", F.asc_nulls_first("block"))
             .mapInArrow(lambda batches: _reply(batches, order), _MESSAGES)
         )
         return store(replies, new_work_folder(spark, "replies"))
 
-    replies = reduce(DataFrame.union, map(ask, range(min(waves, shards)))).groupBy("block")
+    given += map(ask, np.unique(left % waves).tolist())
+    replies = reduce(DataFrame.union, given).groupBy("block")
     return corpus.blocks.groupBy("block").cogroup(replies).applyInArrow(score_block, _SCORES)
 
 
@@ -173,19 +214,44 @@ def _shard_of(windows: Sequence[np.ndarray], shards: int) -> np.ndarray:
     return (mix(windows[0] << 32 ^ windows[1]) % shards).view(np.int64)
 
 
-def _send_windows(corpus: EncodedCorpus, order: int, shards: range, training: bool) -> DataFrame:
-    """A message from each block to these shards: its distinct windows, for training with counts."""
+def _count_tokens(corpus: EncodedCorpus) -> int:
+    lengths = corpus.blocks.select(F.explode("length").alias("tokens"))
+    return lengths.agg(F.sum("tokens")).first()[0] or 0
+
+
+def _shards_without(replies: DataFrame, shards: int) -> list[int]:
+    numbers = replies.sparkSession.range(shards).toDF("shard")
+    silent = numbers.join(replies.select("shard").distinct(), "shard", "left_anti")
+    return [row.shard for row in silent.collect()]
+
+
+def _send_windows(
+    corpus: EncodedCorpus,
+    order: int,
+    shards: int,
+    wanted: np.ndarray,
+    *,
+    counted: bool,
+    all_texts: bool,
+) -> DataFrame:
+    """A message from each block to each wanted shard, with the block's distinct windows.
+
+    Args:
+        counted: Whether each window is followed by its count in the training texts.
+        all_texts: Whether the windows of the other texts are sent too.
+    """
     ship_package(corpus.blocks.sparkSession)
     schema = arrow_schema(_MESSAGES)
 
     def messages(row: pa.RecordBatch) -> pa.RecordBatch:
         block = _Block(row)
         windows = block.windows(order)
-        shard = _shard_of(windows, shards.stop)
-        is_wanted = shard % shards.step == shards.start
-        sent = np.flatnonzero(is_wanted & block.trains if training else is_wanted)
+        shard = _shard_of(windows, shards)
+        sent = np.flatnonzero(np.isin(shard, wanted) & (block.trains | all_texts))
         (shard, *windows), which = distinct_rows([column[sent] for column in (shard, *windows)])
-        rows = np.column_stack([*windows, np.bincount(which)] if training else windows)
+        if counted:
+            windows.append(np.bincount(which[block.trains[sent]], minlength=len(shard)))
+        rows = np.column_stack(windows)
         firsts = np.flatnonzero(starts_run(shard))
         content = to_varints(rows.ravel(), np.append(firsts, len(rows)) * rows.shape[1])
         columns = [shard[firsts], pa.repeat(row["block"][0], len(firsts)), content]
@@ -197,14 +263,52 @@ def _send_windows(corpus: EncodedCorpus, order: int, shards: range, training: bo
     return corpus.blocks.mapInArrow(send, _MESSAGES)
 
 
+def _build_shard(
+    shard: int,
+    batches: Iterator[pa.RecordBatch],
+    order: int,
+    word_counts: WordCounts,
+    held_bytes: int,
+) -> Iterator[pa.RecordBatch]:
+    """A shard's trie, if it has n-grams, and its replies, if all messages fit ``held_bytes``."""
+    held = []
+
+    def holding() -> Iterator[pa.RecordBatch]:
+        size = 0
+        for batch in batches:
+            held.append(batch)
+            if (size := size + batch.nbytes) > held_bytes:
+                held.clear()
+            yield batch
+
+    trie = _trie_rows(shard, holding(), order, word_counts)
+    yield from trie
+    if held:
+        yield from _reply([*trie, *held], order, counted=True)
+
+
+def _trie_rows(
+    shard: int, batches: Iterator[pa.RecordBatch], order: int, word_counts: WordCounts
+) -> list[pa.RecordBatch]:
+    """The trie of a shard's messages as a row without a block, or no row without n-grams."""
+    windows, counts = _sum_counts(batches, order)
+    if not len(counts):
+        return []
+    content = ngram_trie.serialize(_smoothed_levels(windows, counts, word_counts))
+    row = {"shard": pa.array([shard], pa.int32()), "block": pa.nulls(1, pa.int64())}
+    return [pa.record_batch({**row, "content": [content]})]
+
+
 def _sum_counts(
     batches: Iterator[pa.RecordBatch], order: int
 ) -> tuple[list[np.ndarray], np.ndarray]:
-    """A shard's distinct windows in order, and how often all blocks together had each."""
+    """A shard's distinct training windows in order, and how often all blocks together had each."""
     *windows, counts = np.empty((order + 1, 0), np.int64)
     for batch in batches:
         for part in blocks(batch["content"], _MESSAGE_BYTES):
-            *new, new_counts = from_varints(batch["content"][part])[0].reshape(-1, order + 1).T
+            rows = from_varints(batch["content"][part])[0].reshape(-1, order + 1)
+            rows = rows.compress(rows[:, -1] > 0, axis=0)
+            *new, new_counts = rows.T
             windows, which = distinct_rows(list(map(np.append, windows, new)))
             counts = np.bincount(which, np.append(counts, new_counts))
     return windows, counts
@@ -245,10 +349,12 @@ def _smoothed_levels(
         if depth == 1:
             seen = totals + prior[parents] * word_counts.probabilities(word_counts.at(words))
         backoffs = _backoff(totals) if depth + 1 < len(windows) else nothing
-        yield ngram_trie.Nodes(parents, words, seen / weight, backoffs)
+        yield ngram_trie.Nodes(parents, words, np.divide(seen, weight, out=weight), backoffs)
 
 
-def _reply(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+def _reply(
+    batches: Iterable[pa.RecordBatch], order: int, counted: bool = False
+) -> Iterator[pa.RecordBatch]:
     """Answer each shard's messages, which stream past its trie. That comes first, if it has one."""
     trie = shard = None
     for batch in batches:
@@ -259,14 +365,17 @@ def _reply(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordB
             if not rows["block"][0].is_valid:
                 trie, rows = ngram_trie.NgramTrie(rows["content"][0].as_buffer()), rows[1:]
             for part in blocks(rows["content"], _MESSAGE_BYTES):
-                answers = _answers(trie, rows["content"][part], order)
+                answers = _answers(trie, rows["content"][part], order, counted)
                 yield rows[part].drop_columns("content").append_column("content", answers)
 
 
-def _answers(trie: ngram_trie.NgramTrie | None, messages: pa.Array, order: int) -> pa.Array:
+def _answers(
+    trie: ngram_trie.NgramTrie | None, messages: pa.Array, order: int, counted: bool
+) -> pa.Array:
     """For each window, its n-grams' codes from the bigram on: probability, back-off, and so on."""
     words, offsets = from_varints(messages)
-    windows, which = distinct_rows(words.reshape(-1, order).T)
+    width = order + 1 if counted else order
+    windows, which = distinct_rows(words.reshape(-1, width).T[:order])
     codes = np.full((len(windows[0]), 2 * order - 3), ngram_trie.ABSENT, np.uint8)
     for first in range(0, len(codes) if trie else 0, _WINDOWS_AT_A_TIME):
         part = slice(first, first + _WINDOWS_AT_A_TIME)
@@ -275,7 +384,7 @@ def _answers(trie: ngram_trie.NgramTrie | None, messages: pa.Array, order: int)
                 codes[part, 2 * depth - 2] = trie.levels[depth].probabilities[nodes]
             if 0 < depth < order - 1:
                 codes[part, 2 * depth - 1] = trie.levels[depth].backoffs[nodes]
-    answers = as_binary(codes.take(which, axis=0).ravel(), offsets // order * codes.shape[1])
+    answers = as_binary(codes.take(which, axis=0).ravel(), offsets // width * codes.shape[1])
     return answers.cast(messages.type)
 
 

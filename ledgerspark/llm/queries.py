@@ -30,7 +30,7 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under an n-gram model of six sevenths of them."""
     held_out = in_fold(7, 2)
     corpus = encode_corpus(read_table(spark, data_dir, "documents"), training=~held_out)
-    model = language_model.fit_model(corpus)
+    model = language_model.fit_model(corpus, answer=True)
     return language_model.score_corpus(corpus, model).select(
         "doc_id",
         held_out.alias("held_out"),

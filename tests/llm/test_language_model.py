@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import arrays, elias_fano, queries, queries_sql
+from ledgerspark.llm import arrays, elias_fano, language_model, queries, queries_sql
 from ledgerspark.llm.language_model import fit_model, load_model, score_corpus
 from ledgerspark.llm.ngram_trie import LOG_STEP
 from ledgerspark.llm.vocabulary import encode_corpus
@@ -65,6 +65,19 @@ def assert_same_scores(scores, expected):
     assert_same_rows(*by_score)
 
 
+@pytest.fixture
+def sent_to(monkeypatch):
+    """How often the windows of a corpus have been sent to each shard."""
+    times, send = Counter(), language_model._send_windows
+
+    def noting(corpus, order, shards, wanted, **options):
+        times.update(wanted.tolist())
+        return send(corpus, order, shards, wanted, **options)
+
+    monkeypatch.setattr(language_model, "_send_windows", noting)
+    return times
+
+
 @settings(deadline=None, database=None)
 @given(NUMBERS, NUMBERS)
 def test_elias_fano_reads_and_searches_like_a_sorted_array(values, targets):
@@ -134,6 +147,45 @@ def test_nothing_to_learn_from(spark, no_docs):
     assert score_corpus(untaught, fit_model(untaught)).collect() == [(0, 3, 0, 0.0, 0.0)]
 
 
+@pytest.mark.parametrize("order", [2, 3, 5])
+def test_windows_travel_once_to_fit_and_score_a_corpus(spark, sent_to, order):
+    texts = [prose(seed, 40) for seed in range(150)] + ["new words ta re", "", None]
+    corpus = encode_corpus(documents(spark, texts), F.col("doc_id") < 120, block_bytes=4000)
+    model = fit_model(corpus, order, shard_tokens=1200, answer=True)
+    plain = PlainModel(texts[:120], order)
+    assert_same_scores(score_corpus(corpus, model), [plain.row(*doc) for doc in enumerate(texts)])
+    assert model.shards > 4 and sent_to == Counter(range(model.shards))
+
+
+def test_only_the_shard_of_a_hot_word_pair_is_asked_again(spark, sent_to):
+    texts = [" ".join(f"of the w{doc}-{n}" for n in range(50)) for doc in range(60)]
+    corpus = encode_corpus(documents(spark, texts), F.col("doc_id") < 50)
+    model, plain = fit_model(corpus, shard_tokens=800, answer=True), PlainModel(texts[:50], 3)
+    assert_same_scores(score_corpus(corpus, model), [plain.row(*doc) for doc in enumerate(texts)])
+    assert sorted(sent_to.values()) == [1] * (model.shards - 1) + [2]
+
+
+def test_a_model_that_answered_its_corpus_scores_others_and_can_be_kept(spark, tmp_path):
+    known, new = ["a b c"] * 20 + ["c a"], ["a b c", "c b a", "a b z c a b"]
+    corpus = encode_corpus(documents(spark, known), F.col("doc_id") < 20)
+    fitted = fit_model(corpus, folder=str(tmp_path), shard_tokens=20, answer=True)
+    other = encode_corpus(documents(spark, new), vocabulary=fitted.vocabulary)
+    expected = [PlainModel(known[:20], 3).row(*doc) for doc in enumerate(new)]
+    for model in (fitted, load_model(spark, str(tmp_path))):
+        assert_same_scores(score_corpus(other, model), expected)
+
+
+def test_odd_rows_and_nothing_to_learn_from_are_answered_during_fitting(spark, odd_docs, no_docs):
+    def scores(corpus):
+        return score_corpus(corpus, fit_model(corpus, answer=True))
+
+    plain = PlainModel([row[1] for row in odd_rows()], 3)
+    assert_same_scores(scores(encode_corpus(odd_docs)), [plain.row(*row[:2]) for row in odd_rows()])
+    assert scores(encode_corpus(no_docs)).count() == 0
+    untaught = encode_corpus(documents(spark, ["a b"]), training=F.lit(False))
+    assert scores(untaught).collect() == [(0, 3, 0, 0.0, 0.0)]
+
+
 def test_base_scores_match_sql_and_context_helps_on_held_out_texts(spark, small_data, small_texts):
     scores = queries.document_likelihoods(spark, small_data).collect()
     training = [number for number in small_texts if zlib.crc32(b"%d" % number) % 7 != 2]
