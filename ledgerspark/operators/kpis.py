@@ -77,26 +77,34 @@ def headline_figures(
     )
 
 
-def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One labelled row count per table."""
+def table_row_counts(tables: Mapping[str, DataFrame], weight: str | None = None) -> DataFrame:
+    """One labelled row count per table. A column ``weight`` tells how many rows each stands for."""
+    count = or_zero(F.sum(weight)) if weight else F.count("*")
     counts = [
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        rows.agg(F.lit(name).alias("table_name"), count.alias("row_count"))
         for name, rows in tables.items()
     ]
     return reduce(DataFrame.unionByName, counts)
 
 
-def ledger_extent(ledger: DataFrame) -> DataFrame:
-    """The number of postings and their first and last date."""
+def ledger_extent(ledger: DataFrame, *, condensed: bool = False) -> DataFrame:
+    """The number of postings and their first and last date; from activity if ``condensed``."""
+    count = or_zero(F.sum("postings")) if condensed else F.count("*")
+    first, last = ("min_date", "max_date") if condensed else ("posting_date", "posting_date")
     return ledger.agg(
-        F.count("*").alias("row_count"),
-        F.min("posting_date").alias("min_date"),
-        F.max("posting_date").alias("max_date"),
+        count.alias("row_count"), F.min(first).alias("min_date"), F.max(last).alias("max_date")
     )
 
 
-def verify_books(ledger: DataFrame, receivables: DataFrame) -> DataFrame:
-    """Row counts of both books, with the ledger's date range, to check a load against."""
-    extent = ledger_extent(ledger).select(F.lit(LEDGER.table).alias("table_name"), "*")
-    counts = table_row_counts({RECEIVABLES.table: receivables})
-    return extent.unionByName(counts, allowMissingColumns=True)
+def verify_books(
+    ledger: DataFrame, receivables: DataFrame, *, condensed: bool = False
+) -> DataFrame:
+    """Row counts of both books, with the ledger's date range, to check a load against.
+
+    Args:
+        condensed: Whether the books are given as the activity and exposure of ``summaries``.
+    """
+    extent = ledger_extent(ledger, condensed=condensed)
+    counts = table_row_counts({RECEIVABLES.table: receivables}, "invoices" if condensed else None)
+    named = extent.select(F.lit(LEDGER.table).alias("table_name"), "*")
+    return named.unionByName(counts, allowMissingColumns=True)

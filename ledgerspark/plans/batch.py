@@ -10,6 +10,7 @@ a stop the job can start again at the stage that did not finish. Inside the outp
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -21,7 +22,7 @@ from ledgerspark.functions.postings import STANDARD_ACCOUNTS
 from ledgerspark.operators import cleaning, kpis, normalize
 from ledgerspark.operators.ordering import number_by_position
 from ledgerspark.operators.summaries import Categories
-from ledgerspark.plans.dashboard import build_dashboard, write_reports
+from ledgerspark.plans.dashboard import Dashboard, build_dashboard, write_reports
 from ledgerspark.plans.running import run_together
 from ledgerspark.schemas import LEDGER, LINE_ID, RECEIVABLES, Book
 from ledgerspark.sources import csv_files
@@ -129,8 +130,16 @@ def load_book(
     return table
 
 
-def verify_tables(spark: SparkSession, database: str | None = None) -> DataFrame:
-    """Row counts of the stored tables and the ledger's date range."""
+def verify_tables(
+    spark: SparkSession, database: str | None = None, scanned: Dashboard | None = None
+) -> DataFrame:
+    """Row counts of the stored tables and the ledger's date range.
+
+    Args:
+        scanned: The same tables as condensed for reports, which saves scanning them again.
+    """
+    if scanned:
+        return kpis.verify_books(scanned.activity, scanned.exposure, condensed=True)
     return kpis.verify_books(
         spark.table(table_name(LEDGER, database)), spark.table(table_name(RECEIVABLES, database))
     )
@@ -161,10 +170,18 @@ def publish_reports(
     categories: Categories = STANDARD_ACCOUNTS,
     ledger_table: str = LEDGER.table,
     receivables_table: str = RECEIVABLES.table,
+    *,
+    verify: Callable[[Dashboard], None] | None = None,
 ) -> dict[str, DataFrame]:
-    """Overwrite the six report CSVs from the named tables, scanning each table once."""
+    """Overwrite the six report CSVs from the named tables, scanning each table once.
+
+    Args:
+        verify: Gets the condensed tables before any report is written, and may raise to stop that.
+    """
     ledger, receivables = spark.table(ledger_table), spark.table(receivables_table)
     dashboard = build_dashboard(ledger, receivables, categories, as_of, strict=False)
+    if verify:
+        verify(dashboard)
     return write_reports(dashboard.reports, output)
 
 
@@ -195,6 +212,7 @@ def run_batch(
     stages = STAGES[STAGES.index(start_at) :]
     _require_input_of(spark, start_at, output)
     counts: dict[str, RecordCounts] = {}
+    checks: list[Row] = []
     clean = partial(clean_files, order_column=order_column, any_date_style=any_date_style)
 
     def prepare(path: str, book: Book) -> None:
@@ -205,16 +223,23 @@ def run_batch(
         else:
             attach_table(spark, book, table_folder(output, book), database)
 
+    def verify(scanned: Dashboard) -> None:
+        checks.extend(verify_tables(spark, database, scanned).collect())
+        _require_all_rows(checks, counts)
+
     paths = [(ledger_path, LEDGER), (receivables_path, RECEIVABLES)]
     run_together(spark, [partial(prepare, path, book) for path, book in paths])
-    checks = verify_tables(spark, database).collect()
+    tables = table_name(LEDGER, database), table_name(RECEIVABLES, database)
+    reports = publish_reports(spark, output, as_of, categories, *tables, verify=verify)
+    return BatchResult(checks, reports, counts)
+
+
+def _require_all_rows(checks: list[Row], counts: dict[str, RecordCounts]) -> None:
     for check in checks:
         log.info("Stored %s", check.asDict())
         expected = counts[check.table_name].clean if counts else check.row_count
         if check.row_count != expected:
             raise VerificationError(f"{check.table_name} has {check.row_count} of {expected} rows")
-    tables = table_name(LEDGER, database), table_name(RECEIVABLES, database)
-    return BatchResult(checks, publish_reports(spark, output, as_of, categories, *tables), counts)
 
 
 def _require_input_of(spark: SparkSession, stage: str, output: str) -> None:

@@ -13,7 +13,7 @@ from ledgerspark.operators.reports import REPORT_COLUMNS, stack_reports
 from ledgerspark.plans import batch, dashboard, mapped
 from ledgerspark.schemas import LEDGER
 from tests.comparison import assert_same_rows
-from tests.helpers import csv_lines, values, write_text
+from tests.helpers import csv_lines, plan_of, values, write_text
 from tests.sample_exports import AS_OF, LEDGER_CSV, RECEIVABLES_CSV
 
 
@@ -82,6 +82,38 @@ def test_reports_are_not_published_from_an_incomplete_table(spark, exports, tmp_
     assert not (tmp_path / "reports").exists()
 
 
+def test_verifying_shares_the_scans_of_the_reports(spark, exports, tmp_path, monkeypatch):
+    plans, verify = [], batch.verify_tables
+
+    def noting(*arguments):
+        checks = verify(*arguments)
+        plans.append(plan_of(checks))
+        return checks
+
+    monkeypatch.setattr(batch, "verify_tables", noting)
+    result = batch.run_batch(spark, *exports, str(tmp_path), AS_OF)
+    assert len(plans) == 1 and "Scan parquet" not in plans[0]
+    assert result.checks == verify(spark).collect()
+
+
+def test_checks_count_repeated_rows_null_rows_and_empty_tables(spark, exports, tmp_path):
+    def checks_after(*statements):
+        for statement in statements:
+            for table in ("general_ledger", "accounts_receivable"):
+                spark.sql(statement.format(table))
+        return batch.run_batch(spark, *exports, str(tmp_path), AS_OF, start_at="report").checks
+
+    batch.run_batch(spark, *exports, str(tmp_path), AS_OF)
+    assert checks_after("INSERT INTO {0} TABLE {0}", "INSERT INTO {0} (id) VALUES (NULL)") == [
+        ("general_ledger", 13, date(2023, 1, 10), date(2023, 4, 21)),
+        ("accounts_receivable", 7, None, None),
+    ]
+    assert checks_after("INSERT OVERWRITE {0} (id) SELECT 1 WHERE false") == [
+        ("general_ledger", 0, None, None),
+        ("accounts_receivable", 0, None, None),
+    ]
+
+
 def test_refresh_ages_anew_and_leaves_the_clean_files(spark, exports, tmp_path):
     batch.run_batch(spark, *exports, str(tmp_path), AS_OF)
     folders = [tmp_path / "clean" / name for name in ("general_ledger", "accounts_receivable")]
