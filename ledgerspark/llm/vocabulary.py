document_likelihoods: keep encoded blocks bucketed for scoring

Symptom: Scoring shuffled the whole encoded corpus by block, although encoding had just grouped it by block.
Evidence: On 0.51 GB of documents that exchange wrote 256 of 2,783 MB, because plain Parquet forgets how its rows were partitioned.
Fix: store() can keep a frame's partitions as buckets, one file per task and without a sort. The encoded blocks use it, so only the replies move to them.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 720 -> 743 s, shuffle 4.05 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 3.31 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 269 -> 243 MB; at 6 GB of input CPU 4495 -> 4700 s, shuffle 39.38 -> 26.75 GB, spill 0.00 -> 0.00 GB, read 38.27 -> 35.23 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 340 -> 340 MB; with hot keys, at 0.6 GB of input CPU 344 -> 422 s, shuffle 1.17 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.01 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 101 -> 88 MB.

@@ -42,7 +42,7 @@ class EncodedCorpus:
     """Texts as ids, and the ``word``, training ``count`` and ``id`` of each token that has one.
 
     A row of ``blocks`` has the ``doc_id``, ``length`` and ``trains`` of its documents as arrays,
-    and all their ``ids`` as varints.
+    and all their ``ids`` as varints. The rows are bucketed by ``block``, so scoring moves none.
     """
 
     blocks: DataFrame
@@ -115,8 +115,9 @@ def encode_corpus(
     words = spelt.select("block", F.posexplode("word").alias("position", "word"))
     known = words.join(vocabulary, "word").select("block", "position", "id")
     known = store(known, f"{drafts.location}/known").groupBy("block")
-    recoded = spelt.drop("word", "count").groupBy("block").cogroup(known)
-    encoded = store(recoded.applyInArrow(_recode, _BLOCK), new_work_folder(spark, "ids"))
+    paired = spelt.drop("word", "count").groupBy("block").cogroup(known)
+    recoded = paired.applyInArrow(_recode, _BLOCK)
+    encoded = store(recoded, new_work_folder(spark, "ids"), bucket_by="block")
     drafts.remove()
     return EncodedCorpus(encoded, vocabulary)
 

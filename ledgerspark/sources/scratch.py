@@ -6,11 +6,19 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from ledgerspark.session import session_settings
+from ledgerspark.session import session_settings, shuffle_partitions
+from ledgerspark.sources.folders import absolute
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Unmerged, a shuffle partition is one bucket, and with a writer to spare its task need not sort it.
+_ONE_BUCKET_PER_TASK = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
+}
+# Spark refuses more.
+_MAX_BUCKETS = 100_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,10 +63,25 @@ def as_parquet(frame: DataFrame, folder: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
-def store(frame: DataFrame, folder: str) -> DataFrame:
+def store(frame: DataFrame, folder: str, bucket_by: str | None = None) -> DataFrame:
     """As :func:`as_parquet`, and the shuffles that led to it give their disk space back at once.
 
     That takes a setting of the whole session, so do not call it beside other jobs of the session.
+
+    Args:
+        bucket_by: The key that the frame was last shuffled by. Its partitions are kept as buckets,
+            so that grouping the stored rows by that key does not shuffle them again.
     """
     with session_settings(frame.sparkSession, _RELEASE_SHUFFLES):
-        return as_parquet(frame, folder)
+        return _as_buckets(frame, folder, bucket_by) if bucket_by else as_parquet(frame, folder)
+
+
+def _as_buckets(frame: DataFrame, folder: str, key: str) -> DataFrame:
+    """Only the catalog tells Spark of buckets. The frame keeps them once the entry is dropped."""
+    spark, table = frame.sparkSession, f"buckets_{uuid.uuid4().hex}"
+    writer = frame.write.bucketBy(min(shuffle_partitions(spark), _MAX_BUCKETS), key)
+    with session_settings(spark, _ONE_BUCKET_PER_TASK):
+        writer.saveAsTable(table, format="parquet", path=absolute(spark, folder))
+    stored = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return stored

@@ -15,7 +15,9 @@ from ledgerspark.llm import arrays, elias_fano, language_model, queries, queries
 from ledgerspark.llm.language_model import fit_model, load_model, score_corpus
 from ledgerspark.llm.ngram_trie import LOG_STEP
 from ledgerspark.llm.vocabulary import encode_corpus
+from ledgerspark.session import session_settings
 from tests.comparison import assert_same_rows
+from tests.helpers import plan_of
 from tests.llm.corpora import documents, odd_rows, prose, space_words
 
 NUMBERS = st.lists(st.integers(0, 300) | st.integers(0, 2**55), min_size=1, max_size=200)
@@ -186,6 +188,19 @@ def test_odd_rows_and_nothing_to_learn_from_are_answered_during_fitting(spark, o
     assert scores(untaught).collect() == [(0, 3, 0, 0.0, 0.0)]
 
 
+def test_scoring_shuffles_the_replies_but_not_the_blocks(spark):
+    texts, tables = [prose(seed, 40) for seed in range(100)] + [None], spark.catalog.listTables()
+    corpus, plain = encode_corpus(documents(spark, texts), block_bytes=1500), PlainModel(texts, 3)
+    model, expected = fit_model(corpus, answer=True), [plain.row(*doc) for doc in enumerate(texts)]
+    scores = score_corpus(corpus, model)
+    assert plan_of(scores, "simple").count("Exchange") == 1
+    assert spark.catalog.listTables() == tables
+    assert_same_scores(scores, expected)
+    for partitions in ("3", "20"):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            assert_same_scores(score_corpus(corpus, model), expected)
+
+
 def test_base_scores_match_sql_and_context_helps_on_held_out_texts(spark, small_data, small_texts):
     scores = queries.document_likelihoods(spark, small_data).collect()
     training = [number for number in small_texts if zlib.crc32(b"%d" % number) % 7 != 2]
