@@ -159,6 +159,11 @@ def test_windows_travel_once_to_fit_and_score_a_corpus(spark, sent_to, order):
     assert model.shards > 4 and sent_to == Counter(range(model.shards))
 
 
+def test_document_likelihoods_sends_its_windows_once(spark, tiny_data, sent_to):
+    queries.document_likelihoods(spark, tiny_data)
+    assert set(sent_to.values()) == {1}
+
+
 def test_only_the_shard_of_a_hot_word_pair_is_asked_again(spark, sent_to):
     texts = [" ".join(f"of the w{doc}-{n}" for n in range(50)) for doc in range(60)]
     corpus = encode_corpus(documents(spark, texts), F.col("doc_id") < 50)
